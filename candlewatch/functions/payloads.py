@@ -12,22 +12,29 @@ from candlewatch.functions.times import from_epoch_ms
 _WIDTH = 1 + len(MEASURES)
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
-# Possessive quantifiers keep matching linear and off the stack, however long the payload is.
-_CANDLE = rf"\[{SPACE}{NUMBER}{SPACE}(?:,{SPACE}(?:{NUMBER}|null){SPACE}){{{len(MEASURES)}}}\]{SPACE}"
-_PAYLOAD = rf"\A{SPACE}\[{SPACE}(?:{_CANDLE}(?:,{SPACE}{_CANDLE})*+)?+\]{SPACE}\z"
+# Numbers written like this are in range by their length alone, so they need not be parsed to be checked.
+_PLAIN_TIME = r"(?:0|[1-9]\d{0,13}+)"
+_PLAIN_NUMBER = r"-?+(?:0|[1-9]\d{0,99}+)(?:\.\d++)?+(?:[eE][+-]?+\d\d?+)?+"
 
 
-def parse_payload(payload: Column) -> Column:
-    """The candles of a well-formed payload as structs of ts, position and the measures, else null.
+def count_candles(payload: Column) -> Column:
+    """The number of candles in a well-formed payload, else null.
 
     One bad candle spoils the whole payload. An empty array is well-formed.
     """
-    numbers = F.when(payload.rlike(_PAYLOAD), strict_json.parse(payload, "array<array<double>>"))
-    return F.transform(F.array(numbers), _checked_candles)[0]
+    is_plain = payload.rlike(_pattern(_PLAIN_TIME, _PLAIN_NUMBER))
+    is_in_range = payload.rlike(_pattern(NUMBER, NUMBER)) & F.forall(_numbers(payload), _in_range)
+    n_arrays = F.octet_length(payload) - F.octet_length(F.replace(payload, F.lit("[")))
+    return F.when(is_plain | is_in_range, n_arrays - 1)
+
+
+def unpack(payload: Column) -> Column:
+    """The candles of a well-formed payload, as structs of ``ts``, ``position`` and the measures."""
+    return F.transform(_numbers(payload), _candle)
 
 
 def payload_fault(payload: Column) -> Column:
-    """Why ``parse_payload`` refused a payload: ``no_body``, ``not_array``, ``bad_width`` or ``bad_value``."""
+    """Why a payload is not well-formed: ``no_body``, ``not_array``, ``bad_width`` or ``bad_value``."""
     elements = strict_json.parse(payload, "array<array<string>>")
     return (
         F.when(payload.isNull() | (payload == ""), "no_body")
@@ -37,8 +44,14 @@ def payload_fault(payload: Column) -> Column:
     )
 
 
-def _checked_candles(rows: Column) -> Column:
-    return F.when(F.forall(rows, _in_range), F.transform(rows, _candle))
+def _pattern(time: str, number: str) -> str:
+    """Possessive quantifiers keep matching linear and off the stack, however long the payload is."""
+    candle = rf"\[{SPACE}{time}{SPACE}(?:,{SPACE}(?:{number}|null){SPACE}){{{len(MEASURES)}}}+\]{SPACE}"
+    return rf"\A{SPACE}\[{SPACE}(?:{candle}(?:,{SPACE}{candle})*+)?+\]{SPACE}\z"
+
+
+def _numbers(payload: Column) -> Column:
+    return strict_json.parse(payload, "array<array<double>>")
 
 
 def _in_range(values: Column) -> Column:

@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewatch.config import CANDLE_KEY, DAY_HOURS, FEATURES, RETURNS, SERIES, WEEK_HOURS, WINDOW, Profile
+from candlewatch.config import CANDLE_KEY, FEATURES, RETURNS, SERIES, Profile
 from candlewatch.functions import market
-from candlewatch.functions.times import DAY, floor_div, to_micros
 from candlewatch.operators.cleaning import clean_returns, with_returns, without_incomplete_returns
-from candlewatch.operators.history import over_history, time_span
-from candlewatch.operators.intervals import Stretch, over_stretches
-from candlewatch.operators.screen import screen, with_peak, without_quiet_symbols
+from candlewatch.operators.history import over_history
+from candlewatch.operators.screen import over_spiking, screen, with_peak
 from candlewatch.operators.skew import Transform, per_symbol
 from candlewatch.operators.windows import with_totals
 
@@ -24,15 +22,19 @@ _AGGREGATES = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
 def over_profile(writes: DataFrame, profile: Profile, transform: Transform) -> DataFrame:
     """Apply a per-series ``transform`` to the candles that ``profile`` looks at."""
     lay_out = per_symbol if profile.as_stored else over_history
-    order = ("exchange", profile.order)
-    if not profile.screen:
-        return lay_out(writes.filter(market.on_exchanges(profile.exchanges)), transform, order)
-    return lay_out(without_quiet_symbols(writes, profile), lambda candles: transform(screen(candles, profile)), order)
+    if profile.screen:
+        return over_spiking(writes, profile, lambda candles: transform(screen(candles, profile)), lay_out)
+    return lay_out(writes.filter(market.on_exchanges(profile.exchanges)), transform, ("exchange", profile.order))
+
+
+def feature_aggregates() -> list[Column]:
+    """The aggregates over return rows that give ``n_returns`` and the twenty features."""
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _statistics().items()]
 
 
 def summarize(returns: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series with enough returns: their number and the twenty features."""
-    return returns.groupBy(*keys).agg(*_named_statistics()).filter(f"n_returns >= {MIN_RETURNS}")
+    return returns.groupBy(*keys).agg(*feature_aggregates()).filter(f"n_returns >= {MIN_RETURNS}")
 
 
 def with_series_statistics(returns: DataFrame) -> DataFrame:
@@ -52,34 +54,6 @@ def series_features(writes: DataFrame, profile: Profile, keys: Sequence[str] = S
     return over_profile(writes, profile, lambda candles: summarize(clean_returns(candles, profile, keys), keys))
 
 
-def daily_week_features(writes: DataFrame, profile: Profile) -> DataFrame:
-    """The features of each series' trailing week at every UTC midnight (``as_of``) that the writes span."""
-    last_day = to_micros(time_span(writes).last) // DAY
-    next_midnight = floor_div(F.unix_micros("ts") + (DAY - 1), DAY)
-
-    def weekly(candles: DataFrame) -> DataFrame:
-        # Candles are copied into their seven weeks only after the shuffle.
-        days_ahead = F.explode(F.lit(list(range(WEEK_HOURS // DAY_HOURS))))
-        copies = candles.withColumn("midnight", next_midnight).withColumn("ahead", days_ahead)
-        weeks = copies.filter(f"midnight + ahead <= {last_day}")
-        weeks = weeks.withColumn("as_of", F.expr(f"timestamp_micros((midnight + ahead) * {DAY})"))
-        return summarize(clean_returns(weeks, profile, WINDOW), WINDOW)
-
-    return over_history(writes.filter(market.on_exchanges(profile.exchanges)), weekly)
-
-
-def window_features(writes: DataFrame, windows: DataFrame, profile: Profile) -> DataFrame:
-    """The features of the week that ends at each window's ``as_of``, beside the window's own columns."""
-    tracked = market.on_exchanges(profile.exchanges)
-    keys = windows.columns
-    return over_stretches(
-        writes.filter(tracked),
-        windows.filter(tracked),
-        Stretch("as_of", hours_before=WEEK_HOURS),
-        lambda candles: summarize(clean_returns(candles, profile, keys), keys),
-    )
-
-
 def screening_outcomes(candles: DataFrame, profile: Profile) -> DataFrame:
     """Every series with its features and the ``outcome`` that keeps it from being scored, or null."""
     rows = without_incomplete_returns(with_returns(with_peak(candles, profile), profile))
@@ -91,7 +65,7 @@ def screening_outcomes(candles: DataFrame, profile: Profile) -> DataFrame:
         .when(F.expr(f"n_candles < {profile.min_candles}"), "short")
         .when(F.expr("total_volume = 0"), "dead")
     )
-    series = rows.groupBy(*SERIES, outcome.alias("outcome")).agg(*_named_statistics())
+    series = rows.groupBy(*SERIES, outcome.alias("outcome")).agg(*feature_aggregates())
     too_few = F.when(F.col("n_returns") < MIN_RETURNS, "no_features")
     return series.withColumn("outcome", F.coalesce("outcome", too_few))
 
@@ -102,7 +76,3 @@ def _statistics() -> dict[str, str]:
         statistic, measure = name.split("_")
         statistics[name] = f"{_AGGREGATES[statistic]}(r_{measure})"
     return statistics
-
-
-def _named_statistics() -> list[Column]:
-    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _statistics().items()]

@@ -44,20 +44,26 @@ def first_writes(writes: DataFrame, keys: Sequence[str] = CANDLE_KEY) -> DataFra
     return writes.groupBy(*keys).agg(*map(F.expr, picks))
 
 
-def over_history(writes: DataFrame, transform: Transform, order: Sequence[str] = ("exchange", "ts")) -> DataFrame:
+def over_history(
+    writes: DataFrame,
+    transform: Transform,
+    order: Sequence[str] = ("exchange", "ts"),
+    hot: Sequence[str] | None = None,
+    keep_apart: bool = False,
+) -> DataFrame:
     """Apply a per-symbol ``transform`` to ``first_writes(writes)``, with one shuffle and one sort for both.
 
-    A hot symbol is deduplicated apart. If that shrinks it, as it does an over-polled one, it rejoins
-    the others; if not, ``transform`` gets it cut into ranges of ``order``.
+    Hot symbols are deduplicated apart. If that shrinks them, as it does over-polled ones, they rejoin
+    the others unless ``keep_apart`` is set. Otherwise ``transform`` gets them cut into ranges of ``order``.
     """
-    ordinary, hot = split_hot(writes)
-    if hot is not None:
-        hot = checkpoint(first_writes(hot))
-        if hot.count() <= setting(writes.sparkSession, HOT_ROWS):
-            ordinary, hot = ordinary.unionByName(hot), None
+    ordinary, apart = split_hot(writes, hot)
+    if apart is not None:
+        apart = checkpoint(first_writes(apart))
+        if not keep_apart and apart.count() <= setting(writes.sparkSession, HOT_ROWS):
+            ordinary, apart = ordinary.unionByName(apart), None
     is_repeat = F.expr("ts <=> lag(ts) OVER (PARTITION BY symbol, exchange ORDER BY ts, candle_id)")
     candles = ordinary.repartition("symbol").withColumn("is_repeat", is_repeat).filter("NOT is_repeat")
-    return apply_to_both(candles.drop("is_repeat"), hot, transform, order)
+    return apply_to_both(candles.drop("is_repeat"), apart, transform, order)
 
 
 def leading_writes(writes: DataFrame) -> DataFrame:

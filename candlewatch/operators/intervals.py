@@ -9,7 +9,8 @@ from candlewatch.config import SERIES
 from candlewatch.functions.times import HOUR, elapsed, period_number, plus_hours
 from candlewatch.operators.history import over_history
 from candlewatch.operators.joins import measured
-from candlewatch.operators.skew import PART, Transform, hot_symbols
+from candlewatch.operators.skew import Transform, hot_symbols
+from candlewatch.session import concurrently
 
 _BUCKET = "_bucket"
 
@@ -46,14 +47,23 @@ class Stretch:
         return self.bucketed_candles(candles).join(bucketed_anchors, [*SERIES, _BUCKET]).filter(inside).drop(_BUCKET)
 
 
-def over_stretches(writes: DataFrame, anchors: DataFrame, stretch: Stretch, transform: Transform) -> DataFrame:
-    """Pair the history with the stretch around each row of ``anchors`` and apply a per-anchor ``transform``."""
-    wanted = measured(stretch.bucketed_anchors(anchors))
-    # A symbol with ordinary candles can still have so many anchors that its pairs need spreading.
-    crowded = bool(hot_symbols(wanted.rows, weight=stretch.hours))
+def over_stretches(
+    writes: DataFrame, anchors: DataFrame, stretch: Stretch, transform: Transform, prepare: Transform | None = None
+) -> DataFrame:
+    """Pair the history with the stretch around each row of ``anchors`` and apply a per-anchor ``transform``.
+
+    ``prepare`` may add columns to the candles first. It sees at least those that lie in some stretch.
+    """
+    wanted, hot, crowded = concurrently(
+        writes.sparkSession,
+        lambda: measured(stretch.bucketed_anchors(anchors)),
+        lambda: hot_symbols(writes),
+        # A symbol with ordinary candles can still have so many anchors that its pairs need spreading.
+        lambda: hot_symbols(anchors, weight=stretch.hours),
+    )
 
     def paired(candles: DataFrame) -> DataFrame:
-        pairs = stretch.pairs(candles, wanted.join_side())
-        return transform(pairs.repartition(*anchors.columns) if crowded and PART not in pairs.columns else pairs)
+        return transform(stretch.pairs(prepare(candles) if prepare else candles, wanted.join_side()))
 
-    return over_history(wanted.narrow(stretch.bucketed_candles(writes), *SERIES, _BUCKET).drop(_BUCKET), paired)
+    nearby = wanted.narrow(stretch.bucketed_candles(writes), *SERIES, _BUCKET).drop(_BUCKET)
+    return over_history(nearby, paired, hot=hot + crowded, keep_apart=bool(crowded))

@@ -13,30 +13,38 @@ _BYTES_PER_VALUE = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """A table that was computed once, and whether it is small enough to send to every executor."""
+    """A table that was computed once, with its size."""
 
     rows: DataFrame
-    is_small: bool
+    n_rows: int
+    n_bytes: int
 
     def join_side(self, rows: DataFrame | None = None) -> DataFrame:
         """The table, or ``rows`` of about its size, marked for a broadcast if small and for a shuffle if not."""
         rows = self.rows if rows is None else rows
-        return F.broadcast(rows) if self.is_small else rows.hint("merge")
+        return F.broadcast(rows) if self._fits(self.n_bytes) else rows.hint("merge")
 
     def narrow(self, large: DataFrame, *keys: str) -> DataFrame:
-        """Drop the rows of ``large`` that match no row here, if that takes no shuffle.
+        """Drop rows of ``large`` that match no row here, if that takes no shuffle.
 
-        This only saves work: when the table is too big to broadcast, ``large`` comes back whole.
+        This only saves work, so it may let other rows through. It broadcasts the keys' hashes, and
+        returns ``large`` whole when even those are too many.
         """
-        return large.join(F.broadcast(self.rows.select(*keys)), list(keys), "left_semi") if self.is_small else large
+        if not self._fits(self.n_rows * _BYTES_PER_VALUE):
+            return large
+        key_hash = f"xxhash64({', '.join(keys)})"
+        wanted = F.broadcast(self.rows.selectExpr(f"{key_hash} AS _wanted"))
+        return large.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi")
+
+    def _fits(self, size: int) -> bool:
+        return size <= setting(self.rows.sparkSession, BROADCAST_BYTES)
 
 
 def measured(rows: DataFrame) -> Measured:
-    """Checkpoint ``rows`` and compare their size with the broadcast limit."""
+    """Checkpoint ``rows`` and add up their size."""
     rows = checkpoint(rows)
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-    return Measured(rows, size <= setting(rows.sparkSession, BROADCAST_BYTES))
+    return Measured(rows, *rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()[0])
 
 
 def _bytes_of(column: str, kind: DataType) -> str:

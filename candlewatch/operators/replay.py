@@ -19,7 +19,7 @@ from candlewatch.functions.market import on_exchanges
 from candlewatch.functions.times import HOUR, period_number
 from candlewatch.operators.cleaning import is_eligible, returns_from_previous, without_incomplete_returns
 from candlewatch.operators.features import MIN_RETURNS
-from candlewatch.operators.screen import passes_screen, peak_rank, without_quiet_symbols
+from candlewatch.operators.screen import over_spiking, passes_screen, peak_rank
 from candlewatch.operators.skew import per_symbol
 from candlewatch.operators.windows import with_next, with_previous
 
@@ -46,8 +46,8 @@ def hourly_features(writes: DataFrame, profile: Profile, first_hour: int, last_h
     if profile.float32:
         raise ValueError("hourly replay works in double precision")
     arrived = F.greatest(period_number("stored_at", HOUR), F.lit(first_hour))
-    known = without_quiet_symbols(writes, profile).withColumn("arrived", arrived).filter(f"arrived <= {last_hour}")
-    return per_symbol(known, lambda rows: _features(_states(_facts(rows, profile), profile)), ("exchange", "ts"))
+    known = writes.withColumn("arrived", arrived).filter(f"arrived <= {last_hour}")
+    return over_spiking(known, profile, lambda rows: _features(_states(_facts(rows, profile), profile)), per_symbol)
 
 
 def _facts(writes: DataFrame, profile: Profile) -> DataFrame:

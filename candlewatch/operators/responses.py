@@ -1,25 +1,24 @@
-"""From the log of fetch attempts to candles. A request is one run, exchange and symbol."""
+"""From the log of fetch attempts to candles.
+
+A request is one run, exchange and symbol. An argument named ``log`` has been through ``validate``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.config import CANDLE_KEY, MAX_ATTEMPTS, MEASURES, REQUEST, SERIES
-from candlewatch.functions.payloads import parse_payload, payload_fault
+from candlewatch.functions.payloads import count_candles, payload_fault, unpack
 from candlewatch.functions.times import instant
 from candlewatch.operators.history import first_writes, time_span
 from candlewatch.operators.joins import Measured, measured
 from candlewatch.operators.windows import first_by, with_salted_totals
 
 
-def parse(responses: DataFrame) -> DataFrame:
-    """Add ``candles``, which is null unless the attempt succeeded with a well-formed payload.
-
-    The raw ``payload`` is kept only where it turned out malformed.
-    """
-    candles = F.when(F.isnull("error"), parse_payload(F.col("payload")))
-    # A filter on a generated column is not pushed below it, so each payload is parsed once.
-    parsed = responses.withColumn("candles", F.explode(F.array(candles)))
-    return parsed.withColumn("payload", F.when(_is_malformed(), F.col("payload")))
+def validate(responses: DataFrame) -> DataFrame:
+    """Add the number of candles, ``n_received``, where the attempt succeeded with a well-formed payload."""
+    n_received = F.when(F.isnull("error"), count_candles(F.col("payload")))
+    # A filter on a generated column is not pushed below it, so each payload is checked once.
+    return responses.withColumn("n_received", F.explode(F.array(n_received)))
 
 
 def counts_as_attempt() -> Column:
@@ -28,25 +27,26 @@ def counts_as_attempt() -> Column:
 
 
 def is_usable(skip_short: bool = False) -> Column:
-    """The parsed row may be accepted. An empty answer may, unless short answers are skipped."""
-    return counts_as_attempt() & F.expr("array_size(candles) >= n_candles" if skip_short else "candles IS NOT NULL")
+    """The validated row may be accepted. An empty answer may, unless short answers are skipped."""
+    return counts_as_attempt() & F.expr("n_received >= n_candles" if skip_short else "n_received IS NOT NULL")
 
 
-def malformed(parsed: DataFrame) -> DataFrame:
+def malformed(log: DataFrame) -> DataFrame:
     """The answers logged as successes that cannot be unpacked, each once, with the ``reason``."""
-    answers = parsed.filter(_is_malformed()).select("response_id", *REQUEST, "payload").distinct()
-    return answers.withColumn("reason", payload_fault(F.col("payload")))
+    answers = log.filter("error IS NULL AND n_received IS NULL").select("response_id", *REQUEST, "payload")
+    return answers.distinct().withColumn("reason", payload_fault(F.col("payload")))
 
 
-def accepted(parsed: DataFrame, skip_short: bool = False) -> DataFrame:
+def accepted(log: DataFrame, skip_short: bool = False) -> DataFrame:
     """Each request's first usable attempt."""
-    return first_by(parsed.filter(is_usable(skip_short)), REQUEST, "attempt", "response_id")
+    return first_by(log.filter(is_usable(skip_short)), REQUEST, "attempt", "response_id")
 
 
 def requested_candles(answers: DataFrame) -> DataFrame:
     """What was asked of each answer, its ``n_candles`` earliest from ``since``; of repeats, the first received."""
     asked_for = "slice(sort_array(filter(candles, candle -> candle.ts >= since)), 1, greatest(n_candles, 0))"
-    copies = answers.selectExpr(*SERIES, "response_id", "received_at AS stored_at", f"inline({asked_for})")
+    unpacked = answers.withColumn("candles", unpack(F.col("payload")))
+    copies = unpacked.selectExpr(*SERIES, "response_id", "received_at AS stored_at", f"inline({asked_for})")
     return first_by(copies, CANDLE_KEY, "response_id", "position").drop("position")
 
 
@@ -57,10 +57,10 @@ def not_stored(candles: DataFrame, writes: DataFrame) -> DataFrame:
     return wanted.rows.join(wanted.join_side(stored), list(CANDLE_KEY), "left_anti")
 
 
-def outcomes(parsed: DataFrame) -> DataFrame:
+def outcomes(log: DataFrame) -> DataFrame:
     """Per request: its attempts, its first usable answer, and its first answer of the full length."""
-    answer = F.expr("struct(attempt, response_id, array_size(candles) AS n_received)")
-    attempts = parsed.select(
+    answer = F.expr("struct(attempt, response_id, n_received)")
+    attempts = log.select(
         *REQUEST,
         "response_id",
         F.when(is_usable(), answer).alias("usable"),
@@ -75,9 +75,9 @@ def outcomes(parsed: DataFrame) -> DataFrame:
     )
 
 
-def not_obtained(expected: DataFrame, parsed: DataFrame) -> DataFrame:
+def not_obtained(expected: DataFrame, log: DataFrame) -> DataFrame:
     """The ``expected`` requests without a usable answer: ``never_asked`` or ``all_failed``."""
-    asked = parsed.groupBy(*REQUEST).agg(
+    asked = log.groupBy(*REQUEST).agg(
         F.expr("count(DISTINCT response_id) AS n_attempts"), F.bool_or(is_usable()).alias("obtained")
     )
     missing = expected.join(asked, list(REQUEST), "left").filter("obtained IS NOT TRUE")
@@ -100,9 +100,9 @@ def error_summary(responses: DataFrame) -> DataFrame:
     return errors.withColumn("error_share", F.expr("n_errors / n_responses")).drop("n_responses")
 
 
-def discrepancies(parsed: DataFrame, writes: DataFrame) -> DataFrame:
+def discrepancies(log: DataFrame, writes: DataFrame) -> DataFrame:
     """The candles that the history lacks, or holds with other values than the exchange last answered."""
-    copies = parsed.selectExpr(*SERIES, "response_id", "inline(candles)")
+    copies = log.filter("n_received > 0").select(*SERIES, "response_id", F.inline(unpack(F.col("payload"))))
     fetched = measured(first_by(copies, CANDLE_KEY, F.desc("response_id"), F.desc("position")))
     measures = f"struct({', '.join(MEASURES)})"
     history = first_writes(_writes_near(fetched, writes)).selectExpr(*CANDLE_KEY, f"{measures} AS stored")
@@ -116,11 +116,7 @@ def discrepancies(parsed: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def _is_malformed() -> Column:
-    return F.expr("error IS NULL AND candles IS NULL")
-
-
 def _writes_near(candles: Measured, writes: DataFrame) -> DataFrame:
-    """The writes of exactly these candles if they are few, else all writes in their time span."""
+    """The writes of these candles, and at worst the others in their time span."""
     span = time_span(candles.rows)
     return candles.narrow(writes.filter(F.col("ts").between(instant(span.first), instant(span.last))), *CANDLE_KEY)

@@ -1,6 +1,6 @@
 """The screen: a coin is worth scoring only if its busiest hour, on any exchange, was a spike."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from candlewatch.config import CANDLE_KEY, Profile
 from candlewatch.functions import market
+from candlewatch.operators.history import over_history
 from candlewatch.operators.joins import measured
+from candlewatch.operators.skew import Transform, hot_symbols
 from candlewatch.operators.windows import with_totals
+from candlewatch.session import concurrently
 
 
 def peak_rank(profile: Profile) -> Column:
@@ -39,9 +42,19 @@ def screen(candles: DataFrame, profile: Profile) -> DataFrame:
     return with_peak(candles, profile).filter(keep).drop("peak")
 
 
-def without_quiet_symbols(writes: DataFrame, profile: Profile) -> DataFrame:
-    """Spare the shuffle those symbols that never spiked, as far as that is cheap. They cannot pass the screen."""
-    return measured(writes.filter(market.is_spike(profile)).select("symbol").distinct()).narrow(writes, "symbol")
+def over_spiking(
+    writes: DataFrame, profile: Profile, transform: Transform, lay_out: Callable[..., DataFrame] = over_history
+) -> DataFrame:
+    """Apply a per-symbol ``transform`` that gives nothing for a symbol without a spike.
+
+    Such symbols are the great majority. They are dropped before the shuffle, as far as that is cheap.
+    """
+    spiking, hot = concurrently(
+        writes.sparkSession,
+        lambda: measured(writes.filter(market.is_spike(profile)).select("symbol").distinct()),
+        lambda: hot_symbols(writes),
+    )
+    return lay_out(spiking.narrow(writes, "symbol"), transform, ("exchange", profile.order), hot)
 
 
 def peaks(candles: DataFrame, profile: Profile) -> DataFrame:

@@ -40,15 +40,21 @@ def hot_symbols(rows: DataFrame, weight: int = 1) -> list[str]:
     return [symbol for symbol, size in largest[1:] if size * half_shares > largest[0].n]
 
 
-def split_hot(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary symbols, and those of hot symbols if there are any."""
-    hot = hot_symbols(rows)
+def split_hot(rows: DataFrame, hot: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary symbols, and those of hot symbols if there are any. Pass ``hot`` if already known."""
+    hot = hot_symbols(rows) if hot is None else hot
     if not hot:
         return rows, None
-    is_hot = F.col("symbol").isin(hot)
+    is_hot = F.col("symbol").isin(*hot)
     return rows.filter(~is_hot), rows.filter(is_hot)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out an input that has no more splits than there are cores, before costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def in_ordered_parts(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Cut the rows into even ranges of ``order``, numbered in that order.
 
@@ -65,10 +71,12 @@ def apply_to_both(ordinary: DataFrame, hot: DataFrame | None, transform: Transfo
     return result.unionByName(transform(in_ordered_parts(hot, "symbol", *order)).drop(PART))
 
 
-def per_symbol(rows: DataFrame, transform: Transform, order: Sequence[str]) -> DataFrame:
+def per_symbol(
+    rows: DataFrame, transform: Transform, order: Sequence[str], hot: Sequence[str] | None = None
+) -> DataFrame:
     """Apply a ``transform`` that treats each symbol on its own and whose windows follow ``order``."""
-    ordinary, hot = split_hot(rows)
-    return apply_to_both(ordinary.repartition("symbol"), hot, transform, order)
+    ordinary, apart = split_hot(rows, hot)
+    return apply_to_both(ordinary.repartition("symbol"), apart, transform, order)
 
 
 def aggregate_per_symbol(rows: DataFrame, aggregate: Transform) -> DataFrame:

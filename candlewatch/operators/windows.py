@@ -36,7 +36,7 @@ def with_totals(
     ``order`` does not change the result. It lets Spark share one pass with an ordered window next to this one.
     """
     if PART in rows.columns:
-        return rows.join(measured(_totals_for_each_part(rows, keys, totals)).join_side(), [*keys, PART])
+        return rows.drop(*totals).join(measured(_totals_for_each_part(rows, keys, totals)).join_side(), [*keys, PART])
     group = _over(keys).orderBy(order) if order else _over(keys)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns({name: total.over(whole) for name, total in totals.items()})
@@ -45,7 +45,7 @@ def with_totals(
 def with_salted_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], salt: str) -> DataFrame:
     """``with_totals`` for groups of unknown size, which are spread over tasks by the column ``salt``."""
     salted = rows.withColumn(PART, F.expr(f"pmod(xxhash64({salt}), {shuffle_partitions(rows)})"))
-    return salted.join(_totals_for_each_part(salted, keys, totals), [*keys, PART]).drop(PART)
+    return salted.drop(*totals).join(_totals_for_each_part(salted, keys, totals), [*keys, PART]).drop(PART)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:

@@ -1,19 +1,21 @@
 """Detection jobs, which raise alerts, and reports on why they did or did not."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewatch.config import CURRENT_MODEL, FULL, SCREENED, SCREENED_AS_STORED, SERIES, WEEK_HOURS, Profile
-from candlewatch.functions.market import exchange_rank
 from candlewatch.functions.times import DAY, from_micros, to_micros
 from candlewatch.models.trees import TreeModel, flagged, load_models, score
 from candlewatch.operators import alerts
-from candlewatch.operators.features import daily_week_features, screening_outcomes, series_features
+from candlewatch.operators.features import screening_outcomes, series_features
 from candlewatch.operators.history import over_history, time_span, trailing_window
+from candlewatch.operators.weeks import daily_week_features
 from candlewatch.operators.windows import top_by
 from candlewatch.plans.ingestion import ingest
+from candlewatch.session import concurrently
 from candlewatch.sources import layouts
 from candlewatch.sources.warehouse import Warehouse, Where, as_stored_alerts, canonical_alerts
 
@@ -31,9 +33,8 @@ def hourly_run(
     Each step adds only what is missing, so a stopped run is finished by starting it again.
     """
     tables = Warehouse(spark, where)
-    model = load_model(tables, model_name)
     ingest(tables)
-    return record_alerts(tables, _find_alerts(tables, model, profile, run_time))
+    return record_alerts(tables, _find_alerts(tables, model_name, profile, run_time))
 
 
 def detect_screened(
@@ -49,7 +50,7 @@ def detect_screened(
     Candles after ``run_time`` are ignored. It defaults to the time of the latest candle.
     """
     tables = Warehouse(spark, where)
-    return record_alerts(tables, _find_alerts(tables, load_model(tables, model_name), profile, run_time))
+    return record_alerts(tables, _find_alerts(tables, model_name, profile, run_time))
 
 
 def detect_full(
@@ -62,7 +63,7 @@ def detect_full(
 ) -> DataFrame:
     """Score every eligible series without the screen, and record an alert for each coin that never had one."""
     tables = Warehouse(spark, where)
-    return record_alerts(tables, _find_alerts(tables, load_model(tables, model_name), profile, run_time))
+    return record_alerts(tables, _find_alerts(tables, model_name, profile, run_time))
 
 
 def detect_past_week(
@@ -76,7 +77,7 @@ def detect_past_week(
 ) -> DataFrame:
     """Screened detection on the past week alone, so that older spikes neither raise nor hide alerts."""
     tables = Warehouse(spark, where)
-    return record_alerts(tables, _find_alerts(tables, load_model(tables, model_name), profile, run_time, hours))
+    return record_alerts(tables, _find_alerts(tables, model_name, profile, run_time, hours))
 
 
 def detect_as_stored(
@@ -92,19 +93,16 @@ def detect_as_stored(
     This is what a system without deduplication sees, so it helps to check a migration.
     """
     tables = Warehouse(spark, where)
-    found = _find_alerts(tables, load_model(tables, model_name), profile, run_time)
-    return alerts.never_alerted(found, tables.alerts())
+    return alerts.never_alerted(_find_alerts(tables, model_name, profile, run_time), tables.alerts())
 
 
 def merge_alert_history(spark: SparkSession, where: Where, *, model_name: str = CURRENT_MODEL) -> DataFrame:
     """Keep one table with one alert per coin: the recorded one, else the screened profile's, else the full one's."""
     tables = Warehouse(spark, where)
-    model = load_model(tables, model_name)
-    run_time = time_span(tables.writes()).last
+    stored = alerts.first_alerts(tables.alerts())
     merged = tables.appended(layouts.MERGED_ALERTS)
-    merged.add(alerts.first_alerts(tables.alerts()).withColumn("origin", F.lit("stored")))
-    for origin, profile in (("screened", SCREENED), ("full", FULL)):
-        merged.add(_find_alerts(tables, model, profile, run_time).withColumn("origin", F.lit(origin)))
+    for origin, found in zip(("stored", "screened", "full"), (stored, *_find_with_both_profiles(tables, model_name))):
+        merged.add(found.withColumn("origin", F.lit(origin)))
     return merged.read()
 
 
@@ -122,13 +120,9 @@ def detection_funnel(
 
 def profile_comparison(spark: SparkSession, where: Where, *, model_name: str = CURRENT_MODEL) -> DataFrame:
     """Where each profile flags each coin, to see what the screen misses or adds."""
-    tables = Warehouse(spark, where)
-    full = series_features(tables.writes(), FULL).withColumn("profile", F.lit("full"))
-    screened = series_features(tables.writes(), SCREENED).withColumn("profile", F.lit("screened"))
-    found = flagged(full.unionByName(screened), load_model(tables, model_name)).withColumn("rank", exchange_rank())
-    symbols = found.groupBy("symbol").agg(
-        F.expr("min_by(exchange, rank) FILTER (WHERE profile = 'full') AS full_exchange"),
-        F.expr("min_by(exchange, rank) FILTER (WHERE profile = 'screened') AS screened_exchange"),
+    screened, full = _find_with_both_profiles(Warehouse(spark, where), model_name)
+    symbols = full.selectExpr("symbol", "exchange AS full_exchange").join(
+        screened.selectExpr("symbol", "exchange AS screened_exchange"), "symbol", "full"
     )
     verdict = """CASE WHEN screened_exchange IS NULL THEN 'full_only'
                       WHEN full_exchange IS NULL THEN 'screened_only'
@@ -140,7 +134,7 @@ def profile_comparison(spark: SparkSession, where: Where, *, model_name: str = C
 def alert_backtest(spark: SparkSession, where: Where, *, model_name: str = CURRENT_MODEL) -> DataFrame:
     """Replay full detection on the trailing week of every midnight, to see when each coin would have been flagged."""
     tables = Warehouse(spark, where)
-    return alerts.flagged_spans(flagged(daily_week_features(tables.writes(), FULL), load_model(tables, model_name)))
+    return alerts.flagged_spans(flagged(daily_week_features(tables.writes()), load_model(tables, model_name)))
 
 
 def near_miss_watchlist(
@@ -167,14 +161,30 @@ def record_alerts(tables: Warehouse, found: DataFrame) -> DataFrame:
 
 
 def _find_alerts(
-    tables: Warehouse, model: TreeModel, profile: Profile, run_time: datetime | None, hours: int | None = None
+    tables: Warehouse, model_name: str, profile: Profile, run_time: datetime | None = None, hours: int | None = None
 ) -> DataFrame:
-    writes = tables.store if profile.as_stored else tables.writes()
-    run_time = run_time or time_span(writes).last
-    if hours and not profile.as_stored:
-        writes = tables.writes(_days_before(run_time, hours))
-    features = series_features(trailing_window(writes, run_time, hours), profile)
-    return alerts.to_alerts(flagged(features, model), run_time, profile.exchanges)
+    """An alert for every flagged symbol, whether or not it had one before."""
+
+    def read(days: list[date] | None = None) -> DataFrame:
+        return tables.store if profile.as_stored else tables.writes(days)
+
+    if hours:
+        run_time = run_time or time_span(read()).last
+        writes = trailing_window(read(_days_before(run_time, hours)), run_time, hours)
+    else:
+        writes = trailing_window(read(), run_time, None) if run_time else read()
+    model, features, stamp = concurrently(
+        tables.spark,
+        lambda: load_model(tables, model_name),
+        lambda: series_features(writes, profile),
+        lambda: run_time or time_span(writes).last,
+    )
+    return alerts.to_alerts(flagged(features, model), stamp, profile.exchanges)
+
+
+def _find_with_both_profiles(tables: Warehouse, model_name: str) -> list[DataFrame]:
+    searches = (partial(_find_alerts, tables, model_name, profile) for profile in (SCREENED, FULL))
+    return concurrently(tables.spark, *searches)
 
 
 def _days_before(end: datetime, hours: int) -> list[date]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from candlewatch.config import CANDLE_KEY, MEASURES, SERIES
 from candlewatch.functions.market import has_quote, on_exchanges
 from candlewatch.operators import markets, responses
+from candlewatch.operators.skew import spread
 from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
 from candlewatch.sources.warehouse import Warehouse, Where, as_history
@@ -26,12 +27,12 @@ def backfill_candles(spark: SparkSession, where: Where) -> DataFrame:
     Answers shorter than asked for are skipped; requests left without one go to ``incomplete_requests``.
     """
     tables = Warehouse(spark, where)
-    parsed = checkpoint(responses.parse(tables.input(layouts.FETCH_RESPONSES).filter("n_candles > 1")))
-    incomplete = responses.outcomes(parsed).filter("complete_id IS NULL")
+    log = checkpoint(_validated_log(tables).filter("n_candles > 1"))
+    incomplete = responses.outcomes(log).filter("complete_id IS NULL")
     added, _, _ = concurrently(
         spark,
-        lambda: _store_candles(tables, responses.accepted(parsed, skip_short=True)),
-        lambda: quarantine_malformed(tables, parsed),
+        lambda: _store_candles(tables, responses.accepted(log, skip_short=True)),
+        lambda: quarantine_malformed(tables, log),
         lambda: tables.snapshot(layouts.INCOMPLETE_REQUESTS).publish(_of_listed_markets(tables, incomplete)),
     )
     return added
@@ -40,7 +41,7 @@ def backfill_candles(spark: SparkSession, where: Where) -> DataFrame:
 def malformed_responses(spark: SparkSession, where: Where) -> DataFrame:
     """Quarantine the answers logged as successes that cannot be unpacked into candles, and say why."""
     tables = Warehouse(spark, where)
-    found = checkpoint(responses.malformed(_parsed_log(tables)))
+    found = checkpoint(responses.malformed(_validated_log(tables)))
     tables.appended(layouts.MALFORMED_RESPONSES).add(found)
     return found.drop("payload")
 
@@ -63,14 +64,14 @@ def fetch_request_plan(spark: SparkSession, where: Where) -> DataFrame:
 
 def request_outcomes(spark: SparkSession, where: Where) -> DataFrame:
     """Each request's first usable attempt, with and without skipping short answers."""
-    return responses.outcomes(_parsed_log(Warehouse(spark, where)))
+    return responses.outcomes(_validated_log(Warehouse(spark, where)))
 
 
 def missing_symbols(spark: SparkSession, where: Where) -> DataFrame:
     """For every run, the tracked markets that it never asked for or could not obtain."""
     tables = Warehouse(spark, where)
     expected = markets.expected_requests(tables.input(layouts.FETCH_RUNS), tables.input(layouts.MARKET_LISTINGS))
-    return responses.not_obtained(expected, _parsed_log(tables))
+    return responses.not_obtained(expected, _validated_log(tables))
 
 
 def fetch_errors(spark: SparkSession, where: Where) -> DataFrame:
@@ -81,28 +82,28 @@ def fetch_errors(spark: SparkSession, where: Where) -> DataFrame:
 def reconcile_responses(spark: SparkSession, where: Where) -> DataFrame:
     """The candles that the exchanges answered but the history lacks or holds with other values."""
     tables = Warehouse(spark, where)
-    return responses.discrepancies(_parsed_log(tables), tables.writes())
+    return responses.discrepancies(_validated_log(tables), tables.writes())
 
 
 def ingest(tables: Warehouse) -> DataFrame:
     """The steps of ``ingest_candles``, for jobs that go on with the same tables."""
-    parsed = checkpoint(_parsed_log(tables))
+    log = checkpoint(_validated_log(tables))
     added, _, _ = concurrently(
         tables.spark,
-        lambda: _store_candles(tables, responses.accepted(parsed.filter(on_exchanges()))),
-        lambda: quarantine_malformed(tables, parsed),
-        lambda: _report_missing_markets(tables, parsed),
+        lambda: _store_candles(tables, responses.accepted(log.filter(on_exchanges()))),
+        lambda: quarantine_malformed(tables, log),
+        lambda: _report_missing_markets(tables, log),
     )
     return added
 
 
-def quarantine_malformed(tables: Warehouse, parsed: DataFrame) -> None:
-    """Keep the malformed answers among ``parsed`` with their raw payloads, each once."""
-    tables.appended(layouts.MALFORMED_RESPONSES).add(responses.malformed(parsed))
+def quarantine_malformed(tables: Warehouse, log: DataFrame) -> None:
+    """Keep the malformed answers of a validated log with their raw payloads, each once."""
+    tables.appended(layouts.MALFORMED_RESPONSES).add(responses.malformed(log))
 
 
-def _parsed_log(tables: Warehouse) -> DataFrame:
-    return responses.parse(tables.input(layouts.FETCH_RESPONSES))
+def _validated_log(tables: Warehouse) -> DataFrame:
+    return responses.validate(spread(tables.input(layouts.FETCH_RESPONSES)))
 
 
 def _of_listed_markets(tables: Warehouse, requests: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def _store_candles(tables: Warehouse, answers: DataFrame) -> DataFrame:
     return added.selectExpr(*CANDLE_KEY, *MEASURES, "source_id AS response_id")
 
 
-def _report_missing_markets(tables: Warehouse, parsed: DataFrame) -> None:
-    runs = parsed.groupBy("run_id").agg(F.expr("min(received_at) AS started_at"))
+def _report_missing_markets(tables: Warehouse, log: DataFrame) -> None:
+    runs = log.groupBy("run_id").agg(F.expr("min(received_at) AS started_at"))
     expected = markets.expected_requests(runs, tables.input(layouts.MARKET_LISTINGS))
-    tables.snapshot(layouts.MISSING_MARKETS).publish(responses.not_obtained(expected, parsed))
+    tables.snapshot(layouts.MISSING_MARKETS).publish(responses.not_obtained(expected, log))

@@ -11,8 +11,9 @@ from candlewatch.functions.times import instant
 from candlewatch.models import evaluation, labels, training, trees, unsupervised
 from candlewatch.models.training import DEFAULT_BOOSTING, Boosting
 from candlewatch.operators import alerts
-from candlewatch.operators.features import series_features, window_features
+from candlewatch.operators.features import series_features
 from candlewatch.operators.history import time_span, trailing_window
+from candlewatch.operators.weeks import window_features
 from candlewatch.operators.windows import with_totals
 from candlewatch.plans.detection import load_model, record_alerts
 from candlewatch.session import checkpoint, concurrently
@@ -115,7 +116,7 @@ def _labelled(tables: Warehouse, until: datetime | None = None) -> DataFrame:
     verdicts = tables.input(layouts.PUMP_LABELS)
     if until:
         verdicts = verdicts.filter(F.col("as_of") <= instant(until))
-    return window_features(tables.writes(), labels.final_labels(verdicts), FULL).drop("n_returns")
+    return window_features(tables.writes(), labels.final_labels(verdicts))
 
 
 def _train_and_save(tables: Warehouse, windows: DataFrame, name: str, boosting: Boosting) -> trees.TreeModel:

@@ -36,14 +36,14 @@ def screen_threshold_sweep(
 
 def missed_spikes(spark: SparkSession, where: Where, *, profile: Profile = SCREENED) -> DataFrame:
     """The spikes that the screen overlooks because it tests only each coin's busiest hour."""
-    writes = screen.without_quiet_symbols(Warehouse(spark, where).writes(), profile)
-    return over_history(writes, lambda candles: screen.overlooked_spikes(candles, profile))
+    writes = Warehouse(spark, where).writes()
+    return screen.over_spiking(writes, profile, lambda candles: screen.overlooked_spikes(candles, profile))
 
 
 def cross_exchange_check(spark: SparkSession, where: Where, *, profile: Profile = SCREENED) -> DataFrame:
     """Tell spikes confined to one exchange from moves that other exchanges saw in the same hour."""
-    writes = screen.without_quiet_symbols(Warehouse(spark, where).writes(), profile)
-    return over_history(writes, lambda candles: screen.peak_peers(candles, profile))
+    writes = Warehouse(spark, where).writes()
+    return screen.over_spiking(writes, profile, lambda candles: screen.peak_peers(candles, profile))
 
 
 def spike_groups(spark: SparkSession, where: Where, *, profile: Profile = SCREENED) -> DataFrame:

@@ -10,6 +10,7 @@ from candlewatch.functions.market import on_exchanges
 from candlewatch.functions.times import instant
 from candlewatch.operators import cleaning, features, statistics
 from candlewatch.operators.history import over_history, time_span, trailing_window
+from candlewatch.operators.weeks import daily_week_features
 from candlewatch.sources import layouts
 from candlewatch.sources.warehouse import Warehouse, Where
 
@@ -62,7 +63,7 @@ def returns_with_series_stats(spark: SparkSession, where: Where, *, profile: Pro
 
 def rolling_week_features(spark: SparkSession, where: Where) -> DataFrame:
     """Daily snapshots of the features over the trailing week, for backtests and trends."""
-    return features.daily_week_features(Warehouse(spark, where).writes(), FULL).drop("n_returns")
+    return daily_week_features(Warehouse(spark, where).writes())
 
 
 def model_input_vectors(spark: SparkSession, where: Where, *, profile: Profile = FULL) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewatch.config import CANDLE_KEY, MEASURES, WEEK_HOURS
 from candlewatch.functions.times import instant, utc_date
 from candlewatch.operators import exports, history, quality
+from candlewatch.operators.skew import spread
 from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
 from candlewatch.sources.warehouse import Warehouse, Where, as_history
@@ -24,7 +25,7 @@ def candle_history(spark: SparkSession, where: Where) -> DataFrame:
 def import_candle_exports(spark: SparkSession, where: Where) -> DataFrame:
     """Import JSON-lines dumps into the history and return their candles. Unreadable lines go to ``rejected_lines``."""
     tables = Warehouse(spark, where)
-    parsed = checkpoint(exports.parse(tables.input(layouts.CANDLE_EXPORTS)))
+    parsed = checkpoint(exports.parse(spread(tables.input(layouts.CANDLE_EXPORTS))))
     candles = exports.candles(parsed)
     concurrently(
         spark,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from candlewatch.config import CANDLE_KEY, MAX_ATTEMPTS, MEASURES, REQUEST
 from candlewatch.functions.market import has_quote, on_exchanges
 from candlewatch.operators import responses
+from candlewatch.operators.skew import spread
 from candlewatch.operators.windows import first_by
 from candlewatch.plans.ingestion import quarantine_malformed
 from candlewatch.session import checkpoint, concurrently
@@ -22,19 +23,19 @@ def stream_response_ingest(spark: SparkSession, where: Where, *, pace: Pace = CA
     tables = Warehouse(spark, where)
     history, answered = tables.appended(layouts.HISTORY), tables.appended(layouts.ACCEPTED_REQUESTS)
 
-    def accept(parsed: DataFrame) -> None:
-        usable = parsed.filter(responses.is_usable() & on_exchanges() & has_quote())
+    def accept(log: DataFrame) -> None:
+        usable = log.filter(responses.is_usable() & on_exchanges() & has_quote())
         answers = checkpoint(first_by(usable, REQUEST, "response_id").join(answered.read(), list(REQUEST), "left_anti"))
         # A request is noted as answered only once its candles are safe.
         history.add(as_history(responses.requested_candles(answers), "response", "response_id"))
         answered.append(answers)
 
     def ingest(batch: DataFrame, _: int) -> None:
-        parsed = checkpoint(responses.parse(batch))
-        concurrently(spark, lambda: accept(parsed), lambda: quarantine_malformed(tables, parsed))
+        log = checkpoint(responses.validate(spread(batch)))
+        concurrently(spark, lambda: accept(log), lambda: quarantine_malformed(tables, log))
 
-    log = tables.input_stream(layouts.FETCH_RESPONSES, pace.files_per_batch)
-    run_stream(tables, "stream_response_ingest", log, ingest, pace)
+    arriving = tables.input_stream(layouts.FETCH_RESPONSES, pace.files_per_batch)
+    run_stream(tables, "stream_response_ingest", arriving, ingest, pace)
     return history.read().filter("source = 'response'").selectExpr(*CANDLE_KEY, *MEASURES, "source_id AS response_id")
 
 
@@ -42,8 +43,8 @@ def stream_failed_requests(spark: SparkSession, where: Where, *, pace: Pace = CA
     """Append a request to ``failed_requests`` as soon as all its attempts have failed. Any file order will do."""
     tables = Warehouse(spark, where)
     failed = tables.appended(layouts.FAILED_REQUESTS)
-    parsed = responses.parse(tables.input_stream(layouts.FETCH_RESPONSES, pace.files_per_batch))
-    failures = parsed.filter(responses.counts_as_attempt() & F.isnull("candles"))
+    log = responses.validate(tables.input_stream(layouts.FETCH_RESPONSES, pace.files_per_batch))
+    failures = log.filter(responses.counts_as_attempt() & F.isnull("n_received"))
     # One bit per attempt number, so repeated log rows change nothing.
     requests = failures.groupBy(*REQUEST).agg(F.expr("bit_or(shiftleft(1, attempt)) AS attempts"))
 
