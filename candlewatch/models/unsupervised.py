@@ -1,5 +1,6 @@
 """What the features say without labels: kinds of market behavior, and unusual weeks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -11,13 +12,15 @@ from candlewatch.config import FEATURES, SERIES
 from candlewatch.models.training import in_fixed_layout
 
 _MAX_KMEANS_STEPS = 100
+# Quartiles are read from a histogram whose bins are each half a percent wider than the last.
+_BIN_WIDTH = 0.005
 
 
 def standardized(features: DataFrame) -> Column:
     """Each row's features as an array of z-scores over ``features``. A constant feature gives 0."""
     moments = (f"struct(avg({name}), stddev_samp({name}), min({name}) < max({name}))" for name in FEATURES)
     scores = (
-        f"({name} - {_double(mean)}) / {_double(deviation)}" if varies and deviation else "0D"
+        f"({name} - {_double(mean)}) / {_double(deviation)}" if varies and 0 < deviation < math.inf else "0D"
         for name, (mean, deviation, varies) in zip(FEATURES, features.selectExpr(*moments).collect()[0])
     )
     return F.expr(f"array({', '.join(scores)})")
@@ -26,7 +29,8 @@ def standardized(features: DataFrame) -> Column:
 def clusters(features: DataFrame, count: int) -> DataFrame:
     """Group the standardized series by k-means, with each one's distance to the mean of its cluster."""
     points = in_fixed_layout(features.select(*SERIES, standardized(features).alias("features")), SERIES)
-    if points.isEmpty():
+    # MLlib needs two different points. Standardized points that are all equal are all zero.
+    if points.filter("array_max(features) > 0 OR array_min(features) < 0").isEmpty():
         return points.selectExpr(*SERIES, "0 AS cluster_id", "0D AS distance")
     points = points.withColumn("vector", array_to_vector("features"))
     k_means = KMeans(k=count, featuresCol="vector", predictionCol="cluster_id", maxIter=_MAX_KMEANS_STEPS, seed=0)
@@ -39,13 +43,25 @@ def clusters(features: DataFrame, count: int) -> DataFrame:
 
 
 def with_anomaly_score(features: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``: how far a row's features lie from the usual ones, on a logarithmic scale."""
-    quartiles = features.selectExpr(*(f"percentile_approx({name}, array(0.25, 0.5, 0.75))" for name in FEATURES))
-    distances = []
-    for name, found in zip(FEATURES, quartiles.collect()[0]):
-        lower, median, upper = found or (0.0, 0.0, 0.0)
-        distances.append(f"log1p(abs({name} - {_double(median)}) / {_double(upper - lower or 1.0)})")
-    return features.withColumn("anomaly_score", F.expr(f"({' + '.join(distances)}) / {len(FEATURES)}"))
+    """Add ``anomaly_score``: the mean logarithmic distance of the features from their medians.
+
+    Distances are measured in interquartile ranges, which the pumps themselves cannot inflate.
+    """
+    distances = (
+        f"log1p(abs({name} - {_double(median)}) / {_double(upper - lower or 1.0)})"
+        for name, lower, median, upper in sorted(_quartiles(features).collect())
+    )
+    return features.withColumn("anomaly_score", F.expr(f"({' + '.join(distances) or '0D'}) / {len(FEATURES)}"))
+
+
+def _quartiles(features: DataFrame) -> DataFrame:
+    """One row per feature. Unlike a quantile sketch, a histogram does not depend on the order of the rows."""
+    cells = features.unpivot([], list(FEATURES), "feature", "value")
+    binned = f"if(value = 0, 0, sign(value) * exp(rint(ln(abs(value)) / {_BIN_WIDTH}) * {_BIN_WIDTH})) AS value"
+    bins = cells.groupBy("feature", F.expr(binned)).agg(F.expr("count(*) AS n"))
+    share = "sum(n) OVER (PARTITION BY feature ORDER BY value) / sum(n) OVER (PARTITION BY feature) AS share"
+    quartiles = (F.expr(f"min(value) FILTER (WHERE share >= {level})") for level in (0.25, 0.5, 0.75))
+    return bins.selectExpr("*", share).groupBy("feature").agg(*quartiles)
 
 
 def _double(value: float) -> str:

@@ -28,11 +28,14 @@ def spike_keys(writes: DataFrame, profile: Profile) -> DataFrame:
 
 def groups(spikes: DataFrame) -> DataFrame:
     """Every spiking symbol with the group that it reaches through spikes on one exchange in one hour."""
-    # Linking each spike to one symbol of its hour connects as much as linking all pairs would.
-    linked = with_salted_totals(spikes, ["exchange", "ts"], {"leader": F.min("symbol")}, "symbol")
-    components = connected_components(linked.selectExpr("leader AS a", "symbol AS b")).toDF("symbol", "component")
-    symbols = spikes.groupBy("symbol").agg(F.expr("count(*) AS n_spikes")).join(components, "symbol", "left")
-    members = checkpoint(symbols.withColumn("component", F.coalesce("component", "symbol")))
+    # The graph's nodes are the hours, so it does not grow with the symbols. Each symbol ties all its
+    # hours to its first one, which connects as much as linking all pairs would.
+    slots = spikes.selectExpr("symbol", "struct(exchange, ts) AS slot")
+    links = with_salted_totals(slots, ["symbol"], {"first_slot": F.min("slot")}, "slot")
+    components = measured(connected_components(links.selectExpr("first_slot AS a", "slot AS b")))
+    symbols = slots.groupBy("symbol").agg(F.expr("count(*) AS n_spikes"), F.expr("min(slot) AS node"))
+    placed = symbols.join(components.join_side(), "node", "left")
+    members = checkpoint(placed.selectExpr("symbol", "n_spikes", "coalesce(component, node) AS component"))
     totals = {"group_symbol": F.min("symbol"), "group_size": F.count("*")}
     return with_salted_totals(members, ["component"], totals, "symbol").drop("component")
 

@@ -1,7 +1,8 @@
 """Detection jobs, which raise alerts, and reports on why they did or did not."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from candlewatch.config import CURRENT_MODEL, FULL, SCREENED, SCREENED_AS_STORED
 from candlewatch.functions.times import DAY, from_micros, to_micros
 from candlewatch.models.trees import TreeModel, flagged, load_models, score
 from candlewatch.operators import alerts
-from candlewatch.operators.features import screening_outcomes, series_features
+from candlewatch.operators.cleaning import clean_returns
+from candlewatch.operators.features import over_profile, screening_outcomes, series_features, summarize
 from candlewatch.operators.history import over_history, time_span, trailing_window
 from candlewatch.operators.weeks import daily_week_features
 from candlewatch.operators.windows import top_by
@@ -131,6 +133,28 @@ def profile_comparison(spark: SparkSession, where: Where, *, model_name: str = C
     return symbols.withColumn("verdict", F.expr(verdict))
 
 
+def cleaning_sensitivity(spark: SparkSession, where: Where, *, model_name: str = CURRENT_MODEL) -> DataFrame:
+    """Each screened series' margin as cleaned now, in single precision, and with zero volumes filled by the mean.
+
+    It shows which labels hang on those two choices. A margin is null where a choice leaves no features.
+    """
+    tables = Warehouse(spark, where)
+    variants = {
+        "margin": SCREENED,
+        "float32_margin": replace(SCREENED, float32=True),
+        "mean_filled_margin": replace(SCREENED, zero_volume="mean"),
+    }
+
+    def every_variant(candles: DataFrame) -> DataFrame:
+        cleaned = {name: summarize(clean_returns(candles, profile)) for name, profile in variants.items()}
+        return reduce(DataFrame.union, (rows.withColumn("variant", F.lit(name)) for name, rows in cleaned.items()))
+
+    scored = score(over_profile(tables.writes(), SCREENED, every_variant), load_model(tables, model_name))
+    margins = (f"max(margin) FILTER (WHERE variant = '{name}') AS {name}" for name in variants)
+    label_changes = f"sum(pumped) NOT IN (0, {len(variants)}) AS label_changes"
+    return scored.groupBy(*SERIES).agg(*map(F.expr, (*margins, label_changes)))
+
+
 def alert_backtest(spark: SparkSession, where: Where, *, model_name: str = CURRENT_MODEL) -> DataFrame:
     """Replay full detection on the trailing week of every midnight, to see when each coin would have been flagged."""
     tables = Warehouse(spark, where)

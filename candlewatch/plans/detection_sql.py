@@ -1,5 +1,6 @@
 """DuckDB statements of the results in ``detection``."""
 
+from candlewatch.config import MEASURES
 from candlewatch.plans.ingestion_sql import INGEST_CANDLES
 from candlewatch.plans.shared_sql import (
     BY_EXCHANGE,
@@ -11,6 +12,7 @@ from candlewatch.plans.shared_sql import (
     LATEST,
     SCREENED_FEATURES,
     WRITES,
+    eligible,
     features,
     margins,
     peaks,
@@ -28,10 +30,10 @@ def _new_alerts(feature_rows: str, run_time: str = LATEST) -> str:
     return f"SELECT *, date_trunc('hour', {run_time}) AS detected_at FROM {_flagged(feature_rows)} WHERE {IS_UNALERTED}"
 
 
-_ENLARGED_HISTORY = f"(FROM {HISTORY} UNION ALL BY NAME {INGEST_CANDLES})"
+_ENLARGED = f"(FROM {HISTORY} UNION ALL BY NAME {INGEST_CANDLES})"
 _PAST_WEEK = f"(FROM {HISTORY} WHERE ts > {LATEST} - INTERVAL 168 HOUR)"
 
-HOURLY_RUN = _new_alerts(features(screened(_ENLARGED_HISTORY), fill=False), f"(SELECT max(ts) FROM {_ENLARGED_HISTORY})")
+HOURLY_RUN = _new_alerts(features(screened(_ENLARGED), fill=False), f"(SELECT max(ts) FROM {_ENLARGED})")
 DETECT_SCREENED = _new_alerts(SCREENED_FEATURES)
 DETECT_FULL = _new_alerts(FULL_FEATURES)
 DETECT_PAST_WEEK = _new_alerts(features(screened(_PAST_WEEK), fill=False))
@@ -71,6 +73,21 @@ SELECT symbol, unscreened.exchange AS full_exchange, screened.exchange AS screen
   ELSE 'full_only' END AS verdict
 FROM {_flagged(FULL_FEATURES)} unscreened FULL JOIN {_flagged(SCREENED_FEATURES)} screened USING (symbol)"""
 
+_NARROWED = ", ".join(f"try_cast({name} AS FLOAT)::DOUBLE AS {name}" for name in MEASURES)
+_MEAN_FILLED = "CASE WHEN volume = 0 THEN usual_volume ELSE volume END AS volume"
+
+
+def _screened_margins(replaced: str) -> str:
+    return margins(features(f"(SELECT * REPLACE ({replaced}) FROM {eligible(screened(HISTORY))})", fill=False))
+
+
+CLEANING_SENSITIVITY = f"""
+SELECT exchange, symbol, plain.margin, narrowed.margin AS float32_margin, filled.margin AS mean_filled_margin,
+       len([m FOR m IN [plain.margin, narrowed.margin, filled.margin] IF m > 0]) IN (1, 2) AS label_changes
+FROM {margins(SCREENED_FEATURES)} plain
+FULL JOIN {_screened_margins(_NARROWED)} narrowed USING (exchange, symbol)
+FULL JOIN {_screened_margins(_MEAN_FILLED)} filled USING (exchange, symbol)"""
+
 ALERT_BACKTEST = f"""
 SELECT symbol, first(exchange ORDER BY as_of, {BY_EXCHANGE}) AS exchange, min(as_of) AS first_as_of,
        max(as_of) AS last_as_of, count(DISTINCT as_of) AS n_days

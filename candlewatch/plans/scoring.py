@@ -1,23 +1,21 @@
-"""Reports that apply models to every eligible series, under the full profile."""
+"""Bringing models in, and applying them to every eligible series under the full profile."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewatch.config import CURRENT_MODEL, FULL, SERIES
-from candlewatch.models import external, neighbors, trees, unsupervised
+from candlewatch.models import external, neighbors, trees, unsupervised, xgboost_json
 from candlewatch.operators.alerts import with_alert_status
 from candlewatch.operators.features import series_features
-from candlewatch.plans.detection import load_model
-from candlewatch.session import checkpoint
+from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import files, layouts
 from candlewatch.sources.warehouse import Warehouse, Where
 
 
 def score_series(spark: SparkSession, where: Where, *, model_name: str = CURRENT_MODEL) -> DataFrame:
     """Every eligible series with its margin, probability and label under a model of the model table."""
-    tables = Warehouse(spark, where)
-    model = load_model(tables, model_name)
-    return trees.score(_features(tables), model).select(*SERIES, "margin", "probability", "pumped")
+    features, (model,) = _features_and_models(Warehouse(spark, where), model_name)
+    return trees.score(features, model).select(*SERIES, "margin", "probability", "pumped")
 
 
 def score_with_external_model(spark: SparkSession, where: Where, *, model_path: str) -> DataFrame:
@@ -27,25 +25,31 @@ def score_with_external_model(spark: SparkSession, where: Where, *, model_path:
     return scored.select(*SERIES, "probability", "pumped")
 
 
+def import_xgboost_model(
+    spark: SparkSession, where: Where, *, model_path: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
+    """Turn an XGBoost JSON file into the model table ``imported_model``, which every detection job can use."""
+    model = xgboost_json.read_model(files.read_small_file(spark, model_path, external.MAX_MODEL_BYTES), model_name)
+    return Warehouse(spark, where).snapshot(layouts.IMPORTED_MODEL).replace(model.to_rows(spark))
+
+
 def explain_scores(spark: SparkSession, where: Where, *, model_name: str = CURRENT_MODEL) -> DataFrame:
     """How much each feature added to the margin of every flagged series."""
-    tables = Warehouse(spark, where)
-    model = load_model(tables, model_name)
-    return trees.contributions(trees.flagged(_features(tables), model), model, SERIES)
+    features, (model,) = _features_and_models(Warehouse(spark, where), model_name)
+    return trees.contributions(trees.flagged(features, model), model, SERIES)
 
 
 def compare_models(
     spark: SparkSession, where: Where, *, current: str = CURRENT_MODEL, candidate: str = "candidate"
 ) -> DataFrame:
     """Run a candidate model beside the current one, and show which series would change label."""
-    tables = Warehouse(spark, where)
-    old, new = trees.load_models(tables.input(layouts.MODEL_TREES), [current, candidate])
+    features, (old, new) = _features_and_models(Warehouse(spark, where), current, candidate)
     margins = old.margin().alias("current_margin"), new.margin().alias("candidate_margin")
     verdict = """CASE WHEN current_margin > 0 AND candidate_margin > 0 THEN 'both'
                       WHEN current_margin > 0 THEN 'current_only'
                       WHEN candidate_margin > 0 THEN 'candidate_only'
                       ELSE 'neither' END"""
-    return _features(tables).select(*SERIES, *margins).withColumn("verdict", F.expr(verdict))
+    return features.select(*SERIES, *margins).withColumn("verdict", F.expr(verdict))
 
 
 def similar_series(spark: SparkSession, where: Where, *, count: int = 5) -> DataFrame:
@@ -63,3 +67,10 @@ def cluster_series(spark: SparkSession, where: Where, *, count: int = 8) -> Data
 
 def _features(tables: Warehouse) -> DataFrame:
     return series_features(tables.writes(), FULL)
+
+
+def _features_and_models(tables: Warehouse, *names: str) -> tuple[DataFrame, list[trees.TreeModel]]:
+    features, models = concurrently(
+        tables.spark, lambda: _features(tables), lambda: trees.load_models(tables.input(layouts.MODEL_TREES), names)
+    )
+    return features, models

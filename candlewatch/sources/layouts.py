@@ -68,6 +68,7 @@ FEED = Layout("feed", "value string", file_format="text")
 
 MODEL_INPUTS = Layout("model_inputs", f"{_SERIES}, features array<double>, feature_names array<string>", SERIES)
 TRAINED_MODEL = Layout("trained_model", f"{MODEL_TREES.schema}, feature_names array<string>", ("tree_id",))
+IMPORTED_MODEL = Layout("imported_model", TRAINED_MODEL.schema, ("tree_id",))
 CALIBRATIONS = Layout("calibrations", "model_name string, a double, b double", ("model_name",))
 
 # What the streams produce, and what they remember between batches.

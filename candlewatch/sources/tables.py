@@ -3,6 +3,7 @@
 Nothing here deletes or overwrites a file. Each table expects one writer at a time.
 """
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -80,7 +81,10 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame) -> None:
         """Write rows that are known to be new."""
-        self._writer(rows).mode("append").save(self.path)
+        # Writes share one staging folder unless their attempt ids differ, and this write's commit would
+        # then also publish whatever the tasks of a killed one had left there.
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").save(self.path)
 
     def add(self, rows: DataFrame) -> None:
         """Write the rows whose key the table lacks. ``rows`` must hold each key once."""
@@ -124,6 +128,10 @@ class SnapshotTable(_Table):
         self.publish(rows)
         return self.read()
 
+    def superseded(self) -> list[str]:
+        """The complete versions that no new reader will use, and that retention may therefore remove."""
+        return self.versions()[:-1]
+
     def versions(self) -> list[str]:
         """The folders of the complete versions, oldest first."""
         return [mark.removesuffix("/_SUCCESS") for mark in files.matching(self.spark, f"{self.path}/v[0-9]*/_SUCCESS")]
@@ -134,15 +142,19 @@ class DailySnapshotTable(SnapshotTable):
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The newest complete copy of every day, or of some ``days``."""
-        complete = set(self.versions())
-        newest = {}
-        for folder in files.matching(self.spark, f"{self.path}/v[0-9]*/{DAY}=*"):
-            version, _, day = folder.rpartition(f"/{DAY}=")
-            if version in complete:
-                newest[day] = folder
+        newest = self._newest_copies()
         wanted = newest.keys() if days is None else newest.keys() & {day.isoformat() for day in days}
-        return self._scan([newest[day] for day in sorted(wanted)])
+        return self._scan([f"{newest[day]}/{DAY}={day}" for day in sorted(wanted)])
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """What the table holds for the days that ``rows`` would replace."""
         return self.read(self._days_of(rows))
+
+    def superseded(self) -> list[str]:
+        """The complete versions, other than the newest, all of whose days were replaced since."""
+        return sorted(set(super().superseded()) - set(self._newest_copies().values()))
+
+    def _newest_copies(self) -> dict[str, str]:
+        complete = set(self.versions())
+        copies = (path.rpartition(f"/{DAY}=") for path in files.matching(self.spark, f"{self.path}/v[0-9]*/{DAY}=*"))
+        return {day: version for version, _, day in copies if version in complete}

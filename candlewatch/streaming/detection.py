@@ -10,7 +10,7 @@ from candlewatch.operators.history import leading_writes
 from candlewatch.operators.replay import hourly_features
 from candlewatch.operators.windows import first_by
 from candlewatch.plans.detection import load_model, record_alerts
-from candlewatch.session import checkpoint
+from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
 from candlewatch.sources.warehouse import Warehouse, Where, as_history, canonical_alerts, history_writes
 from candlewatch.streaming.candles import arriving_writes
@@ -44,6 +44,7 @@ class _HourlyDetector:
     """Judges all the hours that a batch completes, and notes in a table which hour is still open."""
 
     def __init__(self, tables: Warehouse, model: TreeModel, profile: Profile) -> None:
+        self._spark = tables.spark
         self._tables = tables
         self._model = model
         self._profile = profile
@@ -54,14 +55,14 @@ class _HourlyDetector:
     def take_batch(self, writes: DataFrame, _: int) -> None:
         self._held_back = None
         span = writes.select(period_number(F.min("stored_at"), HOUR), period_number(F.max("stored_at"), HOUR))
-        hours = [hour for hour in (*span.collect()[0], self._open_hour()) if hour is not None]
+        arrivals, was_open, _ = concurrently(self._spark, span.first, self._open_hour, lambda: self._store(writes))
+        hours = [hour for hour in (*arrivals, was_open) if hour is not None]
         if not hours:
             return
         open_hour = max(hours)
-        self._store(writes)
         found = self._first_flags(min(hours), open_hour)
         record_alerts(self._tables, found.filter(f"hour < {open_hour}"))
-        self._progress.publish(self._tables.spark.sql(f"SELECT {open_hour} AS open_hour"))
+        self._progress.publish(self._spark.sql(f"SELECT {open_hour} AS open_hour"))
         self._held_back = found.filter(f"hour = {open_hour}")
 
     def close_open_hour(self) -> None:

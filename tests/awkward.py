@@ -9,7 +9,8 @@ from tests.support import LEAP_MODEL, alert, at, candle, epoch_ms, listed, respo
 
 HOURS = 360
 HOT = "HOT/USDT"
-SYMBOLS = [HOT, "A/USDT", "a/USDT", 'Q"\\ x/USDT', "雲/V2/USDT", "\U0001f680/USDT", "Ａ/USDT", "B/BTC", "C/usdt", "D/USDT "]
+SYMBOLS = [HOT, "A/USDT", "a/USDT", 'Q"\\ x/USDT', "雲/V2/USDT", "\U0001f680/USDT", "\uff21/USDT"]
+SYMBOLS += ["B/BTC", "C/usdt", "D/USDT "]
 EXCHANGES = ["mexc", "kucoin", "aurora", "MEXC"]
 BAD_VALUES = [None, None, None, 0.0, 0.0, -1.5, math.nan, math.inf, -math.inf]
 
@@ -108,6 +109,7 @@ def _responses(chance: random.Random) -> list[dict]:
 
 
 def _exports(chance: random.Random) -> list[dict]:
+    measures = [1, 0.1, 2e-7, 1e300, "1", None, True, {"$numberDouble": "NaN"}]
     lines = []
     for _ in range(300):
         written = at(chance.randrange(5)).isoformat() + chance.choice(["Z", "Z", ".000Z", ".250Z", ".5Z", ""])
@@ -116,7 +118,7 @@ def _exports(chance: random.Random) -> list[dict]:
             "timestamp": {"$date": chance.choice([written] * 9 + ["2024-02-30T00:00:00Z", 5, None])},
             "exchange": chance.choice([*EXCHANGES, 3]),
             "coinName": chance.choice(SYMBOLS[:6]),
-            **{name: chance.choice([1, 0.1, 2e-7, 1e300, "1", None, True, {"$numberDouble": "NaN"}]) for name in MEASURES},
+            **{name: chance.choice(measures) for name in MEASURES},
         }
         fields = chance.sample(list(document.items()), len(document) - (chance.random() < 0.2))
         text = json.dumps(dict(fields), ensure_ascii=chance.random() < 0.5)

@@ -4,13 +4,20 @@ from pathlib import Path
 import pytest
 
 from candlewatch import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from candlewatch.sources.tables import AppendTable, SnapshotTable
+from tests.support import PLANNED_STOPS
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # On tiny inputs the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -19,3 +26,21 @@ def spark():
 def sample_tables() -> str:
     """The folder of the mid-sized sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable():
+    """Let tests stop a job at a chosen write."""
+
+    def guarded(write):
+        def write_unless_stopped(table, rows):
+            if any(table.path.startswith(under) and table.layout == layout for under, layout in list(PLANNED_STOPS)):
+                raise InterruptedError("planned stop")
+            write(table, rows)
+
+        return write_unless_stopped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(AppendTable, "append", guarded(AppendTable.append))
+        patch.setattr(SnapshotTable, "publish", guarded(SnapshotTable.publish))
+        yield

@@ -2,7 +2,9 @@
 
 import json
 import os
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,14 +12,18 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewatch import Locations
 from candlewatch.config import MEASURES
 from candlewatch.session import BROADCAST_BYTES, HOT_ROWS
+from candlewatch.sources.tables import Layout
 
 START = datetime(2024, 7, 25)
 
+PLANNED_STOPS: list[tuple[str, Layout]] = []
+
 _TIME, _ID, _INT, _TEXT, _DOUBLE = pa.timestamp("us"), pa.int64(), pa.int32(), pa.string(), pa.float64()
 _NODE = pa.struct(dict(feature=_TEXT, threshold=pa.float32(), yes_pos=_INT, no_pos=_INT, weight=_DOUBLE))
 
@@ -98,8 +104,10 @@ def land(where: Locations, name: str, rows: Iterable[dict]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     path = folder / f"part-{number:04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(numbered(name, rows), pa.schema(INPUTS[name])), path)
-    os.utime(path, (1e9 + number, 1e9 + number))
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(numbered(name, rows), pa.schema(INPUTS[name])), hidden)
+    os.utime(hidden, (1e9 + number, 1e9 + number))
+    hidden.rename(path)
 
 
 def make_tables(folder: Path, **tables: Sequence[dict]) -> Locations:
@@ -110,6 +118,24 @@ def make_tables(folder: Path, **tables: Sequence[dict]) -> Locations:
     return where
 
 
+@contextmanager
+def stop_before_writing(layout: Layout, under: str = "") -> Iterator[None]:
+    """Expect the enclosed job to die just as it is about to write this table (see ``stoppable`` in conftest)."""
+    PLANNED_STOPS.append((under, layout))
+    try:
+        with pytest.raises(Exception, match="planned stop"):
+            yield
+    finally:
+        PLANNED_STOPS.remove((under, layout))
+
+
+def wait_until(condition: Callable[[], bool], seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def strained(spark: SparkSession) -> SparkSession:
     """A session that takes the ways meant for huge inputs, in a time zone with a half-hour offset."""
     session = spark.newSession()
