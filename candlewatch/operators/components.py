@@ -1,37 +1,62 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewatch.operators.joins import measured
-from candlewatch.session import checkpoint
+from candlewatch.session import staged
 
+# Below this many edges, one more distributed step costs more than finishing in a single task.
+LAST_STEP_EDGES = 100_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map every ``node`` of the undirected edges ``(a, b)`` to a ``component``, named after one of its nodes.
 
-    In each step every node merges into the member of its neighborhood that ranks first under a fresh
-    hash. That removes a fixed share of the nodes whatever the graph's shape, so even a long chain
-    takes a logarithmic number of ever smaller steps. Steps are checkpointed to keep lineage short.
+def connected_components(edges: DataFrame, last_step_edges: int = LAST_STEP_EDGES) -> DataFrame:
+    """Map every ``node`` of the undirected bigint edges ``(a, b)`` to a number that stands for its ``component``.
+
+    In each step every node takes the least hash in its neighborhood as its new name, and nodes of one
+    name merge. xxhash64 is a bijection on bigints, so unconnected nodes never do. A step removes a fixed
+    share of the nodes whatever the graph's shape, so even a long chain takes logarithmically many.
     """
-    merges = []
-    edges = checkpoint(edges.filter("a <> b").distinct())
-    for step in count():
-        if edges.isEmpty():
-            break
+    renamings = []
+    edges = _distinct(edges)
+    while edges.count() > last_step_edges:
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbor)").groupBy("node")
-        merge = measured(around.agg(F.expr(f"min_by(neighbor, xxhash64({step}, neighbor)) AS component")))
-        merges.append(merge)
+        renamings.append(staged(around.agg(F.expr("min(xxhash64(neighbor)) AS name"))))
         for end in ("a", "b"):
-            moved = edges.withColumnRenamed(end, "node").join(merge.join_side(), "node")
-            edges = moved.drop("node").withColumnRenamed("component", end)
-        edges = checkpoint(edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    components = edges.selectExpr("a AS node", "b AS component").limit(0)
-    for merge in reversed(merges):
-        later = merge.join_side(components.toDF("component", "final"))
-        joined = merge.rows.join(later, "component", "left")
-        components = joined.selectExpr("node", "coalesce(final, component) AS component")
+            renamed = edges.withColumnRenamed(end, "node").join(renamings[-1], "node")
+            edges = renamed.drop("node").withColumnRenamed("name", end)
+        edges = _distinct(edges)
+
+    components = _union_find(edges)
+    # A component that shrank to one node early goes through the remaining hashes here, to stay distinct.
+    last_name = "name"
+    for renaming in reversed(renamings):
+        traced = renaming.join(components.toDF("name", "later"), "name", "left")
+        components = traced.selectExpr("node", f"coalesce(later, {last_name}) AS component")
+        last_name = f"xxhash64({last_name})"
     return components
+
+
+def _distinct(edges: DataFrame) -> DataFrame:
+    return staged(edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
+def _union_find(edges: DataFrame) -> DataFrame:
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parent: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for edge in zip(batch["a"], batch["b"]):
+                lower, higher = sorted(map(root, edge))
+                parent[higher] = lower
+        yield pd.DataFrame({"node": list(parent), "component": list(map(root, parent))}, dtype="int64")
+
+    return edges.coalesce(1).mapInPandas(solve, "node bigint, component bigint")

@@ -69,18 +69,16 @@ def row_counts(writes: DataFrame, alerts: DataFrame) -> DataFrame:
 def gaps(writes: DataFrame) -> DataFrame:
     """Each series' runs of hours without a write, from its first hour through the latest of all series."""
     end = to_micros(time_span(writes).last) // HOUR + 1
-
-    def successive_hours(rows: DataFrame) -> DataFrame:
-        # The window sees each hour of a series once, so the calendar bounds it.
-        following = f"lead(hour, 1, {end}) OVER (PARTITION BY symbol, exchange ORDER BY hour) AS following"
-        return rows.distinct().selectExpr("*", following)
-
-    hours = aggregate_per_symbol(writes.select(*SERIES, period_number("ts", HOUR).alias("hour")), successive_hours)
-    return hours.filter("following > hour + 1").select(
+    masks = _hour_masks(writes.withColumn("hour", period_number("ts", HOUR)), SERIES)
+    # Within a mask, the n-th hour that opens a written run belongs with the n-th that closes one.
+    opening, closing = _hours_in("mask & ~shiftleft(mask, 1)"), _hours_in("mask & ~shiftrightunsigned(mask, 1)")
+    runs = masks.selectExpr(*SERIES, f"inline(arrays_zip({opening}, {closing})) AS (first, last)")
+    resumed = F.expr(f"lead(first, 1, {end}) OVER (PARTITION BY exchange, symbol ORDER BY first)")
+    return runs.withColumn("resumed", resumed).filter("resumed > last + 1").select(
         *SERIES,
-        hour_start(F.expr("hour + 1")).alias("since"),
-        F.expr("following - hour - 1 AS n_candles"),
-        F.expr(f"following = {end} AS still_open"),
+        hour_start(F.expr("last + 1")).alias("since"),
+        F.expr("resumed - last - 1 AS n_candles"),
+        F.expr(f"resumed = {end} AS still_open"),
     )
 
 
@@ -94,9 +92,8 @@ def coverage(writes: DataFrame, listings: DataFrame, exchanges: Sequence[str] =
 
     listed = listed_markets(listings, exchanges)
     written = hourly.filter(on_exchanges(exchanges) & has_quote()).join(grid.join_side(), ["exchange", "hour"])
-    # A set holds the hours for which one listing was in force, and combines repeats before the shuffle.
-    markets = written.groupBy(*SERIES, "loaded_at").agg(F.expr("collect_set(hour) AS hours"))
-    covered = markets.join(listed, [*SERIES, "loaded_at"]).selectExpr("exchange", "explode(hours) AS hour")
+    markets = _hour_masks(written, (*SERIES, "loaded_at")).join(listed, [*SERIES, "loaded_at"])
+    covered = markets.selectExpr("exchange", f"explode({_hours_in('mask')}) AS hour")
 
     counts = (
         grid.rows.join(listed.groupBy(*LISTING).agg(F.expr("count(*) AS n_listed")), list(LISTING), "left")
@@ -106,3 +103,16 @@ def coverage(writes: DataFrame, listings: DataFrame, exchanges: Sequence[str] =
     )
     share = "try_divide(n_covered, n_listed) AS coverage"
     return counts.selectExpr("exchange", "hour_start", "n_listed", "n_covered", share)
+
+
+def _hour_masks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hours present in each group, as one bit ``mask`` per ``block`` of 64.
+
+    This combines rows before the shuffle, and leaves no group with more rows than the calendar allows.
+    """
+    blocks = rows.groupBy(*keys, F.expr("shiftright(hour, 6) AS block"))
+    return blocks.agg(F.expr("bit_or(shiftleft(1L, int(hour & 63))) AS mask"))
+
+
+def _hours_in(mask: str) -> str:
+    return f"filter(sequence(block * 64, block * 64 + 63), (hour, bit) -> getbit({mask}, bit) = 1)"

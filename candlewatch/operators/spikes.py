@@ -15,7 +15,7 @@ from candlewatch.operators.history import first_writes
 from candlewatch.operators.joins import measured
 from candlewatch.operators.skew import split_hot
 from candlewatch.operators.windows import with_salted_totals
-from candlewatch.session import checkpoint
+from candlewatch.session import checkpoint, staged
 
 
 def spike_keys(writes: DataFrame, profile: Profile) -> DataFrame:
@@ -26,18 +26,18 @@ def spike_keys(writes: DataFrame, profile: Profile) -> DataFrame:
     return checkpoint(first_writes(suspects.narrow(tested, *CANDLE_KEY)).filter("is_spike").select(*CANDLE_KEY))
 
 
-def groups(spikes: DataFrame) -> DataFrame:
+def groups(spikes: DataFrame, exchanges: Sequence[str] = EXCHANGES) -> DataFrame:
     """Every spiking symbol with the group that it reaches through spikes on one exchange in one hour."""
-    # The graph's nodes are the hours, so it does not grow with the symbols. Each symbol ties all its
-    # hours to its first one, which connects as much as linking all pairs would.
-    slots = spikes.selectExpr("symbol", "struct(exchange, ts) AS slot")
+    # The graph's nodes are the exchanges' hours, so it does not grow with the symbols. Each symbol ties
+    # all its hours to its first one, which connects as much as linking all pairs would.
+    slots = spikes.select("symbol", (F.unix_micros("ts") * len(exchanges) + exchange_rank(exchanges)).alias("slot"))
     links = with_salted_totals(slots, ["symbol"], {"first_slot": F.min("slot")}, "slot")
     components = measured(connected_components(links.selectExpr("first_slot AS a", "slot AS b")))
     symbols = slots.groupBy("symbol").agg(F.expr("count(*) AS n_spikes"), F.expr("min(slot) AS node"))
     placed = symbols.join(components.join_side(), "node", "left")
-    members = checkpoint(placed.selectExpr("symbol", "n_spikes", "coalesce(component, node) AS component"))
+    members = placed.selectExpr("symbol", "n_spikes", "struct(component, if(component IS NULL, node, 0)) AS group")
     totals = {"group_symbol": F.min("symbol"), "group_size": F.count("*")}
-    return with_salted_totals(members, ["component"], totals, "symbol").drop("component")
+    return with_salted_totals(members, ["group"], totals, "symbol").drop("group")
 
 
 def episodes(spikes: DataFrame, hours: int, exchanges: Sequence[str] = EXCHANGES) -> DataFrame:
@@ -70,7 +70,7 @@ def _number_by_peeling(spikes: DataFrame, hours: int) -> DataFrame:
     for episode_no in count(1):
         # One row for each hot symbol, of which there are at most two per shuffle partition.
         starts = F.broadcast(spikes.groupBy("symbol").agg(F.expr("min(ts) AS start")))
-        started = checkpoint(spikes.join(starts, "symbol"))
+        started = staged(spikes.join(starts, "symbol"))
         peeled.append(started.filter(inside).selectExpr(*CANDLE_KEY, f"{episode_no} AS episode_no"))
         spikes = started.filter(~inside).drop("start")
         if spikes.isEmpty():

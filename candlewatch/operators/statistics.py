@@ -10,20 +10,27 @@ from candlewatch.functions.times import utc_date
 from candlewatch.operators.skew import in_ordered_parts
 from candlewatch.operators.windows import with_running_sums, with_totals
 
-# A quantile's rank is off by at most 1 in 5,000 returns.
-_QUANTILE_ACCURACY = 5_000
+# With KLL sketches of this size, a quantile's rank is off by less than 1 in 10,000 returns in 99% of cases.
+_QUANTILE_SKETCH_SIZE = 32_768
+_SKETCHES_PER_MERGE = 128
 # 2^14 registers give distinct counts a standard error of 0.8%.
-_SKETCH_BITS = 14
+_DISTINCT_SKETCH_BITS = 14
 
 
 def return_quantiles(returns: DataFrame, per_mille: Sequence[int]) -> DataFrame:
-    """Estimated quantiles of each measure's returns per exchange. Each is one of the returns."""
+    """Estimated quantiles of each measure's returns per exchange. Each is one of the returns.
+
+    The tasks' sketches are merged in two steps, so that no task has to take in all of an exchange's.
+    """
+    built = (F.expr(f"kll_sketch_agg_double(r_{name}, {_QUANTILE_SKETCH_SIZE}) AS {name}") for name in MEASURES)
+    merged = ", ".join(f"'{name}', kll_merge_agg_double({name})" for name in MEASURES)
+    batched = returns.withColumn("batch", F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}"))
+    batches = batched.groupBy("exchange", "batch").agg(F.expr("count(*) AS n"), *built)
+    exchanges = batches.groupBy("exchange").agg(F.expr("sum(n) AS n_returns"), F.expr(f"map({merged}) AS sketches"))
+
     shares = ", ".join(f"{level} / 1000" for level in per_mille)
-    sketches = (f"'{name}', percentile_approx(r_{name}, array({shares}), {_QUANTILE_ACCURACY})" for name in MEASURES)
-    exchanges = returns.groupBy("exchange").agg(
-        F.expr("count(*) AS n_returns"), F.expr(f"map({', '.join(sketches)}) AS quantiles")
-    )
-    measures = exchanges.selectExpr("exchange", "n_returns", "explode(quantiles) AS (measure, estimates)")
+    measures = exchanges.selectExpr("exchange", "n_returns", "explode(sketches) AS (measure, sketch)")
+    measures = measures.withColumn("estimates", F.expr(f"kll_sketch_get_quantile_double(sketch, array({shares}))"))
     levels = measures.selectExpr("*", "posexplode(estimates) AS (place, estimate)")
     level = F.lit(list(per_mille))[F.col("place")].alias("per_mille")
     return levels.select("exchange", "measure", level, "n_returns", "estimate")
@@ -35,7 +42,7 @@ def active_symbols(writes: DataFrame) -> DataFrame:
     The writes are read once, into one sketch per exchange and day. All other counts are unions of those.
     """
     traded = writes.filter("volume > 0").groupBy("exchange", utc_date("ts").alias("day"))
-    days = traded.agg(F.expr(f"hll_sketch_agg(xxhash64(symbol), {_SKETCH_BITS}) AS sketch"))
+    days = traded.agg(F.expr(f"hll_sketch_agg(xxhash64(symbol), {_DISTINCT_SKETCH_BITS}) AS sketch"))
     scopes = days.selectExpr("day", "sketch", "stack(2, exchange, false, '', true) AS (exchange, all_exchanges)")
     weeks = scopes.selectExpr("*", f"explode(sequence(0, {WEEK_HOURS // DAY_HOURS - 1})) AS age")
     counts = weeks.groupBy("exchange", "all_exchanges", F.expr("date_add(day, age) AS candle_date")).agg(

@@ -20,6 +20,7 @@ from candlewatch.operators.history import over_history, time_span
 from candlewatch.operators.intervals import Stretch, over_stretches
 from candlewatch.operators.skew import PART
 from candlewatch.operators.windows import with_last_known, with_totals
+from candlewatch.session import checkpoint
 
 _DAYS = WEEK_HOURS // DAY_HOURS
 
@@ -68,12 +69,12 @@ def _steps(candles: DataFrame) -> DataFrame:
 
 
 def _pieces(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return steps.groupBy(*keys, "volume_from", "volume_to", *{PART}.intersection(steps.columns)).agg(
-        F.expr("count(*) AS n_candles"),
-        F.expr("sum(volume) AS total_volume"),
-        F.expr("count_if(volume <> 0) AS n_traded"),
-        *feature_aggregates(),
-    )
+    sizes = ("count(*) AS n_candles", "sum(volume) AS total_volume", "count_if(volume <> 0) AS n_traded")
+    aggregates = (*map(F.expr, sizes), *feature_aggregates())
+    if PART not in steps.columns:
+        return steps.groupBy(*keys, "volume_from", "volume_to").agg(*aggregates)
+    # The pieces of a split symbol are read twice.
+    return checkpoint(steps.groupBy(*keys, "volume_from", "volume_to", PART).agg(*aggregates))
 
 
 def _merge(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:

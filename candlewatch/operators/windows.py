@@ -44,7 +44,7 @@ def with_totals(
 
 def with_salted_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], salt: str) -> DataFrame:
     """``with_totals`` for groups of unknown size, which are spread over tasks by the column ``salt``."""
-    salted = rows.withColumn(PART, F.expr(f"pmod(xxhash64({salt}), {shuffle_partitions(rows)})"))
+    salted = checkpoint(rows.withColumn(PART, F.expr(f"pmod(xxhash64({salt}), {shuffle_partitions(rows)})")))
     return salted.drop(*totals).join(_totals_for_each_part(salted, keys, totals), [*keys, PART]).drop(PART)
 
 

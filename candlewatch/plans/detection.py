@@ -29,13 +29,15 @@ def hourly_run(
     model_name: str = CURRENT_MODEL,
     run_time: datetime | None = None,
     profile: Profile = SCREENED,
+    first_run: int | None = None,
 ) -> DataFrame:
     """The hourly job: store the fetched candles, screen and score the history, and record new alerts.
 
-    Each step adds only what is missing, so a stopped run is finished by starting it again.
+    Each step adds only what is missing, so a stopped run is finished by starting it again. The
+    options are those of ``ingest_candles`` and ``detect_screened``.
     """
     tables = Warehouse(spark, where)
-    ingest(tables)
+    ingest(tables, first_run)
     return record_alerts(tables, _find_alerts(tables, model_name, profile, run_time))
 
 

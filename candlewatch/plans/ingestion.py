@@ -12,13 +12,13 @@ from candlewatch.sources import layouts
 from candlewatch.sources.warehouse import Warehouse, Where, as_history
 
 
-def ingest_candles(spark: SparkSession, where: Where) -> DataFrame:
+def ingest_candles(spark: SparkSession, where: Where, *, first_run: int | None = None) -> DataFrame:
     """Append the tracked exchanges' fetched candles to the history, each once, and return the new ones.
 
     Malformed payloads go to ``malformed_responses``, and listed markets that a run did not obtain to
-    ``missing_markets``.
+    ``missing_markets``. Give ``first_run`` to skip the log of earlier runs, once it has been ingested.
     """
-    return ingest(Warehouse(spark, where))
+    return ingest(Warehouse(spark, where), first_run)
 
 
 def backfill_candles(spark: SparkSession, where: Where) -> DataFrame:
@@ -85,9 +85,10 @@ def reconcile_responses(spark: SparkSession, where: Where) -> DataFrame:
     return responses.discrepancies(_validated_log(tables), tables.writes())
 
 
-def ingest(tables: Warehouse) -> DataFrame:
+def ingest(tables: Warehouse, first_run: int | None = None) -> DataFrame:
     """The steps of ``ingest_candles``, for jobs that go on with the same tables."""
-    log = checkpoint(_validated_log(tables))
+    log = _validated_log(tables)
+    log = checkpoint(log if first_run is None else log.filter(F.col("run_id") >= first_run))
     added, _, _ = concurrently(
         tables.spark,
         lambda: _store_candles(tables, responses.accepted(log.filter(on_exchanges()))),

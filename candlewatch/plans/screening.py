@@ -48,7 +48,7 @@ def cross_exchange_check(spark: SparkSession, where: Where, *, profile: Profile
 
 def spike_groups(spark: SparkSession, where: Where, *, profile: Profile = SCREENED) -> DataFrame:
     """Groups of coins connected through spikes in the same hour, as leads on coordinated schemes."""
-    return spikes.groups(spikes.spike_keys(Warehouse(spark, where).writes(), profile))
+    return spikes.groups(spikes.spike_keys(Warehouse(spark, where).writes(), profile), profile.exchanges)
 
 
 def repeat_spike_episodes(

@@ -3,7 +3,6 @@
 from candlewatch.config import FEATURES, MEASURES, RETURNS
 
 MEASURE_LIST = ", ".join(MEASURES)
-RETURN_LIST = ", ".join(RETURNS)
 FEATURE_LIST = ", ".join(FEATURES)
 
 IS_TRACKED = "exchange IN ('mexc', 'kucoin')"

@@ -68,6 +68,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder and read them back.
+
+    Loops use this rather than ``checkpoint``, which keeps Spark's size estimate: every join multiplies
+    that number, so its digits would grow exponentially. A table has its true size, and Spark broadcasts
+    it only if that is below its own limit.
+    """
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:

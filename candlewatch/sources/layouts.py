@@ -31,6 +31,7 @@ MODEL_TREES = Layout(
 PUMP_LABELS = Layout("pump_labels", f"label_id bigint, {_SERIES}, as_of timestamp, pumped int, labelled_at timestamp")
 
 # Candles. A history row's source is 'store', 'response' or 'export'; source_id is its id there.
+# Only stream_detect ever adds a second row for a candle, when a write with a lower id arrives later.
 
 HISTORY = Layout("history", f"{_CANDLE}, source string, source_id bigint, stored_at timestamp", CANDLE_KEY, "ts")
 SETTLED_CANDLES = Layout(

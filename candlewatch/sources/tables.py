@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewatch.functions.times import utc_date
+from candlewatch.operators.joins import Measured, measured
 from candlewatch.session import checkpoint
 from candlewatch.sources import files
 
@@ -79,6 +80,11 @@ class AppendTable(_Table):
         """What the table holds for the days that ``rows`` belong to."""
         return self.read(self._days_of(rows))
 
+    def read_near(self, wanted: Measured) -> DataFrame:
+        """The rows that have the keys of ``wanted``. If those are very many, also the others of their days."""
+        stored = self.read_days_of(wanted.rows) if self.layout.dated_by else self.read()
+        return wanted.narrow(stored, *self.layout.key)
+
     def append(self, rows: DataFrame) -> None:
         """Write rows that are known to be new."""
         # Writes share one staging folder unless their attempt ids differ, and this write's commit would
@@ -97,13 +103,12 @@ class AppendTable(_Table):
         return added
 
     def absent(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table lacks. Of a dated table only their days are read."""
+        """The rows whose key the table lacks."""
         if not self.exists():
             return rows
-        if self.layout.dated_by:
-            rows = checkpoint(rows)
-        stored = self.read_days_of(rows) if self.layout.dated_by else self.read()
-        return rows.join(stored, list(self.layout.key), "left_anti").select(*rows.columns)
+        offered = measured(rows)
+        stored = offered.join_side(self.read_near(offered).select(*self.layout.key))
+        return offered.rows.join(stored, list(self.layout.key), "left_anti").select(*rows.columns)
 
 
 class SnapshotTable(_Table):

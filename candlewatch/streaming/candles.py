@@ -8,6 +8,7 @@ from candlewatch.functions.market import exchange_rank, is_spike, on_exchanges
 from candlewatch.functions.times import DAY, HOUR, SECOND, elapsed, floor_div, floor_hour, period_number
 from candlewatch.operators.cleaning import is_eligible
 from candlewatch.operators.history import first_writes
+from candlewatch.operators.joins import measured
 from candlewatch.operators.skew import per_symbol
 from candlewatch.operators.windows import first_by, with_running_minima, with_running_sums
 from candlewatch.session import checkpoint, concurrently
@@ -137,9 +138,10 @@ def _run_on_new_candles(tables: Warehouse, name: str, writes: DataFrame, handle:
     seen = tables.appended(layouts.seen_candles(name))
 
     def deduplicate(batch: DataFrame, batch_id: int) -> None:
-        candles = checkpoint(first_writes(batch))
+        arrived = measured(first_writes(batch))
+        candles = arrived.rows
         if seen.exists():
-            earlier = seen.read_days_of(candles).filter(f"batch_id < {batch_id}")
+            earlier = arrived.join_side(seen.read_near(arrived).filter(f"batch_id < {batch_id}"))
             candles = checkpoint(candles.join(earlier, list(CANDLE_KEY), "left_anti"))
         concurrently(
             tables.spark,

@@ -7,6 +7,7 @@ from candlewatch.config import CANDLE_KEY, CURRENT_MODEL, SCREENED, Profile
 from candlewatch.functions.times import HOUR, hour_start, period_number
 from candlewatch.models.trees import TreeModel, flagged
 from candlewatch.operators.history import leading_writes
+from candlewatch.operators.joins import measured
 from candlewatch.operators.replay import hourly_features
 from candlewatch.operators.windows import first_by
 from candlewatch.plans.detection import load_model, record_alerts
@@ -78,10 +79,12 @@ class _HourlyDetector:
     def _store(self, writes: DataFrame) -> None:
         """Append new candles, and the rare write that comes later with a lower id and so takes over."""
         leading = as_history(leading_writes(writes), "store", "candle_id")
-        stored = history_writes(self._history.read_days_of(writes))
-        lowest = stored.groupBy(*CANDLE_KEY).agg(F.expr("min(candle_id) AS lowest"))
-        unbeaten = leading.join(lowest, list(CANDLE_KEY), "left").filter("lowest IS NULL OR source_id < lowest")
-        self._history.append(unbeaten)
+        if self._history.exists():
+            arrived = measured(leading)
+            stored = history_writes(self._history.read_near(arrived))
+            lowest = arrived.join_side(stored.groupBy(*CANDLE_KEY).agg(F.expr("min(candle_id) AS lowest")))
+            leading = arrived.rows.join(lowest, list(CANDLE_KEY), "left").filter("lowest IS NULL OR source_id < lowest")
+        self._history.append(leading)
 
     def _first_flags(self, first_hour: int, last_hour: int) -> DataFrame:
         features = hourly_features(history_writes(self._history.read()), self._profile, first_hour, last_hour)

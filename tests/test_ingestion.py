@@ -20,6 +20,7 @@ def test_ingest_appends_once_and_reports_what_went_wrong(spark, tmp_path):
     markets = [listed(symbol) for symbol in ("A/USDT", "EMPTY/USDT", "TOO_LATE/USDT", "UNASKED/USDT", "A/BTC")]
     where = make_tables(tmp_path, fetch_responses=log, market_listings=markets, stored_candles=[candle(1)])
 
+    assert rows(ingestion.ingest_candles(spark, where, first_run=2)) == []
     assert rows(ingestion.ingest_candles(spark, where), "ts", "response_id") == [(at(0), 3), (at(2), 3)]
     assert rows(ingestion.ingest_candles(spark, where)) == []
 

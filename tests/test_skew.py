@@ -108,10 +108,16 @@ def test_a_table_is_broadcast_only_below_the_limit(spark, capsys, length, is_bro
         series.clipped_volume_baseline,
         learning.labelled_features,
         scoring.explain_scores,
-        store.series_gaps,
+        store.daily_candles,
     ],
 )
 def test_candles_are_shuffled_once_and_stay_in_the_jvm(spark, sample_tables, capsys, job):
     plan = plan_of(job(spark, sample_tables), capsys)
     assert re.findall(r"\bExchange (\w+\(\w+)", plan) == ["hashpartitioning(symbol"]
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|stored_at", plan)
+
+
+def test_gaps_shuffle_bit_masks_instead_of_candles(spark, sample_tables, capsys):
+    below_first_shuffle = plan_of(store.series_gaps(spark, sample_tables), capsys).rpartition("Exchange")[2]
+    assert "partial_bit_or" in below_first_shuffle
+    assert "ReadSchema: struct<ts:timestamp,exchange:string,coin_name:string>" in below_first_shuffle

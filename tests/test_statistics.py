@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from candlewatch.config import RETURNS
 from candlewatch.operators import statistics
 from candlewatch.operators.components import connected_components
 from candlewatch.plans import screening, series, series_sql
-from tests.support import at, database, make_tables, rows, spike, strained
+from tests.support import at, column, database, make_tables, rows, spike, strained
 
 
 def test_return_quantiles_are_returns_of_the_right_rank(spark, sample_tables):
@@ -27,6 +29,13 @@ def test_return_quantiles_are_returns_of_the_right_rank(spark, sample_tables):
         assert (values < nearest).mean() - error <= per_mille / 1000 <= (values <= nearest).mean() + error
 
 
+def test_quantiles_stay_accurate_when_many_sketches_are_merged(spark):
+    size = 3_000_000
+    ranks = spark.range(0, size, 1, 200).selectExpr("'mexc' AS exchange", *(f"double(id) AS {n}" for n in RETURNS))
+    for per_mille, estimate in rows(statistics.return_quantiles(ranks, (10, 500, 999)), "per_mille", "estimate"):
+        assert estimate / size == pytest.approx(per_mille / 1000, abs=0.0003)
+
+
 def test_active_symbols_are_counted_within_five_percent(spark):
     writes = spark.range(400_000).selectExpr(
         "if(id < 150000, 'mexc', '') AS exchange",
@@ -67,13 +76,14 @@ def test_one_pass_clipping_equals_the_loop(spark, all_volumes):
     assert found == [(number, len(left), pytest.approx(exact.mean(left))) for number, left in enumerate(kept)]
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("last_step_edges", [0, 60, 1_000])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, last_step_edges):
     names = random.Random(0).sample(range(10_000), 403)
     chain, star, cycle = names[:200], names[200:400], names[400:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle)]
-    components = connected_components(spark.createDataFrame(edges * 2, "a int, b int"))
-    groups = components.toPandas().groupby("component").node.apply(sorted)
-    assert sorted(groups) == sorted(map(sorted, (chain, star, cycle)))
+    components = connected_components(spark.createDataFrame(edges * 2, "a long, b long"), last_step_edges)
+    groups = column(components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
+    assert groups == sorted(map(sorted, (chain, star, cycle)))
 
 
 @pytest.mark.parametrize("is_hot", [False, True])
