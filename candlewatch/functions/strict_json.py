@@ -1,7 +1,7 @@
 """JSON as the standard defines it.
 
 On its own, Spark accepts single quotes and ``NaN``, ignores whatever follows the first value, and
-converts between strings and numbers. Any of these would let a damaged document pass as a good one.
+reads any value as a string. Any of these would let a damaged document pass as a good one.
 """
 
 from pyspark.sql import Column
@@ -32,8 +32,3 @@ def is_one(text: Column, opening: str) -> Column:
 def string_value(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def number_value(value: Column) -> Column:
-    """A variant's value if it is a JSON number, else null."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))

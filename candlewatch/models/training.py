@@ -66,7 +66,8 @@ def cross_validate(labelled: DataFrame, depths: Sequence[int], boosting: Boostin
     trials = (partial(out_of_fold, depth, held_out) for depth, held_out in product(depths, range(N_FOLDS)))
     predictions = checkpoint(reduce(DataFrame.union, concurrently(labelled.sparkSession, *trials)))
     errors = predictions.groupBy("max_depth").agg(F.expr("avg(pow(probability - pumped, 2))")).collect()
-    _, best = min(((error, depth) for depth, error in errors), default=(0, depths[0]))
+    least = min((error for _, error in errors), default=0.0)
+    best = min((depth for depth, error in errors if math.isclose(error, least, rel_tol=1e-12)), default=depths[0])
     return predictions.withColumn("chosen", F.col("max_depth") == best)
 
 

@@ -9,11 +9,9 @@ from candlewatch.functions.market import finite_or_null
 from candlewatch.functions.times import parse_iso
 from candlewatch.operators.windows import first_by
 
-# Fields are read as variants, which keep apart the number 1 and the text "1".
-_DOCUMENT = ", ".join(
-    ["_id struct<`$oid`: variant>", "timestamp struct<`$date`: variant>"]
-    + [f"{name} variant" for name in ("exchange", "coinName", *MEASURES)]
-)
+# Texts are read as variants, which keep the text "1" apart from the number 1.
+_TEXTS = "_id struct<`$oid`: variant>, timestamp struct<`$date`: variant>, exchange variant, coinName variant"
+_DOCUMENT = ", ".join([_TEXTS, *(f"{name} double" for name in MEASURES)])
 
 _REASON = """CASE WHEN trim(line_text) = '' THEN 'blank'
                   WHEN NOT is_object THEN 'not_an_object'
@@ -37,7 +35,7 @@ def parse(lines: DataFrame) -> DataFrame:
         "symbol": strict_json.string_value(F.col("document.coinName")),
         "ts": parse_iso(strict_json.string_value(F.col("document.timestamp.`$date`"))),
     }
-    measures = {name: finite_or_null(strict_json.number_value(F.col(f"document.{name}"))) for name in MEASURES}
+    measures = {name: finite_or_null(F.col(f"document.{name}")) for name in MEASURES}
     judged = documents.withColumns(fields | measures).withColumn("reason", F.expr(_REASON))
     return judged.withColumn("line_text", F.when(F.isnotnull("reason"), text)).drop("document", "is_object")
 

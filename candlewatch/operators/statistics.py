@@ -45,11 +45,13 @@ def active_symbols(writes: DataFrame) -> DataFrame:
     days = traded.agg(F.expr(f"hll_sketch_agg(xxhash64(symbol), {_DISTINCT_SKETCH_BITS}) AS sketch"))
     scopes = days.selectExpr("day", "sketch", "stack(2, exchange, false, '', true) AS (exchange, all_exchanges)")
     weeks = scopes.selectExpr("*", f"explode(sequence(0, {WEEK_HOURS // DAY_HOURS - 1})) AS age")
-    counts = weeks.groupBy("exchange", "all_exchanges", F.expr("date_add(day, age) AS candle_date")).agg(
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age = 0)) AS day_symbols"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS week_symbols"),
+    unions = weeks.groupBy("exchange", "all_exchanges", F.expr("date_add(day, age) AS candle_date")).agg(
+        F.expr("hll_union_agg(sketch) FILTER (WHERE age = 0) AS day_symbols"),
+        F.expr("hll_union_agg(sketch) AS week_symbols"),
     )
-    return counts.filter("day_symbols > 0")
+    # Until it is merged with something, a sketch's estimate depends on the order of its input.
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in ("day_symbols", "week_symbols")}
+    return unions.withColumns(estimates).filter("day_symbols > 0")
 
 
 def drift(features: DataFrame) -> DataFrame:

@@ -109,6 +109,8 @@ ALERT_FOLLOWUP = Layout(
 )
 DETECTION_PROGRESS = Layout("detection_progress", "open_hour bigint")
 
+TABLE_NAMES = frozenset(layout.name for layout in list(globals().values()) if isinstance(layout, Layout))
+
 
 def seen_candles(stream: str) -> Layout:
     """The candles that one stream has already counted, with the batch that brought each."""

@@ -94,12 +94,16 @@ class AppendTable(_Table):
 
     def add(self, rows: DataFrame) -> None:
         """Write the rows whose key the table lacks. ``rows`` must hold each key once."""
-        self.append(self.absent(rows))
+        if self.exists():
+            self.add_and_return(rows)
+        else:
+            self.append(rows)
 
     def add_and_return(self, rows: DataFrame) -> DataFrame:
-        """Like ``add``, and return the rows that were new."""
+        """Like ``add``, and return the rows that were new. If there are none, no file is added."""
         added = checkpoint(self.absent(rows))
-        self.append(added)
+        if not (self.exists() and added.isEmpty()):
+            self.append(added)
         return added
 
     def absent(self, rows: DataFrame) -> DataFrame:

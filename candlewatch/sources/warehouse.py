@@ -25,14 +25,18 @@ class Locations:
         data: the folder of the inputs, each a file or folder named ``NAME.parquet``.
         output: the folder of the tables that jobs maintain, each a folder ``NAME``. Without one, a
             job makes a trial run into a new folder under ``spark.checkpoint.dir``.
-        tables: paths of single tables that lie elsewhere. ``None`` stands for an input without rows,
-            such as a raw store that was retired after being loaded into the history.
+        tables: paths of single tables that lie elsewhere. An input may be another job's output table.
+            ``None`` stands for an input without rows, such as a raw store that was loaded and retired.
     """
 
     data: str
     output: str | None = None
     tables: Mapping[str, str | None] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if unknown := self.tables.keys() - layouts.TABLE_NAMES:
+            raise ValueError(f"there is no table named {', '.join(sorted(unknown))}")
+
 
 Where = Locations | str
 
@@ -138,4 +142,8 @@ class Warehouse:
         return canonical_alerts(alerts)
 
     def _input_path(self, layout: Layout) -> str | None:
-        return self._locations.tables.get(layout.name, f"{self._locations.data.rstrip('/')}/{layout.name}.parquet")
+        if layout.name not in self._locations.tables:
+            return f"{self._locations.data.rstrip('/')}/{layout.name}.parquet"
+        path = self._locations.tables[layout.name]
+        versions = SnapshotTable(self.spark, path, layout).versions() if path else []
+        return versions[-1] if versions else path

@@ -8,6 +8,7 @@ from candlewatch.functions.times import plus_hours
 from candlewatch.operators.alerts import ALERT, first_alerts
 from candlewatch.operators.history import first_writes
 from candlewatch.operators.intervals import Stretch
+from candlewatch.operators.joins import measured
 from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
 from candlewatch.sources.warehouse import Warehouse, Where, canonical_alerts
@@ -42,16 +43,18 @@ def stream_alert_followup(spark: SparkSession, where: Where, *, pace: Pace = CAT
     matches = tables.appended(layouts.ALERT_FOLLOWUP)
 
     def match(batch: DataFrame, _: int) -> None:
-        alerts = checkpoint(batch.filter("alert_id IS NOT NULL").select(*ALERT))
+        alerts = checkpoint(known_alerts.absent(batch.filter("alert_id IS NOT NULL").select(*ALERT)))
         writes = batch.filter("alert_id IS NULL").drop("alert_id", "detected_at")
         candles = checkpoint(known_candles.absent(first_writes(writes).drop("candle_id")))
 
         ends = F.explode(F.array("detected_at", plus_hours("detected_at", DAY_HOURS))).alias("ts")
         earlier_candles = known_candles.read_days_of(alerts.select(ends))
-        found = _follow(alerts, candles.unionByName(earlier_candles)).unionByName(_follow(known_alerts.read(), candles))
+        found = _follow(alerts, candles.unionByName(earlier_candles))
+        if known_alerts.exists():
+            found = found.unionByName(_follow(known_alerts.read(), candles))
         # Both sides are noted as known only once their matches are safe.
-        matches.add(found.distinct())
-        concurrently(spark, lambda: known_alerts.add(alerts), lambda: known_candles.append(candles))
+        matches.add(found)
+        concurrently(spark, lambda: known_alerts.append(alerts), lambda: known_candles.append(candles))
 
     writes = arriving_writes(tables, pace).select(*CANDLE_KEY, "candle_id", "low", "close", "volume")
     both = writes.unionByName(_arriving_alerts(tables, pace), allowMissingColumns=True)
@@ -64,4 +67,4 @@ def _arriving_alerts(tables: Warehouse, pace: Pace) -> DataFrame:
 
 
 def _follow(alerts: DataFrame, candles: DataFrame) -> DataFrame:
-    return _DAY_AFTER_ALERT.pairs(candles, _DAY_AFTER_ALERT.bucketed_anchors(alerts))
+    return _DAY_AFTER_ALERT.pairs(candles, measured(_DAY_AFTER_ALERT.bucketed_anchors(alerts)).join_side())

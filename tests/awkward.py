@@ -71,7 +71,8 @@ def _write(chance: random.Random, hour: float, symbol: str, exchange: str) -> di
 
 def _alerts(chance: random.Random) -> list[dict]:
     symbols, hours = [*SYMBOLS[2:5], "GONE/USDT"], [-900, 12, 100, 100, 200, 200.5, 350]
-    return [alert(chance.choice(hours), chance.choice(symbols), chance.choice(EXCHANGES)) for _ in range(40)]
+    alerts = [alert(chance.choice(hours), chance.choice(symbols), chance.choice(EXCHANGES)) for _ in range(40)]
+    return alerts + [alert(hour, f"FIRST{hour}/USDT", exchange) for hour in hours for exchange in EXCHANGES[1:]]
 
 
 def _listings(chance: random.Random) -> list[dict]:

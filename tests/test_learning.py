@@ -49,7 +49,7 @@ def test_a_trained_model_finds_unseen_pumps_and_can_drive_detection(spark, sampl
 
     saved = Warehouse(spark, where).snapshot(layouts.TRAINED_MODEL)
     assert saved.read().first().feature_names == list(FEATURES)
-    with_it = Locations(sample_tables, tables={"model_trees": saved.versions()[-1]})
+    with_it = Locations(sample_tables, tables={"model_trees": saved.path})
     assert detection.detect_full(spark, with_it, model_name="trained").count() > 0
 
 

@@ -129,7 +129,7 @@ def xgboost_file(**changes) -> str:
 def test_an_imported_xgboost_model_scores_series(spark, two_series, tmp_path):
     (tmp_path / "model.json").write_text(xgboost_file())
     scoring.import_xgboost_model(spark, two_series, model_path=str(tmp_path / "model.json"))
-    where = Locations(two_series.data, tables={"model_trees": f"{two_series.output}/imported_model/v000000001"})
+    where = Locations(two_series.data, tables={"model_trees": f"{two_series.output}/imported_model"})
     base = math.log(0.2 / 0.8)
     assert column(scoring.score_series(spark, where), "margin") == pytest.approx([base - 2, base + 3])
 

@@ -44,7 +44,8 @@ def test_active_symbols_are_counted_within_five_percent(spark):
         "element_at(array(1D, 2D, 0D, -1D, NULL), pmod(hash(id, 2), 5) + 1) AS volume",
     )
     traded = writes.filter("volume > 0").toPandas()
-    estimates = rows(statistics.active_symbols(writes.union(writes)))
+    estimates = rows(statistics.active_symbols(writes.coalesce(1)))
+    assert rows(statistics.active_symbols(writes.union(writes))) == estimates
     assert len(estimates) == 3 * 5
     for exchange, all_exchanges, day, day_symbols, week_symbols in estimates:
         scope = traded if all_exchanges else traded[traded.exchange == exchange]

@@ -51,6 +51,14 @@ def test_append_completes_a_killed_write_without_repeating_it(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), NUMBERS)
     assert column(table.add_and_return(spark.range(4)), "id") == [1, 2, 3]
     assert column(table.read(), "id") == [0, 1, 2, 3]
+    written = set(tmp_path.iterdir())
+    table.add(spark.range(4))
+    assert set(tmp_path.iterdir()) == written
+
+
+def test_a_misspelt_table_name_is_refused():
+    with pytest.raises(ValueError, match="stored_candels"):
+        Locations("anywhere", tables={"stored_candels": "elsewhere"})
 
 
 def test_readers_never_see_an_unfinished_snapshot(spark, tmp_path):
