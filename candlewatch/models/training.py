@@ -72,8 +72,10 @@ def cross_validate(labelled: DataFrame, depths: Sequence[int], boosting: Boostin
 
 
 def _examples(labelled: DataFrame) -> DataFrame:
-    """Training sees the features in single precision, as scoring will."""
-    inputs = array_to_vector(F.expr(f"array({', '.join(f'float({name})' for name in FEATURES)})"))
+    """Training sees the features in single precision, as scoring will. MLlib refuses infinite ones."""
+    largest = float(np.finfo(np.float32).max)
+    narrowed = (f"float(least(greatest({name}, {-largest}), {largest}))" for name in FEATURES)
+    inputs = array_to_vector(F.expr(f"array({', '.join(narrowed)})"))
     return in_fixed_layout(labelled.select(*WINDOW, "pumped", inputs.alias("features")), WINDOW)
 
 

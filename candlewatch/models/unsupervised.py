@@ -1,6 +1,7 @@
 """What the features say without labels: kinds of market behavior, and unusual weeks."""
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -48,7 +49,7 @@ def with_anomaly_score(features: DataFrame) -> DataFrame:
     Distances are measured in interquartile ranges, which the pumps themselves cannot inflate.
     """
     distances = (
-        f"log1p(abs({name} - {_double(median)}) / {_double(upper - lower or 1.0)})"
+        f"log1p(least(abs({name} - {_double(median)}) / {_double(upper - lower or 1.0)}, {sys.float_info.max}))"
         for name, lower, median, upper in sorted(_quartiles(features).collect())
     )
     return features.withColumn("anomaly_score", F.expr(f"({' + '.join(distances) or '0D'}) / {len(FEATURES)}"))

@@ -37,7 +37,9 @@ class Measured:
         return large.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi")
 
     def _fits(self, size: int) -> bool:
-        return size <= setting(self.rows.sparkSession, BROADCAST_BYTES)
+        spark = self.rows.sparkSession
+        turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return not turned_off and size <= setting(spark, BROADCAST_BYTES)
 
 
 def measured(rows: DataFrame) -> Measured:

@@ -47,10 +47,16 @@ def hourly_features(writes: DataFrame, profile: Profile, first_hour: int, last_h
         raise ValueError("hourly replay works in double precision")
     arrived = F.greatest(period_number("stored_at", HOUR), F.lit(first_hour))
     known = writes.withColumn("arrived", arrived).filter(f"arrived <= {last_hour}")
-    return over_spiking(known, profile, lambda rows: _features(_states(_facts(rows, profile), profile)), per_symbol)
+    # Only hours in which something arrived are judged, so a stray far-off time costs one hour, not years.
+    hours = sorted(hour for (hour,) in known.select("arrived").distinct().collect())
 
+    def replay(rows: DataFrame) -> DataFrame:
+        return _features(_states(_facts(rows, profile, hours), profile))
 
-def _facts(writes: DataFrame, profile: Profile) -> DataFrame:
+    return over_spiking(known, profile, replay, per_symbol)
+
+
+def _facts(writes: DataFrame, profile: Profile, hours: list[int]) -> DataFrame:
     lower_ids = (
         "PARTITION BY symbol, exchange, ts ORDER BY candle_id, arrived ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
@@ -69,7 +75,10 @@ def _facts(writes: DataFrame, profile: Profile) -> DataFrame:
     lasting = lasting.selectExpr("*", "fact.*", "true AS is_lasting").drop("fact")
 
     # Both ends of a gap are unsettled for as long as it is open, so they meet as neighbors here.
-    unsettled = versions.filter("arrived < settled").selectExpr("*", "explode(sequence(arrived, settled - 1)) AS hour")
+    calendar = F.from_json(F.lit(str(hours)), "array<bigint>")
+    start, end = F.array_position(calendar, F.col("arrived")), F.array_position(calendar, F.col("settled"))
+    waiting = F.slice(calendar, start.cast("int"), (end - start).cast("int"))
+    unsettled = versions.filter("arrived < settled").withColumn("hour", F.explode(waiting))
     passing = with_previous(unsettled, (*SERIES, "hour"), "ts", MEASURES).selectExpr(
         "*", "NOT is_final AS counts_candle", "hour < paired AS counts_return", "false AS is_lasting"
     )

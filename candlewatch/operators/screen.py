@@ -47,13 +47,15 @@ def over_spiking(
 ) -> DataFrame:
     """Apply a per-symbol ``transform`` that gives nothing for a symbol without a spike.
 
-    Such symbols are the great majority. They are dropped before the shuffle, as far as that is cheap.
+    Most symbols are like that. They are dropped before the shuffle, as far as that is cheap.
     """
     spiking, hot = concurrently(
         writes.sparkSession,
         lambda: measured(writes.filter(market.is_spike(profile)).select("symbol").distinct()),
         lambda: hot_symbols(writes),
     )
+    if hot:
+        hot = [symbol for (symbol,) in spiking.rows.filter(F.col("symbol").isin(hot)).collect()]
     return lay_out(spiking.narrow(writes, "symbol"), transform, ("exchange", profile.order), hot)
 
 

@@ -41,7 +41,7 @@ def upsert_open_candles(spark: SparkSession, where: Where, *, stored_since: date
     Give ``stored_since`` to merge only recent writes. Only the days that they touch are rewritten.
     """
     tables = Warehouse(spark, where)
-    table = tables.daily_snapshot(layouts.SETTLED_CANDLES)
+    table = tables.snapshot(layouts.SETTLED_CANDLES)
     writes = tables.store.filter(F.col("stored_at") >= instant(stored_since)) if stored_since else tables.store
     table.publish(history.settle(table.read_days_of(writes).unionByName(history.as_settlement(writes))))
     return table.read().withColumn("replaced", F.expr("candle_id <> first_id")).drop("first_id")

@@ -4,12 +4,12 @@ Nothing here deletes or overwrites a file. Each table expects one writer at a ti
 """
 
 import secrets
+from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewatch.functions.times import utc_date
@@ -32,7 +32,7 @@ class Layout:
 
 
 @dataclass(frozen=True)
-class _Table:
+class _Table(ABC):
     spark: SparkSession
     path: str
     layout: Layout
@@ -41,16 +41,20 @@ class _Table:
         """Whether a write was ever started."""
         return bool(files.matching(self.spark, self.path))
 
-    def _days_of(self, rows: DataFrame) -> list[date]:
-        """The partitions in which to look for ``rows``. The calendar bounds their number."""
-        if not self.exists():
-            return []
-        return [day for (day,) in rows.select(utc_date(self.layout.dated_by)).distinct().collect()]
+    @abstractmethod
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The table's content or, if it is dated, that of some ``days``. Empty before the first write."""
+
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """What the table holds for the days that ``rows`` belong to. The calendar bounds their number."""
+        if not (self.layout.dated_by and self.exists()):
+            return self.read()
+        return self.read([day for (day,) in rows.select(utc_date(self.layout.dated_by)).distinct().collect()])
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return files.empty(self.spark, self.layout.schema)
-        return self.spark.read.load(paths, self.layout.file_format, self.layout.schema)
+        return self.spark.read.load(paths, self.layout.file_format, self.layout.schema).drop(DAY)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         fields = StructType.fromDDL(self.layout.schema)
@@ -68,22 +72,12 @@ class AppendTable(_Table):
     """
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some ``days``. Empty before the first write."""
-        if not self.exists():
-            return self._scan([])
-        if self.layout.dated_by is None:
-            return self._scan([self.path])
-        rows = self.spark.read.schema(f"{self.layout.schema}, {DAY} date").parquet(self.path)
-        return (rows if days is None else rows.filter(F.col(DAY).isin(list(days)))).drop(DAY)
-
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """What the table holds for the days that ``rows`` belong to."""
-        return self.read(self._days_of(rows))
+        folders = [self.path] if days is None else [f"{self.path}/{DAY}={day}" for day in days]
+        return self._scan([found for folder in folders for found in files.matching(self.spark, folder)])
 
     def read_near(self, wanted: Measured) -> DataFrame:
         """The rows that have the keys of ``wanted``. If those are very many, also the others of their days."""
-        stored = self.read_days_of(wanted.rows) if self.layout.dated_by else self.read()
-        return wanted.narrow(stored, *self.layout.key)
+        return wanted.narrow(self.read_days_of(wanted.rows), *self.layout.key)
 
     def append(self, rows: DataFrame) -> None:
         """Write rows that are known to be new."""
@@ -119,11 +113,15 @@ class SnapshotTable(_Table):
     """A folder of numbered versions, of which readers see the newest that Spark marked complete.
 
     Replacing the content is therefore atomic, and a version may be computed from the one before it.
+    In a dated table a version replaces only the days that it holds, so an update costs what it touches.
     """
 
-    def read(self) -> DataFrame:
-        """The current content. Empty before the first write."""
-        return self._scan(self.versions()[-1:])
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        if not self.layout.dated_by:
+            return self._scan(self.versions()[-1:])
+        newest = self._newest_version_by_day()
+        wanted = newest.keys() if days is None else newest.keys() & set(map(str, days))
+        return self._scan([f"{newest[day]}/{DAY}={day}" for day in sorted(wanted)])
 
     def publish(self, rows: DataFrame) -> None:
         """Write the next version."""
@@ -139,31 +137,13 @@ class SnapshotTable(_Table):
 
     def superseded(self) -> list[str]:
         """The complete versions that no new reader will use, and that retention may therefore remove."""
-        return self.versions()[:-1]
+        return sorted(set(self.versions()[:-1]) - set(self._newest_version_by_day().values()))
 
     def versions(self) -> list[str]:
         """The folders of the complete versions, oldest first."""
         return [mark.removesuffix("/_SUCCESS") for mark in files.matching(self.spark, f"{self.path}/v[0-9]*/_SUCCESS")]
 
-
-class DailySnapshotTable(SnapshotTable):
-    """A snapshot table whose versions replace only the days they hold, so an update costs what it touches."""
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The newest complete copy of every day, or of some ``days``."""
-        newest = self._newest_copies()
-        wanted = newest.keys() if days is None else newest.keys() & {day.isoformat() for day in days}
-        return self._scan([f"{newest[day]}/{DAY}={day}" for day in sorted(wanted)])
-
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """What the table holds for the days that ``rows`` would replace."""
-        return self.read(self._days_of(rows))
-
-    def superseded(self) -> list[str]:
-        """The complete versions, other than the newest, all of whose days were replaced since."""
-        return sorted(set(super().superseded()) - set(self._newest_copies().values()))
-
-    def _newest_copies(self) -> dict[str, str]:
+    def _newest_version_by_day(self) -> dict[str, str]:
         complete = set(self.versions())
         copies = (path.rpartition(f"/{DAY}=") for path in files.matching(self.spark, f"{self.path}/v[0-9]*/{DAY}=*"))
         return {day: version for version, _, day in copies if version in complete}

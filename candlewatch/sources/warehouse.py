@@ -12,7 +12,7 @@ from candlewatch.config import CANDLE_KEY, MEASURES
 from candlewatch.functions.market import finite_or_null
 from candlewatch.session import fresh_folder
 from candlewatch.sources import files, layouts
-from candlewatch.sources.tables import AppendTable, DailySnapshotTable, Layout, SnapshotTable
+from candlewatch.sources.tables import AppendTable, Layout, SnapshotTable
 
 _AFTER_EVERY_WRITE = 2**63 - 1
 
@@ -107,13 +107,9 @@ class Warehouse:
         return AppendTable(self.spark, self.output_path(layout.name), layout)
 
     def snapshot(self, layout: Layout) -> SnapshotTable:
-        """An output table that is replaced as a whole."""
+        """An output table whose content is replaced."""
         return SnapshotTable(self.spark, self.output_path(layout.name), layout)
 
-    def daily_snapshot(self, layout: Layout) -> DailySnapshotTable:
-        """An output table that is replaced day by day."""
-        return DailySnapshotTable(self.spark, self.output_path(layout.name), layout)
-
     def output_path(self, name: str) -> str:
         """The folder of an output table or of a stream's checkpoint."""
         return self._locations.tables.get(name) or f"{self._output}/{name}"

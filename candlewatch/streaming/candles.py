@@ -88,7 +88,7 @@ def stream_series_readiness(
 def stream_week_totals(spark: SparkSession, where: Where, *, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep ``week_totals`` up to date: each series' totals over the week before every UTC midnight."""
     tables = Warehouse(spark, where)
-    totals = tables.daily_snapshot(layouts.WEEK_TOTALS)
+    totals = tables.snapshot(layouts.WEEK_TOTALS)
     merges = {"n_candles": "sum", "total_volume": "sum", "top_high": "max", "bottom_low": "min"}
     merged = [F.expr(f"{merge}({name}) AS {name}") for name, merge in merges.items()]
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewatch import Locations
 from candlewatch.config import MEASURES
-from candlewatch.session import BROADCAST_BYTES, HOT_ROWS
+from candlewatch.session import HOT_ROWS
 from candlewatch.sources.tables import Layout
 
 START = datetime(2024, 7, 25)
@@ -140,7 +140,6 @@ def strained(spark: SparkSession) -> SparkSession:
     """A session that takes the ways meant for huge inputs, in a time zone with a half-hour offset."""
     session = spark.newSession()
     session.conf.set(HOT_ROWS, 20)
-    session.conf.set(BROADCAST_BYTES, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 4)

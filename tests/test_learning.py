@@ -126,6 +126,16 @@ def test_clusters_are_compact_settled_and_repeatable(spark, sample_tables, stand
     assert (again.cluster_id == found.cluster_id).all()
 
 
+def test_features_that_overflow_do_not_break_learning(spark, labelled):
+    extreme = labelled.copy()
+    extreme.loc[:2, "std_high"] = [1e200, np.inf, 1e39]
+    windows = spark.createDataFrame(extreme)
+    probabilities = column(trees.score(windows, training.train(windows, "extreme", QUICK)), "probability")
+    scores = column(unsupervised.with_anomaly_score(windows), "anomaly_score")
+    distances = column(unsupervised.clusters(windows, 3), "distance")
+    assert np.isfinite([probabilities, scores, distances]).all()
+
+
 def nearest_by_brute_force(points: pd.DataFrame, queries) -> list[tuple]:
     found = []
     for key in sorted(queries):

@@ -120,6 +120,13 @@ def test_replacing_a_peak_elsewhere_can_raise_an_alert(spark, tmp_path):
     assert rows(stream_detect(spark, where)) == [("A/USDT", "mexc", at(300))]
 
 
+def test_a_write_that_is_millennia_late_is_judged_when_it_arrives(spark, tmp_path):
+    candles = series()
+    candles[9] = spike(9, stored_at=at(60_000_000))
+    where = make_tables(tmp_path, stored_candles=candles, model_trees=LEAP_MODEL)
+    assert rows(stream_detect(spark, where)) == [("A/USDT", "mexc", at(60_000_000))]
+
+
 def test_a_stream_with_an_interval_keeps_running_until_stopped(spark, tmp_path):
     session = spark.newSession()
     where = make_tables(tmp_path, stored_alerts=[alert(0)])

@@ -95,7 +95,7 @@ def test_upserts_give_one_table_in_any_order(spark, tmp_path, merges, n_supersed
         where = Locations(make_tables(tmp_path / str(number), stored_candles=writes).data, str(tmp_path / "output"))
         table = store.upsert_open_candles(spark, where)
     assert rows(table, "candle_id", "volume", "is_closed", "replaced") == [(3, 3, True, True), (6, 6, False, True)]
-    assert len(Warehouse(spark, where).daily_snapshot(layouts.SETTLED_CANDLES).superseded()) == n_superseded
+    assert len(Warehouse(spark, where).snapshot(layouts.SETTLED_CANDLES).superseded()) == n_superseded
 
 
 def test_expiry_neither_loses_nor_doubles_rows(spark, tmp_path):
