@@ -28,8 +28,8 @@ _MAX_DEPTH = 14
 _GUIDE_POINTS_PER_CELL = 16
 _QUERIES_PER_TASK = 4_096
 _PAIRS_AT_ONCE = 1 << 20
-# Rotation costs a few last digits, so radii get this much slack.
-_SLACK = 1e-9
+# Matrix products cost a few last digits, so limits get this much relative slack.
+_SLACK = 1e-12
 
 _NEIGHBOR = ("neighbor_exchange", "neighbor_symbol")
 _PAIR = "exchange string, symbol string, neighbor_exchange string, neighbor_symbol string, distance double"
@@ -91,21 +91,23 @@ class _Boxes:
 
     def within(self, position: np.ndarray, radius: float) -> np.ndarray:
         """The cells that may hold a point within ``radius`` of ``position``."""
+        reach = radius + _SLACK * (radius + np.linalg.norm(position))
         nodes = np.ones(1, int)
         for _ in range(self.depth):
             nodes = np.concatenate((2 * nodes, 2 * nodes + 1))
             gap = np.maximum(self.low[nodes] - position, position - self.high[nodes]).clip(min=0)
-            nodes = nodes[np.linalg.norm(gap, axis=1) <= radius + _SLACK * (1 + radius)]
+            nodes = nodes[np.linalg.norm(gap, axis=1) <= reach]
         return nodes
 
 
-def nearest(queries: DataFrame, points: DataFrame, count: int, cell_size: int = 256) -> DataFrame:
+def nearest(queries: DataFrame, points: DataFrame, count: int, cell_size: int = 512) -> DataFrame:
     """For each series in ``queries``, the ``count`` nearest in ``points`` that belong to another symbol.
 
     Both hold an exchange, a symbol and a ``vector``. Ties go to the neighbor's exchange, then its symbol.
     """
-    # Among equal vectors ties are settled by name, so only the first few can be anyone's neighbor.
-    points = checkpoint(top_by(points, ["vector"], SERIES, count + len(EXCHANGES), "copy").drop("copy"))
+    # Vectors that agree to nine decimals count as tied, so only the first few of them can be a neighbor.
+    spots = points.withColumn("spot", F.expr("transform(vector, value -> rint(value * 1e9))"))
+    points = checkpoint(top_by(spots, ["spot"], SERIES, count + len(EXCHANGES), "copy").drop("spot", "copy"))
     size = points.count()
     if size == 0:
         return _ranked(points.sparkSession.createDataFrame([], _PAIR), count)
@@ -114,7 +116,8 @@ def nearest(queries: DataFrame, points: DataFrame, count: int, cell_size: int =
     points = checkpoint(points.withColumn("place", locate("vector")).select(*SERIES, "vector", "place.*"))
     queries = checkpoint(queries.withColumn("place", locate("vector")).select(*SERIES, "vector", "place.*"))
 
-    at_home = checkpoint(_search(queries.withColumn("radius", F.lit(math.inf)), points, count))
+    at_home = _search(queries.withColumn("radius", F.lit(math.inf)), points, count)
+    at_home = checkpoint(_ranked(at_home, count).drop("neighbor_rank"))
     radii = at_home.groupBy(*SERIES).agg(F.expr(f"if(count(*) = {count}, max(distance), NULL) AS radius"))
     queries = queries.join(radii, list(SERIES), "left").withColumn("radius", F.coalesce("radius", F.lit(math.inf)))
 
@@ -143,24 +146,28 @@ def _search(visits: DataFrame, points: DataFrame, count: int) -> DataFrame:
 
 
 def _closest(queries: pd.DataFrame, points: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:
+    """One matrix product finds each query's nearest points, ties included. Only those are measured exactly."""
     if queries.empty or points.empty:
         yield pd.DataFrame()
         return
-    points = points.sort_values(list(SERIES))
-    coordinates = np.stack(points["vector"]).T
-    coins = pd.Index(points["symbol"].unique())
-    point_coins = coins.get_indexer(points["symbol"])
+    held = np.stack(points["vector"])
+    offsets = held - held[0]
+    squares = np.square(offsets).sum(axis=1)
+    point_coins, coins = pd.factorize(points["symbol"])
+    last = min(count, len(points)) - 1
     at_once = max(_PAIRS_AT_ONCE // len(points), 1)
     for start in range(0, len(queries), at_once):
-        asked = queries.iloc[start : start + at_once]
-        differences = (np.subtract.outer(own, other) for own, other in zip(np.stack(asked["vector"]).T, coordinates))
-        distances = np.sqrt(sum(difference * difference for difference in differences))
-        distances[coins.get_indexer(asked["symbol"])[:, None] == point_coins] = np.inf
-        best = distances.argsort(axis=1, kind="stable")[:, :count]
-        found = np.take_along_axis(distances, best, axis=1)
-        query, place = np.nonzero(np.isfinite(found) & (found <= asked[["radius"]].to_numpy()))
-        names = (asked[list(SERIES)].to_numpy()[query], points[list(SERIES)].to_numpy()[best[query, place]])
-        yield pd.DataFrame(np.hstack(names), columns=[*SERIES, *_NEIGHBOR]).assign(distance=found[query, place])
+        batch = queries.iloc[start : start + at_once]
+        asked = np.stack(batch["vector"])
+        own_squares = np.square(asked - held[0]).sum(axis=1)
+        rough = own_squares[:, None] + squares - 2 * (asked - held[0]) @ offsets.T
+        rough[coins.get_indexer(batch["symbol"])[:, None] == point_coins] = np.inf
+        limit = np.minimum(np.partition(rough, last, axis=1)[:, last], np.square(batch["radius"].to_numpy()))
+        limit += _SLACK * (own_squares + squares.max())
+        query, point = np.nonzero(np.isfinite(rough) & (rough <= limit[:, None]))
+        names = np.hstack((batch[list(SERIES)].to_numpy()[query], points[list(SERIES)].to_numpy()[point]))
+        distances = np.linalg.norm(asked[query] - held[point], axis=1)
+        yield pd.DataFrame(names, columns=[*SERIES, *_NEIGHBOR]).assign(distance=distances)
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
