@@ -12,7 +12,7 @@ from candlewatch.functions.market import exchange_rank, holds
 from candlewatch.functions.times import HOUR, elapsed, floor_div, floor_hour, format_display, instant, utc_date
 from candlewatch.operators.windows import first_by, with_row_number, with_totals
 
-ALERT = ("alert_id", *SERIES, "detected_at")
+DETECTION = (*SERIES, "detected_at")
 FEED_FIELDS = ("pair", "exchange_label", "detected")
 
 
@@ -61,19 +61,18 @@ def flagged_spans(flagged: DataFrame, exchanges: Sequence[str] = EXCHANGES) -> D
 
 
 def pump_and_dump(candles: DataFrame) -> DataFrame:
-    """From the candles around each alert: its busiest hour so far, how far that rose and the next day fell."""
+    """From the candles around each detection: its busiest hour so far, how far that rose and the next day fell."""
     before_alert = "ts <= detected_at AND volume IS NOT NULL"
     busiest = F.expr(f"min(if({before_alert}, struct(-volume AS quietness, ts, open, high), NULL))")
-    around = with_totals(candles, ALERT, {"pump": busiest}).filter("pump IS NOT NULL")
+    around = with_totals(candles, DETECTION, {"pump": busiest}).filter("pump IS NOT NULL")
     next_day = elapsed("pump.ts", "ts").between(1, DAY_HOURS * HOUR)
-    pumps = around.groupBy(*ALERT, F.expr("pump.ts AS pump_ts")).agg(
+    pumps = around.groupBy(*DETECTION, F.expr("pump.ts AS pump_ts")).agg(
         F.expr("first(pump.open) AS open"),
         F.expr("first(pump.high) AS high"),
         F.min(F.when(next_day, F.col("low"))).alias("lowest"),
     )
     return pumps.select(
-        "alert_id",
-        *SERIES,
+        *DETECTION,
         "pump_ts",
         floor_div(elapsed("pump_ts", "detected_at"), HOUR).cast("int").alias("delay_hours"),
         F.expr("try_divide(high, open) - 1 AS rise"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from candlewatch.config import SERIES
 from candlewatch.functions.times import HOUR, elapsed, period_number, plus_hours
 from candlewatch.operators.history import over_history
-from candlewatch.operators.joins import measured
-from candlewatch.operators.skew import Transform, hot_symbols
+from candlewatch.operators.joins import Measured, measured
+from candlewatch.operators.skew import PART, Transform, hot_symbols, shuffle_partitions
 from candlewatch.session import concurrently
 
 _BUCKET = "_bucket"
@@ -41,10 +41,17 @@ class Stretch:
         """Each candle with its bucket."""
         return candles.withColumn(_BUCKET, period_number("ts", self.hours * HOUR))
 
-    def pairs(self, candles: DataFrame, bucketed_anchors: DataFrame) -> DataFrame:
+    def pairs(self, candles: DataFrame, bucketed_anchors: Measured) -> DataFrame:
         """One row for each anchor and candle in its stretch."""
+        keys, candles, anchors = [*SERIES, _BUCKET], self.bucketed_candles(candles), bucketed_anchors.join_side()
+        if PART in candles.columns:
+            # Each part gets a copy of its buckets' anchors, and a task of its own. Spark would size
+            # the tasks by their input, but few candles can still make many pairs.
+            anchors = bucketed_anchors.rows.join(measured(candles.select(*keys, PART).distinct()).join_side(), keys)
+            keys.append(PART)
+            candles, anchors = (side.repartitionById(shuffle_partitions(side), PART) for side in (candles, anchors))
         inside = elapsed(self.anchor, "ts").between(1 - self.hours_before * HOUR, self.hours_after * HOUR)
-        return self.bucketed_candles(candles).join(bucketed_anchors, [*SERIES, _BUCKET]).filter(inside).drop(_BUCKET)
+        return candles.join(anchors, keys).filter(inside).drop(_BUCKET)
 
 
 def over_stretches(
@@ -63,7 +70,7 @@ def over_stretches(
     )
 
     def paired(candles: DataFrame) -> DataFrame:
-        return transform(stretch.pairs(prepare(candles) if prepare else candles, wanted.join_side()))
+        return transform(stretch.pairs(prepare(candles) if prepare else candles, wanted))
 
     nearby = wanted.narrow(stretch.bucketed_candles(writes), *SERIES, _BUCKET).drop(_BUCKET)
     return over_history(nearby, paired, hot=hot + crowded, keep_apart=bool(crowded))

@@ -55,12 +55,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
-def in_ordered_parts(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Cut the rows into even ranges of ``order``, numbered in that order.
+def in_ordered_parts(rows: DataFrame, *order: Column | str, count: int | None = None) -> DataFrame:
+    """Cut the rows into even ranges of ``order``, numbered in that order. Without a ``count``, their size decides.
 
     Spark draws the ranges anew for every action, so they are fixed with a checkpoint.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(PART, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    return checkpoint(ranges.withColumn(PART, F.spark_partition_id()))
 
 
 def apply_to_both(ordinary: DataFrame, hot: DataFrame | None, transform: Transform, order: Sequence[str]) -> DataFrame:
@@ -68,7 +69,8 @@ def apply_to_both(ordinary: DataFrame, hot: DataFrame | None, transform: Transfo
     result = transform(ordinary)
     if hot is None:
         return result
-    return result.unionByName(transform(in_ordered_parts(hot, "symbol", *order)).drop(PART))
+    parts = in_ordered_parts(hot, "symbol", *order, count=shuffle_partitions(hot))
+    return result.unionByName(transform(parts).drop(PART))
 
 
 def per_symbol(

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewatch.config import CANDLE_KEY, DAY_HOURS, MEASURES, WEEK_HOURS
+from candlewatch.config import CANDLE_KEY, DAY_HOURS, MEASURES, SERIES, WEEK_HOURS
 from candlewatch.functions.times import HOUR, elapsed, floor_div
 from candlewatch.operators import alerts
 from candlewatch.operators.intervals import Stretch, over_stretches
+from candlewatch.operators.joins import measured
 from candlewatch.sources import layouts
 from candlewatch.sources.warehouse import Warehouse, Where
 
@@ -42,4 +43,8 @@ def alert_chart_candles(spark: SparkSession, where: Where) -> DataFrame:
 def alert_outcomes(spark: SparkSession, where: Where) -> DataFrame:
     """The pump hour behind each alert, with the delay of detection, the rise and the dump that followed."""
     tables = Warehouse(spark, where)
-    return over_stretches(tables.writes(), tables.alerts(), _AROUND_ALERT, alerts.pump_and_dump)
+    recorded = tables.alerts()
+    detections = recorded.select(*alerts.DETECTION).distinct()
+    outcomes = measured(over_stretches(tables.writes(), detections, _AROUND_ALERT, alerts.pump_and_dump))
+    described = recorded.join(outcomes.join_side(), list(alerts.DETECTION))
+    return described.select("alert_id", *SERIES, "pump_ts", "delay_hours", "rise", "dump")

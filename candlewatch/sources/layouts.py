@@ -99,14 +99,9 @@ ARRIVAL_LAG = Layout(
     ("exchange", "hour_start"),
 )
 FOLLOWED_ALERTS = Layout("followed_alerts", f"alert_id bigint, {_SERIES}, detected_at timestamp", ("alert_id",))
-FOLLOWED_CANDLES = Layout(
-    "followed_candles", f"{_SERIES}, ts timestamp, low double, close double, volume double", CANDLE_KEY, "ts"
-)
-ALERT_FOLLOWUP = Layout(
-    "alert_followup",
-    f"{FOLLOWED_ALERTS.schema}, ts timestamp, low double, close double, volume double",
-    ("alert_id", "ts"),
-)
+_FOLLOWED = "ts timestamp, low double, close double, volume double"
+FOLLOWED_CANDLES = Layout("followed_candles", f"{_SERIES}, {_FOLLOWED}, candle_id bigint", CANDLE_KEY, "ts")
+ALERT_FOLLOWUP = Layout("alert_followup", f"{FOLLOWED_ALERTS.schema}, {_FOLLOWED}", ("alert_id", "ts"))
 DETECTION_PROGRESS = Layout("detection_progress", "open_hour bigint")
 
 TABLE_NAMES = frozenset(layout.name for layout in list(globals().values()) if isinstance(layout, Layout))

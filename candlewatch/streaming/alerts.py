@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from candlewatch.config import CANDLE_KEY, DAY_HOURS
 from candlewatch.functions.times import plus_hours
-from candlewatch.operators.alerts import ALERT, first_alerts
+from candlewatch.operators.alerts import DETECTION, first_alerts
 from candlewatch.operators.history import first_writes
-from candlewatch.operators.intervals import Stretch
-from candlewatch.operators.joins import measured
+from candlewatch.operators.intervals import Stretch, over_stretches
 from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
 from candlewatch.sources.warehouse import Warehouse, Where, canonical_alerts
@@ -43,9 +42,13 @@ def stream_alert_followup(spark: SparkSession, where: Where, *, pace: Pace = CAT
     matches = tables.appended(layouts.ALERT_FOLLOWUP)
 
     def match(batch: DataFrame, _: int) -> None:
-        alerts = checkpoint(known_alerts.absent(batch.filter("alert_id IS NOT NULL").select(*ALERT)))
+        raised = batch.filter("alert_id IS NOT NULL").select("alert_id", *DETECTION)
         writes = batch.filter("alert_id IS NULL").drop("alert_id", "detected_at")
-        candles = checkpoint(known_candles.absent(first_writes(writes).drop("candle_id")))
+        alerts, candles = concurrently(
+            spark,
+            lambda: checkpoint(known_alerts.absent(raised)),
+            lambda: checkpoint(known_candles.absent(first_writes(writes))),
+        )
 
         ends = F.explode(F.array("detected_at", plus_hours("detected_at", DAY_HOURS))).alias("ts")
         earlier_candles = known_candles.read_days_of(alerts.select(ends))
@@ -67,4 +70,4 @@ def _arriving_alerts(tables: Warehouse, pace: Pace) -> DataFrame:
 
 
 def _follow(alerts: DataFrame, candles: DataFrame) -> DataFrame:
-    return _DAY_AFTER_ALERT.pairs(candles, measured(_DAY_AFTER_ALERT.bucketed_anchors(alerts)).join_side())
+    return over_stretches(candles, alerts, _DAY_AFTER_ALERT, lambda pairs: pairs)

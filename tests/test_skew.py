@@ -10,6 +10,7 @@ from candlewatch.config import FULL_AS_STORED
 from candlewatch.operators import skew, windows
 from candlewatch.operators.features import over_profile
 from candlewatch.operators.history import over_history
+from candlewatch.operators.intervals import Stretch, over_stretches
 from candlewatch.operators.joins import measured
 from candlewatch.plans import learning, scoring, series, store
 from candlewatch.session import BROADCAST_BYTES
@@ -42,8 +43,8 @@ def writes_with_a_hot_third(session, hot_time: str):
     )
 
 
-def largest_task_share(result) -> float:
-    sizes = column(result.groupBy(F.spark_partition_id()).agg(F.count("previous_ts").alias("n")), "n")
+def largest_task_share(result, counted: str = "previous_ts") -> float:
+    sizes = column(result.groupBy(F.spark_partition_id()).agg(F.count(counted).alias("n")), "n")
     return max(sizes) / sum(sizes)
 
 
@@ -85,6 +86,17 @@ def test_no_task_gets_the_hot_third_of_the_raw_store(session):
     assert largest_task_share(over_profile(writes_with_a_hot_third(session, "0"), FULL_AS_STORED, in_write_order)) < 0.2
 
 
+def test_no_task_gets_all_pairs_of_a_symbol_with_few_candles_and_many_anchors(spark):
+    def hourly(count: int, time: str):
+        return spark.range(count).selectExpr("'mexc' AS exchange", "'A' AS symbol", "id", f"timestamp_seconds({time})")
+
+    writes = hourly(168, "3600 * id").toDF("exchange", "symbol", "candle_id", "ts")
+    anchors = hourly(2_000, "3600 * 167 + id").toDF("exchange", "symbol", "label_id", "as_of")
+    pairs = over_stretches(writes, anchors, Stretch("as_of", hours_before=168), lambda paired: paired)
+    assert pairs.count() == 168 * 2_000
+    assert largest_task_share(pairs, "label_id") < 0.2
+
+
 def test_row_numbers_run_through_all_partitions(session):
     numbered = windows.with_row_number(session.range(1_000), "number", F.desc("id"))
     assert numbered.rdd.getNumPartitions() == 8
