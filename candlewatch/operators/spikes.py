@@ -35,6 +35,7 @@ def groups(spikes: DataFrame, exchanges: Sequence[str] = EXCHANGES) -> DataFrame
     components = measured(connected_components(links.selectExpr("first_slot AS a", "slot AS b")))
     symbols = slots.groupBy("symbol").agg(F.expr("count(*) AS n_spikes"), F.expr("min(slot) AS node"))
     placed = symbols.join(components.join_side(), "node", "left")
+    # An hour without links is in no component, and stands for a group itself.
     members = placed.selectExpr("symbol", "n_spikes", "struct(component, if(component IS NULL, node, 0)) AS group")
     totals = {"group_symbol": F.min("symbol"), "group_size": F.count("*")}
     return with_salted_totals(members, ["group"], totals, "symbol").drop("group")
@@ -42,6 +43,8 @@ def groups(spikes: DataFrame, exchanges: Sequence[str] = EXCHANGES) -> DataFrame
 
 def episodes(spikes: DataFrame, hours: int, exchanges: Sequence[str] = EXCHANGES) -> DataFrame:
     """Cut each symbol's spikes into episodes: the earliest one left takes all those less than ``hours`` after it."""
+    if hours < 1:
+        raise ValueError("an episode lasts at least one hour")
     ordinary, hot = split_hot(spikes)
     numbered = _number_by_folding(ordinary, hours)
     if hot is not None:

@@ -23,9 +23,9 @@ _SESSION_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
-    # One detection run generates several hundred classes; the default cache would evict them all each hour.
+    # Streams repeat their plans in every batch, so keep all their generated classes compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression more than doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

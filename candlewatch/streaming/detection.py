@@ -30,13 +30,13 @@ def stream_detect(
     """Store arriving candles and judge the history after each hour of them, raising one alert per coin.
 
     Files must arrive in ``stored_at`` order. An hour is complete once a write of a later hour is seen.
-    The last one is closed when the stream ends; turn ``close_last_hour`` off if more of it may follow.
+    A catch-up also closes its last hour; turn ``close_last_hour`` off if more of that hour may follow.
     Returns every alert that jobs have raised.
     """
     tables = Warehouse(spark, where)
     detector = _HourlyDetector(tables, load_model(tables, model_name), profile)
     run_stream(tables, "stream_detect", arriving_writes(tables, pace), detector.take_batch, pace)
-    if close_last_hour:
+    if close_last_hour and not pace.every:
         detector.close_open_hour()
     return canonical_alerts(tables.appended(layouts.ALERTS).read()).select("symbol", "exchange", "detected_at")
 
@@ -74,7 +74,7 @@ class _HourlyDetector:
 
     def _open_hour(self) -> int | None:
         noted = self._progress.read().first()
-        return noted and noted.open_hour
+        return noted.open_hour if noted else None
 
     def _store(self, writes: DataFrame) -> None:
         """Append new candles, and the rare write that comes later with a lower id and so takes over."""
