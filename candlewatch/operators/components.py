@@ -1,27 +1,22 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.session import staged
 
-# Below this many edges, one more distributed step costs more than finishing in a single task.
-LAST_STEP_EDGES = 100_000
-
 
-def connected_components(edges: DataFrame, last_step_edges: int = LAST_STEP_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` of the undirected bigint edges ``(a, b)`` to a number that stands for its ``component``.
 
     In each step every node takes the least hash in its neighborhood as its new name, and nodes of one
-    name merge. xxhash64 is a bijection on bigints, so unconnected nodes never do. A step removes a fixed
-    share of the nodes whatever the graph's shape, so even a long chain takes logarithmically many.
+    name merge, until no edge is left. xxhash64 is a bijection on bigints, so unconnected nodes never merge.
+    A step removes a fixed share of the nodes whatever the graph's shape, so even a long chain takes
+    logarithmically many. A node that is linked only to itself is left out.
     """
     renamings = []
     edges = _distinct(edges)
-    while edges.count() > last_step_edges:
+    while not edges.isEmpty():
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbor)").groupBy("node")
         renamings.append(staged(around.agg(F.expr("min(xxhash64(neighbor)) AS name"))))
         for end in ("a", "b"):
@@ -29,7 +24,7 @@ def connected_components(edges: DataFrame, last_step_edges: int = LAST_STEP_EDGE
             edges = renamed.drop("node").withColumnRenamed("name", end)
         edges = _distinct(edges)
 
-    components = _union_find(edges)
+    components = edges.toDF("node", "component").limit(0)
     # A component that shrank to one node early goes through the remaining hashes here, to stay distinct.
     last_name = "name"
     for renaming in reversed(renamings):
@@ -41,22 +36,3 @@ def connected_components(edges: DataFrame, last_step_edges: int = LAST_STEP_EDGE
 
 def _distinct(edges: DataFrame) -> DataFrame:
     return staged(edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for edge in zip(batch["a"], batch["b"]):
-                lower, higher = sorted(map(root, edge))
-                parent[higher] = lower
-        yield pd.DataFrame({"node": list(parent), "component": list(map(root, parent))}, dtype="int64")
-
-    return edges.coalesce(1).mapInPandas(solve, "node bigint, component bigint")

@@ -77,12 +77,11 @@ def test_one_pass_clipping_equals_the_loop(spark, all_volumes):
     assert found == [(number, len(left), pytest.approx(exact.mean(left))) for number, left in enumerate(kept)]
 
 
-@pytest.mark.parametrize("last_step_edges", [0, 60, 1_000])
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, last_step_edges):
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     names = random.Random(0).sample(range(10_000), 403)
     chain, star, cycle = names[:200], names[200:400], names[400:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle)]
-    components = connected_components(spark.createDataFrame(edges * 2, "a long, b long"), last_step_edges)
+    components = connected_components(spark.createDataFrame(edges * 2, "a long, b long"))
     groups = column(components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
     assert groups == sorted(map(sorted, (chain, star, cycle)))
 
