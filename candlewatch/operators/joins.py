@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, NumericType, StringType, StructType
 
 from candlewatch.session import BROADCAST_BYTES, checkpoint, setting
 
@@ -54,6 +54,8 @@ def _bytes_of(column: str, kind: DataType) -> str:
         return " + ".join(_bytes_of(f"{column}.`{field.name}`", field.dataType) for field in kind)
     if isinstance(kind, StringType):
         return f"{_BYTES_PER_VALUE} + coalesce(octet_length({column}), 0)"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"{_BYTES_PER_VALUE}L * (1 + coalesce(array_size({column}), 0))"
     if isinstance(kind, AtomicType):
         return str(_BYTES_PER_VALUE)
     raise TypeError(f"cannot measure {column} of type {kind.simpleString()}")

@@ -16,6 +16,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or ())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority under which Spark would read it."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(named).toString()
+
+
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """A typed table without rows, which the optimizer removes from any plan."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
