@@ -1,148 +1,122 @@
-"""Exact nearest neighbors without comparing all pairs.
+"""Approximate nearest neighbors by a join on k-means lists.
 
-Space is cut into cells of about equal population. A query first searches its own cell, which gives a
-radius that holds enough neighbors, and then only those other cells whose bounding box reaches into it.
-Spark groups points and queries by cell; each task compares one cell with a bounded batch of queries.
+Every point is filed under its nearest center, and a query visits the lists of its few nearest centers.
+How many is not guessed: it is measured, on queries that visit every list. Spark groups points and queries
+by list, and cuts crowded or busy lists so that each task compares a bounded number of both.
 """
 
 import math
 import sys
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlewatch.config import EXCHANGES, SERIES
+from candlewatch.operators.joins import measured
 from candlewatch.operators.windows import top_by
 from candlewatch.session import checkpoint
+from candlewatch.sources import files
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# At most 2^14 cells. Their boxes, and the points that place the cuts, are all that is collected.
-_MAX_DEPTH = 14
-_GUIDE_POINTS_PER_CELL = 16
-_QUERIES_PER_TASK = 4_096
-_PAIRS_AT_ONCE = 1 << 20
+RECALL = 0.97
+
+# The centers are fitted on this many points each, and the recall is measured on this many queries.
+_GUIDES_PER_LIST = 64
+_TRIAL_QUERIES = 512
+_KMEANS_STEPS = 3
+
+_ROWS_PER_TASK = 4_096
+_PAIRS_AT_ONCE = 1 << 18
 # Matrix products cost a few last digits, so limits get this much relative slack.
 _SLACK = 1e-12
 
 _NEIGHBOR = ("neighbor_exchange", "neighbor_symbol")
-_PAIR = "exchange string, symbol string, neighbor_exchange string, neighbor_symbol string, distance double"
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """A complete k-d tree over the principal axes. Node ``n`` has the children ``2n`` and ``2n + 1``."""
-
-    rotation: np.ndarray
-    axis: np.ndarray
-    cut: np.ndarray
-    depth: int
-
-    @classmethod
-    def around(cls, guides: np.ndarray, depth: int) -> "_Cells":
-        centered = guides - guides.mean(axis=0)
-        rotation = np.linalg.eigh(centered.T @ centered).eigenvectors
-        axis, cut = np.zeros(1 << depth, int), np.zeros(1 << depth)
-        members = {1: guides @ rotation}
-        for node in range(1, 1 << depth):
-            inside = members.pop(node)
-            if len(inside):
-                lower, median, upper = np.quantile(inside, (0.25, 0.5, 0.75), axis=0)
-                axis[node] = (upper - lower).argmax()
-                cut[node] = median[axis[node]]
-            right = inside[:, axis[node]] > cut[node]
-            members[2 * node], members[2 * node + 1] = inside[~right], inside[right]
-        return cls(rotation, axis, cut, depth)
-
-    def locate(self, vectors: pd.Series) -> pd.DataFrame:
-        """Each vector's cell and its ``position`` along the principal axes."""
-        positions = np.stack(vectors) @ self.rotation
-        node = np.ones(len(positions), int)
-        for _ in range(self.depth):
-            node = 2 * node + (positions[np.arange(len(node)), self.axis[node]] > self.cut[node])
-        return pd.DataFrame({"cell": node, "position": list(positions)})
-
-
-@dataclass(frozen=True)
-class _Boxes:
-    """The bounding box of the points below every node of the tree."""
-
-    low: np.ndarray
-    high: np.ndarray
-    depth: int
-
-    @classmethod
-    def of(cls, points: DataFrame, cells: _Cells) -> "_Boxes":
-        width = len(cells.rotation)
-        corners = (f"array({', '.join(f'{end}(position[{n}])' for n in range(width))})" for end in ("min", "max"))
-        low, high = np.full((2 << cells.depth, width), np.inf), np.full((2 << cells.depth, width), -np.inf)
-        for cell, least, greatest in points.groupBy("cell").agg(*map(F.expr, corners)).collect():
-            low[cell], high[cell] = least, greatest
-        for node in reversed(range(1, 1 << cells.depth)):
-            children = slice(2 * node, 2 * node + 2)
-            low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
-        return cls(low, high, cells.depth)
-
-    def within(self, position: np.ndarray, radius: float) -> np.ndarray:
-        """The cells that may hold a point within ``radius`` of ``position``."""
-        reach = radius + _SLACK * (radius + np.linalg.norm(position))
-        nodes = np.ones(1, int)
-        for _ in range(self.depth):
-            nodes = np.concatenate((2 * nodes, 2 * nodes + 1))
-            gap = np.maximum(self.low[nodes] - position, position - self.high[nodes]).clip(min=0)
-            nodes = nodes[np.linalg.norm(gap, axis=1) <= reach]
-        return nodes
-
-
-def nearest(queries: DataFrame, points: DataFrame, count: int, cell_size: int = 512) -> DataFrame:
-    """For each series in ``queries``, the ``count`` nearest in ``points`` that belong to another symbol.
-
-    Both hold an exchange, a symbol and a ``vector``. Ties go to the neighbor's exchange, then its symbol.
+_PAIR = ", ".join([*(f"{name} string" for name in (*SERIES, *_NEIGHBOR)), "distance double", "list long"])
+
+
+def nearest(
+    queries: DataFrame, points: DataFrame, count: int, recall: float = RECALL, list_size: int = 256
+) -> DataFrame:
+    """For each series in ``queries``, ``count`` near ones in ``points`` that belong to another symbol.
+
+    Both hold an exchange, a symbol and a ``vector``. About the share ``recall`` of the rows, or more, are true
+    nearest neighbors. Distances are exact, and ties go to the neighbor's exchange, then its symbol. There is a
+    list for every ``list_size`` points, but no more than the square root of their number: so even ten billion
+    series have only 16 MB of centers, which are all that is collected.
     """
-    # Vectors that agree to nine decimals count as tied, so only the first few of them can be a neighbor.
-    spots = points.withColumn("spot", F.expr("transform(vector, value -> rint(value * 1e9))"))
-    points = checkpoint(top_by(spots, ["spot"], SERIES, count + len(EXCHANGES), "copy").drop("spot", "copy"))
-    size = points.count()
+    # Of exactly equal vectors, only the first few can ever be a neighbor.
+    points = checkpoint(top_by(points.select(*SERIES, "vector"), ["vector"], SERIES, count + len(EXCHANGES), "copy"))
+    queries, size = checkpoint(queries.select(*SERIES, "vector")), points.count()
     if size == 0:
-        return _ranked(points.sparkSession.createDataFrame([], _PAIR), count)
-    cells = _plan_cells(points, size, cell_size)
-    locate = F.pandas_udf(lambda vectors: cells.locate(vectors), "cell long, position array<double>")
-    points = checkpoint(points.withColumn("place", locate("vector")).select(*SERIES, "vector", "place.*"))
-    queries = checkpoint(queries.withColumn("place", locate("vector")).select(*SERIES, "vector", "place.*"))
+        return _ranked(files.empty(points.sparkSession, _PAIR), count).drop("list")
+    centers = _fit_centers(points, size, min(math.ceil(size / list_size), math.isqrt(size)))
+    points = checkpoint(points.withColumn("list", _nearest_lists(centers, 1)[0]))
+    sizes = dict(points.groupBy("list").count().collect())
+
+    def search(asking: DataFrame) -> DataFrame:
+        return _ranked(_compare(asking.withColumn("list", F.explode("lists")), points, count), count)
+
+    trial = queries.orderBy(F.xxhash64(*SERIES)).limit(_TRIAL_QUERIES)
+    trial = checkpoint(trial.withColumn("lists", _nearest_lists(centers, len(sizes), sizes)))
+    places = search(trial).join(trial, list(SERIES)).selectExpr("array_position(lists, list) AS place")
+    needed = places.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY place)").first()[0] or 0
+    # No list is empty, so this many always hold enough series of other symbols.
+    n_visits = min(max(int(needed), count + len(EXCHANGES)), len(sizes))
+    return search(checkpoint(queries.withColumn("lists", _nearest_lists(centers, n_visits, sizes)))).drop("list")
+
+
+def _fit_centers(points: DataFrame, size: int, n_lists: int) -> np.ndarray:
+    """Lloyd's algorithm on a share of the points. It only decides where rows are filed."""
+    turn = F.xxhash64(*SERIES)
+    centers = np.array([vector for (vector,) in points.orderBy(turn).select("vector").take(n_lists)])
+    guides = points.filter(F.pmod(turn, F.lit(size)) < _GUIDES_PER_LIST * n_lists)
+    mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(centers.shape[1])))
+    for _ in range(_KMEANS_STEPS):
+        filed = guides.withColumn("list", _nearest_lists(centers, 1)[0])
+        for number, center in filed.groupBy("list").agg(mean).collect():
+            centers[number] = center
+    return centers
+
+
+def _nearest_lists(centers: np.ndarray, count: int, among: Iterable[int] | None = None) -> Column:
+    """The numbers of the ``count`` centers nearest to a row's vector, nearest first."""
+    numbers = np.arange(len(centers)) if among is None else np.array(sorted(among))
+    # Measuring from the median keeps the digits that tell ordinary points apart, however far off an outlier is.
+    origin = np.median(centers, axis=0)
+    offsets = centers[numbers] - origin
+
+    @F.pandas_udf("array<long>")
+    def find(vectors: pd.Series) -> pd.Series:
+        squares = np.square(offsets).sum(axis=1)
+        blocks = np.array_split(np.stack(vectors) - origin, math.ceil(len(vectors) * len(numbers) / _PAIRS_AT_ONCE))
+        ranked = [numbers[np.argsort(squares - 2 * block @ offsets.T, kind="stable")[:, :count]] for block in blocks]
+        return pd.Series(list(np.concatenate(ranked)))
+
+    return find("vector")
 
-    at_home = _search(queries.withColumn("radius", F.lit(math.inf)), points, count)
-    at_home = checkpoint(_ranked(at_home, count).drop("neighbor_rank"))
-    radii = at_home.groupBy(*SERIES).agg(F.expr(f"if(count(*) = {count}, max(distance), NULL) AS radius"))
-    queries = queries.join(radii, list(SERIES), "left").withColumn("radius", F.coalesce("radius", F.lit(math.inf)))
 
-    boxes = _Boxes.of(points, cells)
-    reach = F.pandas_udf(lambda places, radii: pd.Series(list(map(boxes.within, places, radii))), "array<long>")
-    visits = queries.withColumn("cell", F.explode(F.array_remove(reach("position", "radius"), F.col("cell"))))
-    return _ranked(at_home.union(_search(checkpoint(visits.drop("position")), points, count)), count)
+def _compare(visits: DataFrame, points: DataFrame, count: int) -> DataFrame:
+    """The nearest points in each visited list. Every batch of a list's visits meets every slice of its points."""
 
+    def cuts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("list").agg(F.expr(f"ceil(count(*) / {_ROWS_PER_TASK}) AS {name}"))
 
-def _plan_cells(points: DataFrame, size: int, cell_size: int) -> _Cells:
-    depth = min(max(math.ceil(math.log2(size / cell_size)), 0), _MAX_DEPTH)
-    wanted = max(_GUIDE_POINTS_PER_CELL << depth, 1_024)
-    guides = points.select("vector").sample(min(wanted / size, 1.0), seed=0).take(2 * wanted)
-    return _Cells.around(np.array([vector for (vector,) in guides]), depth)
+    grids = measured(cuts(visits, "n_batches").join(cuts(points, "n_slices"), "list"))
+    own, every = "pmod(xxhash64(symbol, exchange), {})", "explode(sequence(0, {} - 1))"
 
+    def cells(rows: DataFrame, batch: str, piece: str) -> GroupedData:
+        cell = ("list", f"{batch.format('n_batches')} AS batch", f"{piece.format('n_slices')} AS piece")
+        placed = rows.join(grids.join_side(), "list").selectExpr(*cell, *SERIES, "vector")
+        return placed.toDF(*placed.columns).groupBy("list", "batch", "piece")
 
-def _search(visits: DataFrame, points: DataFrame, count: int) -> DataFrame:
-    """The nearest points in each visited cell. A busy cell's visits are split into batches that each get a copy."""
-    # One row per cell, of which there are at most 2^_MAX_DEPTH.
-    load = F.broadcast(visits.groupBy("cell").agg(F.expr(f"ceil(count(*) / {_QUERIES_PER_TASK}) AS n_batches")))
-    batch_of_visit, every_batch = "pmod(xxhash64(exchange, symbol), n_batches)", "explode(sequence(0, n_batches - 1))"
-    asking = visits.join(load, "cell").selectExpr("cell", f"{batch_of_visit} AS batch", *SERIES, "vector", "radius")
-    offered = points.join(load, "cell").selectExpr("cell", f"{every_batch} AS batch", *SERIES, "vector")
-    cells = asking.groupBy("cell", "batch").cogroup(offered.toDF(*offered.columns).groupBy("cell", "batch"))
-    return cells.applyInPandas(lambda asked, held: pd.concat(_closest(asked, held, count)), _PAIR)
+    paired = cells(visits, own, every).cogroup(cells(points, every, own))
+    return paired.applyInPandas(lambda asked, held: pd.concat(_closest(asked, held, count)), _PAIR)
 
 
 def _closest(queries: pd.DataFrame, points: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:
@@ -150,26 +124,27 @@ def _closest(queries: pd.DataFrame, points: pd.DataFrame, count: int) -> Iterato
     if queries.empty or points.empty:
         yield pd.DataFrame()
         return
+    points = points.sort_values(list(SERIES))
     held = np.stack(points["vector"])
-    offsets = held - held[0]
-    squares = np.square(offsets).sum(axis=1)
+    origin = np.median(held, axis=0)
+    squares = np.square(held - origin).sum(axis=1)
     point_coins, coins = pd.factorize(points["symbol"])
     last = min(count, len(points)) - 1
     at_once = max(_PAIRS_AT_ONCE // len(points), 1)
     for start in range(0, len(queries), at_once):
         batch = queries.iloc[start : start + at_once]
         asked = np.stack(batch["vector"])
-        own_squares = np.square(asked - held[0]).sum(axis=1)
-        rough = own_squares[:, None] + squares - 2 * (asked - held[0]) @ offsets.T
+        scale = np.square(asked - origin).sum(axis=1)[:, None] + squares
+        rough = scale - 2 * (asked - origin) @ (held - origin).T
         rough[coins.get_indexer(batch["symbol"])[:, None] == point_coins] = np.inf
-        limit = np.minimum(np.partition(rough, last, axis=1)[:, last], np.square(batch["radius"].to_numpy()))
-        limit += _SLACK * (own_squares + squares.max())
-        query, point = np.nonzero(np.isfinite(rough) & (rough <= limit[:, None]))
+        limit = np.partition(rough + _SLACK * scale, last, axis=1)[:, last]
+        query, point = np.nonzero(np.isfinite(rough) & (rough - _SLACK * scale <= limit[:, None]))
         names = np.hstack((batch[list(SERIES)].to_numpy()[query], points[list(SERIES)].to_numpy()[point]))
-        distances = np.linalg.norm(asked[query] - held[point], axis=1)
-        yield pd.DataFrame(names, columns=[*SERIES, *_NEIGHBOR]).assign(distance=distances)
+        pairs = pd.DataFrame(names, columns=[*SERIES, *_NEIGHBOR])
+        pairs = pairs.assign(distance=np.linalg.norm(asked[query] - held[point], axis=1), list=points["list"].iloc[0])
+        yield pairs.sort_values("distance", kind="stable").groupby(list(SERIES)).head(count)
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     ranked = top_by(pairs, SERIES, ("distance", *_NEIGHBOR), count, "neighbor_rank")
-    return ranked.select(*SERIES, "neighbor_rank", *_NEIGHBOR, "distance")
+    return ranked.select(*SERIES, "neighbor_rank", *_NEIGHBOR, "distance", "list")

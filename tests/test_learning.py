@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,17 +152,37 @@ def test_similar_series_equal_brute_force(spark, sample_tables, standardized):
     assert rows(scoring.similar_series(spark, sample_tables)) == nearest_by_brute_force(standardized, queries) != []
 
 
-def test_neighbors_stay_exact_across_many_cells_with_copies_and_outliers(spark):
+def test_neighbors_can_be_exact_across_many_lists_with_copies_and_outliers(spark):
     vectors = np.random.default_rng(0).standard_t(2, size=(900, 6))
     vectors[::3] = 0.25
     keys = [(("mexc", "kucoin")[number % 2], f"S{number // 2}") for number in range(len(vectors))]
     listed = [(*key, vector.tolist()) for key, vector in zip(keys, vectors)]
     points = spark.createDataFrame(listed, "exchange string, symbol string, vector array<double>")
-    found = neighbors.nearest(points.filter(F.col("symbol").startswith("S1")), points, 5, cell_size=6)
+    found = neighbors.nearest(points.filter(F.col("symbol").startswith("S1")), points, 5, recall=1.0, list_size=6)
     queries = [key for key in keys if key[1].startswith("S1")]
     assert rows(found) == nearest_by_brute_force(pd.DataFrame(vectors, pd.MultiIndex.from_tuples(keys)), queries)
 
 
+def recall_of(spark, vectors: np.ndarray, n_queries: int, **options) -> float:
+    table = pd.DataFrame({"exchange": "mexc", "symbol": map(str, range(len(vectors))), "vector": list(vectors)})
+    points = spark.createDataFrame(pa.Table.from_pandas(table))
+    found = to_arrow(neighbors.nearest(points.filter(f"int(symbol) < {n_queries}"), points, 5, **options))
+    fifth = np.array([np.partition(np.linalg.norm(vectors - query, axis=1), 5)[5] for query in vectors[:n_queries]])
+    assert found.num_rows == 5 * n_queries
+    return np.mean(found["distance"].to_numpy() <= fifth[found["symbol"].cast("int64").to_numpy()] * (1 + 1e-9))
+
+
+def test_neighbors_are_recalled_among_fifty_thousand_without_structure(spark):
+    assert recall_of(spark, np.random.default_rng(0).normal(size=(50_000, 20)), 1_500) > 0.95
+
+
+@pytest.mark.parametrize("size", [61, 5_000])
+def test_one_extreme_series_does_not_blur_the_others(spark, size):
+    vectors = np.random.default_rng(0).normal(size=(size, 20))
+    vectors[-1] = 1e13
+    assert recall_of(spark, (vectors - vectors.mean(axis=0)) / vectors.std(axis=0), 60, list_size=16) > 0.95
+
+
 ROWS_FOR_ONE_SERIES = {
     "approx_active_symbols": 16,
     "approx_return_quantiles": 30,
