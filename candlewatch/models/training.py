@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from candlewatch.config import FEATURES, WINDOW
 from candlewatch.models.labels import N_FOLDS, fold
 from candlewatch.models.trees import Node, TreeModel
-from candlewatch.session import checkpoint, concurrently, fresh_folder
+from candlewatch.session import checkpoint, concurrently, scratch_folder
 
 _ROWS_PER_PARTITION = 20_000
 _MAX_PARTITIONS = 8_192
@@ -94,7 +94,7 @@ def _fit(examples: DataFrame, boosting: Boosting) -> GBTClassificationModel | No
 
 def _trees_of(spark: SparkSession, fitted: GBTClassificationModel) -> list[list[Node]]:
     """Read the trees from MLlib's saved form, which numbers nodes parent first. ``Boosting`` bounds their size."""
-    folder = fresh_folder(spark)
+    folder = scratch_folder(spark)
     fitted.save(folder)
     # MLlib's probability is the logistic function of twice its weighted sum.
     scales = [2 * weight for weight in fitted.treeWeights]

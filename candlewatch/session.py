@@ -60,6 +60,15 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/candlewatch-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path for an intermediate result, in a new folder that is removed when the application ends."""
+    parent = spark._jvm.org.apache.hadoop.fs.Path(fresh_folder(spark))
+    system = parent.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(parent)
+    system.deleteOnExit(parent)
+    return f"{parent.toString()}/content"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
@@ -75,7 +84,7 @@ def staged(rows: DataFrame) -> DataFrame:
     that number, so its digits would grow exponentially. A table has its true size, and Spark broadcasts
     it only if that is below its own limit.
     """
-    folder = fresh_folder(rows.sparkSession)
+    folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
