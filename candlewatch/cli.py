@@ -3,11 +3,13 @@
 import argparse
 import dataclasses
 import inspect
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
+from pyspark.sql import DataFrame
+
 from candlewatch.catalog import JOBS
 from candlewatch.session import build_session
 from candlewatch.sources.warehouse import Locations
@@ -17,33 +19,44 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save or preview the rows that it returns."""
     given = build_parser().parse_args(arguments)
     job = JOBS[given.job]
-    where = Locations(given.data, given.output, dict(given.table))
-    result = job(build_session(given.master), where, **job_options(job, given))
-    if given.save:
-        result.write.parquet(given.save)
-    else:
-        result.show(given.show, truncate=False)
+    where = Locations(given.data, given.output, dict(given.table), given.settled)
+    deliver(job(build_session(given.master), where, **job_options(job, given)), given)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose help comes from the jobs' own signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="candlewatch", description="Pump-and-dump surveillance on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
-        command.add_argument("--data", required=True, help="folder of the input tables")
+    for command in add_commands(parser, JOBS):
         command.add_argument("--output", help="folder of the tables that jobs maintain; leave out for a trial run")
         command.add_argument(
             "--table", action="append", default=[], type=_table, metavar="NAME=PATH", help="a table that lies elsewhere"
         )
+        command.add_argument("--settled", action="store_true", help="prefer finished candles to first writes")
+    return parser
+
+
+def add_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> list[argparse.ArgumentParser]:
+    """Give ``parser`` a subcommand for each job, with the flags that all jobs share and those of its own."""
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in jobs.items():
+        about = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
+        command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the returned rows to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print when not saving")
         command.add_argument("--master", help="Spark master, when not started by spark-submit")
         for option, kind, default in _flags(job):
             needed = {"required": True} if default is inspect.Parameter.empty else _defaulting_to(default)
             command.add_argument(f"--{option.replace('_', '-')}", **needed, **_parsing_of(kind))
-    return parser
+    return list(commands.choices.values())
+
+
+def deliver(result: DataFrame, given: argparse.Namespace, width: int = 0) -> None:
+    """Save a job's rows or print the first few, with each value cut to ``width`` characters if that is set."""
+    if given.save:
+        result.write.parquet(given.save)
+    else:
+        result.show(given.show, truncate=width)
 
 
 def job_options(job: Callable, given: argparse.Namespace) -> dict[str, Any]:

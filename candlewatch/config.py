@@ -7,6 +7,9 @@ from typing import Literal
 EXCHANGES = ("mexc", "kucoin")
 QUOTE = "USDT"
 
+# Every exchange but the largest: those that are put under watch unless others are chosen.
+SMALLER_EXCHANGES = ("kucoin", "orvanex", "tidelbit", "quorrax", "belmyx")
+
 # A request is given up after this many attempts, numbered from 0.
 MAX_ATTEMPTS = 5
 
@@ -28,7 +31,9 @@ FEATURES = tuple(
     for statistic in ("mean", "std", "min", "max")
 )
 
+# The models in use: one in the table of trees, and one in the table of serialized classifiers.
 CURRENT_MODEL = "current"
+CURRENT_MODEL_FILE = "classifier.json"
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,8 @@ class Profile:
         min_candles: the shortest series that is scored.
         min_ratio: a spike's high is at least this many times its low.
         min_notional: a spike trades more than this much of the quote coin.
-        exchanges: the exchanges that are scored; earlier ones win ties.
+        exchanges: the exchanges that are scored.
+        preference: the exchanges that win ties, best first. All others follow by name.
     """
 
     screen: bool
@@ -56,6 +62,7 @@ class Profile:
     min_ratio: float = 2.0
     min_notional: float = 10_000.0
     exchanges: tuple[str, ...] = EXCHANGES
+    preference: tuple[str, ...] = EXCHANGES
 
     def __post_init__(self) -> None:
         if self.zero_volume not in ("mean", "null"):

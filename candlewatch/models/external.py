@@ -1,12 +1,14 @@
 """Scoring with a classifier that was trained elsewhere and saved as a file.
 
-The file goes to every executor once. Tasks load it and score Arrow batches of the twenty features.
+XGBoost trees are scored inside the JVM. Any other file goes to every executor once, where tasks load it and
+score Arrow batches of the twenty features.
 """
 
 import io
 import pickle
 import sys
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.config import FEATURES
+from candlewatch.models import trees, xgboost_json
 from candlewatch.models.trees import ModelError
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
@@ -26,18 +29,28 @@ MAX_MODEL_BYTES = 256 << 20
 Predictor = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | None]]
 
 
-def score_externally(features: DataFrame, content: bytes, file_type: str) -> DataFrame:
-    """Add ``probability`` and ``pumped`` from a serialized classifier.
+def load_classifier(name: str, content: bytes) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``probability`` and ``pumped`` to feature rows. An unreadable file raises ``ModelError`` here.
 
-    ``file_type`` is ``onnx``, for a graph whose outputs are the labels and then the probabilities, or
-    ``pkl``, ``pickle`` or ``joblib``, for an object with ``predict`` and optionally ``predict_proba``.
-    Loading a pickle runs the code in it, so pass only files that you trust.
+    The ending of ``name`` tells the type: ``json`` for an XGBoost model, ``onnx`` for a graph whose outputs are
+    the labels and then the probabilities, or ``pkl``, ``pickle`` or ``joblib`` for an object with ``predict``
+    and optionally ``predict_proba``. Loading a pickle runs the code in it, so pass only files that you trust.
     """
+    file_type = name.rpartition(".")[2]
+    if file_type == "json":
+        return partial(trees.score, model=xgboost_json.read_model(content, name))
     if file_type not in _LOADERS:
-        raise ModelError(f"cannot load a .{file_type} file; known types are {', '.join(_LOADERS)}")
+        raise ModelError(f"cannot load a .{file_type} file; known types are json, {', '.join(_LOADERS)}")
     if len(content) > MAX_MODEL_BYTES:
         raise ModelError(f"a model of {len(content)} bytes is too large to send to every executor")
-    load = _LOADERS[file_type]
+    try:
+        _LOADERS[file_type](content)(np.zeros((1, len(FEATURES))))
+    except Exception as error:
+        raise ModelError(f"{name} cannot score {len(FEATURES)} features: {error!r}") from error
+    return partial(_score_in_python, content=content, load=_LOADERS[file_type])
+
+
+def _score_in_python(features: DataFrame, content: bytes, load: Callable[[bytes], Predictor]) -> DataFrame:
     shipped = features.sparkSession.sparkContext.broadcast(content)
 
     @F.pandas_udf("probability double, pumped int")

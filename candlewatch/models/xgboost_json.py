@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Sequence
+from graphlib import TopologicalSorter
 
 import numpy as np
 
@@ -10,38 +11,58 @@ from candlewatch.config import FEATURES
 from candlewatch.models.trees import ModelError, Node, TreeModel
 
 
-def read_model(content: bytes | str, name: str) -> TreeModel:
-    """The saved trees, after one that holds the base margin.
+def read_model(content: bytes | str, name: str, stop_at_best: bool = False) -> TreeModel:
+    """The saved trees, after one that holds the base margin. Raises ``ModelError`` for any other content.
 
     Inputs are matched by name, ignoring case, or by position if the model was trained without names.
+    ``stop_at_best`` leaves out the trees that were grown after the best iteration of early stopping.
     """
-    learner = json.loads(content)["learner"]
-    booster = learner["gradient_booster"]
-    if (booster["name"], learner["objective"]["name"]) != ("gbtree", "binary:logistic"):
+    try:
+        return TreeModel(name, _trees(json.loads(content)["learner"], stop_at_best))
+    except ModelError:
+        raise
+    except (ValueError, LookupError, TypeError, AttributeError, ArithmeticError) as error:
+        raise ModelError(f"{name} is no readable XGBoost model: {error!r}") from error
+
+
+def _trees(learner: dict, stop_at_best: bool) -> list[list[Node]]:
+    booster, settings = learner["gradient_booster"], learner["learner_model_param"]
+    if (booster.get("name", "gbtree"), learner["objective"]["name"]) != ("gbtree", "binary:logistic"):
         raise ModelError("only gbtree models with the objective binary:logistic can be imported")
-    features = [feature.lower() for feature in learner.get("feature_names") or FEATURES]
-    if int(learner["learner_model_param"]["num_feature"]) != len(features):
+    features = [feature.lower() for feature in learner.get("feature_names") or ()]
+    if not features and int(settings["num_feature"]) != len(FEATURES):
         raise ModelError(f"a model without feature names must take exactly {len(FEATURES)} inputs")
 
     trees = booster["model"]["trees"]
-    if best := learner.get("attributes", {}).get("best_iteration"):
+    if stop_at_best and (best := learner.get("attributes", {}).get("best_iteration")):
         trees = trees[: (int(best) + 1) * int(booster["model"]["gbtree_model_param"]["num_parallel_tree"])]
-    base = float(learner["learner_model_param"]["base_score"].strip("[]"))
-    return TreeModel(name, [[Node.leaf(math.log(base / (1 - base)))], *(_nodes(tree, features) for tree in trees)])
+    base = float(settings["base_score"].strip("[]"))
+    return [[Node.leaf(math.log(base / (1 - base)))], *(_nodes(tree, features or FEATURES) for tree in trees)]
 
 
-def _nodes(tree: dict, features: Sequence[str], index: int = 0, position: int = 0) -> list[Node]:
-    """The subtree at ``index``, laid out parent first from ``position``.
+def _nodes(tree: dict, features: Sequence[str]) -> list[Node]:
+    """The nodes that the root leads to, parents first.
 
     A split's weight is the mean of its children's, by the training data that reached each.
     """
-    left, right, value = tree["left_children"][index], tree["right_children"][index], tree["split_conditions"][index]
-    if left < 0:
-        return [Node.leaf(value)]
-    if tree["split_type"][index]:
+    children, waiting = {}, [0]
+    while waiting:
+        if (index := waiting.pop()) not in children:
+            left, right = tree["left_children"][index], tree["right_children"][index]
+            children[index] = (left, right) if left >= 0 else ()
+            waiting += children[index]
+    upwards = list(TopologicalSorter(children).static_order())
+    positions = {index: position for position, index in enumerate(reversed(upwards))}
+    if any(tree.get("split_type", ())):
         raise ModelError("categorical splits cannot be imported")
-    yes = _nodes(tree, features, left, position + 1)
-    no = _nodes(tree, features, right, position + 1 + len(yes))
-    weight = np.average((yes[0].weight, no[0].weight), weights=(tree["sum_hessian"][left], tree["sum_hessian"][right]))
-    feature, threshold = features[tree["split_indices"][index]], float(np.float32(value))
-    return [Node(feature, threshold, position + 1, position + 1 + len(yes), float(weight)), *yes, *no]
+
+    nodes, values, covers = {}, np.float32(tree["split_conditions"]).tolist(), tree.get("sum_hessian")
+    for index in upwards:
+        if not children[index]:
+            nodes[index] = Node.leaf(values[index])
+            continue
+        shares = [covers[child] if covers else 0 for child in children[index]]
+        weight = np.average([nodes[child].weight for child in children[index]], weights=shares if any(shares) else None)
+        feature = features[tree["split_indices"][index]]
+        nodes[index] = Node(feature, values[index], *map(positions.get, children[index]), float(weight))
+    return [nodes[index] for index in positions]

@@ -29,8 +29,9 @@ def with_alert_status(rows: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def to_alerts(flagged: DataFrame, run_time: datetime, exchanges: Sequence[str] = EXCHANGES) -> DataFrame:
     """One alert per flagged symbol, on its preferred exchange, stamped with the hour of the run."""
-    preferred = first_by(flagged.select("symbol", "exchange"), ["symbol"], exchange_rank(exchanges), "exchange")
-    return preferred.withColumn("detected_at", floor_hour(instant(run_time)))
+    series = flagged.select(*SERIES, "probability")
+    preferred = first_by(series, ["symbol"], exchange_rank(exchanges), "exchange")
+    return preferred.select("symbol", "exchange", floor_hour(instant(run_time)).alias("detected_at"), "probability")
 
 
 def first_alerts(alerts: DataFrame) -> DataFrame:

@@ -9,21 +9,24 @@ from candlewatch.config import CANDLE_KEY, FEATURES, RETURNS, SERIES, Profile
 from candlewatch.functions import market
 from candlewatch.operators.cleaning import clean_returns, with_returns, without_incomplete_returns
 from candlewatch.operators.history import over_history
-from candlewatch.operators.screen import over_spiking, screen, with_peak
+from candlewatch.operators.screen import Census, over_spiking, screen, with_peak
 from candlewatch.operators.skew import Transform, per_symbol
 from candlewatch.operators.windows import with_totals
 
 # A sample standard deviation needs two values.
 MIN_RETURNS = 2
 
+# The outcomes of a series that does not hold a spiking peak on a tracked exchange.
+SCREENED_OUT = ("other_exchange", "no_peak", "narrow", "thin")
+
 _AGGREGATES = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
 
 
-def over_profile(writes: DataFrame, profile: Profile, transform: Transform) -> DataFrame:
+def over_profile(writes: DataFrame, profile: Profile, transform: Transform, census: Census | None = None) -> DataFrame:
     """Apply a per-series ``transform`` to the candles that ``profile`` looks at."""
     lay_out = per_symbol if profile.as_stored else over_history
     if profile.screen:
-        return over_spiking(writes, profile, lambda candles: transform(screen(candles, profile)), lay_out)
+        return over_spiking(writes, profile, lambda candles: transform(screen(candles, profile)), lay_out, census)
     return lay_out(writes.filter(market.on_exchanges(profile.exchanges)), transform, ("exchange", profile.order))
 
 
@@ -49,13 +52,15 @@ def series_returns(writes: DataFrame, profile: Profile) -> DataFrame:
     return over_profile(writes, profile, lambda rows: clean_returns(rows, profile).selectExpr(*CANDLE_KEY, *RETURNS))
 
 
-def series_features(writes: DataFrame, profile: Profile, keys: Sequence[str] = SERIES) -> DataFrame:
+def series_features(
+    writes: DataFrame, profile: Profile, keys: Sequence[str] = SERIES, census: Census | None = None
+) -> DataFrame:
     """The features of every series that ``profile`` scores. Further ``keys`` cut series into separate pieces."""
-    return over_profile(writes, profile, lambda candles: summarize(clean_returns(candles, profile, keys), keys))
+    return over_profile(writes, profile, lambda rows: summarize(clean_returns(rows, profile, keys), keys), census)
 
 
-def screening_outcomes(candles: DataFrame, profile: Profile) -> DataFrame:
-    """Every series with its features and the ``outcome`` that keeps it from being scored, or null."""
+def screening_outcomes(candles: DataFrame, profile: Profile, *totals: Column) -> DataFrame:
+    """Every series with its features, any further ``totals``, and the ``outcome`` that keeps it from being scored."""
     rows = without_incomplete_returns(with_returns(with_peak(candles, profile), profile))
     outcome = (
         F.when(~market.on_exchanges(profile.exchanges), "other_exchange")
@@ -65,7 +70,7 @@ def screening_outcomes(candles: DataFrame, profile: Profile) -> DataFrame:
         .when(F.expr(f"n_candles < {profile.min_candles}"), "short")
         .when(F.expr("total_volume = 0"), "dead")
     )
-    series = rows.groupBy(*SERIES, outcome.alias("outcome")).agg(*feature_aggregates())
+    series = rows.groupBy(*SERIES, outcome.alias("outcome")).agg(*feature_aggregates(), *totals)
     too_few = F.when(F.col("n_returns") < MIN_RETURNS, "no_features")
     return series.withColumn("outcome", F.coalesce("outcome", too_few))
 

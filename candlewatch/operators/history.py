@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.config import CANDLE_KEY, MEASURES, SERIES
@@ -69,13 +69,14 @@ def over_history(
 def leading_writes(writes: DataFrame) -> DataFrame:
     """The writes that held their candle's lowest id at the end of the hour in which they were stored.
 
-    Where ids rise with ``stored_at`` these are just the first writes.
+    Where ids rise with ``stored_at`` these are just the first writes. Any later one is marked ``takes_over``.
     """
 
     def leading(rows: DataFrame) -> DataFrame:
         hourly = first_writes(rows.withColumn("hour", period_number("stored_at", HOUR)), (*CANDLE_KEY, "hour"))
-        lowest = F.expr("min(candle_id) OVER (PARTITION BY symbol, exchange, ts ORDER BY hour)")
-        return hourly.withColumn("lowest", lowest).filter("candle_id = lowest").drop("hour", "lowest")
+        so_far = "OVER (PARTITION BY symbol, exchange, ts ORDER BY hour)"
+        ranked = hourly.selectExpr("*", f"min(candle_id) {so_far} AS lowest", f"count(*) {so_far} > 1 AS takes_over")
+        return ranked.filter("candle_id = lowest").drop("hour", "lowest")
 
     return aggregate_per_symbol(writes, leading)
 
@@ -113,11 +114,22 @@ def earliest_candles(candles: DataFrame, count: int) -> DataFrame:
 
 def roll_up_days(candles: DataFrame) -> DataFrame:
     """One candle per series and UTC date. Every measure skips missing values."""
-    return candles.groupBy(*SERIES, utc_date("ts").alias("candle_date")).agg(
+    days = candles.groupBy(*SERIES, utc_date("ts").alias("candle_date"))
+    return days.agg(*_combined_measures(), F.expr("count(*) AS n_candles"))
+
+
+def resize(candles: DataFrame, hours: int) -> DataFrame:
+    """One candle per series and period of ``hours``, counted from the epoch. Every measure skips missing values."""
+    start = F.timestamp_micros(period_number("ts", hours * HOUR) * (hours * HOUR))
+    periods = candles.groupBy(*SERIES, start.alias("start")).agg(*_combined_measures())
+    return periods.withColumnRenamed("start", "ts").withColumn("volume", finite_or_null(F.col("volume")))
+
+
+def _combined_measures() -> list[Column]:
+    return [
         F.expr("min_by(open, ts) FILTER (WHERE open IS NOT NULL) AS open"),
         F.expr("max(high) AS high"),
         F.expr("min(low) AS low"),
         F.expr("max_by(close, ts) FILTER (WHERE close IS NOT NULL) AS close"),
         F.expr("sum(volume) AS volume"),
-        F.expr("count(*) AS n_candles"),
-    )
+    ]

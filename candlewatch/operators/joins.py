@@ -45,8 +45,12 @@ class Measured:
 def measured(rows: DataFrame) -> Measured:
     """Checkpoint ``rows`` and add up their size."""
     rows = checkpoint(rows)
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return Measured(rows, *rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()[0])
+    return Measured(rows, *rows.selectExpr("count(*)", f"coalesce(sum({row_bytes(rows)}), 0)").collect()[0])
+
+
+def row_bytes(rows: DataFrame) -> str:
+    """An expression for the size of one of these rows."""
+    return " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
 
 
 def _bytes_of(column: str, kind: DataType) -> str:

@@ -36,17 +36,17 @@ def with_listing_in_force(
 
     This as-of join sorts the moments between the listing times, so it never sees a symbol.
     """
-    asked = moments.withColumn("exchange", F.explode(F.lit(list(exchanges))))
+    asked = moments.withColumn("exchange", F.explode(F.lit(sorted(set(exchanges)))))
     loads = listings.filter(on_exchanges(exchanges)).select(*LISTING).distinct().withColumn(time, F.col("loaded_at"))
     timeline = asked.unionByName(loads, allowMissingColumns=True).withColumn("is_asked", F.isnull("loaded_at"))
     in_force = F.expr(f"max(loaded_at) OVER (PARTITION BY exchange ORDER BY {time})")
     return timeline.withColumn("loaded_at", in_force).filter("is_asked").drop("is_asked")
 
 
-def expected_requests(runs: DataFrame, listings: DataFrame) -> DataFrame:
+def expected_requests(runs: DataFrame, listings: DataFrame, exchanges: Sequence[str] = EXCHANGES) -> DataFrame:
     """Each run with every tracked market that was listed when it started."""
-    in_force = measured(with_listing_in_force(runs, "started_at", listings))
-    return listed_markets(in_force.narrow(listings, *LISTING)).join(in_force.join_side(), list(LISTING))
+    in_force = measured(with_listing_in_force(runs, "started_at", listings, exchanges))
+    return listed_markets(in_force.narrow(listings, *LISTING), exchanges).join(in_force.join_side(), list(LISTING))
 
 
 def request_plan(runs: DataFrame, listings: DataFrame) -> DataFrame:

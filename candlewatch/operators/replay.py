@@ -19,7 +19,7 @@ from candlewatch.functions.market import on_exchanges
 from candlewatch.functions.times import HOUR, period_number
 from candlewatch.operators.cleaning import is_eligible, returns_from_previous, without_incomplete_returns
 from candlewatch.operators.features import MIN_RETURNS
-from candlewatch.operators.screen import over_spiking, passes_screen, peak_rank
+from candlewatch.operators.screen import passes_screen, peak_rank
 from candlewatch.operators.skew import per_symbol
 from candlewatch.operators.windows import with_next, with_previous
 
@@ -36,24 +36,28 @@ _TOTALS = {
 _MERGE_TWO = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
-def hourly_features(writes: DataFrame, profile: Profile, first_hour: int, last_hour: int) -> DataFrame:
-    """The features of the series that pass the screen, at each numbered ``hour`` that changed them.
+def hourly_features(writes: DataFrame, profile: Profile, hours: list[int]) -> DataFrame:
+    """The features of the series that pass the screen, at each of the ascending ``hours`` that changed them.
 
-    Writes stored before ``first_hour`` count as arriving in it. A candle may have one write per hour.
+    A write arrives in the first of them that does not end before it was stored.
     """
     if not profile.screen or profile.zero_volume != "null" or profile.forward_fill or profile.as_stored:
         raise ValueError("hourly replay needs a screened profile in time order that fills nothing")
     if profile.float32:
         raise ValueError("hourly replay works in double precision")
-    arrived = F.greatest(period_number("stored_at", HOUR), F.lit(first_hour))
-    known = writes.withColumn("arrived", arrived).filter(f"arrived <= {last_hour}")
-    # Only hours in which something arrived are judged, so a stray far-off time costs one hour, not years.
-    hours = sorted(hour for (hour,) in known.select("arrived").distinct().collect())
+    known = writes.withColumn("arrived", F.greatest(period_number("stored_at", HOUR), F.lit(hours[0])))
+    next_judged = F.get(F.filter(_calendar(hours), lambda hour: hour >= F.col("arrived")), 0)
+    arrived = F.when(F.expr(f"arrived IN ({', '.join(map(str, hours))})"), F.col("arrived")).otherwise(next_judged)
 
     def replay(rows: DataFrame) -> DataFrame:
         return _features(_states(_facts(rows, profile, hours), profile))
 
-    return over_spiking(known, profile, replay, per_symbol)
+    judged = known.filter(f"arrived <= {hours[-1]}").withColumn("arrived", arrived)
+    return per_symbol(judged, replay, ("exchange", profile.order))
+
+
+def _calendar(hours: list[int]) -> Column:
+    return F.from_json(F.lit(str(hours)), "array<bigint>")
 
 
 def _facts(writes: DataFrame, profile: Profile, hours: list[int]) -> DataFrame:
@@ -75,7 +79,7 @@ def _facts(writes: DataFrame, profile: Profile, hours: list[int]) -> DataFrame:
     lasting = lasting.selectExpr("*", "fact.*", "true AS is_lasting").drop("fact")
 
     # Both ends of a gap are unsettled for as long as it is open, so they meet as neighbors here.
-    calendar = F.from_json(F.lit(str(hours)), "array<bigint>")
+    calendar = _calendar(hours)
     start, end = F.array_position(calendar, F.col("arrived")), F.array_position(calendar, F.col("settled"))
     waiting = F.slice(calendar, start.cast("int"), (end - start).cast("int"))
     unsettled = versions.filter("arrived < settled").withColumn("hour", F.explode(waiting))

@@ -3,6 +3,9 @@
 A request is one run, exchange and symbol. An argument named ``log`` has been through ``validate``.
 """
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from candlewatch.config import CANDLE_KEY, MAX_ATTEMPTS, MEASURES, REQUEST, SERI
 from candlewatch.functions.payloads import count_candles, payload_fault, unpack
 from candlewatch.functions.times import instant
 from candlewatch.operators.history import first_writes, time_span
-from candlewatch.operators.joins import Measured, measured
+from candlewatch.operators.joins import measured
 from candlewatch.operators.windows import first_by, with_salted_totals
 
 
@@ -37,9 +40,11 @@ def malformed(log: DataFrame) -> DataFrame:
     return answers.distinct().withColumn("reason", payload_fault(F.col("payload")))
 
 
-def accepted(log: DataFrame, skip_short: bool = False) -> DataFrame:
-    """Each request's first usable attempt."""
-    return first_by(log.filter(is_usable(skip_short)), REQUEST, "attempt", "response_id")
+def decisive(log: DataFrame, is_wanted: Column) -> DataFrame:
+    """The only rows whose payload matters: each request's first answer that ``is_wanted``, and the malformed ones."""
+    rows = log.withColumn("malformed_id", F.expr("if(error IS NULL AND n_received IS NULL, response_id, NULL)"))
+    kept = rows.filter(is_wanted | F.isnotnull("malformed_id"))
+    return first_by(kept, (*REQUEST, "malformed_id"), "attempt", "response_id").drop("malformed_id")
 
 
 def requested_candles(answers: DataFrame) -> DataFrame:
@@ -53,7 +58,8 @@ def requested_candles(answers: DataFrame) -> DataFrame:
 def not_stored(candles: DataFrame, writes: DataFrame) -> DataFrame:
     """The ``candles`` of which there is no write."""
     wanted = measured(candles)
-    stored = _writes_near(wanted, writes).select(*CANDLE_KEY).distinct()
+    in_span = writes.filter(F.col("ts").between(*map(instant, time_span(wanted.rows))))
+    stored = wanted.narrow(in_span, *CANDLE_KEY).select(*CANDLE_KEY).distinct()
     return wanted.rows.join(wanted.join_side(stored), list(CANDLE_KEY), "left_anti")
 
 
@@ -100,12 +106,13 @@ def error_summary(responses: DataFrame) -> DataFrame:
     return errors.withColumn("error_share", F.expr("n_errors / n_responses")).drop("n_responses")
 
 
-def discrepancies(log: DataFrame, writes: DataFrame) -> DataFrame:
+def discrepancies(log: DataFrame, writes_between: Callable[[datetime, datetime], DataFrame]) -> DataFrame:
     """The candles that the history lacks, or holds with other values than the exchange last answered."""
     copies = log.filter("n_received > 0").select(*SERIES, "response_id", F.inline(unpack(F.col("payload"))))
     fetched = measured(first_by(copies, CANDLE_KEY, F.desc("response_id"), F.desc("position")))
     measures = f"struct({', '.join(MEASURES)})"
-    history = first_writes(_writes_near(fetched, writes)).selectExpr(*CANDLE_KEY, f"{measures} AS stored")
+    writes = fetched.narrow(writes_between(*time_span(fetched.rows)), *CANDLE_KEY)
+    history = first_writes(writes).selectExpr(*CANDLE_KEY, f"{measures} AS stored")
     compared = fetched.rows.join(fetched.join_side(history), list(CANDLE_KEY), "left")
     return compared.filter(f"NOT stored <=> {measures}").selectExpr(
         *CANDLE_KEY,
@@ -114,9 +121,3 @@ def discrepancies(log: DataFrame, writes: DataFrame) -> DataFrame:
         "volume AS fetched_volume",
         "stored.volume AS stored_volume",
     )
-
-
-def _writes_near(candles: Measured, writes: DataFrame) -> DataFrame:
-    """The writes of these candles, and at worst the others in their time span."""
-    span = time_span(candles.rows)
-    return candles.narrow(writes.filter(F.col("ts").between(instant(span.first), instant(span.last))), *CANDLE_KEY)

@@ -1,18 +1,42 @@
 """The screen: a coin is worth scoring only if its busiest hour, on any exchange, was a spike."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.config import CANDLE_KEY, Profile
 from candlewatch.functions import market
+from candlewatch.functions.times import from_micros
 from candlewatch.operators.history import over_history
-from candlewatch.operators.joins import measured
-from candlewatch.operators.skew import Transform, hot_symbols
+from candlewatch.operators.joins import Measured, row_bytes
+from candlewatch.operators.skew import Transform, most_rows_per_symbol
 from candlewatch.operators.windows import with_totals
-from candlewatch.session import concurrently
+from candlewatch.session import checkpoint
+
+
+class Census(NamedTuple):
+    """What one pass over the writes tells: the symbols with a spike, the hot ones among them, and the latest time."""
+
+    spiking: Measured
+    hot: list[str]
+    last: datetime
+
+
+def take_census(writes: DataFrame, profile: Profile) -> Census:
+    """Sum up each symbol on the map side. At most two hot symbols for each shuffle partition are collected."""
+    totals = (F.bool_or(market.is_spike(profile)).alias("spikes"), F.count("*").alias("n"), F.max("ts").alias("last"))
+    symbols = checkpoint(writes.groupBy("symbol").agg(*totals))
+    spiking = symbols.filter("spikes").select("symbol")
+    sizes = (f"nvl({total} FILTER (WHERE spikes), 0)" for total in ("count(*)", f"sum({row_bytes(spiking)})", "max(n)"))
+    overall = symbols.selectExpr(*sizes, "nvl(sum(n), 0)", "nvl(unix_micros(max(last)), 0)")
+    n_spiking, n_bytes, largest, n_writes, last = overall.collect()[0]
+    most = most_rows_per_symbol(writes, n_writes)
+    hot = symbols.filter(f"spikes AND n > {most}").collect() if largest > most else ()
+    return Census(Measured(spiking, n_spiking, n_bytes), [row.symbol for row in hot], from_micros(last))
 
 
 def peak_rank(profile: Profile) -> Column:
@@ -22,7 +46,7 @@ def peak_rank(profile: Profile) -> Column:
     ``exchange``, ``ts``, ``high``, ``low`` and ``volume`` describe the candle.
     """
     order = (F.expr("-volume AS quietness"), F.expr(f"{profile.order} AS position"))
-    preference = market.exchange_rank(profile.exchanges).alias("preference")
+    preference = market.exchange_rank(profile.preference).alias("preference")
     return F.when(F.isnotnull("volume"), F.struct(*order, preference, "exchange", "ts", "high", "low", "volume"))
 
 
@@ -43,20 +67,18 @@ def screen(candles: DataFrame, profile: Profile) -> DataFrame:
 
 
 def over_spiking(
-    writes: DataFrame, profile: Profile, transform: Transform, lay_out: Callable[..., DataFrame] = over_history
+    writes: DataFrame,
+    profile: Profile,
+    transform: Transform,
+    lay_out: Callable[..., DataFrame] = over_history,
+    census: Census | None = None,
 ) -> DataFrame:
     """Apply a per-symbol ``transform`` that gives nothing for a symbol without a spike.
 
     Most symbols are like that. They are dropped before the shuffle, as far as that is cheap.
     """
-    spiking, hot = concurrently(
-        writes.sparkSession,
-        lambda: measured(writes.filter(market.is_spike(profile)).select("symbol").distinct()),
-        lambda: hot_symbols(writes),
-    )
-    if hot:
-        hot = [symbol for (symbol,) in spiking.rows.filter(F.col("symbol").isin(hot)).collect()]
-    return lay_out(spiking.narrow(writes, "symbol"), transform, ("exchange", profile.order), hot)
+    census = census or take_census(writes, profile)
+    return lay_out(census.spiking.narrow(writes, "symbol"), transform, ("exchange", profile.order), census.hot)
 
 
 def peaks(candles: DataFrame, profile: Profile) -> DataFrame:

@@ -26,6 +26,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def most_rows_per_symbol(rows: DataFrame, n_rows: int) -> int:
+    """The size above which a symbol among ``n_rows`` counted rows is hot, by the rule of ``hot_symbols``."""
+    return max(setting(rows.sparkSession, HOT_ROWS), n_rows // (2 * shuffle_partitions(rows)))
+
+
 def hot_symbols(rows: DataFrame, weight: int = 1) -> list[str]:
     """The symbols estimated to fill over half of one task's share, with each row counted ``weight`` times.
 

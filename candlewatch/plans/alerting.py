@@ -19,9 +19,9 @@ def alert_feed(spark: SparkSession, where: Where) -> DataFrame:
 
 
 def alert_feed_export(spark: SparkSession, where: Where) -> DataFrame:
-    """Publish the feed as JSON-lines files that replace the earlier export, and return them as read back."""
+    """Publish the feed as JSON-lines files that replace those in ``feed/current``, and return them as read back."""
     tables = Warehouse(spark, where)
-    return alerts.parse_feed_lines(tables.snapshot(layouts.FEED).replace(alerts.feed_lines(tables.alerts())))
+    return alerts.parse_feed_lines(tables.export(layouts.FEED).replace(alerts.feed_lines(tables.alerts())))
 
 
 def alert_activity(spark: SparkSession, where: Where) -> DataFrame:

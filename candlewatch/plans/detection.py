@@ -1,25 +1,41 @@
 """Detection jobs, which raise alerts, and reports on why they did or did not."""
 
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewatch.config import CURRENT_MODEL, FULL, SCREENED, SCREENED_AS_STORED, SERIES, WEEK_HOURS, Profile
-from candlewatch.functions.times import DAY, from_micros, to_micros
+from candlewatch.config import (
+    CURRENT_MODEL,
+    CURRENT_MODEL_FILE,
+    FEATURES,
+    FULL,
+    SCREENED,
+    SCREENED_AS_STORED,
+    SERIES,
+    SMALLER_EXCHANGES,
+    WEEK_HOURS,
+    Profile,
+)
+from candlewatch.functions.market import holds, on_exchanges
+from candlewatch.functions.times import HOUR, elapsed, floor_div, floor_hour, instant
 from candlewatch.models.trees import TreeModel, flagged, load_models, score
 from candlewatch.operators import alerts
 from candlewatch.operators.cleaning import clean_returns
-from candlewatch.operators.features import over_profile, screening_outcomes, series_features, summarize
-from candlewatch.operators.history import over_history, time_span, trailing_window
+from candlewatch.operators.features import SCREENED_OUT, over_profile, screening_outcomes, series_features, summarize
+from candlewatch.operators.history import over_history, resize, time_span, trailing_window
+from candlewatch.operators.screen import over_spiking, take_census
+from candlewatch.operators.skew import per_symbol
 from candlewatch.operators.weeks import daily_week_features
 from candlewatch.operators.windows import top_by
 from candlewatch.plans.ingestion import ingest
-from candlewatch.session import concurrently
+from candlewatch.plans.scoring import own_classifier
+from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
-from candlewatch.sources.warehouse import Warehouse, Where, as_stored_alerts, canonical_alerts
+from candlewatch.sources.history import NOT_FROM_STORE
+from candlewatch.sources.warehouse import Warehouse, Where, as_alert_rows
 
 
 def hourly_run(
@@ -34,11 +50,11 @@ def hourly_run(
     """The hourly job: store the fetched candles, screen and score the history, and record new alerts.
 
     Each step adds only what is missing, so a stopped run is finished by starting it again. The
-    options are those of ``ingest_candles`` and ``detect_screened``.
+    options are those of ``ingest_candles`` and ``detect_screened``; the exchanges hold for both.
     """
     tables = Warehouse(spark, where)
-    ingest(tables, first_run)
-    return record_alerts(tables, _find_alerts(tables, model_name, profile, run_time))
+    ingest(tables, profile.exchanges, first_run)
+    return _detect(tables, model_name, profile, run_time)
 
 
 def detect_screened(
@@ -53,8 +69,7 @@ def detect_screened(
 
     Candles after ``run_time`` are ignored. It defaults to the time of the latest candle.
     """
-    tables = Warehouse(spark, where)
-    return record_alerts(tables, _find_alerts(tables, model_name, profile, run_time))
+    return _detect(Warehouse(spark, where), model_name, profile, run_time)
 
 
 def detect_full(
@@ -66,8 +81,7 @@ def detect_full(
     profile: Profile = FULL,
 ) -> DataFrame:
     """Score every eligible series without the screen, and record an alert for each coin that never had one."""
-    tables = Warehouse(spark, where)
-    return record_alerts(tables, _find_alerts(tables, model_name, profile, run_time))
+    return _detect(Warehouse(spark, where), model_name, profile, run_time)
 
 
 def detect_past_week(
@@ -80,8 +94,78 @@ def detect_past_week(
     hours: int = WEEK_HOURS,
 ) -> DataFrame:
     """Screened detection on the past week alone, so that older spikes neither raise nor hide alerts."""
+    return _detect(Warehouse(spark, where), model_name, profile, run_time, hours)
+
+
+def detect_with_external_model(
+    spark: SparkSession,
+    where: Where,
+    *,
+    model_file: str = CURRENT_MODEL_FILE,
+    model_path: str | None = None,
+    run_time: datetime | None = None,
+    profile: Profile = SCREENED,
+) -> DataFrame:
+    """Detect with your own serialized classifier, and record an alert for each coin that never had one.
+
+    The classifier is the XGBoost JSON, ONNX or pickle file at ``model_path``, or else ``model_file`` of the table
+    ``model_files``. One that is missing or unreadable is refused before anything is written.
+    """
+    tables = Warehouse(spark, where)
+    classify = own_classifier(tables, model_file, model_path)
+    features, stamp = _features_at(tables, profile, run_time)
+    found = alerts.to_alerts(classify(features).filter("pumped = 1"), stamp, profile.preference)
+    return record_alerts(tables, found, profile)
+
+
+def watch_chosen_exchanges(
+    spark: SparkSession,
+    where: Where,
+    *,
+    exchanges: tuple[str, ...] = SMALLER_EXCHANGES,
+    model_name: str = CURRENT_MODEL,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Run the hourly job for the chosen ``exchanges``, and show where each of their series stands.
+
+    A row has the series' candles, how many of them the raw store lacks, its margin if it was scored, and
+    ``detected_at`` if this run raised its alert. Peaks are still sought on every exchange.
+    """
+    tables, profile = Warehouse(spark, where), replace(SCREENED, exchanges=exchanges)
+    model = load_model(tables, model_name)
+    ingest(tables, exchanges)
+    sizes = F.expr("count(*) AS n_candles"), F.expr(f"count_if(candle_id = {NOT_FROM_STORE}) AS n_fetched")
+    series = over_history(tables.writes(until=run_time), lambda rows: screening_outcomes(rows, profile, *sizes))
+    judged = _judge(tables, series.filter(on_exchanges(exchanges)), model, profile, run_time)
+    return judged.select(*SERIES, "n_candles", "n_fetched", "margin", "detected_at")
+
+
+def detect_at_candle_size(
+    spark: SparkSession,
+    where: Where,
+    *,
+    hours: int = 2,
+    model_name: str = CURRENT_MODEL,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Screened detection on candles of several ``hours``, to catch pumps that no single hour shows.
+
+    The resized history is kept as the table ``candles_<hours>h``. Every series whose peak passes the screen
+    is returned, however short, with its size, its empty periods, its margin and whether it raised an alert.
+    """
+    if hours < 1:
+        raise ValueError("a candle lasts at least one hour")
     tables = Warehouse(spark, where)
-    return record_alerts(tables, _find_alerts(tables, model_name, profile, run_time, hours))
+    model = load_model(tables, model_name)
+    resized = over_history(tables.writes(until=run_time), lambda candles: resize(candles, hours))
+    resized = tables.snapshot(layouts.resized_candles(hours)).replace(resized)
+    n_periods = floor_div(elapsed(F.min("ts"), F.max("ts")), hours * HOUR) + 1
+    n_missing = (n_periods - F.count("*")).alias("n_missing")
+    totals = F.expr("min(peak.ts) AS peak_ts"), F.expr("count(*) AS n_candles"), n_missing
+    series = over_spiking(resized, SCREENED, lambda rows: screening_outcomes(rows, SCREENED, *totals), per_symbol)
+    judged = _judge(tables, series.filter(~holds(F.col("outcome").isin(*SCREENED_OUT))), model, SCREENED, run_time)
+    new_alert = F.isnotnull("detected_at").alias("new_alert")
+    return judged.select(*SERIES, "peak_ts", "n_candles", "n_missing", "margin", new_alert)
 
 
 def detect_as_stored(
@@ -101,13 +185,17 @@ def detect_as_stored(
 
 
 def merge_alert_history(spark: SparkSession, where: Where, *, model_name: str = CURRENT_MODEL) -> DataFrame:
-    """Keep one table with one alert per coin: the recorded one, else the screened profile's, else the full one's."""
+    """Give the alert table one alert per coin: the recorded one, else the screened profile's, else the full one's.
+
+    Afterwards it stands on its own, and the stored alerts with their repeats can be retired.
+    """
     tables = Warehouse(spark, where)
-    stored = alerts.first_alerts(tables.alerts())
-    merged = tables.appended(layouts.MERGED_ALERTS)
-    for origin, found in zip(("stored", "screened", "full"), (stored, *_find_with_both_profiles(tables, model_name))):
-        merged.add(found.withColumn("origin", F.lit(origin)))
-    return merged.read()
+    table = tables.appended(layouts.ALERTS)
+    found = _find_with_both_profiles(tables, model_name)
+    table.add(as_alert_rows(alerts.first_alerts(tables.alerts()), "stored"))
+    for profile, flags in zip((SCREENED, FULL), found):
+        record_alerts(tables, flags, profile)
+    return table.read().selectExpr("coin_name AS symbol", "exchange", "ts AS detected_at", "origin")
 
 
 def detection_funnel(
@@ -116,8 +204,7 @@ def detection_funnel(
     """For every series, the step at which screened detection let go of it, or ``alerted``."""
     tables = Warehouse(spark, where)
     series = over_history(tables.writes(), lambda candles: screening_outcomes(candles, profile))
-    margin = F.when(F.isnull("outcome"), load_model(tables, model_name).margin())
-    scored = alerts.with_alert_status(series.select(*SERIES, "outcome", margin.alias("margin")), tables.alerts())
+    scored = _with_standing(tables, series, load_model(tables, model_name))
     verdict = "CASE WHEN margin <= 0 THEN 'not_flagged' WHEN already_alerted THEN 'already_alerted' ELSE 'alerted' END"
     return scored.selectExpr(*SERIES, f"coalesce(outcome, {verdict}) AS outcome", "margin")
 
@@ -179,40 +266,66 @@ def load_model(tables: Warehouse, name: str) -> TreeModel:
     return load_models(tables.input(layouts.MODEL_TREES), [name])[0]
 
 
-def record_alerts(tables: Warehouse, found: DataFrame) -> DataFrame:
-    """Append the alerts of symbols that never had one, and return them."""
-    new = as_stored_alerts(alerts.never_alerted(found, tables.alerts()))
-    added = canonical_alerts(tables.appended(layouts.ALERTS).add_and_return(new))
-    return added.select("symbol", "exchange", "detected_at")
+def record_alerts(tables: Warehouse, found: DataFrame, profile: Profile) -> DataFrame:
+    """Append the alerts, found under ``profile``, of symbols that never had one, and return them."""
+    table, new = tables.appended(layouts.ALERTS), checkpoint(alerts.never_alerted(found, tables.alerts()))
+    if not (table.exists() and new.isEmpty()):
+        table.append(as_alert_rows(new, "screened" if profile.screen else "full"))
+    return new
+
+
+def _detect(
+    tables: Warehouse, model_name: str, profile: Profile, run_time: datetime | None, hours: int | None = None
+) -> DataFrame:
+    return record_alerts(tables, _find_alerts(tables, model_name, profile, run_time, hours), profile)
 
 
 def _find_alerts(
     tables: Warehouse, model_name: str, profile: Profile, run_time: datetime | None = None, hours: int | None = None
 ) -> DataFrame:
     """An alert for every flagged symbol, whether or not it had one before."""
+    model, (features, stamp) = concurrently(
+        tables.spark, lambda: load_model(tables, model_name), lambda: _features_at(tables, profile, run_time, hours)
+    )
+    return alerts.to_alerts(flagged(features, model), stamp, profile.preference).drop("probability")
 
-    def read(days: list[date] | None = None) -> DataFrame:
-        return tables.store if profile.as_stored else tables.writes(days)
 
+def _features_at(
+    tables: Warehouse, profile: Profile, run_time: datetime | None, hours: int | None = None
+) -> tuple[DataFrame, datetime]:
+    """The features as of the run, from all candles or the last ``hours``, and the time of the run."""
     if hours:
-        run_time = run_time or time_span(read()).last
-        writes = trailing_window(read(_days_before(run_time, hours)), run_time, hours)
-    else:
-        writes = trailing_window(read(), run_time, None) if run_time else read()
-    model, features, stamp = concurrently(
-        tables.spark,
-        lambda: load_model(tables, model_name),
-        lambda: series_features(writes, profile),
-        lambda: run_time or time_span(writes).last,
+        run_time = run_time or (time_span(tables.store).last if profile.as_stored else tables.latest_time())
+    since = run_time - timedelta(hours=hours) if hours else None
+    writes = tables.store if profile.as_stored else tables.writes(since, run_time)
+    if run_time:
+        writes = trailing_window(writes, run_time, hours)
+    if profile.screen:
+        census = take_census(writes, profile)
+        return series_features(writes, profile, census=census), run_time or census.last
+    features, stamp = concurrently(
+        tables.spark, lambda: series_features(writes, profile), lambda: run_time or time_span(writes).last
     )
-    return alerts.to_alerts(flagged(features, model), stamp, profile.exchanges)
+    return features, stamp
+
+
+def _with_standing(tables: Warehouse, series: DataFrame, model: TreeModel) -> DataFrame:
+    """Screening outcomes with ``already_alerted``, and the ``margin`` of those series that can be scored."""
+    margin = F.when(F.isnull("outcome"), model.margin())
+    return alerts.with_alert_status(series.withColumn("margin", margin).drop(*FEATURES), tables.alerts())
+
+
+def _judge(
+    tables: Warehouse, series: DataFrame, model: TreeModel, profile: Profile, run_time: datetime | None
+) -> DataFrame:
+    """Score screening outcomes and record their new alerts, which are the rows that get a ``detected_at``."""
+    hour = floor_hour(instant(run_time or tables.latest_time()))
+    detected_at = F.when(F.expr("margin > 0 AND NOT already_alerted"), hour)
+    judged = checkpoint(_with_standing(tables, series, model).withColumn("detected_at", detected_at))
+    record_alerts(tables, judged.filter("detected_at IS NOT NULL"), profile)
+    return judged
 
 
 def _find_with_both_profiles(tables: Warehouse, model_name: str) -> list[DataFrame]:
     searches = (partial(_find_alerts, tables, model_name, profile) for profile in (SCREENED, FULL))
     return concurrently(tables.spark, *searches)
-
-
-def _days_before(end: datetime, hours: int) -> list[date]:
-    first, last = to_micros(end - timedelta(hours=hours)) // DAY, to_micros(end) // DAY
-    return [from_micros(day * DAY).date() for day in range(first, last + 1)]

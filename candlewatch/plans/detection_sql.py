@@ -1,7 +1,7 @@
 """DuckDB statements of the results in ``detection``."""
 
-from candlewatch.config import MEASURES
-from candlewatch.plans.ingestion_sql import INGEST_CANDLES
+from candlewatch.config import MEASURES, SMALLER_EXCHANGES
+from candlewatch.plans.ingestion_sql import INGEST_CANDLES, ingested_candles
 from candlewatch.plans.shared_sql import (
     BY_EXCHANGE,
     DAILY_WEEK_FEATURES,
@@ -14,6 +14,7 @@ from candlewatch.plans.shared_sql import (
     WRITES,
     eligible,
     features,
+    file_probabilities,
     margins,
     peaks,
     screened,
@@ -39,6 +40,35 @@ DETECT_FULL = _new_alerts(FULL_FEATURES)
 DETECT_PAST_WEEK = _new_alerts(features(screened(_PAST_WEEK), fill=False))
 DETECT_AS_STORED = _new_alerts(features(screened(WRITES, ties="candle_id"), fill=False, order="candle_id"))
 
+DETECT_WITH_EXTERNAL_MODEL = f"""
+SELECT symbol, exchange, date_trunc('hour', {LATEST}) AS detected_at, probability
+FROM {file_probabilities(SCREENED_FEATURES)} WHERE probability > 0.5 AND {IS_UNALERTED}"""
+
+_IS_CHOSEN = f"exchange IN {SMALLER_EXCHANGES}"
+_CHOSEN_FEATURES = features(screened("enlarged", tracked=_IS_CHOSEN), fill=False, tracked=_IS_CHOSEN)
+
+WATCH_CHOSEN_EXCHANGES = f"""
+WITH enlarged AS MATERIALIZED (FROM {HISTORY} UNION ALL BY NAME {ingested_candles(_IS_CHOSEN)}), sizes AS (
+  SELECT exchange, symbol, count(*) AS n_candles, count(response_id) AS n_fetched FROM enlarged
+  WHERE {_IS_CHOSEN} GROUP BY ALL
+)
+SELECT sizes.*, margin,
+       if(margin > 0 AND {IS_UNALERTED}, (SELECT date_trunc('hour', max(ts)) FROM enlarged), NULL) AS detected_at
+FROM sizes LEFT JOIN {margins(_CHOSEN_FEATURES)} USING (exchange, symbol)"""
+
+DETECT_AT_CANDLE_SIZE = f"""
+WITH resized AS MATERIALIZED (
+  SELECT exchange, symbol, period AS ts, arg_min(open, hour) AS open, max(high) AS high, min(low) AS low,
+         arg_max(close, hour) AS close, sum(volume) AS volume
+  FROM (SELECT * RENAME (ts AS hour), time_bucket(INTERVAL 2 HOUR, ts) AS period FROM {HISTORY}) GROUP BY ALL
+), passing AS (
+  SELECT exchange, symbol, first(ts ORDER BY volume DESC NULLS LAST, ts) AS peak_ts, count(*) AS n_candles,
+         date_diff('hour', min(ts), max(ts)) // 2 + 1 - count(*) AS n_missing
+  FROM {screened("resized")} GROUP BY ALL
+)
+SELECT passing.*, margin, coalesce(margin > 0 AND {IS_UNALERTED}, false) AS new_alert
+FROM passing LEFT JOIN {margins(features(screened("resized"), fill=False))} USING (exchange, symbol)"""
+
 MERGE_ALERT_HISTORY = f"""
 SELECT symbol, exchange, detected_at, origin FROM (
   SELECT coin_name AS symbol, exchange, ts AS detected_at, 'stored' AS origin, 1 AS step FROM stored_alerts

@@ -1,24 +1,31 @@
 """Jobs that turn the fetch log into candles, and reports on what the fetcher should get and did get."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewatch.config import CANDLE_KEY, MEASURES, SERIES
+from candlewatch.config import CANDLE_KEY, EXCHANGES, MEASURES, REQUEST, SERIES
 from candlewatch.functions.market import has_quote, on_exchanges
 from candlewatch.operators import markets, responses
 from candlewatch.operators.skew import spread
 from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
-from candlewatch.sources.warehouse import Warehouse, Where, as_history
+from candlewatch.sources.backlog import Backlog
+from candlewatch.sources.history import as_history
+from candlewatch.sources.tables import Layout
+from candlewatch.sources.warehouse import Warehouse, Where
 
 
-def ingest_candles(spark: SparkSession, where: Where, *, first_run: int | None = None) -> DataFrame:
+def ingest_candles(
+    spark: SparkSession, where: Where, *, exchanges: tuple[str, ...] = EXCHANGES, first_run: int | None = None
+) -> DataFrame:
     """Append the tracked exchanges' fetched candles to the history, each once, and return the new ones.
 
     Malformed payloads go to ``malformed_responses``, and listed markets that a run did not obtain to
-    ``missing_markets``. Give ``first_run`` to skip the log of earlier runs, once it has been ingested.
+    ``missing_markets``. Only the runs that new files bear on are read, and none before ``first_run``.
     """
-    return ingest(Warehouse(spark, where), first_run)
+    return ingest(Warehouse(spark, where), exchanges, first_run)
 
 
 def backfill_candles(spark: SparkSession, where: Where) -> DataFrame:
@@ -27,15 +34,12 @@ def backfill_candles(spark: SparkSession, where: Where) -> DataFrame:
     Answers shorter than asked for are skipped; requests left without one go to ``incomplete_requests``.
     """
     tables = Warehouse(spark, where)
-    log = checkpoint(_validated_log(tables).filter("n_candles > 1"))
-    incomplete = responses.outcomes(log).filter("complete_id IS NULL")
-    added, _, _ = concurrently(
-        spark,
-        lambda: _store_candles(tables, responses.accepted(log, skip_short=True)),
-        lambda: quarantine_malformed(tables, log),
-        lambda: tables.snapshot(layouts.INCOMPLETE_REQUESTS).publish(_of_listed_markets(tables, incomplete)),
-    )
-    return added
+
+    def incomplete(log: DataFrame, _: DataFrame) -> DataFrame:
+        return _of_listed_markets(tables, responses.outcomes(responses.validate(log)).filter("complete_id IS NULL"))
+
+    scope, is_wanted = F.expr("n_candles > 1"), responses.is_usable(skip_short=True)
+    return _work_off(tables, Backlog(tables, "backfill"), scope, is_wanted, layouts.INCOMPLETE_REQUESTS, incomplete)
 
 
 def malformed_responses(spark: SparkSession, where: Where) -> DataFrame:
@@ -82,20 +86,22 @@ def fetch_errors(spark: SparkSession, where: Where) -> DataFrame:
 def reconcile_responses(spark: SparkSession, where: Where) -> DataFrame:
     """The candles that the exchanges answered but the history lacks or holds with other values."""
     tables = Warehouse(spark, where)
-    return responses.discrepancies(_validated_log(tables), tables.writes())
+    return responses.discrepancies(_validated_log(tables), tables.writes)
 
 
-def ingest(tables: Warehouse, first_run: int | None = None) -> DataFrame:
+def ingest(tables: Warehouse, exchanges: Sequence[str], first_run: int | None = None) -> DataFrame:
     """The steps of ``ingest_candles``, for jobs that go on with the same tables."""
-    log = _validated_log(tables)
-    log = checkpoint(log if first_run is None else log.filter(F.col("run_id") >= first_run))
-    added, _, _ = concurrently(
-        tables.spark,
-        lambda: _store_candles(tables, responses.accepted(log.filter(on_exchanges()))),
-        lambda: quarantine_malformed(tables, log),
-        lambda: _report_missing_markets(tables, log),
-    )
-    return added
+
+    def missing(log: DataFrame, answers: DataFrame) -> DataFrame:
+        runs = log.groupBy("run_id").agg(F.expr("min(received_at) AS started_at"))
+        expected = markets.expected_requests(runs, tables.input(layouts.MARKET_LISTINGS), exchanges)
+        # The accepted answers tell what was obtained, so the other attempts are counted without their payloads.
+        attempts = log.select(*REQUEST, "response_id").unionByName(answers, allowMissingColumns=True)
+        return responses.not_obtained(expected, attempts)
+
+    backlog = Backlog(tables, f"ingest {sorted(set(exchanges))}", first_run)
+    is_wanted = responses.is_usable() & on_exchanges(exchanges)
+    return _work_off(tables, backlog, F.lit(True), is_wanted, layouts.MISSING_MARKETS, missing)
 
 
 def quarantine_malformed(tables: Warehouse, log: DataFrame) -> None:
@@ -112,14 +118,35 @@ def _of_listed_markets(tables: Warehouse, requests: DataFrame) -> DataFrame:
     return requests.join(ever_listed, list(SERIES))
 
 
-def _store_candles(tables: Warehouse, answers: DataFrame) -> DataFrame:
-    fetched = responses.requested_candles(_of_listed_markets(tables, answers))
-    new = as_history(responses.not_stored(fetched, tables.store), "response", "response_id")
-    added = tables.appended(layouts.HISTORY).add_and_return(new)
+def _work_off(
+    tables: Warehouse,
+    backlog: Backlog,
+    scope: Column,
+    is_wanted: Column,
+    report: Layout,
+    findings: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Store the candles of the backlog's log rows in ``scope``, and return the new ones.
+
+    ``findings`` gets those rows and the accepted answers. Its result replaces just their runs in ``report``.
+    """
+    added = tables.history.read(parts=())
+    if backlog.runs is not None:
+        log = tables.input(layouts.FETCH_RESPONSES).filter(backlog.runs & scope)
+        decisive = checkpoint(responses.decisive(responses.validate(spread(log)), is_wanted))
+        answers, reported = decisive.filter("n_received IS NOT NULL"), tables.snapshot(report)
+        earlier = reported.read().filter(~backlog.runs)
+        added, _, _ = concurrently(
+            tables.spark,
+            lambda: _store_candles(tables, answers),
+            lambda: quarantine_malformed(tables, decisive),
+            lambda: reported.publish(earlier.union(findings(log, answers).select(*earlier.columns))),
+        )
+    backlog.clear()
     return added.selectExpr(*CANDLE_KEY, *MEASURES, "source_id AS response_id")
 
 
-def _report_missing_markets(tables: Warehouse, log: DataFrame) -> None:
-    runs = log.groupBy("run_id").agg(F.expr("min(received_at) AS started_at"))
-    expected = markets.expected_requests(runs, tables.input(layouts.MARKET_LISTINGS))
-    tables.snapshot(layouts.MISSING_MARKETS).publish(responses.not_obtained(expected, log))
+def _store_candles(tables: Warehouse, answers: DataFrame) -> DataFrame:
+    fetched = responses.requested_candles(_of_listed_markets(tables, answers))
+    new = responses.not_stored(fetched, tables.store)
+    return tables.history.add_and_return(as_history(new, "response", "response_id"))

@@ -10,10 +10,16 @@ SELECT DISTINCT runs.*, exchange, symbol FROM fetch_runs runs, market_listings l
 WHERE {IS_TRACKED} AND ends_with(symbol, '/USDT') AND loaded_at = (
   SELECT max(loaded_at) FROM market_listings WHERE exchange = listed.exchange AND loaded_at <= runs.started_at))"""
 
-INGEST_CANDLES = f"""
-FROM {fetched_candles(f"{IS_TRACKED} AND {_WAS_LISTED}", "attempt, response_id")}
+
+def ingested_candles(tracked: str) -> str:
+    """The fetched candles that the store lacks, on the exchanges that are ``tracked``."""
+    return f"""
+FROM {fetched_candles(f"{tracked} AND {_WAS_LISTED}", "attempt, response_id")}
 ANTI JOIN {HISTORY} USING (exchange, symbol, ts)"""
 
+
+INGEST_CANDLES = ingested_candles(IS_TRACKED)
+
 BACKFILL_CANDLES = f"""
 FROM {fetched_candles(f"n_candles > 1 AND len(candles) >= n_candles AND {_WAS_LISTED}", "attempt, response_id")}
 ANTI JOIN {HISTORY} USING (exchange, symbol, ts)"""

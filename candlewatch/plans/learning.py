@@ -12,7 +12,7 @@ from candlewatch.models import evaluation, labels, training, trees, unsupervised
 from candlewatch.models.training import DEFAULT_BOOSTING, Boosting
 from candlewatch.operators import alerts
 from candlewatch.operators.features import series_features
-from candlewatch.operators.history import time_span, trailing_window
+from candlewatch.operators.history import trailing_window
 from candlewatch.operators.weeks import window_features
 from candlewatch.operators.windows import with_totals
 from candlewatch.plans.detection import load_model, record_alerts
@@ -90,19 +90,20 @@ def retrain_and_detect(
 ) -> DataFrame:
     """Retrain on the labelled weeks that ended at least a day ago, score the past week, and record new alerts."""
     tables = Warehouse(spark, where)
-    run_time = run_time or time_span(tables.writes()).last
+    run_time = run_time or tables.latest_time()
+    recent = tables.writes(run_time - timedelta(hours=WEEK_HOURS), run_time)
     settled = run_time - timedelta(hours=DAY_HOURS)
     model, past_week = concurrently(
         spark,
         lambda: _train_and_save(tables, checkpoint(_labelled(tables, until=settled)), model_name, boosting),
-        lambda: checkpoint(series_features(trailing_window(tables.writes(), run_time, WEEK_HOURS), FULL)),
+        lambda: checkpoint(series_features(trailing_window(recent, run_time, WEEK_HOURS), FULL)),
     )
     series = alerts.with_alert_status(trees.score(past_week, model), tables.alerts())
     series = series.withColumn("rank", F.when(F.expr("probability > 0.5 AND NOT already_alerted"), exchange_rank()))
     series = with_totals(series, ["symbol"], {"best_rank": F.min("rank")})
     new_alert = "coalesce(rank = best_rank, false) AS new_alert"
     result = checkpoint(series.selectExpr(*SERIES, "probability", "already_alerted", new_alert))
-    record_alerts(tables, alerts.to_alerts(result.filter("new_alert"), run_time))
+    record_alerts(tables, alerts.to_alerts(result.filter("new_alert"), run_time), FULL)
     return result
 
 

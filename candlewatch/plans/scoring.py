@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewatch.config import CURRENT_MODEL, FULL, SERIES
+from candlewatch.config import CURRENT_MODEL, CURRENT_MODEL_FILE, FULL, SERIES
 from candlewatch.models import external, neighbors, trees, unsupervised, xgboost_json
 from candlewatch.operators.alerts import with_alert_status
 from candlewatch.operators.features import series_features
+from candlewatch.operators.skew import Transform
 from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import files, layouts
 from candlewatch.sources.warehouse import Warehouse, Where
@@ -18,18 +19,24 @@ def score_series(spark: SparkSession, where: Where, *, model_name: str = CURRENT
     return trees.score(features, model).select(*SERIES, "margin", "probability", "pumped")
 
 
-def score_with_external_model(spark: SparkSession, where: Where, *, model_path: str) -> DataFrame:
-    """Every eligible series with its probability and label under your own ONNX or pickled classifier."""
-    content = files.read_small_file(spark, model_path, external.MAX_MODEL_BYTES)
-    scored = external.score_externally(_features(Warehouse(spark, where)), content, model_path.rpartition(".")[2])
-    return scored.select(*SERIES, "probability", "pumped")
+def score_with_external_model(
+    spark: SparkSession, where: Where, *, model_file: str = CURRENT_MODEL_FILE, model_path: str | None = None
+) -> DataFrame:
+    """Every eligible series with its probability and label under your own serialized classifier.
+
+    That is the XGBoost JSON, ONNX or pickle file at ``model_path``, or else ``model_file`` of ``model_files``.
+    """
+    tables = Warehouse(spark, where)
+    classify = own_classifier(tables, model_file, model_path)
+    return classify(_features(tables)).select(*SERIES, "probability", "pumped")
 
 
 def import_xgboost_model(
-    spark: SparkSession, where: Where, *, model_path: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, where: Where, *, model_path: str, model_name: str = CURRENT_MODEL, stop_at_best: bool = True
 ) -> DataFrame:
     """Turn an XGBoost JSON file into the model table ``imported_model``, which every detection job can use."""
-    model = xgboost_json.read_model(files.read_small_file(spark, model_path, external.MAX_MODEL_BYTES), model_name)
+    content = files.read_small_file(spark, model_path, external.MAX_MODEL_BYTES)
+    model = xgboost_json.read_model(content, model_name, stop_at_best)
     return Warehouse(spark, where).snapshot(layouts.IMPORTED_MODEL).replace(model.to_rows(spark))
 
 
@@ -52,12 +59,16 @@ def compare_models(
     return features.select(*SERIES, *margins).withColumn("verdict", F.expr(verdict))
 
 
-def similar_series(spark: SparkSession, where: Where, *, count: int = 5) -> DataFrame:
-    """Look-alikes of alerted coins: their nearest series of other coins, by standardized features."""
+def similar_series(spark: SparkSession, where: Where, *, count: int = 5, recall: float = neighbors.RECALL) -> DataFrame:
+    """Look-alikes of alerted coins: their nearest series of other coins, by standardized features.
+
+    The search is approximate, and looks as far as it takes to find the share ``recall`` of the true nearest.
+    """
     tables = Warehouse(spark, where)
     features = checkpoint(_features(tables))
     points = features.select(*SERIES, unsupervised.standardized(features).alias("vector"))
-    return neighbors.nearest(with_alert_status(points, tables.alerts()).filter("already_alerted"), points, count)
+    alerted = with_alert_status(points, tables.alerts()).filter("already_alerted")
+    return neighbors.nearest(alerted, points, count, recall)
 
 
 def cluster_series(spark: SparkSession, where: Where, *, count: int = 8) -> DataFrame:
@@ -65,6 +76,20 @@ def cluster_series(spark: SparkSession, where: Where, *, count: int = 8) -> Data
     return unsupervised.clusters(checkpoint(_features(Warehouse(spark, where))), count)
 
 
+def own_classifier(tables: Warehouse, model_file: str, model_path: str | None) -> Transform:
+    """The classifier at ``model_path``, or else in ``model_files``. Raises ``ModelError`` if missing or unreadable."""
+    if model_path:
+        if not files.matching(tables.spark, model_path):
+            raise trees.ModelError(f"the classifier {model_path} is missing")
+        content = files.read_small_file(tables.spark, model_path, external.MAX_MODEL_BYTES)
+        return external.load_classifier(model_path, content)
+    named = tables.input(layouts.MODEL_FILES).filter(F.col("file_name") == model_file)
+    found = named.filter(F.octet_length("content") <= external.MAX_MODEL_BYTES).take(2)
+    if len(found) != 1:
+        raise trees.ModelError(f"the classifier {model_file} is missing from model_files, too large or there twice")
+    return external.load_classifier(model_file, found[0].content.encode())
+
+
 def _features(tables: Warehouse) -> DataFrame:
     return series_features(tables.writes(), FULL)
 

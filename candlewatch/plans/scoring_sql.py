@@ -1,11 +1,13 @@
 """DuckDB statements of the exact results in ``scoring``."""
 
-from candlewatch.plans.shared_sql import FEATURE_LIST, FULL_FEATURES, margins, walks
+from candlewatch.plans.shared_sql import FEATURE_LIST, FULL_FEATURES, file_probabilities, margins, walks
 
 SCORE_SERIES = f"""
 SELECT exchange, symbol, margin, 1 / (1 + exp(-margin)) AS probability, (margin > 0)::INTEGER AS pumped
 FROM {margins(FULL_FEATURES)}"""
 
+SCORE_WITH_EXTERNAL_MODEL = f"SELECT *, (probability > 0.5)::INTEGER AS pumped FROM {file_probabilities(FULL_FEATURES)}"
+
 EXPLAIN_SCORES = f"""
 WITH described AS MATERIALIZED {FULL_FEATURES}, credits AS (
   SELECT exchange, symbol, parent.feature, sum(node.weight - parent.weight) AS credit FROM {walks("described")}

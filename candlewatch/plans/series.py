@@ -9,7 +9,7 @@ from candlewatch.config import FEATURES, FULL, FULL_AS_STORED, SCREENED, SERIES,
 from candlewatch.functions.market import on_exchanges
 from candlewatch.functions.times import instant
 from candlewatch.operators import cleaning, features, statistics
-from candlewatch.operators.history import over_history, time_span, trailing_window
+from candlewatch.operators.history import over_history, trailing_window
 from candlewatch.operators.weeks import daily_week_features
 from candlewatch.sources import layouts
 from candlewatch.sources.warehouse import Warehouse, Where
@@ -77,8 +77,9 @@ def model_input_vectors(spark: SparkSession, where: Where, *, profile: Profile =
 
 def feature_drift(spark: SparkSession, where: Where) -> DataFrame:
     """How far each feature's distribution on each exchange moved between the last two weeks."""
-    writes = Warehouse(spark, where).writes()
-    as_of = time_span(writes).last
+    tables = Warehouse(spark, where)
+    as_of = tables.latest_time()
+    writes = tables.writes(as_of - timedelta(hours=2 * WEEK_HOURS))
     is_recent = F.col("ts") > instant(as_of - timedelta(hours=WEEK_HOURS))
     weeks = trailing_window(writes, as_of, 2 * WEEK_HOURS).withColumn("is_recent", is_recent)
     return statistics.drift(features.series_features(weeks, FULL, (*SERIES, "is_recent")))

@@ -2,6 +2,7 @@
 
 from candlewatch.config import FEATURES, MEASURES, RETURNS
 
+_SERIES = "exchange, symbol"
 MEASURE_LIST = ", ".join(MEASURES)
 FEATURE_LIST = ", ".join(FEATURES)
 
@@ -66,28 +67,28 @@ SELECT * FROM {candles} WHERE volume IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY {scope} ORDER BY volume DESC, {ties}) = 1)"""
 
 
-def screened(candles: str, scope: str = "symbol", ties: str = f"ts, {BY_EXCHANGE}") -> str:
+def screened(candles: str, scope: str = "symbol", ties: str = f"ts, {BY_EXCHANGE}", tracked: str = IS_TRACKED) -> str:
     """The candles of the tracked series that hold a peak which is a spike."""
     return f"""(
 WITH unscreened AS MATERIALIZED (FROM {candles})
 SELECT * FROM unscreened
-SEMI JOIN (FROM {peaks("unscreened", scope, ties)} WHERE {IS_SPIKE} AND {IS_TRACKED}) USING (exchange, {scope}))"""
+SEMI JOIN (FROM {peaks("unscreened", scope, ties)} WHERE {IS_SPIKE} AND {tracked}) USING (exchange, {scope}))"""
 
 
-def eligible(candles: str, keys: str = "exchange, symbol") -> str:
+def eligible(candles: str, keys: str = _SERIES, tracked: str = IS_TRACKED) -> str:
     """The candles of tracked series that are long enough and have traded, with the mean non-zero volume."""
     return f"""(
-SELECT *, avg(nullif(volume, 0)) OVER series AS usual_volume FROM {candles} WHERE {IS_TRACKED}
+SELECT *, avg(nullif(volume, 0)) OVER series AS usual_volume FROM {candles} WHERE {tracked}
 WINDOW series AS (PARTITION BY {keys})
 QUALIFY count(*) OVER series >= 160 AND sum(volume) OVER series <> 0)"""
 
 
-def returns(candles: str, fill: bool, keys: str = "exchange, symbol", order: str = "ts") -> str:
+def returns(candles: str, fill: bool, keys: str = _SERIES, order: str = "ts", tracked: str = IS_TRACKED) -> str:
     """The finite returns of eligible series, with or without filling zero volumes and missing values."""
     window = f"WINDOW series AS (PARTITION BY {keys} ORDER BY {order})"
     rows = f"""(
 SELECT * REPLACE (CASE WHEN volume = 0 THEN {"usual_volume" if fill else "NULL"} ELSE volume END AS volume)
-FROM {eligible(candles, keys)})"""
+FROM {eligible(candles, keys, tracked)})"""
     if fill:
         filled = ", ".join(f"last_value({name} IGNORE NULLS) OVER series AS {name}" for name in MEASURES)
         rows = f"(SELECT * REPLACE ({filled}) FROM {rows} {window})"
@@ -96,16 +97,16 @@ FROM {eligible(candles, keys)})"""
     return f"(SELECT {keys}, ts, {changes} FROM {rows} {window} QUALIFY {finite})"
 
 
-def features(candles: str, fill: bool, keys: str = "exchange, symbol", order: str = "ts") -> str:
+def features(candles: str, fill: bool, keys: str = _SERIES, order: str = "ts", tracked: str = IS_TRACKED) -> str:
     """The number of returns and the twenty features of each series that has at least two."""
     functions = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
     statistics = ", ".join(f"{functions[name.split('_')[0]]}(r_{name.split('_')[1]}) AS {name}" for name in FEATURES)
     return f"""(
-SELECT {keys}, count(*) AS n_returns, {statistics} FROM {returns(candles, fill, keys, order)}
+SELECT {keys}, count(*) AS n_returns, {statistics} FROM {returns(candles, fill, keys, order, tracked)}
 GROUP BY {keys} HAVING count(*) >= 2)"""
 
 
-def walks(feature_rows: str, keys: str = "exchange, symbol", models: str = "model_name = 'current'") -> str:
+def walks(feature_rows: str, keys: str = _SERIES, models: str = "model_name = 'current'") -> str:
     """Every node that each row visits in each tree, with the node that led there."""
     value = f"CASE node.feature {' '.join(f'WHEN {name!r} THEN {name}' for name in FEATURES)} END"
     below = f"coalesce(try_cast({value} AS FLOAT) < node.threshold, {value} < 0)"
@@ -119,13 +120,36 @@ WITH RECURSIVE inputs AS MATERIALIZED (FROM {feature_rows}), walk AS (
 FROM walk)"""
 
 
-def margins(feature_rows: str, keys: str = "exchange, symbol", models: str = "model_name = 'current'") -> str:
+def margins(feature_rows: str, keys: str = _SERIES, models: str = "model_name = 'current'") -> str:
     """Each row's margin under each model."""
     return f"""(
 SELECT {keys}, model_name, sum(node.weight) AS margin FROM {walks(feature_rows, keys, models)}
 WHERE node.feature IS NULL GROUP BY ALL)"""
 
 
+def file_probabilities(feature_rows: str) -> str:
+    """Each series' probability under the XGBoost file in use, walked straight from its JSON arrays."""
+    value = "inputs[splits[place] + 1]"
+    return f"""(
+WITH RECURSIVE learner AS (
+  SELECT content::JSON -> 'learner' AS learner FROM model_files WHERE file_name = 'classifier.json'
+), trees AS (
+  SELECT (tree -> 'left_children')::INT[] AS lefts, (tree -> 'right_children')::INT[] AS rights,
+         (tree -> 'split_indices')::INT[] AS splits, (tree -> 'split_conditions')::FLOAT[] AS conditions
+  FROM (SELECT unnest(json_extract(learner, '$.gradient_booster.model.trees[*]')) AS tree FROM learner)
+), walk AS (
+  SELECT exchange, symbol, [{FEATURE_LIST}] AS inputs, trees.*, 1 AS place FROM {feature_rows}, trees
+  UNION ALL
+  SELECT * REPLACE (1 + if(coalesce(try_cast({value} AS FLOAT) < conditions[place], {value} < 0),
+                           lefts[place], rights[place]) AS place)
+  FROM walk WHERE lefts[place] >= 0
+), base AS (
+  SELECT (learner -> 'learner_model_param' ->> 'base_score')::DOUBLE AS base FROM learner
+)
+SELECT exchange, symbol, 1 / (1 + exp(-ln(base / (1 - base)) - sum(conditions[place]::DOUBLE))) AS probability
+FROM walk, base WHERE lefts[place] < 0 GROUP BY exchange, symbol, base)"""
+
+
 FULL_FEATURES = features(HISTORY, fill=True)
 SCREENED_FEATURES = features(screened(HISTORY), fill=False)
 

@@ -11,15 +11,15 @@ from candlewatch.operators import exports, history, quality
 from candlewatch.operators.skew import spread
 from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
-from candlewatch.sources.warehouse import Warehouse, Where, as_history
+from candlewatch.sources.history import as_history
+from candlewatch.sources.warehouse import Warehouse, Where
 
 
 def candle_history(spark: SparkSession, where: Where) -> DataFrame:
     """Load the raw store into the history table, where each candle's first write wins, and return its rows there."""
     tables = Warehouse(spark, where)
-    table = tables.appended(layouts.HISTORY)
-    table.add(as_history(history.first_writes(tables.store), "store", "candle_id"))
-    return table.read().filter("source = 'store'").selectExpr(*CANDLE_KEY, *MEASURES, "source_id AS candle_id")
+    tables.history.load(as_history(history.first_writes(tables.store), "store", "candle_id"))
+    return tables.history.candles("store").selectExpr(*CANDLE_KEY, *MEASURES, "source_id AS candle_id")
 
 
 def import_candle_exports(spark: SparkSession, where: Where) -> DataFrame:
@@ -30,7 +30,7 @@ def import_candle_exports(spark: SparkSession, where: Where) -> DataFrame:
     concurrently(
         spark,
         lambda: tables.appended(layouts.REJECTED_LINES).add(parsed.filter("reason IS NOT NULL")),
-        lambda: tables.appended(layouts.HISTORY).add(as_history(candles, "export", "line_id")),
+        lambda: tables.history.add(as_history(candles, "export", "line_id")),
     )
     return candles
 
@@ -38,12 +38,13 @@ def import_candle_exports(spark: SparkSession, where: Where) -> DataFrame:
 def upsert_open_candles(spark: SparkSession, where: Where, *, stored_since: datetime | None = None) -> DataFrame:
     """Merge writes into ``settled_candles``, where a finished candle replaces one fetched during its hour.
 
-    Give ``stored_since`` to merge only recent writes. Only the days that they touch are rewritten.
+    Give ``stored_since`` to merge only recent writes. Only the days that they touch are rewritten. Other
+    jobs read these candles in place of the first writes if their locations say ``settled``.
     """
     tables = Warehouse(spark, where)
     table = tables.snapshot(layouts.SETTLED_CANDLES)
     writes = tables.store.filter(F.col("stored_at") >= instant(stored_since)) if stored_since else tables.store
-    table.publish(history.settle(table.read_days_of(writes).unionByName(history.as_settlement(writes))))
+    table.publish(history.settle(table.read_parts_of(writes).unionByName(history.as_settlement(writes))))
     return table.read().withColumn("replaced", F.expr("candle_id <> first_id")).drop("first_id")
 
 
@@ -87,7 +88,7 @@ def candle_range(
     spark: SparkSession, where: Where, *, since: datetime = datetime(2024, 7, 28), n_candles: int = WEEK_HOURS
 ) -> DataFrame:
     """Answer a candle request for all series at once: the first ``n_candles`` at or after ``since``."""
-    writes = Warehouse(spark, where).writes().filter(F.col("ts") >= instant(since))
+    writes = Warehouse(spark, where).writes(since)
     return history.over_history(writes, lambda candles: history.earliest_candles(candles, n_candles))
 
 

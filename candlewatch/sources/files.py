@@ -1,5 +1,9 @@
-"""Reading folders on any file system that Spark can reach."""
+"""Files and folders on any file system that Spark can reach."""
 
+import re
+from urllib.parse import unquote
+
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,15 +15,27 @@ class SchemaError(ValueError):
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob, in name order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority under which Spark would read it."""
-    named = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return named.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(named).toString()
+    system, named = _locate(spark, path)
+    return system.makeQualified(named).toString()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def literal(uri: str) -> str:
+    """The path under which Spark reads just the file that it reports as ``uri``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -55,3 +71,8 @@ def read_small_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     if len(sizes) != 1 or sizes[0].length > max_bytes:
         raise ValueError(f"{path} must be one file of 1 to {max_bytes} bytes")
     return bytes(listed.first().content)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark._jsc.hadoopConfiguration()), named

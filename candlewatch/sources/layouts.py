@@ -1,7 +1,7 @@
 """The declared layout of every table that jobs read or write."""
 
 from candlewatch.config import CANDLE_KEY, MEASURES, REQUEST, SERIES
-from candlewatch.sources.tables import Layout
+from candlewatch.sources.tables import BY_RUNS, BY_SYMBOL, Layout, by_day
 
 _SERIES = "exchange string, symbol string"
 _REQUEST = f"run_id bigint, {_SERIES}"
@@ -28,18 +28,23 @@ MODEL_TREES = Layout(
     "tree_id bigint, model_name string,"
     " nodes array<struct<feature: string, threshold: float, yes_pos: int, no_pos: int, weight: double>>",
 )
+MODEL_FILES = Layout("model_files", "file_id bigint, file_name string, content string")
 PUMP_LABELS = Layout("pump_labels", f"label_id bigint, {_SERIES}, as_of timestamp, pumped int, labelled_at timestamp")
 
 # Candles. A history row's source is 'store', 'response' or 'export'; source_id is its id there.
-# Only stream_detect ever adds a second row for a candle, when a write with a lower id arrives later.
 
-HISTORY = Layout("history", f"{_CANDLE}, source string, source_id bigint, stored_at timestamp", CANDLE_KEY, "ts")
+HISTORY = Layout(
+    "history",
+    f"{_CANDLE}, source string, source_id bigint, stored_at timestamp, takes_over boolean",
+    CANDLE_KEY,
+    by_day(),
+)
 SETTLED_CANDLES = Layout(
-    "settled_candles", f"{_CANDLE}, candle_id bigint, is_closed boolean, first_id bigint", CANDLE_KEY, "ts"
+    "settled_candles", f"{_CANDLE}, candle_id bigint, is_closed boolean, first_id bigint", CANDLE_KEY, by_day()
 )
 NARROW_CANDLES = Layout("narrow_candles", _CANDLE.replace("double", "float"), CANDLE_KEY)
 LIVE_CANDLES = Layout("live_candles", STORED_CANDLES.schema, ("candle_id",))
-ARCHIVED_CANDLES = Layout("archived_candles", STORED_CANDLES.schema, ("candle_id",), "ts")
+ARCHIVED_CANDLES = Layout("archived_candles", STORED_CANDLES.schema, ("candle_id",), by_day())
 VALID_CANDLES = Layout("valid_candles", STORED_CANDLES.schema, ("candle_id",))
 
 # Quarantines and reports on ingestion.
@@ -50,19 +55,22 @@ INVALID_CANDLES = Layout(
     " bad_range boolean, off_hour boolean",
     ("candle_id",),
 )
+INGESTED_FILES = Layout(
+    "ingested_files",
+    "job string, input string, path string, size bigint, modified_at timestamp",
+    ("job", "input", "path", "size", "modified_at"),
+)
 MALFORMED_RESPONSES = Layout(
-    "malformed_responses", f"response_id bigint, {_REQUEST}, reason string, payload string", ("response_id",)
+    "malformed_responses", f"response_id bigint, {_REQUEST}, reason string, payload string", ("response_id",), BY_RUNS
 )
 REJECTED_LINES = Layout("rejected_lines", f"{CANDLE_EXPORTS.schema}, reason string", ("file_name", "line_id"))
 MISSING_MARKETS = Layout("missing_markets", f"{_REQUEST}, n_attempts bigint, reason string", REQUEST)
 INCOMPLETE_REQUESTS = Layout("incomplete_requests", f"{_REQUEST}, n_attempts bigint, n_received int", REQUEST)
 
-# Alerts. New ones have the layout of the stored ones, so either table can feed any reader.
+# Alerts. New ones have the columns of the stored ones, so either table can feed any reader. An alert's origin
+# is the profile that raised it, 'screened' or 'full', or 'stored' if it was merged in from the stored ones.
 
-ALERTS = Layout("alerts", STORED_ALERTS.schema, ("coin_name",))
-MERGED_ALERTS = Layout(
-    "merged_alerts", "symbol string, exchange string, detected_at timestamp, origin string", ("symbol",)
-)
+ALERTS = Layout("alerts", f"{STORED_ALERTS.schema}, origin string", ("coin_name",))
 FEED = Layout("feed", "value string", file_format="text")
 
 # Models.
@@ -74,8 +82,9 @@ CALIBRATIONS = Layout("calibrations", "model_name string, a double, b double", (
 
 # What the streams produce, and what they remember between batches.
 
-ACCEPTED_REQUESTS = Layout("accepted_requests", f"{_REQUEST}, response_id bigint", REQUEST)
-FAILED_REQUESTS = Layout("failed_requests", _REQUEST, REQUEST)
+ACCEPTED_REQUESTS = Layout("accepted_requests", f"{_REQUEST}, response_id bigint", REQUEST, BY_RUNS)
+FAILED_ATTEMPTS = Layout("failed_attempts", f"{_REQUEST}, attempts int", REQUEST, BY_RUNS)
+FAILED_REQUESTS = Layout("failed_requests", _REQUEST, REQUEST, BY_RUNS)
 FIRST_ALERTS = Layout(
     "first_alerts", "symbol string, exchange string, detected_at timestamp, alert_id bigint", ("symbol",)
 )
@@ -83,30 +92,43 @@ PEAKS = Layout(
     "peaks",
     "candle_id bigint, symbol string, exchange string, ts timestamp, volume double, passes boolean",
     ("candle_id",),
+    by_day(),
 )
+CURRENT_PEAKS = Layout("current_peaks", f"{PEAKS.schema}, batch_id bigint", ("symbol",), BY_SYMBOL)
 READY_SERIES = Layout("ready_series", f"{_SERIES}, candle_id bigint, ready_at timestamp, n_candles bigint", SERIES)
-SERIES_PROGRESS = Layout("series_progress", f"{_SERIES}, n_candles bigint, volume double, batch_id bigint", SERIES)
+SERIES_PROGRESS = Layout(
+    "series_progress", f"{_SERIES}, n_candles bigint, volume double, batch_id bigint", SERIES, BY_SYMBOL
+)
 WEEK_TOTALS = Layout(
     "week_totals",
     f"{_SERIES}, week_end timestamp, n_candles bigint, total_volume double, top_high double, bottom_low double,"
     " batch_id bigint",
     (*SERIES, "week_end"),
-    "week_end",
+    by_day("week_end"),
 )
 ARRIVAL_LAG = Layout(
     "arrival_lag",
     "exchange string, hour_start timestamp, n_writes bigint, n_open bigint, n_late bigint, max_lag_seconds bigint",
     ("exchange", "hour_start"),
 )
-FOLLOWED_ALERTS = Layout("followed_alerts", f"alert_id bigint, {_SERIES}, detected_at timestamp", ("alert_id",))
+FOLLOWED_ALERTS = Layout(
+    "followed_alerts", f"alert_id bigint, {_SERIES}, detected_at timestamp", ("alert_id",), by_day("detected_at")
+)
 _FOLLOWED = "ts timestamp, low double, close double, volume double"
-FOLLOWED_CANDLES = Layout("followed_candles", f"{_SERIES}, {_FOLLOWED}, candle_id bigint", CANDLE_KEY, "ts")
-ALERT_FOLLOWUP = Layout("alert_followup", f"{FOLLOWED_ALERTS.schema}, {_FOLLOWED}", ("alert_id", "ts"))
-DETECTION_PROGRESS = Layout("detection_progress", "open_hour bigint")
+FOLLOWED_CANDLES = Layout("followed_candles", f"{_SERIES}, {_FOLLOWED}, candle_id bigint", CANDLE_KEY, by_day())
+ALERT_FOLLOWUP = Layout("alert_followup", f"{FOLLOWED_ALERTS.schema}, {_FOLLOWED}", ("alert_id", "ts"), by_day())
+SPIKED_SYMBOLS = Layout("spiked_symbols", "symbol string", ("symbol",))
+# One row without a symbol, and one for each series that is flagged in the open hour so far.
+DETECTION_PROGRESS = Layout("detection_progress", f"open_hour bigint, {_SERIES}")
 
 TABLE_NAMES = frozenset(layout.name for layout in list(globals().values()) if isinstance(layout, Layout))
 
 
 def seen_candles(stream: str) -> Layout:
     """The candles that one stream has already counted, with the batch that brought each."""
-    return Layout(f"{stream}_seen", f"{_SERIES}, ts timestamp, batch_id bigint", CANDLE_KEY, "ts")
+    return Layout(f"{stream}_seen", f"{_SERIES}, ts timestamp, batch_id bigint", CANDLE_KEY, by_day())
+
+
+def resized_candles(hours: int) -> Layout:
+    """The history at a candle size of some hours."""
+    return Layout(f"candles_{hours}h", _CANDLE, CANDLE_KEY)

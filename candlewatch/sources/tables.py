@@ -4,35 +4,57 @@ Nothing here deletes or overwrites a file. Each table expects one writer at a ti
 """
 
 import secrets
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlewatch.functions.times import utc_date
+from candlewatch.functions.times import floor_div, utc_date
 from candlewatch.operators.joins import Measured, measured
 from candlewatch.session import checkpoint
 from candlewatch.sources import files
 
-DAY = "day"
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Sorts a table's rows into folders ``name=value``, so that a lookup or update opens only some."""
+
+    name: str
+    column: str
+    value_of: Callable[[Column], Column] = field(compare=False)
+
+    def value(self) -> Column:
+        """The part that a row belongs to."""
+        return self.value_of(F.col(self.column))
+
+
+def by_day(column: str = "ts") -> Partitioning:
+    """One part for each UTC date."""
+    return Partitioning("day", column, utc_date)
+
+
+# About a day of hourly fetch runs to a part, and a fixed number of parts for tables with a row for each coin.
+BY_RUNS = Partitioning("runs", "run_id", lambda run_id: floor_div(run_id, 24))
+BY_SYMBOL = Partitioning("bucket", "symbol", lambda symbol: F.pmod(F.xxhash64(symbol), F.lit(32)))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, columns and key, and the time column whose UTC date partitions it, if any."""
+    """A table's name, columns and key, and how it is partitioned, if at all."""
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    dated_by: str | None = None
+    parts: Partitioning | None = None
     file_format: str = "parquet"
 
 
 @dataclass(frozen=True)
-class _Table(ABC):
+class _Folder:
     spark: SparkSession
     path: str
     layout: Layout
@@ -41,28 +63,35 @@ class _Table(ABC):
         """Whether a write was ever started."""
         return bool(files.matching(self.spark, self.path))
 
-    @abstractmethod
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The table's content or, if it is dated, that of some ``days``. Empty before the first write."""
-
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """What the table holds for the days that ``rows`` belong to. The calendar bounds their number."""
-        if not (self.layout.dated_by and self.exists()):
-            return self.read()
-        return self.read([day for (day,) in rows.select(utc_date(self.layout.dated_by)).distinct().collect()])
-
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return files.empty(self.spark, self.layout.schema)
-        return self.spark.read.load(paths, self.layout.file_format, self.layout.schema).drop(DAY)
+        rows = self.spark.read.load(paths, self.layout.file_format, self.layout.schema)
+        return rows.drop(self.layout.parts.name) if self.layout.parts else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        fields = StructType.fromDDL(self.layout.schema)
+        fields, parts = StructType.fromDDL(self.layout.schema), self.layout.parts
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
-        if self.layout.dated_by is None:
+        if parts is None:
             return rows.write.format(self.layout.file_format)
-        by_day = rows.withColumn(DAY, utc_date(self.layout.dated_by)).hint("rebalance", DAY)
-        return by_day.write.format(self.layout.file_format).partitionBy(DAY)
+        sorted_out = rows.withColumn(parts.name, parts.value()).hint("rebalance", parts.name)
+        return sorted_out.write.format(self.layout.file_format).partitionBy(parts.name)
+
+
+class _Table(_Folder, ABC):
+    @abstractmethod
+    def read(self, parts: Collection | None = None) -> DataFrame:
+        """The table's content or, if it is partitioned, that of some ``parts``. Empty before the first write."""
+
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """What the table holds in the parts that ``rows`` belong to. The calendar bounds their number."""
+        if not (self.layout.parts and self.exists()):
+            return self.read()
+        return self.read([part for (part,) in rows.select(self.layout.parts.value()).distinct().collect()])
+
+    def read_near(self, wanted: Measured) -> DataFrame:
+        """The rows that have the keys of ``wanted``. If those are very many, also the others of their parts."""
+        return wanted.narrow(self.read_parts_of(wanted.rows), *self.layout.key)
 
 
 class AppendTable(_Table):
@@ -71,13 +100,14 @@ class AppendTable(_Table):
     A stopped write leaves some of its rows or none; writing again adds exactly the rest.
     """
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        folders = [self.path] if days is None else [f"{self.path}/{DAY}={day}" for day in days]
+    def read(self, parts: Collection | None = None) -> DataFrame:
+        folders = [self.path] if parts is None else [f"{self.path}/{self.layout.parts.name}={part}" for part in parts]
         return self._scan([found for folder in folders for found in files.matching(self.spark, folder)])
 
-    def read_near(self, wanted: Measured) -> DataFrame:
-        """The rows that have the keys of ``wanted``. If those are very many, also the others of their days."""
-        return wanted.narrow(self.read_days_of(wanted.rows), *self.layout.key)
+    def parts(self) -> list[str]:
+        """The parts that have been written, in name order."""
+        folders = files.matching(self.spark, f"{self.path}/{self.layout.parts.name}=*")
+        return sorted({folder.rpartition("=")[2] for folder in folders})
 
     def append(self, rows: DataFrame) -> None:
         """Write rows that are known to be new."""
@@ -86,19 +116,23 @@ class AppendTable(_Table):
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").save(self.path)
 
+    def append_and_return(self, rows: DataFrame) -> DataFrame:
+        """Like ``append``, for rows that were computed from this table. If there are none, no file is added."""
+        added = checkpoint(rows)
+        if not (self.exists() and added.isEmpty()):
+            self.append(added)
+        return added
+
     def add(self, rows: DataFrame) -> None:
-        """Write the rows whose key the table lacks. ``rows`` must hold each key once."""
+        """Write the rows that are ``absent``. ``rows`` must hold each key once."""
         if self.exists():
             self.add_and_return(rows)
         else:
             self.append(rows)
 
     def add_and_return(self, rows: DataFrame) -> DataFrame:
-        """Like ``add``, and return the rows that were new. If there are none, no file is added."""
-        added = checkpoint(self.absent(rows))
-        if not (self.exists() and added.isEmpty()):
-            self.append(added)
-        return added
+        """Like ``add``, and return the rows that were new."""
+        return self.append_and_return(self.absent(rows))
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the table lacks."""
@@ -113,15 +147,15 @@ class SnapshotTable(_Table):
     """A folder of numbered versions, of which readers see the newest that Spark marked complete.
 
     Replacing the content is therefore atomic, and a version may be computed from the one before it.
-    In a dated table a version replaces only the days that it holds, so an update costs what it touches.
+    In a partitioned table a version replaces only the parts that it holds, so an update costs what it touches.
     """
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        if not self.layout.dated_by:
+    def read(self, parts: Collection | None = None) -> DataFrame:
+        if not self.layout.parts:
             return self._scan(self.versions()[-1:])
-        newest = self._newest_version_by_day()
-        wanted = newest.keys() if days is None else newest.keys() & set(map(str, days))
-        return self._scan([f"{newest[day]}/{DAY}={day}" for day in sorted(wanted)])
+        newest = self._newest_version_by_part()
+        wanted = newest.keys() if parts is None else newest.keys() & set(map(str, parts))
+        return self._scan([f"{newest[part]}/{self.layout.parts.name}={part}" for part in sorted(wanted)])
 
     def publish(self, rows: DataFrame) -> None:
         """Write the next version."""
@@ -137,13 +171,31 @@ class SnapshotTable(_Table):
 
     def superseded(self) -> list[str]:
         """The complete versions that no new reader will use, and that retention may therefore remove."""
-        return sorted(set(self.versions()[:-1]) - set(self._newest_version_by_day().values()))
+        in_use = self._newest_version_by_part().values() if self.layout.parts else ()
+        return sorted(set(self.versions()[:-1]) - set(in_use))
 
     def versions(self) -> list[str]:
         """The folders of the complete versions, oldest first."""
         return [mark.removesuffix("/_SUCCESS") for mark in files.matching(self.spark, f"{self.path}/v[0-9]*/_SUCCESS")]
 
-    def _newest_version_by_day(self) -> dict[str, str]:
-        complete = set(self.versions())
-        copies = (path.rpartition(f"/{DAY}=") for path in files.matching(self.spark, f"{self.path}/v[0-9]*/{DAY}=*"))
-        return {day: version for version, _, day in copies if version in complete}
+    def _newest_version_by_part(self) -> dict[str, str]:
+        complete, marker = set(self.versions()), f"/{self.layout.parts.name}="
+        copies = (path.rpartition(marker) for path in files.matching(self.spark, f"{self.path}/v[0-9]*{marker}*"))
+        return {part: version for version, _, part in copies if version in complete}
+
+
+class Export(_Folder):
+    """Files for a reader that knows one fixed path, the subfolder ``current``.
+
+    New files are written aside and then swapped in by two renames, so that the reader never sees a mix.
+    The export that they replace is kept under ``_earlier``.
+    """
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the current export, and return them as read back."""
+        name, current = uuid.uuid4().hex, f"{self.path}/current"
+        self._writer(rows).save(f"{self.path}/_drafts/{name}")
+        if files.matching(self.spark, current):
+            files.rename(self.spark, current, f"{self.path}/_earlier/{name}")
+        files.rename(self.spark, f"{self.path}/_drafts/{name}", current)
+        return self._scan([current])

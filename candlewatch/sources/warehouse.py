@@ -1,8 +1,8 @@
 """One place that knows where every table is and hands it out under the analysis names."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from candlewatch.config import CANDLE_KEY, MEASURES
 from candlewatch.functions.market import finite_or_null
+from candlewatch.functions.times import instant
+from candlewatch.operators.history import time_span
 from candlewatch.session import fresh_folder
 from candlewatch.sources import files, layouts
-from candlewatch.sources.tables import AppendTable, Layout, SnapshotTable
+from candlewatch.sources.history import HistoryTable
+from candlewatch.sources.tables import AppendTable, Export, Layout, SnapshotTable
 
-_AFTER_EVERY_WRITE = 2**63 - 1
+BEFORE_EVERY_WRITE = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -27,11 +30,14 @@ class Locations:
             job makes a trial run into a new folder under ``spark.checkpoint.dir``.
         tables: paths of single tables that lie elsewhere. An input may be another job's output table.
             ``None`` stands for an input without rows, such as a raw store that was loaded and retired.
+        settled: read candles as ``upsert_open_candles`` has settled them, so that the finished candle counts
+            instead of the first write. Candles that it has not yet merged are read as usual.
     """
 
     data: str
     output: str | None = None
     tables: Mapping[str, str | None] = field(default_factory=dict)
+    settled: bool = False
 
     def __post_init__(self) -> None:
         if unknown := self.tables.keys() - layouts.TABLE_NAMES:
@@ -52,22 +58,10 @@ def canonical_alerts(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("alert_id", "exchange", "coin_name AS symbol", "ts AS detected_at")
 
 
-def as_stored_alerts(alerts: DataFrame) -> DataFrame:
-    """New alerts in the alert table's layout. The id follows from the alert, so a rerun gives the same one."""
-    alert_id = "xxhash64(symbol, exchange, detected_at) AS alert_id"
-    return alerts.selectExpr(alert_id, "detected_at AS ts", "exchange", "symbol AS coin_name")
-
-
-def as_history(candles: DataFrame, source: str, id_column: str) -> DataFrame:
-    """Candles in the history table's layout, with a note of where they came from."""
-    stored_at = "stored_at" if "stored_at" in candles.columns else "CAST(NULL AS timestamp) AS stored_at"
-    return candles.selectExpr(*CANDLE_KEY, *MEASURES, f"'{source}' AS source", f"{id_column} AS source_id", stored_at)
-
-
-def history_writes(history: DataFrame) -> DataFrame:
-    """History rows as writes. Fetched and imported candles rank behind every write of the store."""
-    candle_id = f"if(source = 'store', source_id, {_AFTER_EVERY_WRITE}) AS candle_id"
-    return history.selectExpr(*CANDLE_KEY, *MEASURES, candle_id, "stored_at")
+def as_alert_rows(alerts: DataFrame, origin: str) -> DataFrame:
+    """Alerts in the alert table's layout. A new one's id follows from the alert, so a rerun gives the same."""
+    alert_id = "alert_id" if "alert_id" in alerts.columns else "xxhash64(symbol, exchange, detected_at) AS alert_id"
+    return alerts.selectExpr(alert_id, "detected_at AS ts", "exchange", "symbol AS coin_name", f"'{origin}' AS origin")
 
 
 class Warehouse:
@@ -78,6 +72,8 @@ class Warehouse:
         self._locations = where if isinstance(where, Locations) else Locations(str(where))
         self._output = (self._locations.output or fresh_folder(spark)).rstrip("/")
         self._inputs: dict[str, DataFrame] = {}
+        self.is_trial = not self._locations.output
+        self.history = HistoryTable(spark, self.output_path(layouts.HISTORY.name), layouts.HISTORY)
 
     def input(self, layout: Layout) -> DataFrame:
         """An input table, checked against its declared schema. A run sees one listing of its files."""
@@ -89,6 +85,15 @@ class Warehouse:
             self._inputs[layout.name] = self.spark.read.schema(layout.schema).parquet(path)
         return self._inputs[layout.name]
 
+    def input_files(self, layout: Layout) -> DataFrame:
+        """The files of an input table as of now: the ``input``'s name, ``path``, ``size`` and ``modified_at``."""
+        path = self._input_path(layout)
+        if path is None:
+            return files.empty(self.spark, layouts.INGESTED_FILES.schema).drop("job")
+        described = ("file_path AS path", "file_size AS size", "file_modification_time AS modified_at")
+        listed = self.spark.read.format("binaryFile").load(path).select("_metadata")
+        return listed.select("_metadata.*").selectExpr(f"'{layout.name}' AS input", *described)
+
     def input_stream(self, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of its arriving files, oldest first."""
         path = self._input_path(layout)
@@ -110,6 +115,10 @@ class Warehouse:
         """An output table whose content is replaced."""
         return SnapshotTable(self.spark, self.output_path(layout.name), layout)
 
+    def export(self, layout: Layout) -> Export:
+        """An output for readers outside Spark."""
+        return Export(self.spark, self.output_path(layout.name), layout)
+
     def output_path(self, name: str) -> str:
         """The folder of an output table or of a stream's checkpoint."""
         return self._locations.tables.get(name) or f"{self._output}/{name}"
@@ -119,23 +128,36 @@ class Warehouse:
         """Every write of the raw store, repeats included."""
         return canonical_writes(self.input(layouts.STORED_CANDLES))
 
-    def writes(self, days: Collection[date] | None = None) -> DataFrame:
-        """Everything known about candles: the raw store and the history table, read for ``days`` if given."""
+    def writes(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """Everything known about candles: the raw store and the history table.
+
+        With a first or last time, only the history's folders of the days between them are listed.
+        """
         columns = (*CANDLE_KEY, *MEASURES, "candle_id")
         writes = self.store.selectExpr(*columns)
-        history = self.appended(layouts.HISTORY)
-        if not history.exists():
-            return writes
-        return writes.unionByName(history_writes(history.read(days)).selectExpr(*columns))
+        if self.history.exists():
+            days = self.history.days(since, until) if since or until else None
+            writes = writes.union(self.history.writes(days).selectExpr(*columns))
+        if self._locations.settled:
+            settled = self.snapshot(layouts.SETTLED_CANDLES).read().withColumn("candle_id", F.lit(BEFORE_EVERY_WRITE))
+            writes = writes.union(settled.selectExpr(*columns))
+        writes = writes.filter(F.col("ts") >= instant(since)) if since else writes
+        return writes.filter(F.col("ts") <= instant(until)) if until else writes
+
+    def latest_time(self) -> datetime:
+        """The time of the latest candle. Of the history, only the last day is read."""
+        return time_span(self.store.select("ts").union(self.history.read(self.history.parts()[-1:]).select("ts"))).last
 
     def alerts(self) -> DataFrame:
         """Every recorded alert: the stored ones and those that jobs raised since. Either may be absent."""
-        raised = self.appended(layouts.ALERTS)
-        stored = self._input_path(layouts.STORED_ALERTS)
-        alerts = raised.read()
-        if stored not in (None, raised.path) and files.matching(self.spark, stored):
-            alerts = alerts.unionByName(self.input(layouts.STORED_ALERTS))
-        return canonical_alerts(alerts)
+        table, stored = self.appended(layouts.ALERTS), self._input_path(layouts.STORED_ALERTS)
+        if stored in (None, table.path) or not files.matching(self.spark, stored):
+            return canonical_alerts(table.read())
+        return self.raised_alerts().union(canonical_alerts(self.input(layouts.STORED_ALERTS)))
+
+    def raised_alerts(self) -> DataFrame:
+        """The alerts that jobs raised, without the copies of stored ones that a merge put beside them."""
+        return canonical_alerts(self.appended(layouts.ALERTS).read().filter("origin IS DISTINCT FROM 'stored'"))
 
     def _input_path(self, layout: Layout) -> str | None:
         if layout.name not in self._locations.tables:

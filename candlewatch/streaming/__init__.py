@@ -1,6 +1,6 @@
 """Structured Streaming jobs over folders of arriving files.
 
 Candles may come days late and repeats later still, so no watermark could ever drop a key. Jobs that
-must remember every candle therefore look it up in a table partitioned by day, of which a batch reads
-only the days it touches. Spark's state store holds only state that is small: counters and bit masks.
+must remember every candle or request therefore look it up in a partitioned table, of which a batch reads
+only the parts it touches. Spark's state store holds only the counters of each exchange and hour.
 """

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewatch.config import CANDLE_KEY, DAY_HOURS
+from candlewatch.config import CANDLE_KEY, DAY_HOURS, SERIES
 from candlewatch.functions.times import plus_hours
 from candlewatch.operators.alerts import DETECTION, first_alerts
 from candlewatch.operators.history import first_writes
 from candlewatch.operators.intervals import Stretch, over_stretches
-from candlewatch.session import checkpoint, concurrently
+from candlewatch.operators.joins import Measured, measured
+from candlewatch.session import concurrently
 from candlewatch.sources import layouts
+from candlewatch.sources.tables import AppendTable
 from candlewatch.sources.warehouse import Warehouse, Where, canonical_alerts
 from candlewatch.streaming.candles import arriving_writes
 from candlewatch.streaming.runner import CATCH_UP, Pace, run_stream
@@ -46,18 +48,17 @@ def stream_alert_followup(spark: SparkSession, where: Where, *, pace: Pace = CAT
         writes = batch.filter("alert_id IS NULL").drop("alert_id", "detected_at")
         alerts, candles = concurrently(
             spark,
-            lambda: checkpoint(known_alerts.absent(raised)),
-            lambda: checkpoint(known_candles.absent(first_writes(writes))),
+            lambda: measured(known_alerts.absent(raised)),
+            lambda: measured(known_candles.absent(first_writes(writes))),
         )
 
-        ends = F.explode(F.array("detected_at", plus_hours("detected_at", DAY_HOURS))).alias("ts")
-        earlier_candles = known_candles.read_days_of(alerts.select(ends))
-        found = _follow(alerts, candles.unionByName(earlier_candles))
+        earlier_candles = _within_reach(known_candles, alerts, "detected_at", DAY_HOURS)
+        found = _follow(alerts.rows, candles.rows.unionByName(earlier_candles))
         if known_alerts.exists():
-            found = found.unionByName(_follow(known_alerts.read(), candles))
+            found = found.unionByName(_follow(_within_reach(known_alerts, candles, "ts", -DAY_HOURS), candles.rows))
         # Both sides are noted as known only once their matches are safe.
         matches.add(found)
-        concurrently(spark, lambda: known_alerts.append(alerts), lambda: known_candles.append(candles))
+        concurrently(spark, lambda: known_alerts.append(alerts.rows), lambda: known_candles.append(candles.rows))
 
     writes = arriving_writes(tables, pace).select(*CANDLE_KEY, "candle_id", "low", "close", "volume")
     both = writes.unionByName(_arriving_alerts(tables, pace), allowMissingColumns=True)
@@ -69,5 +70,11 @@ def _arriving_alerts(tables: Warehouse, pace: Pace) -> DataFrame:
     return canonical_alerts(tables.input_stream(layouts.STORED_ALERTS, pace.files_per_batch))
 
 
+def _within_reach(known: AppendTable, arrived: Measured, time: str, hours: int) -> DataFrame:
+    """What is known of the arrived rows' series, on the days of their ``time`` and of that plus ``hours``."""
+    ends = F.explode(F.array(time, plus_hours(time, hours))).alias(known.layout.parts.column)
+    return arrived.narrow(known.read_parts_of(arrived.rows.select(ends)), *SERIES)
+
+
 def _follow(alerts: DataFrame, candles: DataFrame) -> DataFrame:
     return over_stretches(candles, alerts, _DAY_AFTER_ALERT, lambda pairs: pairs)

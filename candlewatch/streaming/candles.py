@@ -13,25 +13,23 @@ from candlewatch.operators.skew import per_symbol
 from candlewatch.operators.windows import first_by, with_running_minima, with_running_sums
 from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
-from candlewatch.sources.warehouse import Warehouse, Where, as_history, canonical_writes
+from candlewatch.sources.history import as_history
+from candlewatch.sources.warehouse import BEFORE_EVERY_WRITE, Warehouse, Where, canonical_writes
 from candlewatch.streaming.runner import CATCH_UP, BatchHandler, Pace, run_stream
 
 # A write is late if it is stored more than this long after its candle's hour began.
 LATE_AFTER = 2 * HOUR
 
-_BEFORE_EVERY_WRITE = -(2**63)
-
 
 def stream_candle_history(spark: SparkSession, where: Where, *, pace: Pace = CATCH_UP) -> DataFrame:
     """Add arriving candles to the history, once each however late, and return its rows with the late ones marked."""
     tables = Warehouse(spark, where)
-    history = tables.appended(layouts.HISTORY)
 
     def store(batch: DataFrame, _: int) -> None:
-        history.add(as_history(first_writes(batch), "store", "candle_id"))
+        tables.history.add(as_history(first_writes(batch), "store", "candle_id"))
 
     run_stream(tables, "stream_candle_history", arriving_writes(tables, pace), store, pace)
-    stored = history.read().filter("source = 'store'").withColumn("is_late", elapsed("ts", "stored_at") > LATE_AFTER)
+    stored = tables.history.candles("store").withColumn("is_late", elapsed("ts", "stored_at") > LATE_AFTER)
     return stored.selectExpr(*CANDLE_KEY, *MEASURES, "source_id AS candle_id", "is_late")
 
 
@@ -40,17 +38,24 @@ def stream_peak_screen(
 ) -> DataFrame:
     """Follow each coin's busiest hour, and append every new peak with its screen result to ``peaks``."""
     tables = Warehouse(spark, where)
-    peaks = tables.appended(layouts.PEAKS)
-    rank = F.struct(F.expr("-volume"), "ts", exchange_rank(profile.exchanges), "exchange", "candle_id")
+    peaks, current = tables.appended(layouts.PEAKS), tables.snapshot(layouts.CURRENT_PEAKS)
+    rank = F.struct(F.expr("-volume"), "ts", exchange_rank(profile.preference), "exchange", "candle_id")
 
     def records(candles: DataFrame) -> DataFrame:
         ranked = with_running_minima(candles, ["symbol"], "candle_id", {"peak": rank})
         return ranked.filter("candle_id = peak.candle_id").drop("peak")
 
-    def report(candles: DataFrame, _: int) -> None:
-        # The peaks reported so far include each symbol's current one, so they are all the state there is.
-        contenders = candles.filter("volume IS NOT NULL").unionByName(peaks.read())
-        peaks.add(per_symbol(contenders, records, ["candle_id"]))
+    def report(candles: DataFrame, batch_id: int) -> None:
+        symbols = measured(candles.select("symbol").distinct())
+        standing = current.read_near(symbols)
+        if _has_batch(standing, batch_id):
+            return
+        contenders = candles.filter("volume IS NOT NULL").withColumn("batch_id", F.lit(batch_id)).unionByName(standing)
+        new = measured(per_symbol(contenders, records, ["candle_id"]).filter(f"batch_id = {batch_id}"))
+        # The batch is noted in the current peaks only once its reports are safe.
+        peaks.add(new.rows)
+        unbeaten = current.read_parts_of(new.rows).join(new.join_side(), "symbol", "left_anti")
+        current.publish(unbeaten.unionByName(first_by(new.rows, ["symbol"], F.desc("candle_id"))))
 
     writes = arriving_writes(tables, pace).select(*CANDLE_KEY, "candle_id", "volume", is_spike(profile).alias("passes"))
     _run_on_new_candles(tables, "stream_peak_screen", writes, report, pace)
@@ -70,10 +75,10 @@ def stream_series_readiness(
         return first_by(eligible, SERIES, "candle_id").filter("ready_at IS NOT NULL")
 
     def announce(candles: DataFrame, batch_id: int) -> None:
-        earlier = progress.read()
+        earlier = progress.read_parts_of(candles)
         if _has_batch(earlier, batch_id):
             return
-        carried = earlier.drop("batch_id").withColumn("candle_id", F.lit(_BEFORE_EVERY_WRITE))
+        carried = earlier.drop("batch_id").withColumn("candle_id", F.lit(BEFORE_EVERY_WRITE))
         rows = candles.withColumn("n_candles", F.lit(1)).unionByName(carried, allowMissingColumns=True)
         ready.add(per_symbol(rows, first_ready, ["exchange", "candle_id"]))
         totals = rows.groupBy(*SERIES).agg(F.expr("sum(n_candles) AS n_candles"), F.expr("sum(volume) AS volume"))
@@ -96,7 +101,7 @@ def stream_week_totals(spark: SparkSession, where: Where, *, pace: Pace = CATCH_
         days = candles.withColumn("n_candles", F.lit(1)).groupBy(*SERIES, period_number("ts", DAY).alias("day"))
         weeks = days.agg(*merged).selectExpr("*", f"explode(sequence(day + 1, day + {WEEK_HOURS // DAY_HOURS})) AS end")
         added = weeks.selectExpr(*SERIES, f"timestamp_micros(end * {DAY}) AS week_end", *merges)
-        earlier = totals.read_days_of(added)
+        earlier = totals.read_parts_of(added)
         if not _has_batch(earlier, batch_id):
             updated = added.unionByName(earlier.drop("batch_id")).groupBy(*SERIES, "week_end").agg(*merged)
             totals.publish(updated.withColumn("batch_id", F.lit(batch_id)))

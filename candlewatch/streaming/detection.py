@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewatch.config import CANDLE_KEY, CURRENT_MODEL, SCREENED, Profile
+from candlewatch.config import CURRENT_MODEL, SCREENED, Profile
+from candlewatch.functions.market import is_spike
 from candlewatch.functions.times import HOUR, hour_start, period_number
 from candlewatch.models.trees import TreeModel, flagged
+from candlewatch.operators.alerts import never_alerted
 from candlewatch.operators.history import leading_writes
-from candlewatch.operators.joins import measured
+from candlewatch.operators.joins import Measured, measured
 from candlewatch.operators.replay import hourly_features
 from candlewatch.operators.windows import first_by
 from candlewatch.plans.detection import load_model, record_alerts
 from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
-from candlewatch.sources.warehouse import Warehouse, Where, as_history, canonical_alerts, history_writes
+from candlewatch.sources.history import as_history
+from candlewatch.sources.warehouse import Warehouse, Where
 from candlewatch.streaming.candles import arriving_writes
 from candlewatch.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -25,68 +28,77 @@ def stream_detect(
     model_name: str = CURRENT_MODEL,
     pace: Pace = CATCH_UP,
     profile: Profile = SCREENED,
-    close_last_hour: bool = True,
+    close_last_hour: bool = False,
 ) -> DataFrame:
     """Store arriving candles and judge the history after each hour of them, raising one alert per coin.
 
-    Files must arrive in ``stored_at`` order. An hour is complete once a write of a later hour is seen.
-    A catch-up also closes its last hour; turn ``close_last_hour`` off if more of that hour may follow.
-    Returns every alert that jobs have raised.
+    Files must arrive in ``stored_at`` order. An hour is complete once a write of a later hour is seen, so
+    a catch-up leaves its last hour open for the next one. Set ``close_last_hour`` if nothing more of that
+    hour will come. A trial run, which has no next one, always closes it. Returns every alert that jobs raised.
     """
     tables = Warehouse(spark, where)
     detector = _HourlyDetector(tables, load_model(tables, model_name), profile)
     run_stream(tables, "stream_detect", arriving_writes(tables, pace), detector.take_batch, pace)
-    if close_last_hour and not pace.every:
+    if (close_last_hour or tables.is_trial) and not pace.every:
         detector.close_open_hour()
-    return canonical_alerts(tables.appended(layouts.ALERTS).read()).select("symbol", "exchange", "detected_at")
+    return tables.raised_alerts().select("symbol", "exchange", "detected_at")
 
 
 class _HourlyDetector:
-    """Judges all the hours that a batch completes, and notes in a table which hour is still open."""
+    """Judges the hours of each batch, for just the coins whose verdict the batch can change.
+
+    Between batches it keeps the coins that ever spiked, the hour that is still open, and that hour's flags.
+    """
 
     def __init__(self, tables: Warehouse, model: TreeModel, profile: Profile) -> None:
         self._spark = tables.spark
         self._tables = tables
         self._model = model
         self._profile = profile
-        self._history = tables.appended(layouts.HISTORY)
+        self._spiked = tables.appended(layouts.SPIKED_SYMBOLS)
         self._progress = tables.snapshot(layouts.DETECTION_PROGRESS)
-        self._held_back: DataFrame | None = None
 
     def take_batch(self, writes: DataFrame, _: int) -> None:
-        self._held_back = None
-        span = writes.select(period_number(F.min("stored_at"), HOUR), period_number(F.max("stored_at"), HOUR))
-        arrivals, was_open, _ = concurrently(self._spark, span.first, self._open_hour, lambda: self._store(writes))
-        hours = [hour for hour in (*arrivals, was_open) if hour is not None]
-        if not hours:
+        noted = self._progress.read()
+        was_open = [row.open_hour for row in noted.take(1)]
+        # The first batch also takes note of the spikes in a history that other jobs have filled.
+        unscreened = writes if was_open else writes.unionByName(self._tables.history.writes())
+        arrivals, suspects, _ = concurrently(
+            self._spark,
+            writes.select(period_number("stored_at", HOUR)).distinct().collect,
+            lambda: self._suspects(unscreened),
+            lambda: self._tables.history.add(as_history(leading_writes(writes), "store", "candle_id")),
+        )
+        if not arrivals:
             return
-        open_hour = max(hours)
-        found = self._first_flags(min(hours), open_hour)
-        record_alerts(self._tables, found.filter(f"hour < {open_hour}"))
-        self._progress.publish(self._spark.sql(f"SELECT {open_hour} AS open_hour"))
-        self._held_back = found.filter(f"hour = {open_hour}")
+        hours = sorted({*was_open, *(hour for (hour,) in arrivals)})
+        standing = _open_flags(noted).join(suspects.join_side(), "symbol", "left_anti")
+        flags = self._first_flags(suspects, hours).unionByName(standing)
+        self._record(flags.filter(f"hour < {hours[-1]}"))
+        marker = self._spark.sql(f"SELECT {hours[-1]} AS hour")
+        still_open = flags.filter(f"hour = {hours[-1]}").unionByName(marker, allowMissingColumns=True)
+        self._progress.publish(still_open.withColumnRenamed("hour", "open_hour"))
 
     def close_open_hour(self) -> None:
-        if self._held_back is not None:
-            record_alerts(self._tables, self._held_back)
-        elif (hour := self._open_hour()) is not None:
-            record_alerts(self._tables, self._first_flags(hour, hour))
-
-    def _open_hour(self) -> int | None:
-        noted = self._progress.read().first()
-        return noted.open_hour if noted else None
-
-    def _store(self, writes: DataFrame) -> None:
-        """Append new candles, and the rare write that comes later with a lower id and so takes over."""
-        leading = as_history(leading_writes(writes), "store", "candle_id")
-        if self._history.exists():
-            arrived = measured(leading)
-            stored = history_writes(self._history.read_near(arrived))
-            lowest = arrived.join_side(stored.groupBy(*CANDLE_KEY).agg(F.expr("min(candle_id) AS lowest")))
-            leading = arrived.rows.join(lowest, list(CANDLE_KEY), "left").filter("lowest IS NULL OR source_id < lowest")
-        self._history.append(leading)
-
-    def _first_flags(self, first_hour: int, last_hour: int) -> DataFrame:
-        features = hourly_features(history_writes(self._history.read()), self._profile, first_hour, last_hour)
-        flags = first_by(flagged(features, self._model).select("symbol", "exchange", "hour"), ["symbol"], "hour")
-        return checkpoint(flags.withColumn("detected_at", hour_start(F.col("hour"))))
+        flags = _open_flags(self._progress.read())
+        if not flags.isEmpty():
+            self._record(flags)
+
+    def _suspects(self, writes: DataFrame) -> Measured:
+        """The symbols of these writes that have spiked, now or earlier, and were never alerted."""
+        touched = measured(writes.groupBy("symbol").agg(F.bool_or(is_spike(self._profile)).alias("spikes")))
+        self._spiked.add(touched.rows.filter("spikes"))
+        spiked = self._spiked.read().join(touched.join_side(), "symbol", "left_semi")
+        return measured(never_alerted(spiked, touched.narrow(self._tables.alerts(), "symbol")))
+
+    def _first_flags(self, suspects: Measured, hours: list[int]) -> DataFrame:
+        writes = checkpoint(self._tables.history.writes().join(suspects.join_side(), "symbol", "left_semi"))
+        flags = flagged(hourly_features(writes, self._profile, hours), self._model)
+        return checkpoint(first_by(flags.select("symbol", "exchange", "hour"), ["symbol"], "hour"))
+
+    def _record(self, flags: DataFrame) -> None:
+        record_alerts(self._tables, flags.withColumn("detected_at", hour_start(F.col("hour"))), self._profile)
+
+
+def _open_flags(progress: DataFrame) -> DataFrame:
+    return progress.filter("symbol IS NOT NULL").selectExpr("symbol", "exchange", "open_hour AS hour")

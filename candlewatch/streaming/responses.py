@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from candlewatch.config import CANDLE_KEY, MAX_ATTEMPTS, MEASURES, REQUEST
 from candlewatch.functions.market import has_quote, on_exchanges
 from candlewatch.operators import responses
+from candlewatch.operators.joins import measured
 from candlewatch.operators.skew import spread
 from candlewatch.operators.windows import first_by
 from candlewatch.plans.ingestion import quarantine_malformed
 from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
-from candlewatch.sources.warehouse import Warehouse, Where, as_history
+from candlewatch.sources.history import as_history
+from candlewatch.sources.warehouse import Warehouse, Where
 from candlewatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -21,11 +23,11 @@ def stream_response_ingest(spark: SparkSession, where: Where, *, pace: Pace = CA
     Files must arrive in ``response_id`` order. Malformed payloads go to ``malformed_responses``.
     """
     tables = Warehouse(spark, where)
-    history, answered = tables.appended(layouts.HISTORY), tables.appended(layouts.ACCEPTED_REQUESTS)
+    history, answered = tables.history, tables.appended(layouts.ACCEPTED_REQUESTS)
 
     def accept(log: DataFrame) -> None:
         usable = log.filter(responses.is_usable() & on_exchanges() & has_quote())
-        answers = checkpoint(first_by(usable, REQUEST, "response_id").join(answered.read(), list(REQUEST), "left_anti"))
+        answers = checkpoint(answered.absent(first_by(usable, REQUEST, "response_id")))
         # A request is noted as answered only once its candles are safe.
         history.add(as_history(responses.requested_candles(answers), "response", "response_id"))
         answered.append(answers)
@@ -36,20 +38,26 @@ def stream_response_ingest(spark: SparkSession, where: Where, *, pace: Pace = CA
 
     arriving = tables.input_stream(layouts.FETCH_RESPONSES, pace.files_per_batch)
     run_stream(tables, "stream_response_ingest", arriving, ingest, pace)
-    return history.read().filter("source = 'response'").selectExpr(*CANDLE_KEY, *MEASURES, "source_id AS response_id")
+    return history.candles("response").selectExpr(*CANDLE_KEY, *MEASURES, "source_id AS response_id")
 
 
 def stream_failed_requests(spark: SparkSession, where: Where, *, pace: Pace = CATCH_UP) -> DataFrame:
     """Append a request to ``failed_requests`` as soon as all its attempts have failed. Any file order will do."""
     tables = Warehouse(spark, where)
-    failed = tables.appended(layouts.FAILED_REQUESTS)
-    log = responses.validate(tables.input_stream(layouts.FETCH_RESPONSES, pace.files_per_batch))
-    failures = log.filter(responses.counts_as_attempt() & F.isnull("n_received"))
-    # One bit per attempt number, so repeated log rows change nothing.
-    requests = failures.groupBy(*REQUEST).agg(F.expr("bit_or(shiftleft(1, attempt)) AS attempts"))
+    failed, remembered = tables.appended(layouts.FAILED_REQUESTS), tables.appended(layouts.FAILED_ATTEMPTS)
 
-    def report(changed: DataFrame, _: int) -> None:
-        failed.add(changed.filter(f"bit_count(attempts) = {MAX_ATTEMPTS}"))
+    def combined(masks: DataFrame) -> DataFrame:
+        return masks.groupBy(*REQUEST).agg(F.expr("bit_or(attempts) AS attempts"))
 
-    run_stream(tables, "stream_failed_requests", requests, report, pace, "update")
+    def report(batch: DataFrame, _: int) -> None:
+        failures = responses.validate(spread(batch)).filter(responses.counts_as_attempt() & F.isnull("n_received"))
+        # One bit per attempt number, so neither repeated log rows nor a repeated batch change anything.
+        arrived = measured(combined(failures.selectExpr(*REQUEST, "shiftleft(1, attempt) AS attempts")))
+        if arrived.n_rows:
+            so_far = combined(arrived.rows.unionByName(remembered.read_near(arrived)))
+            failed.add(so_far.filter(f"bit_count(attempts) = {MAX_ATTEMPTS}"))
+            remembered.append(arrived.rows)
+
+    arriving = tables.input_stream(layouts.FETCH_RESPONSES, pace.files_per_batch)
+    run_stream(tables, "stream_failed_requests", arriving, report, pace)
     return failed.read()

@@ -5,7 +5,7 @@ import math
 import random
 
 from candlewatch.config import FEATURES, MEASURES
-from tests.support import LEAP_MODEL, alert, at, candle, epoch_ms, listed, response, spike
+from tests.support import LEAP_MODEL, alert, at, candle, epoch_ms, listed, response, spike, xgboost_file
 
 HOURS = 360
 HOT = "HOT/USDT"
@@ -29,6 +29,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "fetch_responses": _responses(chance),
         "candle_exports": _exports(chance),
         "model_trees": LEAP_MODEL + [_tree(chance, name) for name in ("current", "candidate", "third") * 4],
+        "model_files": [dict(file_name="classifier.json", content=xgboost_file())],
         "pump_labels": _labels(chance),
     }
 

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewatch import Locations
-from candlewatch.config import MEASURES
+from candlewatch.config import FEATURES, MEASURES
 from candlewatch.session import HOT_ROWS
 from candlewatch.sources.tables import Layout
 
@@ -38,6 +38,7 @@ INPUTS = {
     | dict(attempt=_INT, error=_TEXT, payload=_TEXT, received_at=_TIME),
     "candle_exports": dict(line_id=_ID, file_name=_TEXT, line_text=_TEXT),
     "model_trees": dict(tree_id=_ID, model_name=_TEXT, nodes=pa.list_(_NODE)),
+    "model_files": dict(file_id=_ID, file_name=_TEXT, content=_TEXT),
     "pump_labels": dict(label_id=_ID, exchange=_TEXT, symbol=_TEXT, as_of=_TIME, pumped=_INT, labelled_at=_TIME),
 }
 
@@ -92,6 +93,27 @@ def stump(feature: str, threshold: float, below: float, above: float, name: str
 LEAP_MODEL = [stump("max_high", 1.0, -1.0, 1.0)]
 
 
+def xgboost_file(**changes) -> str:
+    """Two equal trees, each giving -2 without a leap in the high, 0.5 with one, and 3 if the volume leaps too."""
+    tree = {
+        "left_children": [3, -1, -1, -1, 1],
+        "right_children": [4, -1, -1, -1, 2],
+        "split_indices": [FEATURES.index("max_high"), 0, 0, 0, FEATURES.index("max_volume")],
+        "split_conditions": [1.0, 0.5, 3.0, -2.0, 64.0],
+        "split_type": [0] * 5,
+        "sum_hessian": [10.0, 1.0, 1.0, 8.0, 2.0],
+    }
+    model = {"gbtree_model_param": {"num_parallel_tree": "1"}, "trees": [tree, tree]}
+    learner = {
+        "attributes": {"best_iteration": "0"},
+        "feature_names": [name.title() for name in FEATURES],
+        "gradient_booster": {"name": "gbtree", "model": model},
+        "learner_model_param": {"base_score": "2E-1", "num_feature": "20"},
+        "objective": {"name": "binary:logistic"},
+    }
+    return json.dumps({"learner": learner | changes})
+
+
 def numbered(name: str, rows: Iterable[dict]) -> list[dict]:
     """The rows with the table's id filled in by position, where they have none."""
     first = next(iter(INPUTS[name]))

@@ -1,8 +1,12 @@
 """What the detection jobs write, and that stopping or repeating them does no harm."""
 
+import math
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 
-from candlewatch import Locations
+from candlewatch import FULL, SCREENED, Locations
 from candlewatch.models.trees import ModelError
 from candlewatch.plans import alerting, detection, store
 from candlewatch.sources import layouts
@@ -19,8 +23,10 @@ from tests.support import (
     response,
     rows,
     series,
+    spike,
     stop_before_writing,
     stump,
+    xgboost_file,
 )
 
 
@@ -67,7 +73,8 @@ def test_hourly_run_finishes_after_a_stop_between_its_writes(spark, tmp_path):
     assert column(written.alerts(), "symbol") == ["A/USDT"]
 
 
-def test_merging_alerts_again_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("detect_first", [False, True])
+def test_merged_alerts_are_in_the_one_alert_table(spark, tmp_path, detect_first):
     hidden_from_screen = [candle(0, "FULL/USDT", volume=1e9), *series("FULL/USDT", spike_at=9)]
     where = make_tables(
         tmp_path,
@@ -75,12 +82,83 @@ def test_merging_alerts_again_changes_nothing(spark, tmp_path):
         stored_alerts=[alert(3, "OLD/USDT"), alert(2, "OLD/USDT", "kucoin")],
         model_trees=LEAP_MODEL,
     )
+    if detect_first:
+        detection.detect_screened(spark, where)
     for _ in range(2):
         assert rows(detection.merge_alert_history(spark, where)) == [
             ("FULL/USDT", "mexc", at(169), "full"),
             ("OLD/USDT", "kucoin", at(2), "stored"),
             ("SCREENED/USDT", "mexc", at(169), "screened"),
         ]
+    retired = replace(where, tables={"stored_alerts": None})
+    assert column(alerting.alert_feed(spark, where), "pair") == ["FULLUSDT", "OLDUSDT", "OLDUSDT", "SCREENEDUSDT"]
+    assert column(alerting.alert_feed(spark, retired), "pair") == ["FULLUSDT", "OLDUSDT", "SCREENEDUSDT"]
+    assert rows(detection.detect_full(spark, where)) == []
+
+
+def test_a_spike_that_only_the_finished_candle_shows_is_found_among_settled_candles(spark, tmp_path):
+    candles = [*series(), candle(170, stored_at=at(170.1)), spike(170)]
+    where = make_tables(tmp_path, stored_candles=candles, model_trees=LEAP_MODEL)
+    store.upsert_open_candles(spark, where)
+    assert rows(detection.detect_screened(spark, where)) == []
+    assert rows(detection.detect_screened(spark, replace(where, settled=True))) == [("A/USDT", "mexc", at(170))]
+    assert column(alerting.alert_feed(spark, where), "pair") == ["AUSDT"]
+
+
+def test_a_classifier_file_raises_alerts_and_a_bad_one_writes_nothing(spark, tmp_path):
+    # The last two files are deliberately corrupted.
+    contents = {"classifier.json": xgboost_file(), "cut.json": xgboost_file()[:99], "text.pkl": "no pickle"}
+    where = make_tables(
+        tmp_path,
+        stored_candles=[*series(spike_at=9), *series("CALM"), candle(9, "THIN", high=4.0), *series("THIN")],
+        model_files=[dict(file_name=name, content=content) for name, content in contents.items()],
+    )
+    for bad in ({"model_file": "cut.json"}, {"model_file": "text.pkl"}, {"model_file": "x"}, {"model_path": "x.pkl"}):
+        with pytest.raises(ModelError):
+            detection.detect_with_external_model(spark, where, **bad)
+    assert not Path(where.output).exists()
+    probability = pytest.approx(1 / (1 + 4 * math.exp(-6)))
+    assert rows(detection.detect_with_external_model(spark, where)) == [("A/USDT", "mexc", at(169), probability)]
+    assert rows(detection.detect_with_external_model(spark, where, profile=FULL)) == []
+    assert column(alerting.alert_feed(spark, where), "pair") == ["AUSDT"]
+
+
+def test_chosen_exchanges_govern_both_ingest_and_detection(spark, tmp_path):
+    leap = payload(159, high=4.0, volume=50_000.0)
+    where = make_tables(
+        tmp_path,
+        stored_candles=[*series(exchange="aurora", hours=159), spike(9, "TIE"), *series("TIE", "aurora", 160, 9)],
+        fetch_responses=[response(leap, exchange="aurora", since=at(159)), response(payload(200), since=at(200))],
+        market_listings=[listed(), listed(exchange="aurora"), listed("UNASKED/USDT", "aurora")],
+        model_trees=LEAP_MODEL,
+    )
+    hourly = detection.hourly_run(spark, where.data, profile=replace(SCREENED, exchanges=("aurora",)))
+    assert rows(hourly) == [("A/USDT", "aurora", at(159))]
+    for detected_at in (at(159), None):
+        assert rows(detection.watch_chosen_exchanges(spark, where, exchanges=("aurora",))) == [
+            ("aurora", "A/USDT", 160, 1, 1.0, detected_at),
+            ("aurora", "TIE", 160, 0, None, None),
+        ]
+    written = Warehouse(spark, where)
+    assert rows(written.history.read(), "exchange", "ts") == [("aurora", at(159))]
+    assert column(written.snapshot(layouts.MISSING_MARKETS).read(), "symbol") == ["UNASKED/USDT"]
+    assert column(written.alerts(), "symbol") == ["A/USDT"]
+
+
+def test_larger_candles_catch_a_pump_that_spans_two_hours(spark, tmp_path):
+    climb = [candle(100, high=1.7, volume=9e3), candle(101, low=1.7, high=3.0, volume=9e3)]
+    candles = [*climb, *(row for row in series(hours=324) if row["ts"] not in (at(6), at(7), at(9))), spike(3, "SHORT")]
+    where = make_tables(tmp_path, stored_candles=candles, model_trees=LEAP_MODEL)
+    assert rows(detection.detect_screened(spark, where)) == []
+    for is_new in (True, False):
+        assert rows(detection.detect_at_candle_size(spark, where)) == [
+            ("mexc", "A/USDT", at(100), 161, 1, 1.0, is_new),
+            ("mexc", "SHORT", at(2), 1, 0, None, False),
+        ]
+    written = Warehouse(spark, where)
+    assert rows(written.alerts(), "symbol", "detected_at") == [("A/USDT", at(323))]
+    resized = written.snapshot(layouts.resized_candles(2)).read().filter("high = 3")
+    assert rows(resized) == [("mexc", "A/USDT", at(100), 1.0, 3.0, 0.9, 1.0, 18_000)]
 
 
 @pytest.mark.parametrize(("name", "message"), [("absent", "missing"), ("current", "unknown features: median_high")])

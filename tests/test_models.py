@@ -1,6 +1,5 @@
 """Scoring with trees, and with models that were trained elsewhere. The models are made up."""
 
-import json
 import math
 import struct
 
@@ -12,8 +11,8 @@ from candlewatch import Locations
 from candlewatch.config import FEATURES
 from candlewatch.models import trees, xgboost_json
 from candlewatch.models.trees import ModelError, Node, TreeModel
-from candlewatch.plans import scoring
-from tests.support import column, make_tables, rows, series
+from candlewatch.plans import alerting, detection, scoring
+from tests.support import column, make_tables, rows, series, xgboost_file
 
 MAX_HIGH = FEATURES.index("max_high")
 LEAP = 4.0 / 1.1 - 1
@@ -57,6 +56,9 @@ def test_a_pickled_classifier_gets_the_features_in_order(spark, two_series, tmp_
         path.write_bytes(cloudpickle.dumps(model))
         scored = scoring.score_with_external_model(spark, two_series, model_path=str(path))
         assert rows(scored, "symbol", "probability", "pumped") == list(zip(["CALM", "PUMP"], probabilities, [0, 1]))
+        where = Locations(two_series.data, str(path.with_suffix("")))
+        detection.detect_with_external_model(spark, where, model_path=str(path))
+        assert column(alerting.alert_feed(spark, where), "pair") == ["PUMP"]
 
 
 def onnx_logistic_model(weights: list[float], intercept: float) -> bytes:
@@ -106,26 +108,6 @@ def test_an_unknown_file_type_is_refused(spark, two_series, tmp_path):
         scoring.score_with_external_model(spark, two_series, model_path=str(tmp_path / "model.txt"))
 
 
-def xgboost_file(**changes) -> str:
-    tree = {
-        "left_children": [3, -1, -1, -1, 1],
-        "right_children": [4, -1, -1, -1, 2],
-        "split_indices": [MAX_HIGH, 0, 0, 0, FEATURES.index("max_volume")],
-        "split_conditions": [1.0, 0.5, 3.0, -2.0, 64.0],
-        "split_type": [0] * 5,
-        "sum_hessian": [10.0, 1.0, 1.0, 8.0, 2.0],
-    }
-    model = {"gbtree_model_param": {"num_parallel_tree": "1"}, "trees": [tree, tree]}
-    learner = {
-        "attributes": {"best_iteration": "0"},
-        "feature_names": [name.title() for name in FEATURES],
-        "gradient_booster": {"name": "gbtree", "model": model},
-        "learner_model_param": {"base_score": "2E-1", "num_feature": "20"},
-        "objective": {"name": "binary:logistic"},
-    }
-    return json.dumps({"learner": learner | changes})
-
-
 def test_an_imported_xgboost_model_scores_series(spark, two_series, tmp_path):
     (tmp_path / "model.json").write_text(xgboost_file())
     scoring.import_xgboost_model(spark, two_series, model_path=str(tmp_path / "model.json"))

@@ -30,7 +30,8 @@ def sweep(request, spark, sample_tables, tmp_path_factory):
     if kind == "awkward":
         session, folder = strained(spark), make_tables(tmp_path_factory.mktemp(kind), **awkward_tables()).data
     if kind == "empty":
-        folder = make_tables(tmp_path_factory.mktemp(kind), model_trees=awkward_tables()["model_trees"]).data
+        models = {name: table for name, table in awkward_tables().items() if name.startswith("model_")}
+        folder = make_tables(tmp_path_factory.mktemp(kind), **models).data
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
         selected = (case["name"] for case in cases if case["sweep"] == kind)

@@ -38,7 +38,10 @@ CANDLES, RESPONSES, ALERTS = "stored_candles", "fetch_responses", "stored_alerts
 STREAMS = {
     "stream_detect": ({CANDLES: "stored_at"}, [layouts.ALERTS, layouts.DETECTION_PROGRESS]),
     "stream_candle_history": ({CANDLES: "candle_id"}, [layouts.HISTORY]),
-    "stream_peak_screen": ({CANDLES: "candle_id"}, [layouts.PEAKS, layouts.seen_candles("stream_peak_screen")]),
+    "stream_peak_screen": (
+        {CANDLES: "candle_id"},
+        [layouts.PEAKS, layouts.CURRENT_PEAKS, layouts.seen_candles("stream_peak_screen")],
+    ),
     "stream_series_readiness": (
         {CANDLES: "candle_id"},
         [layouts.READY_SERIES, layouts.SERIES_PROGRESS, layouts.seen_candles("stream_series_readiness")],
@@ -46,7 +49,7 @@ STREAMS = {
     "stream_week_totals": ({CANDLES: "candle_id"}, [layouts.WEEK_TOTALS, layouts.seen_candles("stream_week_totals")]),
     "stream_arrival_lag": ({CANDLES: None}, [layouts.ARRIVAL_LAG]),
     "stream_response_ingest": ({RESPONSES: "response_id"}, [layouts.ACCEPTED_REQUESTS, layouts.MALFORMED_RESPONSES]),
-    "stream_failed_requests": ({RESPONSES: None}, [layouts.FAILED_REQUESTS]),
+    "stream_failed_requests": ({RESPONSES: None}, [layouts.FAILED_ATTEMPTS, layouts.FAILED_REQUESTS]),
     "stream_first_alerts": ({ALERTS: "ts"}, [layouts.FIRST_ALERTS]),
     "stream_alert_followup": (
         {CANDLES: "candle_id", ALERTS: None},
@@ -75,14 +78,14 @@ def replay(spark, name: str, folder: Path):
     for table in INPUTS:
         land(where, table, files[table][0] if table in files else tables[table])
     options = {"pace": Pace(files_per_batch=1)}
-    JOBS[name](spark, where, **options, **({"close_last_hour": False} if name == "stream_detect" else {}))
+    JOBS[name](spark, where, **options)
     for table, (_, *later) in files.items():
         for content in later:
             land(where, table, content)
     for layout in stops:
         with stop_before_writing(layout, under=where.output):
             JOBS[name](spark, where, **options)
-    return JOBS[name](spark, where, **options), where
+    return JOBS[name](spark, where, **options, **({"close_last_hour": True} if name == "stream_detect" else {})), where
 
 
 @pytest.fixture(scope="module")
@@ -103,13 +106,14 @@ def test_an_hour_is_judged_only_when_complete_and_alerts_are_permanent(spark, tm
     history = series("HIDDEN/USDT", hours=165) + series("KEPT/USDT", hours=165) + series("LAST/USDT", hours=165)
     opening = [*history, spike(165, "HIDDEN/USDT"), spike(165, "KEPT/USDT")]
     where = make_tables(tmp_path, stored_candles=opening, model_trees=LEAP_MODEL)
-    assert rows(stream_detect(spark, where, close_last_hour=False)) == []
+    assert rows(stream_detect(spark, where)) == []
 
     same_hour = candle(165, "HIDDEN/USDT", "aurora", candle_id=1000, volume=1e9, stored_at=at(166.5))
     next_hour = [candle(166, "KEPT/USDT", candle_id=1001, volume=1e9), spike(166, "LAST/USDT", candle_id=1002)]
     land(where, CANDLES, [same_hour, *next_hour])
-    assert rows(stream_detect(spark, where, close_last_hour=False)) == [("KEPT/USDT", "mexc", at(166))]
-    assert rows(stream_detect(spark, where)) == [("KEPT/USDT", "mexc", at(166)), ("LAST/USDT", "mexc", at(167))]
+    assert rows(stream_detect(spark, where)) == [("KEPT/USDT", "mexc", at(166))]
+    closed = stream_detect(spark, where, close_last_hour=True)
+    assert rows(closed) == [("KEPT/USDT", "mexc", at(166)), ("LAST/USDT", "mexc", at(167))]
 
 
 def test_replacing_a_peak_elsewhere_can_raise_an_alert(spark, tmp_path):
@@ -117,14 +121,14 @@ def test_replacing_a_peak_elsewhere_can_raise_an_alert(spark, tmp_path):
     its_replacement = candle(0, exchange="aurora", candle_id=800, stored_at=at(300))
     candles = [*series(spike_at=9), peak_for_a_while, its_replacement]
     where = make_tables(tmp_path, stored_candles=candles, model_trees=LEAP_MODEL)
-    assert rows(stream_detect(spark, where)) == [("A/USDT", "mexc", at(300))]
+    assert rows(stream_detect(spark, where, close_last_hour=True)) == [("A/USDT", "mexc", at(300))]
 
 
 def test_a_write_that_is_millennia_late_is_judged_when_it_arrives(spark, tmp_path):
     candles = series()
     candles[9] = spike(9, stored_at=at(60_000_000))
     where = make_tables(tmp_path, stored_candles=candles, model_trees=LEAP_MODEL)
-    assert rows(stream_detect(spark, where)) == [("A/USDT", "mexc", at(60_000_000))]
+    assert rows(stream_detect(spark, where, close_last_hour=True)) == [("A/USDT", "mexc", at(60_000_000))]
 
 
 def test_a_stream_with_an_interval_keeps_running_until_stopped(spark, tmp_path):

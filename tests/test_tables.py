@@ -131,8 +131,9 @@ def test_export_is_in_feed_order_across_files_and_replaces_the_earlier_one(spark
     land(where, "stored_alerts", [alert(48, "NEW/USDT", alert_id=99)])
     assert alerting.alert_feed_export(session, where).count() == 41
 
-    parts = sorted(Path(where.output, "feed", "v000000002").glob("part-*"))
+    parts = sorted(Path(where.output, "feed", "current").glob("part-*"))
     lines = [json.loads(line) for part in parts for line in part.read_text("utf-8").splitlines()]
     assert len(parts) > 1
+    assert [folder.name for folder in Path(where.output, "feed").glob("[!_]*")] == ["current"]
     assert lines[0] == ["NEWUSDT", "MEXC", "July 27, 2024 at 12:00 AM"]
     assert [pair for pair, _, _ in lines[1:]] == [f'"雲\n{hour}USDT' for hour in reversed(range(40))]
