@@ -2,23 +2,37 @@
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], n_bytes: int = 1 << 19, column: str = "text"
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``n_bytes`` in ``column``, to bound a task's working memory."""
+
+def text_slices(batches: Iterable[Rows], n_bytes: int = 1 << 19, column: str = "text") -> Iterator[Rows]:
+    """Cut texts, or rows with a text ``column``, into runs of about ``n_bytes``, to bound a task's working memory."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // n_bytes
+        texts = batch[column] if isinstance(batch, pa.RecordBatch) else batch
+        filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 
 
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``texts`` in a row, without a copy, and the offsets at which each starts and the last ends."""
+    texts = texts.cast(pa.large_binary())
+    edges = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def cut_bytes(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The reverse of ``flat_bytes``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection on uint64 in which every input bit sways every output bit."""
     # The multipliers and shifts of the SplitMix64 finalizer.

@@ -5,11 +5,10 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 
-from candlewatch.llm.batches import offsets_of
+from candlewatch.llm.batches import cut_bytes, flat_bytes, offsets_of
 from candlewatch.sources.files import read_small_file
 
 MAX_VOCABULARY_BYTES = 64 << 20
@@ -56,19 +55,14 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The token ids of each text, followed by ``end_of_text``. Special strings in a text are ordinary text."""
-        texts = texts.cast(pa.large_binary())
-        edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]
-        edges = edges - edges[0]
-
+        data, edges = flat_bytes(texts)
         # A space before ink starts a token whatever precedes it, so such words can be encoded in any order.
         starts_word = np.append((data[:-1] == ord(" ")) & self._is_ink[data[1:]], [False, False])[: len(data) + 1]
         starts_word[edges[edges > 0] - 1] = False
         is_cut = starts_word.copy()
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        words = pieces.filter(starts_word[cuts[:-1]]).dictionary_encode()
+        words = cut_bytes(data, cuts).filter(starts_word[cuts[:-1]]).dictionary_encode()
         tokens = self._encode_words(words.dictionary).take(words.indices)
 
         word_starts = np.append(np.flatnonzero(starts_word), len(data))
@@ -77,14 +71,14 @@ class Encoder:
         ids, bounds = tokens.values.to_numpy(), tokens.offsets.to_numpy()[first_words]
         end = np.array([self.end_of_text], self.dtype)
         return [
-            np.concatenate((self._encode_bytes(data[start:head_end].tobytes()), ids[first:last], end))
+            np.concatenate((self._encode_bytes(data[start:head_end]), ids[first:last], end))
             for start, head_end, first, last in zip(edges, head_ends, bounds, bounds[1:])
         ]
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        ids = self._encode_bytes(b"".join(words.to_numpy(zero_copy_only=False)))
-        offsets = np.searchsorted(offsets_of(self._sizes[ids]), offsets_of(pc.binary_length(words).to_numpy()))
-        return pa.LargeListArray.from_arrays(offsets, ids)
+        data, edges = flat_bytes(words)
+        ids = self._encode_bytes(data)
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._sizes[ids]), edges), ids)
 
-    def _encode_bytes(self, text: bytes) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text.decode(), disallowed_special=()).astype(self.dtype)
+    def _encode_bytes(self, text: np.ndarray) -> np.ndarray:
+        return self._encoding.encode_to_numpy(str(text, "utf-8"), disallowed_special=()).astype(self.dtype)
