@@ -1,32 +1,16 @@
 """The exact token count of every prefix of a text, by dynamic programming over a byte-level BPE vocabulary."""
 
-import json
-import re
-from array import array
-from collections.abc import Callable, Hashable, Iterator
-from itertools import accumulate
-from operator import sub
-
-import ahocorasick
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import pre_tokenizers
 
 from candlewatch.llm.batches import text_slices
 from candlewatch.llm.frames import text
-from candlewatch.llm.vocabulary import VocabularyError, read_vocabulary
-
-# Unicode's white space. No token runs from other text into it, so a text can be cut there into independent words.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-_INDENT = re.compile(f"[{_SPACE}]{{2,}}")
-# The contractions that the byte-level splitter keeps whole, but cuts in two while their last letter is missing.
-_LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
-
-_REMEMBERED = 300_000
-_REMEMBERED_CHARACTERS = 1 << 23
+from candlewatch.llm.prefix_bpe import PrefixCounter, parse_tokenizer
+from candlewatch.llm.vocabulary import read_vocabulary
 
 
 def count_prefixes(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -41,13 +25,13 @@ def count_prefixes(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     on, repeated rows are each returned and other columns are ignored. Nothing is shuffled.
     """
     content = read_vocabulary(docs.sparkSession, tokenizer_path)
-    _check_supported(json.loads(content))
+    parse_tokenizer(content)
     shipped = docs.sparkSession.sparkContext.broadcast(content)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PrefixCounter(shipped.value)
-        for batch in text_slices(batches, 2 << 20):
-            steps = list(map(counter.steps, batch["text"].to_pylist()))
+        for batch in text_slices(batches, 8 << 20):
+            steps = counter.steps(batch["text"].cast(pa.large_binary()).to_pylist())
             totals = np.array([np.frombuffer(some, np.int8).sum() for some in steps], np.int64)
             columns = [batch["doc_id"], batch["n_bytes"], totals, pa.array(steps, pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_tokens", "steps"])
@@ -78,114 +62,3 @@ def _ask(steps: Column, number: Column, answer: Callable[[np.ndarray, int], int]
         return pa.array([one(some.as_py(), value) for some, value in zip(all_steps, values.to_pylist())], pa.int64())
 
     return each(steps, number.cast("long"))
-
-
-class _Memo(dict):
-    """A function's results by argument. It starts afresh before it outgrows a fixed size."""
-
-    def __init__(self, function: Callable) -> None:
-        super().__init__()
-        self._function, self._size = function, 0
-
-    def __missing__(self, argument: Hashable) -> object:
-        if len(self) >= _REMEMBERED or self._size >= _REMEMBERED_CHARACTERS:
-            self.clear()
-            self._size = 0
-        self._size += len(argument)
-        result = self[argument] = self._function(argument)
-        return result
-
-
-class PrefixCounter:
-    """Counts the tokens of all prefixes in one pass.
-
-    A sequence of tokens is the BPE encoding of its bytes exactly if each adjacent pair is. So of the tokens
-    that end at a position, just one can follow the last token of the prefix before it, and the count there
-    is that prefix's count plus one.
-    """
-
-    def __init__(self, tokenizer_json: bytes) -> None:
-        spec = json.loads(tokenizer_json)
-        ids = spec["model"]["vocab"]
-        # A token is known by the rank of the merge that makes it. Single bytes come before all merges.
-        ranks = {token: -1 - number for token, number in ids.items() if len(token) == 1}
-        self._halves: list[tuple[int, int]] = []
-        for rank, merge in enumerate(spec["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self._halves.append((ranks[left], ranks[right]))
-            ranks[left + right] = rank
-        self._merges = {halves: rank for rank, halves in enumerate(self._halves)}
-        self._tokens = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self._tokens.add_word(token, (rank, len(token)))
-        self._tokens.make_automaton()
-
-        specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._words, self._pairs = _Memo(self._word_steps), _Memo(self._stay_apart)
-
-    def steps(self, text: str) -> bytes:
-        """For each code point, as a signed byte, by how much it changes the token count of the prefix before it."""
-        parts, position = [], 0
-        for special in self._special.finditer(text):
-            # Until its last character arrives, a special token is ordinary text.
-            unfinished = self._ordinary_steps(text[position : special.end() - 1])
-            before = self._ordinary_steps(text[position : special.start()])
-            parts += [unfinished, array("b", [sum(array("b", before)) + 1 - sum(array("b", unfinished))])]
-            position = special.end()
-        return b"".join([*parts, self._ordinary_steps(text[position:])])
-
-    def _ordinary_steps(self, text: str) -> bytes:
-        return b"".join(map(self._words.__getitem__, _WORD.findall(text)))
-
-    def _word_steps(self, word: str) -> bytes:
-        counts = self._counts(word)
-        # A run of white space gives up its last character to what follows, but only once something does.
-        if indent := _INDENT.match(word):
-            counts[: indent.end() + 1] = self._counts(indent[0])
-        return array("b", map(sub, counts[1:], counts)).tobytes()
-
-    def _counts(self, word: str) -> list[int]:
-        """The token count of each prefix of a word, from the empty one on."""
-        counts = [0]
-        for piece, _ in self._split(word):
-            self._extend(counts, piece)
-            if piece in _LONG_CONTRACTIONS:
-                counts[-2] = counts[-3] + 1
-        if word.isascii():
-            return counts
-        return [counts[end] for end in accumulate(map(len, map(str.encode, word)), initial=0)]
-
-    def _extend(self, counts: list[int], piece: str) -> None:
-        """Append the count after each byte of ``piece``."""
-        last_tokens, pairs, solved = [], self._pairs, 0
-        for end, (token, size) in self._tokens.iter(piece):
-            if end == solved and (size > end or pairs[last_tokens[-size], token]):
-                last_tokens.append(token)
-                counts.append(counts[-size] + 1)
-                solved += 1
-
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        """Whether BPE encodes two tokens' bytes as those two: undo their merges, latest first, and watch the seam."""
-        left, right = pair
-        limit = len(self._halves)
-        while self._merges.get((left, right), limit) >= limit:
-            if left < 0 and right < 0:
-                return True
-            if left > right:
-                limit, left = left, self._halves[left][1]
-            else:
-                # Of equal merges the leftmost is made first, so here the seam also wins a tie.
-                limit, right = right + 1, self._halves[right][0]
-        return False
-
-
-def _check_supported(spec: dict) -> None:
-    model, splitter = spec.get("model") or {}, spec.get("pre_tokenizer") or {}
-    options = [spec.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
-    for token in spec.get("added_tokens", ()):
-        options += map(token.get, ("single_word", "lstrip", "rstrip"))
-    if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(options):
-        raise VocabularyError("prefix counts need a plain byte-level BPE tokenizer, without a normalizer")

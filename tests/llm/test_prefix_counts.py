@@ -4,8 +4,9 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from candlewatch.llm import jobs, prefix_counts
-from candlewatch.llm.prefix_counts import PrefixCounter, count_prefixes, longest_prefix, tokens_in_prefix
+from candlewatch.llm import jobs
+from candlewatch.llm.prefix_bpe import PrefixCounter
+from candlewatch.llm.prefix_counts import count_prefixes, longest_prefix, tokens_in_prefix
 from candlewatch.llm.vocabulary import VocabularyError, read_vocabulary
 from tests.llm.corpus import TRICKY_TEXTS, documents, library_tokenizer, prose
 
@@ -26,17 +27,18 @@ def prefixes(text):
 
 
 @settings(deadline=None, max_examples=500)
-@given(TRICKY_TEXTS | st.text(max_size=30))
-@example("-" * 300 + "=" * 70 + "\n" * 9 + "0" * 40 + "a" * 33)
-@example(prose(0, 100).replace(" ", ""))
-def test_every_prefix_has_the_count_that_the_library_gives(counter, counted, text):
-    assert [0, *np.frombuffer(counter.steps(text), np.int8).cumsum()] == counted(prefixes(text))
-
-
-def test_forgetting_words_changes_nothing(spark, counter, monkeypatch):
-    expected = counter.steps(prose(1, 500))
-    monkeypatch.setattr(prefix_counts, "_REMEMBERED", 3)
-    assert PrefixCounter(read_vocabulary(spark, jobs.TOKENIZER)).steps(prose(1, 500)) == expected
+@given(st.lists(TRICKY_TEXTS | st.text(max_size=30), min_size=1, max_size=4))
+@example(["-" * 300 + "=" * 70 + "\n" * 9 + "0" * 40 + "a" * 33, "it'", "s ", "it'l", "l"])
+@example([prose(0, 100).replace(" ", "")])
+def test_every_prefix_has_the_count_that_the_library_gives(counter, counted, texts):
+    found = [[0, *np.frombuffer(steps, np.int8).cumsum()] for steps in counter.steps([text.encode() for text in texts])]
+    assert found == [counted(prefixes(text)) for text in texts]
+
+
+def test_endless_pieces_take_linear_time(counter, counted):
+    texts = ["a" * 300_001, "ab" * 200_000, " " * 300_000 + "x", "7" * 300_000]
+    solved = counter.steps([text.encode() for text in texts])
+    assert [np.frombuffer(steps, np.int8).sum() for steps in solved] == counted(texts)
 
 
 def test_questions_are_answered_from_the_stored_steps(spark, counted, tmp_path):
