@@ -72,7 +72,7 @@ def toxicity_scores(spark: SparkSession, data: str, *, threshold: float = toxici
     """For every document, whether it is toxic, with the probabilities from a chain trained on the labels."""
     docs = read_table(spark, data, "documents")
     scores = toxicity.score(docs, train_moderation(docs, read_table(spark, data, "labels")))
-    return scores.select("key.doc_id", (F.col("p_toxic") > threshold).alias("toxic"), "p_toxic", "p_junk")
+    return scores.select("doc_id", (F.col("p_toxic") > threshold).alias("toxic"), "p_toxic", "p_junk")
 
 
 def near_duplicates(

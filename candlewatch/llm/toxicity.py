@@ -1,17 +1,20 @@
 """Score documents with a chain of linear classifiers, one for each category of unwanted content."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.llm.batches import HashIndex, text_slices
-from candlewatch.llm.frames import KEY, keyed_texts, without
+from candlewatch.llm.frames import keyed_texts, text
 from candlewatch.llm.linear import Sparse, fit_logistic, sigmoid
 from candlewatch.llm.words import WordSplitter
+from candlewatch.operators.windows import first_by, top_by
 from candlewatch.session import staged
 
 THRESHOLD = 0.5
@@ -21,6 +24,11 @@ _STEM_LENGTHS = (4, 5, 6)
 # A term is used only if it is this many standard errors more common inside a category than outside.
 _LEAST_EVIDENCE = 2.0
 
+# A fit is known by its category's position and the fold that it leaves out.
+_Fit = tuple[int, int]
+_NO_FOLD = -1
+_SAMPLE = "turn long, fold long, labels array<double>, terms array<int>, strengths array<float>"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -28,7 +36,7 @@ class Training:
 
     Attributes:
         max_rows: at most this many labelled documents are used, chosen by a hash of their id.
-        max_entries: the sample also ends once its documents' distinct terms add up to this many. That bounds
+        max_entries: the sample also ends once its documents hold this many of the chosen terms. That bounds
             the memory of the fit whatever the length of the texts.
         n_terms: the most terms that one category's model uses.
         n_folds: the folds from which a category's out-of-fold probabilities come.
@@ -36,7 +44,7 @@ class Training:
     """
 
     max_rows: int = 20_000
-    max_entries: int = 12_000_000
+    max_entries: int = 4_000_000
     n_terms: int = 4_096
     n_folds: int = 3
     penalty: float = 0.1
@@ -97,45 +105,43 @@ def train_chain(
     """Fit a chain on ``labels``, which holds a ``doc_id`` and a 0/1 column for each of ``categories``, in order.
 
     A later model learns from the out-of-fold probabilities of the earlier ones. Those are as unreliable as
-    they will be on unseen text, whereas true labels or fitted values would be trusted too much.
+    they will be on unseen text, whereas true labels or fitted values would be trusted too much. Spark
+    samples the documents and chooses each model's terms. Only those terms' entries are collected for the fit.
 
     A null label leaves the document out of that category alone. Labels without a document or id are ignored,
     and of several for one document the highest counts. A category without a positive example is never predicted.
     """
-    terms, targets = _sample(docs, labels, categories, training)
-    folds = np.arange(terms.n_texts) % training.n_folds
+    sample = _sample(docs, labels, categories, training)
+    fits = [*product(range(len(categories) - 1), range(_NO_FOLD, training.n_folds)), (len(categories) - 1, _NO_FOLD)]
+    unfitted = _telling_terms(sample, fits, training.n_terms)
+    terms, folds, targets = _collect(sample, _all_terms(unfitted.values()), len(categories), training.max_entries)
+
     links, earlier = [], np.empty((terms.n_texts, 0))
-    for target in targets:
-        links.append(_fit_link(terms, earlier, target, training)[0])
+    for category, target in enumerate(targets):
+        links.append(_fit(unfitted[category, _NO_FOLD], terms, earlier, target, training.penalty)[0])
         if len(links) < len(targets):
             held_out = np.empty(terms.n_texts)
             for fold in range(training.n_folds):
-                _, predicted = _fit_link(terms, earlier, np.where(folds == fold, np.nan, target), training)
+                visible = np.where(folds == fold, np.nan, target)
+                _, predicted = _fit(unfitted[category, fold], terms, earlier, visible, training.penalty)
                 held_out[folds == fold] = predicted[folds == fold]
             earlier = np.column_stack((earlier, held_out))
     return Chain(tuple(categories), tuple(links))
 
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
-    """For every row, the document's ``key`` and each category's probability as ``p_<category>``.
+    """For every row, its ``doc_id`` and each category's probability as ``p_<category>``.
 
     Whole texts are read, without a shuffle. A text that is null or has no words gets 0 in every category.
+    Null ids are passed on, repeated rows are each returned and other columns are ignored.
     """
-    names = [f"p_{category}" for category in chain.categories]
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = WordSplitter()
-        known = HashIndex(np.unique(np.concatenate([link.terms for link in chain.links])))
-        for batch in text_slices(batches):
-            terms, n_words = find_terms(batch["text"].to_pylist(), splitter, known)
-            yield pa.record_batch([batch["key"], *(chain.predict(terms).T * (n_words > 0))], ["key", *names])
-
-    return keyed_texts(docs).mapInArrow(predict, ", ".join([KEY, *(f"`{name}` double" for name in names)]))
+    each = (F.col("all")[at].alias(f"p_{category}") for at, category in enumerate(chain.categories))
+    return docs.select("doc_id", _probabilities(chain).alias("all")).select("doc_id", *each)
 
 
 def remove_toxic(docs: DataFrame, chain: Chain, category: str, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose probability of ``category`` is at most ``threshold``."""
-    return without(docs, score(docs, chain).filter(F.col(f"`p_{category}`") > threshold))
+    """The rows of ``docs``, unchanged, whose ``score`` for ``category`` is at most ``threshold``."""
+    return docs.filter(_probabilities(chain)[chain.categories.index(category)] <= threshold)
 
 
 def find_terms(texts: list[str], splitter: WordSplitter, only: HashIndex | None = None) -> tuple[Terms, np.ndarray]:
@@ -159,10 +165,20 @@ def find_terms(texts: list[str], splitter: WordSplitter, only: HashIndex | None
     return Terms(len(texts), rows, entries.astype(np.uint32), strengths), n_words
 
 
-def _sample(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training
-) -> tuple[Terms, np.ndarray]:
-    """The sampled documents' terms, and a row of their labels for each category, with NaN for null."""
+def _probabilities(chain: Chain) -> Column:
+    @F.arrow_udf("array<double>")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        splitter, known = WordSplitter(), HashIndex(_all_terms(chain.links))
+        for texts in batches:
+            found = (find_terms(some.to_pylist(), splitter, known) for some in text_slices([texts]))
+            scores = (chain.predict(terms) * (n_words > 0)[:, None] for terms, n_words in found)
+            yield pa.array([row for some in scores for row in some.tolist()], pa.list_(pa.float64()))
+
+    return predict(text())
+
+
+def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training) -> DataFrame:
+    """A row for each sampled id: its random ``turn``, ``fold``, ``labels``, ``terms`` and their ``strengths``."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     highest = F.array(*(F.max((labels[name].cast("double") > 0).cast("double")) for name in categories))
     usable = labels.groupBy(doc_id).agg(highest.alias("labels")).join(docs.select(doc_id), "doc_id", "left_semi")
@@ -172,50 +188,78 @@ def _sample(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter()
         for batch in text_slices(batches):
-            terms, _ = find_terms(batch["text"].to_pylist(), splitter)
-            offsets = np.searchsorted(terms.rows, np.arange(len(batch) + 1)).astype(np.int32)
-            lists = (pa.ListArray.from_arrays(offsets, part) for part in (terms.hashes.view(np.int32), terms.strengths))
-            kept = batch.select(["turn", "text_hash", "labels"])
-            yield pa.record_batch([*kept.columns, np.diff(offsets), *lists], [*kept.column_names, "n", "terms", "of"])
-
-    schema = "turn long, text_hash long, labels array<double>, n int, terms array<int>, of array<float>"
-    described = staged(texts.mapInArrow(describe, schema).dropDuplicates(["turn", "text_hash"]))
-    # One row for each chosen id, so at most max_rows.
-    sizes = described.groupBy("turn").agg(F.sum("n").alias("n")).toArrow().sort_by("turn")
-    fitting = sizes["turn"].to_numpy()[np.cumsum(sizes["n"].to_numpy()) <= training.max_entries]
-    taken = described.filter(F.col("turn") <= int(fitting[-1]) if len(fitting) else F.lit(False))
-    sample = taken.toArrow().sort_by([("turn", "ascending"), ("text_hash", "ascending")])
-
-    def flat(name: str) -> np.ndarray:
-        return sample[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-
-    rows = np.repeat(np.arange(len(sample), dtype=np.int32), sample["n"].to_numpy())
-    terms = Terms(len(sample), rows, flat("terms").view(np.uint32), flat("of"))
-    return terms, flat("labels").reshape(len(sample), len(categories)).T
-
-
-def _fit_link(terms: Terms, earlier: np.ndarray, target: np.ndarray, training: Training) -> tuple[Link, np.ndarray]:
-    """A model fitted on the texts whose ``target`` is not NaN, and its probabilities for all the texts."""
-    link = Link(*_telling_terms(terms, target, training.n_terms))
+            yield _described(batch, find_terms(batch["text"].to_pylist(), splitter)[0])
+
+    once = first_by(texts, ["turn"], "text_hash").withColumn("fold", F.pmod("turn", F.lit(training.n_folds)))
+    return staged(once.mapInArrow(describe, _SAMPLE))
+
+
+def _telling_terms(sample: DataFrame, fits: list[_Fit], n_terms: int) -> dict[_Fit, Link]:
+    """For each fit, the terms that speak most clearly for its category, scaled by their log count ratio.
+
+    That scale (Wang and Manning, ACL 2012) eases the penalty on words that only one class uses.
+    """
+    classes = [[f"labels[{category}] = {label} AND fold <> {fold}" for label in (1, 0)] for category, fold in fits]
+    entries = "(1 + nvl(sum(size(terms)) FILTER (WHERE {}), 0))"
+    odds = sample.selectExpr(*(f"{entries.format(yes)} / {entries.format(no)}" for yes, no in classes)).first()
+    tallies = (
+        f"({fit} AS fit, count_if({yes}) AS inside, count_if({no}) AS outside, {ratio / (1 + ratio)}D AS share)"
+        for fit, ((yes, no), ratio) in enumerate(zip(classes, odds))
+    )
+    occurrences = sample.select("fold", "labels", F.explode("terms").alias("term"))
+    counted = occurrences.groupBy("term").agg(F.expr(f"inline(array({', '.join(tallies)}))"))
+    weighed = counted.withColumn("seen", F.expr("inside + outside")).selectExpr(
+        "fit",
+        "bigint(term) & 4294967295 AS term",
+        "ln(1 + inside / share) - ln(1 + outside / (1 - share)) AS scale",
+        "try_divide(inside - seen * share - 1, sqrt(seen * share * (1 - share))) AS evidence",
+    )
+    clear = weighed.filter(F.col("evidence") >= _LEAST_EVIDENCE)
+    best = top_by(clear, ["fit"], [F.desc("evidence"), "term"], n_terms, "place").toArrow().sort_by("term")
+    numbers, terms, scales = (best[name].to_numpy() for name in ("fit", "term", "scale"))
+    return {fit: Link(terms[numbers == n].astype(np.uint32), scales[numbers == n]) for n, fit in enumerate(fits)}
+
+
+def _collect(
+    sample: DataFrame, wanted: np.ndarray, n_categories: int, max_entries: int
+) -> tuple[Terms, np.ndarray, np.ndarray]:
+    """The sample's ``wanted`` terms, its folds, and a row of labels for each category, with NaN for null."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = HashIndex(wanted)
+        for batch in batches:
+            terms = _terms_in(pa.table(batch))
+            kept, _ = index.find(terms.hashes)
+            yield _described(batch, Terms(terms.n_texts, terms.rows[kept], terms.hashes[kept], terms.strengths[kept]))
+
+    thinned = staged(sample.mapInArrow(thin_out, _SAMPLE))
+    sizes = thinned.select("turn", F.size("terms").alias("size")).toArrow().sort_by("turn")
+    fitting = sizes["turn"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_entries]
+    taken = thinned.filter(F.col("turn") <= int(fitting[-1]) if len(fitting) else "false").toArrow().sort_by("turn")
+    labels = pc.list_flatten(taken["labels"]).to_numpy().reshape(len(taken), n_categories)
+    return _terms_in(taken), taken["fold"].to_numpy(), labels.T
+
+
+def _fit(link: Link, terms: Terms, earlier: np.ndarray, target: np.ndarray, penalty: float) -> tuple[Link, np.ndarray]:
+    """``link`` fitted on the texts whose ``target`` is not NaN, and its probabilities for all the texts."""
     inputs = link.inputs(terms, earlier)
-    weights, bias = fit_logistic(inputs, np.nan_to_num(target), ~np.isnan(target), training.penalty)
+    weights, bias = fit_logistic(inputs, np.nan_to_num(target), ~np.isnan(target), penalty)
     link = replace(link, weights=weights, bias=bias if (target == 1).any() else -np.inf)
     return link, link.predict(inputs)
 
 
-def _telling_terms(terms: Terms, target: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms that speak most clearly for a category, each with a scale from its log count ratio.
+def _all_terms(links: Iterable[Link]) -> np.ndarray:
+    return np.unique(np.concatenate([link.terms for link in links]))
 
-    Scaling by that ratio (Wang and Manning, ACL 2012) eases the penalty on words that only one class uses.
-    """
-    hashes, inside = np.unique(terms.hashes[(target == 1)[terms.rows]], return_counts=True)
-    others = terms.hashes[(target == 0)[terms.rows]]
-    others.sort()
-    outside = np.searchsorted(others, hashes, "right") - np.searchsorted(others, hashes, "left")
-    share = (inside.sum() + 1) / (inside.sum() + len(others) + 2)
-    ratios = np.log((inside + share) / share) - np.log((outside + 1 - share) / (1 - share))
-    seen = inside + outside
-    evidence = (inside - seen * share - 1) / np.sqrt(seen * share * (1 - share))
-    best = np.argsort(-evidence, kind="stable")[:n_terms]
-    best = np.sort(best[evidence[best] >= _LEAST_EVIDENCE])
-    return hashes[best], ratios[best]
+
+def _described(batch: pa.RecordBatch, terms: Terms) -> pa.RecordBatch:
+    offsets = np.searchsorted(terms.rows, np.arange(len(batch) + 1)).astype(np.int32)
+    lists = {"terms": terms.hashes.view(np.int32), "strengths": terms.strengths}
+    kept = {name: batch[name] for name in ("turn", "fold", "labels")}
+    return pa.record_batch(kept | {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in lists.items()})
+
+
+def _terms_in(sample: pa.Table) -> Terms:
+    hashes, strengths = (pc.list_flatten(sample[name]).to_numpy() for name in ("terms", "strengths"))
+    rows = np.repeat(np.arange(len(sample), dtype=np.int32), pc.list_value_length(sample["terms"]).to_numpy())
+    return Terms(len(sample), rows, hashes.view(np.uint32), strengths)

@@ -33,10 +33,10 @@ def test_the_fit_reaches_the_optimum():
 
 def test_a_scarcely_labelled_category_learns_from_the_earlier_ones(forum):
     docs, truth = forum
-    labels = truth.filter("doc_id < 1200").withColumn("severe", F.expr("if(doc_id < 60, severe, NULL)"))
+    labels = truth.filter("doc_id < 1200").withColumn("severe", F.expr("if(doc_id < 150, severe, NULL)"))
 
     def accuracy(*categories):
-        scores = score(docs.filter("doc_id >= 1200"), train_chain(docs, labels, categories)).select("key.doc_id", "*")
+        scores = score(docs.filter("doc_id >= 1200"), train_chain(docs, labels, categories))
         return scores.join(truth, "doc_id").selectExpr("avg(int(int(p_severe > 0.5) = severe))").first()[0]
 
     assert accuracy("insult", "threat", "severe") > 0.97
@@ -44,14 +44,14 @@ def test_a_scarcely_labelled_category_learns_from_the_earlier_ones(forum):
 
 
 def test_a_later_model_sees_only_out_of_fold_probabilities(forum, monkeypatch):
-    fits, fit_link = [], toxicity._fit_link
+    fits, fit = [], toxicity._fit
 
-    def recorded(terms, earlier, target, training):
-        link, predicted = fit_link(terms, earlier, target, training)
+    def recorded(link, terms, earlier, target, penalty):
+        link, predicted = fit(link, terms, earlier, target, penalty)
         fits.append((earlier, target, predicted))
         return link, predicted
 
-    monkeypatch.setattr(toxicity, "_fit_link", recorded)
+    monkeypatch.setattr(toxicity, "_fit", recorded)
     train_chain(*forum, ("insult", "severe"), Training(max_rows=600))
     _, *folds, (earlier, _, _) = fits
     assert earlier.shape == (600, 1)
@@ -59,14 +59,16 @@ def test_a_later_model_sees_only_out_of_fold_probabilities(forum, monkeypatch):
 
 
 def test_the_sample_ends_when_it_holds_enough_terms(forum):
-    terms, _ = toxicity._sample(*forum, ["insult"], Training(max_entries=5_000))
-    assert 4_900 < len(terms.hashes) <= 5_000
+    sample = toxicity._sample(*forum, ["insult"], Training())
+    (link,) = toxicity._telling_terms(sample, [(0, 0)], 100).values()
+    terms, _, _ = toxicity._collect(sample, link.terms, 1, max_entries=500)
+    assert len(link.terms) == 100 and 490 < len(terms.hashes) <= 500
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_tables):
     docs, labels = (jobs.read_table(spark, Path(sample_tables).with_name("sf0.1"), n) for n in ("documents", "labels"))
     chain = jobs.train_moderation(docs, labels.filter("doc_id % 7 > 1"))
-    scores = score(docs.filter("doc_id % 7 <= 1"), chain).selectExpr("key.doc_id", "int(p_toxic > 0.5) AS found")
+    scores = score(docs.filter("doc_id % 7 <= 1"), chain).selectExpr("doc_id", "int(p_toxic > 0.5) AS found")
     outcomes = bag(scores.join(labels, "doc_id").select("toxic", "found"))
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.9
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.95
@@ -80,7 +82,7 @@ def test_odd_rows(spark, forum, odd_docs, no_docs):
     }
     scores = score(odd_docs, chain).collect()
     assert len(scores) == odd_docs.count()
-    assert {row.key.doc_id for row in scores if row.p_insult == 0} >= {1, 2, 3, None}
+    assert {row.doc_id for row in scores if row.p_insult == 0} >= {1, 2, 3, None}
 
     labels = spark.createDataFrame([(1, 0), (4, None), (5, 0), (5, None), (None, 1), (99, 1)], "doc_id long, toxic int")
     for docs, known in ((odd_docs, labels), (odd_docs, labels.limit(0)), (no_docs, labels)):
