@@ -6,7 +6,7 @@ import math
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import accumulate, chain, groupby
 from operator import itemgetter
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +29,8 @@ MANIFEST = "manifest.json"
 INDEX = "index"
 
 _FEISTEL_STEPS = 6
+_ENCODED = "part long, start long, n_tokens long, doc_id long, tokens binary"
+_FRAGMENT = "slot long, sequence_id long, start long, doc_id long, tokens binary"
 _INDEX = pa.schema(
     {"slot": pa.int64(), "sequence_id": pa.int64(), "shard": pa.string(), "byte_offset": pa.int64()}
     | {"n_tokens": pa.int32(), "doc_ids": pa.list_(pa.int64()), "doc_starts": pa.list_(pa.int32()), "crc32": pa.int64()}
@@ -99,7 +101,10 @@ def write_shards(
         raise ValueError("sequence_length and shard_sequences must be at least 1")
     spark = docs.sparkSession
     folder, rank_file = qualified(spark, folder), read_vocabulary(spark, vocabulary_path)
-    encoded = _encode(docs, rank_file) if reread else staged(_encode(docs, rank_file))
+    rows, encode = docs.select(F.col("doc_id").cast("long"), text().alias("text")), _encoding(spark, rank_file)
+    encoded = rows.mapInArrow(encode, _ENCODED)
+    if not reread:
+        rows = encoded = staged(encoded)
 
     # One row for each input partition.
     totals = dict(sorted(encoded.groupBy("part").agg(F.sum("n_tokens")).collect()))
@@ -109,6 +114,10 @@ def write_shards(
         sum(totals.values()), sequence_length, shard_sequences, encoder.dtype.str, encoder.end_of_text, key
     )
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(encode(batches) if reread else batches, 4 << 20, "tokens"):
+            yield _fragments(batch, origins, manifest)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fragments = chain.from_iterable(batch.to_pylist() for batch in batches)
         for shard, inside in groupby(fragments, lambda fragment: fragment["slot"] // shard_sequences):
@@ -117,7 +126,7 @@ def write_shards(
     n_shards = max(math.ceil(manifest.n_sequences / shard_sequences), 1)
     n_ranges = min(partition_count(spark, manifest.n_sequences * manifest.stride), n_shards)
     range_of_slot = F.expr(f"CAST(slot DIV {shard_sequences} * {n_ranges} DIV {n_shards} AS int)")
-    ranges = _fragments(encoded, origins, manifest).repartitionById(n_ranges, range_of_slot)
+    ranges = rows.mapInArrow(cut, _FRAGMENT).repartitionById(n_ranges, range_of_slot)
     written = ranges.sortWithinPartitions("slot", "start").mapInArrow(write, from_arrow_schema(_INDEX))
     written.write.parquet(f"{folder}/{INDEX}")
 
@@ -162,13 +171,13 @@ def permute(numbers: np.ndarray, size: int, key: str) -> np.ndarray:
     return values.astype(np.int64)
 
 
-def _encode(docs: DataFrame, rank_file: bytes) -> DataFrame:
-    """Each document's ``tokens``, with its partition and its ``start`` in that partition's stream."""
-    shipped = docs.sparkSession.sparkContext.broadcast(rank_file)
+def _encoding(spark: SparkSession, rank_file: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The step that gives each document's ``tokens``, with its partition and its ``start`` in that one's stream."""
+    shipped = spark.sparkContext.broadcast(rank_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, position = Encoder(shipped.value), 0
-        for batch in text_slices(batches, 4 << 20):
+        for batch in text_slices(batches, 8 << 20):
             tokens = encoder.encode(batch["text"])
             starts = position + offsets_of([len(ids) for ids in tokens])
             position = starts[-1]
@@ -182,34 +191,28 @@ def _encode(docs: DataFrame, rank_file: bytes) -> DataFrame:
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), text().alias("text"))
-    return texts.mapInArrow(encode, "part long, start long, n_tokens long, doc_id long, tokens binary")
+    return encode
 
 
-def _fragments(encoded: DataFrame, origins: dict[int, int], manifest: Manifest) -> DataFrame:
+def _fragments(encoded: pa.RecordBatch, origins: dict[int, int], manifest: Manifest) -> pa.RecordBatch:
     """The documents cut at the ends of sequences, each fragment with its ``slot`` and its ``start`` in that."""
     length, width = manifest.sequence_length, manifest.token_bytes
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20, "tokens"):
-            begins = batch["start"].to_numpy() + [origins[part] for part in batch["part"].to_pylist()]
-            counts = (begins + batch["n_tokens"].to_numpy() - 1) // length - begins // length + 1
-            rows = np.repeat(np.arange(len(batch)), counts)
-            sequences = begins[rows] // length + np.arange(len(rows)) - offsets_of(counts)[rows]
-            # Where each sequence begins, counted from the beginning of its document.
-            shifts, tokens = sequences * length - begins[rows], batch["tokens"].to_pylist()
-            pieces = [tokens[row][max(at, 0) * width : (at + length) * width] for row, at in zip(rows, shifts.tolist())]
-            yield pa.record_batch(
-                {
-                    "slot": permute(sequences, manifest.n_sequences, manifest.key),
-                    "sequence_id": sequences,
-                    "start": np.maximum(-shifts, 0),
-                    "doc_id": batch["doc_id"].take(rows),
-                    "tokens": pa.array(pieces, pa.binary()),
-                }
-            )
-
-    return encoded.mapInArrow(cut, "slot long, sequence_id long, start long, doc_id long, tokens binary")
+    begins = encoded["start"].to_numpy() + [origins[part] for part in encoded["part"].to_pylist()]
+    counts = (begins + encoded["n_tokens"].to_numpy() - 1) // length - begins // length + 1
+    rows = np.repeat(np.arange(len(encoded)), counts)
+    sequences = begins[rows] // length + np.arange(len(rows)) - offsets_of(counts)[rows]
+    # Where each sequence begins, counted from the beginning of its document.
+    shifts, tokens = sequences * length - begins[rows], encoded["tokens"].to_pylist()
+    pieces = [tokens[row][max(at, 0) * width : (at + length) * width] for row, at in zip(rows, shifts.tolist())]
+    return pa.record_batch(
+        {
+            "slot": permute(sequences, manifest.n_sequences, manifest.key),
+            "sequence_id": sequences,
+            "start": np.maximum(-shifts, 0),
+            "doc_id": encoded["doc_id"].take(rows),
+            "tokens": pa.array(pieces, pa.binary()),
+        }
+    )
 
 
 def _write_shard(folder: str, manifest: Manifest, shard: int, fragments: Iterable[dict]) -> list[dict]:

@@ -15,9 +15,7 @@ MAX_VOCABULARY_BYTES = 64 << 20
 
 # The split pattern of byte-level BPE. Its group of 64 spaces matches nothing new: it only takes very long runs
 # of white space in strides, which would otherwise overflow the regex engine's stack.
-BYTE_LEVEL_PATTERN = (
-    r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|(?>\s{64}(?=\s\s))*\s+(?!\S)|\s"
-)
+BYTE_LEVEL_PATTERN = r"(?>'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|(?>\s{64}(?=\s\s))*\s+(?!\S)|\s"
 # The UTF-8 bytes with which a white space character can start.
 _SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
