@@ -5,20 +5,24 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from candlewatch.llm.batches import HashIndex, offsets_of, text_slices
-from candlewatch.llm.frames import KEY, keyed_texts, text, without
+from candlewatch.llm.frames import document_key, text
 from candlewatch.llm.words import WordSplitter
-from candlewatch.session import checkpoint
+from candlewatch.session import checkpoint, staged
 
 # The benchmark is broadcast in parts of about this much text, and the corpus is scanned once for each.
 PART_BYTES = 8 << 20
 
+_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int32()}))
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -40,33 +44,35 @@ class Matching:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """One row for each row of ``docs`` and each item of ``benchmark`` (``item_id``, ``text``) that it contains.
+    """Every ``row`` of ``docs``, as a struct, with its ``leaks``: the items of ``benchmark`` that its text contains.
 
     Texts are compared word by word, ignoring case, punctuation and spacing. An item that tolerates k edits
     is cut into k + 1 pieces, of which a match must hold one unchanged. Only the surroundings of such hits
-    are verified, and no match is missed. The corpus is never shuffled.
+    are verified, and no match is missed. A benchmark of one part takes one scan and no shuffle; the matches
+    of any further part are joined back.
 
-    The columns are the document's ``key``, ``item_id``, the least edit ``distance`` and ``end_word``, the
-    number of words up to the end of the first passage that reaches it. Null and empty texts match nothing,
-    null ids are passed on, and repeated benchmark rows count once.
+    A leak has the ``item_id``, the least edit ``distance`` and ``end_word``, the number of words up to the end
+    of the first passage that reaches it. Null and empty texts match nothing, null ids are passed on, and
+    repeated benchmark rows count once.
     """
-    texts = keyed_texts(docs)
-    return reduce(DataFrame.union, (_search(texts, part, matching) for part in _parts(benchmark, part_bytes)))
+    first, *others = (_search(docs.sparkSession, part, matching) for part in _parts(benchmark, part_bytes))
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"), first.alias("leaks"))
+    if others:
+        found = reduce(DataFrame.union, (docs.select(document_key().alias("key"), F.explode(part)) for part in others))
+        rows = rows.join(staged(found.groupBy("key").agg(F.collect_set("col").alias("more"))), "key", "left")
+        rows = rows.withColumn("leaks", F.expr("leaks || nvl(more, array())"))
+    return rows.select("row", F.sort_array("leaks").alias("leaks"))
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, the ``item_ids`` found and their ``least_distance``, or null."""
-    leaks = find_leaks(docs, benchmark, matching).groupBy("key")
-    found = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.min("distance").alias("least_distance"))
-    joined = keyed_texts(docs).select("key").join(found, "key", "left")
-    return joined.selectExpr(
-        "key.doc_id", "items IS NOT NULL AS contaminated", "coalesce(items, array()) AS item_ids", "least_distance"
-    )
+    found = ("leaks.item_id AS item_ids", "array_min(leaks.distance) AS least_distance")
+    return find_leaks(docs, benchmark, matching).selectExpr("row.doc_id", "size(leaks) > 0 AS contaminated", *found)
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_leaks`` finds no item."""
-    return without(docs, find_leaks(docs, benchmark, matching))
+    return find_leaks(docs, benchmark, matching).filter("size(leaks) = 0").select("row.*")
 
 
 def closest_passage(pattern: Sequence[int], sequence: Sequence[int]) -> tuple[int, int]:
@@ -144,26 +150,27 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
         n_parts = math.ceil(n_parts * heaviest / part_bytes)
 
 
-def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
+def _search(spark: SparkSession, items: pa.Table, matching: Matching) -> Column:
+    """The leaks of these items in a document's text."""
     fields = vars(_Pieces.of(items["text"].to_pylist(), matching))
-    shipped = texts.sparkSession.sparkContext.broadcast((items["item_id"].combine_chunks(), fields))
+    shipped = spark.sparkContext.broadcast((items["item_id"].to_pylist(), fields))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(from_arrow_type(_LEAKS))
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         item_ids, pieces = shipped.value[0], _Pieces(**shipped.value[1])
         splitter, index = WordSplitter(), HashIndex(pieces.hashes)
-        for batch in text_slices(batches):
-            if found := list(_matches(batch["text"].to_pylist(), pieces, index, splitter)):
-                rows, numbers, distances, ends = (pa.array(column, pa.int32()) for column in zip(*found))
-                columns = [batch["key"].take(rows), item_ids.take(numbers), distances, ends]
-                yield pa.record_batch(columns, ["key", "item_id", "distance", "end_word"])
+        for texts in batches:
+            found = (_matches(some.to_pylist(), pieces, index, splitter) for some in text_slices([texts]))
+            leaks = [[(item_ids[item], *best) for item, best in matches] for matches in chain.from_iterable(found)]
+            yield pa.array(leaks, _LEAKS)
 
-    return texts.mapInArrow(search, f"{KEY}, item_id long, distance int, end_word int")
+    return search(text())
 
 
 def _matches(
     texts: list[str], pieces: _Pieces, index: HashIndex, splitter: WordSplitter
-) -> Iterator[tuple[int, int, int, int]]:
-    """The text, item, distance and end of every match."""
+) -> list[list[tuple[int, tuple[int, int]]]]:
+    """For each text, the items in it, each with its closest passage."""
     split = splitter.split(texts)
     words = split.hashes()
     hash_runs = splitter.range_hashes(words)
@@ -174,7 +181,9 @@ def _matches(
         starts = places - split.offsets[rows] - pieces.starts[hit]
         for row, item, start in zip(rows.tolist(), pieces.items[hit].tolist(), starts.tolist()):
             origins[row, item].add(start)
+    matches = [[] for _ in texts]
     for (row, item), starts in origins.items():
-        distance, end = pieces.verify(item, starts, words[split.offsets[row] : split.offsets[row + 1]])
-        if distance <= pieces.budgets[item]:
-            yield row, item, distance, end
+        best = pieces.verify(item, starts, words[split.offsets[row] : split.offsets[row + 1]])
+        if best[0] <= pieces.budgets[item]:
+            matches[row].append((item, best))
+    return matches

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from candlewatch.llm import jobs
 from candlewatch.llm.decontamination import Matching, closest_passage, find_leaks, leak_report, remove_leaks
-from tests.llm.corpus import bag, documents, prose, words
+from tests.llm.corpus import bag, documents, plan_of, prose, words
 
 
 def benchmark_of(spark, items):
@@ -37,7 +37,7 @@ def test_the_pieces_lose_no_match(spark, error_rate, part_bytes):
     expected = [(doc, item, *best) for doc, item, best in closest if best[0] <= error_rate * len(items[item])]
     docs, benchmark = documents(spark, map(" ".join, texts)), benchmark_of(spark, enumerate(map(" ".join, items)))
     found = find_leaks(docs, benchmark, Matching(error_rate), part_bytes)
-    assert sorted(found.select("key.doc_id", "item_id", "distance", "end_word").collect()) == expected != []
+    assert sorted(found.selectExpr("row.doc_id", "inline(leaks)").collect()) == expected != []
 
 
 def test_case_and_punctuation_are_free_and_edits_count_against_the_budget(spark):
@@ -69,9 +69,10 @@ def test_it_flags_the_sample_documents_that_quote_an_item(spark, sample_tables,
 def test_odd_rows(spark, odd_docs, no_docs):
     last_words = " ".join(words(4, 120_000)[-12:])
     benchmark = benchmark_of(spark, [(1, last_words), (1, last_words), (None, prose(6, 60)), (2, None), (3, "")])
-    assert find_leaks(odd_docs, benchmark).count() == 2
+    assert find_leaks(odd_docs, benchmark).selectExpr("inline(leaks)").count() == 2
     assert leak_report(odd_docs, benchmark).count() == odd_docs.count()
     kept = {row: n for row, n in bag(odd_docs).items() if row[0] != 4 and row[1] != prose(6, 60)}
     assert bag(remove_leaks(odd_docs, benchmark)) == kept
+    assert "Exchange" not in plan_of(remove_leaks(odd_docs, benchmark))
     assert bag(remove_leaks(odd_docs, benchmark.limit(0))) == bag(odd_docs)
     assert leak_report(no_docs, benchmark).collect() == []
