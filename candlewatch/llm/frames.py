@@ -5,8 +5,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewatch.operators.joins import measured
-
 KEY = "key struct<doc_id: long, text_hash: long>"
 
 _BYTES_PER_PARTITION = 128 << 20
@@ -18,9 +16,9 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text()).alias("text_hash"))
 
 
-def text() -> Column:
-    """A document's text, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def text(column: str = "text") -> Column:
+    """A document's text, with null read as empty and bytes that are not UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -33,24 +31,18 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is not in ``unwanted``. Texts are shuffled only if those keys measure too large."""
-    keys = measured(unwanted.select("key"))
-    return keyed_rows(docs).join(keys.join_side(), "key", "left_anti").select("row.*")
-
-
 def partition_count(spark: SparkSession, n_bytes: float = 0) -> int:
     """The session's number of shuffle partitions, or more if ``n_bytes`` would overfill them."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_bytes / _BYTES_PER_PARTITION))
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
     """Join each row to the one row of its group, which states the group's size as ``n_rows``.
 
     A fixed number of the largest groups is broadcast, so their rows stay where they are. No other group
     can then hold more than a quarter of a partition's fair share. Both inputs are read twice.
     """
     n_hot = _HOT_GROUPS_PER_PARTITION * partition_count(rows.sparkSession)
-    hot = F.broadcast(groups.orderBy(F.desc("n_rows"), key).limit(n_hot))
-    calm = rows.join(hot.select(key), key, "left_anti").join(groups, key)
-    return calm.unionByName(rows.join(hot, key)).drop("n_rows")
+    hot = F.broadcast(groups.orderBy(F.desc("n_rows"), *keys).limit(n_hot))
+    calm = rows.join(hot.select(*keys), list(keys), "left_anti").join(groups, list(keys))
+    return calm.unionByName(rows.join(hot, list(keys))).drop("n_rows")

@@ -7,11 +7,11 @@ from itertools import islice, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.llm.batches import text_slices
-from candlewatch.llm.frames import KEY, join_groups, keyed_rows, keyed_texts, without
+from candlewatch.llm.frames import KEY, join_groups, keyed_rows, keyed_texts
 from candlewatch.operators.components import connected_components
 from candlewatch.operators.joins import measured
 from candlewatch.session import staged
@@ -44,13 +44,17 @@ def near_duplicate_groups(
 def remove_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each group of ``near_duplicate_groups``: one with the least id."""
-    grouped = _grouped(docs, shingle_words, max_distance)
-    verdicts = grouped.groupBy("key", F.expr("key = keeper AS kept")).count()
-    surplus = staged(verdicts.filter("NOT kept OR count > 1"))
-    repeated = measured(surplus.filter("kept").select("key"))
-    once = keyed_rows(docs).join(repeated.join_side(), "key", "left_semi").dropDuplicates(["key"])
-    return without(docs, surplus).union(once.select("row.*"))
+    """Exactly one row, unchanged, of each group of ``near_duplicate_groups``: one with the least id.
+
+    Texts are shuffled only if the ids to remove measure too large to be broadcast.
+    """
+    verdicts = _grouped(docs, shingle_words, max_distance).groupBy("key", F.expr("key = keeper AS kept")).count()
+    surplus = measured(verdicts.filter("NOT kept OR count > 1").drop("count"))
+    kept = keyed_rows(docs).join(surplus.join_side(), "key", "left_anti")
+    repeated = measured(surplus.rows.filter("kept"))
+    if repeated.n_rows:
+        kept = kept.union(keyed_rows(docs).join(repeated.join_side(), "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -78,19 +82,19 @@ def close_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = B
     """
     if not 0 <= max_distance < bucket_size.bit_length():
         raise ValueError("bucket_size must be at least 2 to the power of max_distance, which cannot be negative")
-    finer = _finer_masks(max_distance + 1)
-    (blocks,) = fingerprints.sparkSession.range(1).toDF("mask").select(finer).first()
-    members = fingerprints.select("fingerprint", F.lit(blocks).cast("array<long>").alias("masks"))
+    n_blocks = max_distance + 1
+    blocks = np.uint64([sum(1 << place for place in range(block, 64, n_blocks)) for block in range(n_blocks)])
+    members = fingerprints.select("fingerprint", F.lit(blocks.view(np.int64)).alias("masks"))
     links = []
     while True:
         members = members.select("fingerprint", F.explode("masks").alias("mask"))
         members = members.withColumn("bits", F.expr("fingerprint & mask"))
-        sizes = members.groupBy(*_BUCKET).count()
-        crowded = measured(sizes.filter(F.col("count") > bucket_size).select(*_BUCKET, finer.alias("masks")))
+        crowded = measured(members.groupBy(*_BUCKET).count().filter(F.col("count") > bucket_size).drop("count"))
         links.append(_compare(members.join(crowded.join_side(), _BUCKET, "left_anti"), max_distance))
         if not crowded.n_rows:
             return reduce(DataFrame.union, links)
-        members = staged(members.join(crowded.join_side(), _BUCKET).select("fingerprint", "masks"))
+        members = staged(members.join(crowded.join_side(), _BUCKET, "left_semi"))
+        members = join_groups(members, staged(_finer_masks(members, n_blocks)), *_BUCKET)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -119,12 +123,18 @@ def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(sign, f"{KEY}, fingerprint long")
 
 
-def _finer_masks(n_blocks: int) -> Column:
-    """``mask`` extended by each of ``n_blocks`` blocks, into which its unset bits are dealt in turn."""
-    unset = "filter(sequence(0, 63), place -> getbit(mask, place) = 0)"
+def _finer_masks(members: DataFrame, n_blocks: int) -> DataFrame:
+    """For each bucket, ``masks`` that extend its own by each of ``n_blocks`` blocks of the remaining bits.
+
+    Near copies differ in only a few bits. Those are dealt first, so that every block gets some and splits them.
+    """
+    ones = F.array(*(F.sum(F.getbit("fingerprint", F.lit(place))) for place in range(64)))
+    buckets = members.groupBy(*_BUCKET).agg(F.count("*").alias("n_rows"), ones.alias("ones"))
+    balance = "transform(ones, (count, place) -> (abs(2 * count - n_rows) AS imbalance, place AS place))"
+    unset = f"filter(sort_array({balance}).place, place -> getbit(mask, place) = 0)"
     dealt = f"filter({unset}, (place, turn) -> turn % {n_blocks} = block)"
     extended = f"aggregate({dealt}, mask, (wider, place) -> wider | shiftleft(1L, place))"
-    return F.expr(f"transform(sequence(0, {n_blocks - 1}), block -> {extended})")
+    return buckets.selectExpr(*_BUCKET, "n_rows", f"transform(sequence(0, {n_blocks - 1}), block -> {extended}) masks")
 
 
 def _compare(members: DataFrame, max_distance: int) -> DataFrame:
