@@ -1,8 +1,10 @@
 """Turn one page into text lines, noting what its markup says about each."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # What the markup says about a line: not part of the article, part of it, or nothing either way.
@@ -26,6 +28,7 @@ _BLOCKS = _PROSE_TAGS | frozenset(
     "address aside body center details dialog div dl fieldset figure footer form header hr html main menu nav ol"
     " section summary table tbody tfoot thead tr ul".split()
 )
+_CONTAINERS = frozenset(("div", "td"))
 _SELF_ENDING = frozenset("dd dt li option td th".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
 
@@ -41,23 +44,28 @@ _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
 
 # Where an element lies. A buried article is one inside furniture: a teaser, or the page's own in a misnamed wrapper.
 _AROUND, _BURIED, _UNMARKED, _MAIN, _ARTICLE = range(5)
+# Containers nested deeper than this count as part of the one around them.
+_LAYOUT_DEPTH = 16
 
 
-class _Element(NamedTuple):
-    tag: str
-    zone: int
+class Line(NamedTuple):
+    """A block's text, the markup's verdict on it, its tag, and the numbers of the layout containers around it."""
+
+    text: str
+    verdict: str
     block: str
+    containers: Sequence[int]
 
 
-class _Line(NamedTuple):
-    text: str
+class _Element(NamedTuple):
+    tag: str
     zone: int
     block: str
-    mostly_links: bool
+    containers: tuple[int, ...]
 
 
-def page_lines(html: str) -> list[tuple[str, str]]:
-    """The verdict and text of each block that has any, with references decoded and white space collapsed.
+def page_lines(html: str) -> list[Line]:
+    """A line for each block that has text, with references decoded and white space collapsed.
 
     Scripts, styles and comments give no line. Broken markup is tolerated, and the time is linear in the page's size.
     """
@@ -74,26 +82,52 @@ def page_lines(html: str) -> list[tuple[str, str]]:
     reader.end_line()
 
     sizes: Counter[int] = Counter()
-    for line in reader.lines:
-        sizes[line.zone] += len(line.text)
+    for text, element, _ in reader.lines:
+        sizes[element.zone] += len(text)
     content = _ARTICLE if sizes[_ARTICLE] else _MAIN if sizes[_MAIN] else max(_UNMARKED, _BURIED, key=sizes.__getitem__)
-    return [(_verdict(line, content), line.text) for line in reader.lines]
+    return [
+        Line(text, _verdict(element, content, 3 * linked > 2 * len(text)), element.block, element.containers)
+        for text, element, linked in reader.lines
+    ]
 
 
-def _verdict(line: _Line, content: int) -> str:
-    if line.zone != content:
-        return UNDECIDED if line.block == "h1" and line.zone >= _UNMARKED else FURNITURE
-    if content != _UNMARKED and line.block in _PROSE_TAGS:
+def main_part(lines: list[Line]) -> list[Line]:
+    """Of the lines left on a page with no marked article, the title and those of the container with most of the text.
+
+    A container is entered only if no paragraph lies directly beside it, so a box inside an article never wins.
+    """
+    inside = range(len(lines))
+    for depth in range(0 if any(line.verdict == PROSE for line in lines) else _LAYOUT_DEPTH):
+        children: dict[int | None, list[int]] = defaultdict(list)
+        for at in inside:
+            children[lines[at].containers[depth] if depth < len(lines[at].containers) else None].append(at)
+        sizes = {child: sum(len(lines[at].text) for at in members) for child, members in children.items()}
+        blocks = {child: {lines[at].block for at in members} for child, members in children.items()}
+        largest = max(sizes, key=sizes.get, default=None)
+        # A title with paragraphs of its own may be a short article above long comments.
+        rivals = [child for child, tags in blocks.items() if "p" in tags and (child is None or "h1" in tags)]
+        dominates = largest is not None and len(children[largest]) > 1 and 2 * sizes[largest] > sum(sizes.values())
+        if not dominates or set(rivals) - {largest}:
+            break
+        inside = children[largest]
+    return [lines[at] for at in sorted({*inside, *(at for at, line in enumerate(lines) if line.block == "h1")})]
+
+
+def _verdict(element: _Element, content: int, mostly_links: bool) -> str:
+    if element.zone != content:
+        return UNDECIDED if element.block == "h1" and element.zone >= _UNMARKED else FURNITURE
+    if content != _UNMARKED and element.block in _PROSE_TAGS:
         return PROSE
-    return FURNITURE if line.mostly_links else UNDECIDED
+    return FURNITURE if mostly_links else UNDECIDED
 
 
 class _Reader:
-    """Follows the open elements and gathers the text between block boundaries."""
+    """Follows the open elements and gathers each line's text, its innermost element and its characters in links."""
 
     def __init__(self) -> None:
-        self.lines: list[_Line] = []
-        self._stack = [_Element("", _UNMARKED, "")]
+        self.lines: list[tuple[str, _Element, int]] = []
+        self._stack = [_Element("", _UNMARKED, "", ())]
+        self._numbers = count()
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -117,7 +151,10 @@ class _Reader:
         zone = _zone(tag, attributes, parent.zone)
         if zone != parent.zone:
             self.end_line()
-        self._stack.append(_Element(tag, zone, tag if tag in _BLOCKS else parent.block))
+        containers = parent.containers
+        if tag in _CONTAINERS and len(containers) < _LAYOUT_DEPTH:
+            containers += (next(self._numbers),)
+        self._stack.append(_Element(tag, zone, tag if tag in _BLOCKS else parent.block, containers))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -133,8 +170,7 @@ class _Reader:
     def end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                _, zone, block = self._stack[-1]
-                self.lines.append(_Line(text, zone, block, 3 * self._linked > 2 * len(text)))
+                self.lines.append((text, self._stack[-1], self._linked))
             self._pieces, self._linked = [], 0
 
 

@@ -1,5 +1,6 @@
 """Extract the main text of web pages by differencing each with the page at the nearest URL."""
 
+import json
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from candlewatch.llm import frames
 from candlewatch.llm.batches import text_slices
-from candlewatch.llm.frames import partition_count
-from candlewatch.llm.html_lines import PROSE, UNDECIDED, page_lines
+from candlewatch.llm.html_lines import PROSE, UNDECIDED, Line, main_part, page_lines
 
 # A page's partner is the nearest of this many pages on either side of it in URL order that is no copy of it.
 _REACH = 2
@@ -40,8 +41,8 @@ class _Page(NamedTuple):
     place: str
     page_id: int | None
     url: str | None
-    verdicts: list[str]
-    lines: list[str]
+    lines: list[Line]
+    texts: list[str]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     in ``partner_id``, their lines are aligned by longest common subsequence, and the ``n_shared_lines`` are
     deleted. Markup corrects the two things that a difference cannot tell: menus, adverts and comments that
     change from page to page go as well, and the paragraphs of a marked article stay even if the partner
-    quotes them. What is left is joined by single spaces.
+    quotes them. If no article is marked, the container that holds most of what is left is taken for it.
+    Its lines are joined by single spaces.
 
     Pages are read once and shuffled once, as compressed lines, into ranges of URLs. A large host thus spreads
     over many tasks, each of which holds five pages at a time. The pages at a range's edge are also sent to the
@@ -61,8 +63,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     has no partner and is judged by its markup. Equal URLs are ordered by id, and repeated rows are each
     returned. Other columns are ignored.
     """
-    placed = pages.selectExpr("CAST(page_id AS long)", "CAST(url AS string)", "nvl(CAST(html AS string), '') AS text")
-    placed = placed.withColumn("place", _place())
+    placed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), frames.text("html").alias("text"))
+    placed = placed.withColumn("url", F.make_valid_utf8("url")).withColumn("place", _place())
     seams = _seams(placed)
     cuts = [seam[_REACH] for seam in seams]
     across = {place: number + (at < _REACH) for number, seam in enumerate(seams) for at, place in enumerate(seam)}
@@ -72,7 +74,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in text_slices(batches, 2 << 20):
             rows = []
             for page in batch.to_pylist():
-                page["lines"] = compress("\n".join(map("".join, page_lines(page.pop("text")))).encode())
+                page["lines"] = compress(json.dumps(page_lines(page.pop("text")), ensure_ascii=False).encode())
                 rows.append(page | {"range": bisect_right(cuts, page["place"]), "own": True})
                 if page["place"] in across:
                     rows.append(page | {"range": across[page["place"]], "own": False})
@@ -135,7 +137,7 @@ def _seams(placed: DataFrame) -> list[list[str]]:
         if len(run) == 2 * _REACH:
             yield pa.record_batch({"run": [run]})
 
-    places = placed.select("place").distinct().repartitionByRange(partition_count(placed.sparkSession), "place")
+    places = placed.select("place").distinct().repartitionByRange(frames.partition_count(placed.sparkSession), "place")
     runs = places.sortWithinPartitions("place").mapInArrow(first_run, "run array<string>")
     return sorted(run for (run,) in runs.collect())
 
@@ -143,9 +145,8 @@ def _seams(placed: DataFrame) -> list[list[str]]:
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[_Page]:
     decompress = zstandard.ZstdDecompressor().decompress
     for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-        marked = [line for line in decompress(row["lines"]).decode().split("\n") if line]
-        verdicts, lines = [line[0] for line in marked], [line[1:] for line in marked]
-        yield _Page(row["own"], row["place"], row["page_id"], row["url"], verdicts, lines)
+        lines = [Line(*line) for line in json.loads(decompress(row["lines"]))]
+        yield _Page(row["own"], row["place"], row["page_id"], row["url"], lines, [line.text for line in lines])
 
 
 def _with_neighbors(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list[_Page]]]:
@@ -163,14 +164,15 @@ def _with_neighbors(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list[_Page]
 def _difference(page: _Page, neighbors: list[_Page]) -> dict[str, object]:
     partner_id, shared = None, set()
     for neighbor in neighbors:
-        common = common_lines(page.lines, neighbor.lines)
-        shorter = min(sum(map(len, page.lines)), sum(map(len, neighbor.lines)))
-        if sum(len(page.lines[at]) for at in common) < _COPY_SHARE * shorter:
+        common = common_lines(page.texts, neighbor.texts)
+        shorter = min(sum(map(len, page.texts)), sum(map(len, neighbor.texts)))
+        if sum(len(page.texts[at]) for at in common) < _COPY_SHARE * shorter:
             partner_id, shared = neighbor.page_id, set(common)
             break
-    text = " ".join(
+    left = [
         line
-        for at, (verdict, line) in enumerate(zip(page.verdicts, page.lines))
-        if verdict == PROSE or verdict == UNDECIDED and at not in shared
-    )
+        for at, line in enumerate(page.lines)
+        if line.verdict == PROSE or line.verdict == UNDECIDED and at not in shared
+    ]
+    text = " ".join(line.text for line in main_part(left))
     return dict(zip(_EXTRACTED.names, (page.page_id, page.url, text, len(text), partner_id, len(shared))))

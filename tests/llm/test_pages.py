@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from candlewatch.llm import jobs
-from candlewatch.llm.html_lines import FURNITURE, page_lines
+from candlewatch.llm.html_lines import FURNITURE, main_part, page_lines
 from candlewatch.llm.page_diff import common_lines, extract_main_text
 from tests.llm.corpus import bag, lines, with_partitions
 
@@ -14,7 +14,7 @@ PAGE = "page_id long, url string, html string"
 
 
 def by_markup(page):
-    return " ".join(line for verdict, line in page_lines(page) if verdict != FURNITURE)
+    return " ".join(line.text for line in main_part([line for line in page_lines(page) if line.verdict != FURNITURE]))
 
 
 def unmarked_page(section, article):
@@ -35,6 +35,9 @@ def unmarked_page(section, article):
         ("<form><div class='has-sidebar'><article><p>a</article></div><aside>s</aside></form>", "a"),
         ("<div><a href=1>Home</a> <a href=2>About</a></div><p>see <a href=3>this</a> page</p>", "see this page"),
         ("<p class=notice>n<p>a</div></span><table><tr><td>b<td>c</table>", "a b c"),
+        ("<div><h1>T</h1></div><div><div><p>first<p>second</div><div><p>offer</div></div>", "T first second"),
+        ("<div><p>a</p><div><p>a long<p>boxed quote</div></div><div>offer</div>", "a a long boxed quote"),
+        ("<div><p>a</div><div><p>much longer</div><div><p>c</div>", "a much longer c"),
     ],
 )
 def test_markup(page, text):
