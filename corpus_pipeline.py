@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewatch.llm import decontamination, jobs, mixing, shards, simhash, toxicity
 from candlewatch.session import fresh_folder, staged
 
+# The session setting that names a new folder for the shards. Without it they go under spark.checkpoint.dir.
+SHARD_FOLDER = "spark.candlewatch.shardFolder"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train a classifier chain on the labelled documents and drop those it finds toxic. Without labels, all stay."""
@@ -33,8 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row into shards in a new folder under ``spark.checkpoint.dir``, and return their index."""
-    return shards.write_shards(docs, fresh_folder(spark), jobs.TOKEN_RANKS, reread=True)
+    """Write every row into shards, in the folder that ``SHARD_FOLDER`` names, and return their index."""
+    folder = spark.conf.get(SHARD_FOLDER, None) or fresh_folder(spark)
+    return shards.write_shards(docs, folder, jobs.TOKEN_RANKS, reread=True)
 
 
 STAGES = [
