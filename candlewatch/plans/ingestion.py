@@ -13,7 +13,6 @@ from candlewatch.session import checkpoint, concurrently
 from candlewatch.sources import layouts
 from candlewatch.sources.backlog import Backlog
 from candlewatch.sources.history import as_history
-from candlewatch.sources.tables import Layout
 from candlewatch.sources.warehouse import Warehouse, Where
 
 
@@ -34,12 +33,13 @@ def backfill_candles(spark: SparkSession, where: Where) -> DataFrame:
     Answers shorter than asked for are skipped; requests left without one go to ``incomplete_requests``.
     """
     tables = Warehouse(spark, where)
+    backlog = Backlog(tables, "backfill")
 
-    def incomplete(log: DataFrame, _: DataFrame) -> DataFrame:
-        return _of_listed_markets(tables, responses.outcomes(responses.validate(log)).filter("complete_id IS NULL"))
+    def report(log: DataFrame, _: DataFrame) -> None:
+        incomplete = responses.outcomes(responses.validate(log)).filter("complete_id IS NULL")
+        tables.snapshot(layouts.INCOMPLETE_REQUESTS).replace_where(backlog.runs, _of_listed_markets(tables, incomplete))
 
-    scope, is_wanted = F.expr("n_candles > 1"), responses.is_usable(skip_short=True)
-    return _work_off(tables, Backlog(tables, "backfill"), scope, is_wanted, layouts.INCOMPLETE_REQUESTS, incomplete)
+    return _work_off(tables, backlog, F.expr("n_candles > 1"), responses.is_usable(skip_short=True), report)
 
 
 def malformed_responses(spark: SparkSession, where: Where) -> DataFrame:
@@ -91,17 +91,17 @@ def reconcile_responses(spark: SparkSession, where: Where) -> DataFrame:
 
 def ingest(tables: Warehouse, exchanges: Sequence[str], first_run: int | None = None) -> DataFrame:
     """The steps of ``ingest_candles``, for jobs that go on with the same tables."""
+    backlog = Backlog(tables, f"ingest {sorted(set(exchanges))}", first_run)
 
-    def missing(log: DataFrame, answers: DataFrame) -> DataFrame:
+    def report(log: DataFrame, answers: DataFrame) -> None:
         runs = log.groupBy("run_id").agg(F.expr("min(received_at) AS started_at"))
         expected = markets.expected_requests(runs, tables.input(layouts.MARKET_LISTINGS), exchanges)
         # The accepted answers tell what was obtained, so the other attempts are counted without their payloads.
         attempts = log.select(*REQUEST, "response_id").unionByName(answers, allowMissingColumns=True)
-        return responses.not_obtained(expected, attempts)
+        missing = responses.not_obtained(expected, attempts)
+        tables.snapshot(layouts.MISSING_MARKETS).replace_where(backlog.runs & on_exchanges(exchanges), missing)
 
-    backlog = Backlog(tables, f"ingest {sorted(set(exchanges))}", first_run)
-    is_wanted = responses.is_usable() & on_exchanges(exchanges)
-    return _work_off(tables, backlog, F.lit(True), is_wanted, layouts.MISSING_MARKETS, missing)
+    return _work_off(tables, backlog, F.lit(True), responses.is_usable() & on_exchanges(exchanges), report)
 
 
 def quarantine_malformed(tables: Warehouse, log: DataFrame) -> None:
@@ -119,28 +119,19 @@ def _of_listed_markets(tables: Warehouse, requests: DataFrame) -> DataFrame:
 
 
 def _work_off(
-    tables: Warehouse,
-    backlog: Backlog,
-    scope: Column,
-    is_wanted: Column,
-    report: Layout,
-    findings: Callable[[DataFrame, DataFrame], DataFrame],
+    tables: Warehouse, backlog: Backlog, scope: Column, wanted: Column, report: Callable[[DataFrame, DataFrame], None]
 ) -> DataFrame:
-    """Store the candles of the backlog's log rows in ``scope``, and return the new ones.
-
-    ``findings`` gets those rows and the accepted answers. Its result replaces just their runs in ``report``.
-    """
+    """Store and return the new candles of the backlog's rows in ``scope``, and ``report`` on rows and answers."""
     added = tables.history.read(parts=())
     if backlog.runs is not None:
         log = tables.input(layouts.FETCH_RESPONSES).filter(backlog.runs & scope)
-        decisive = checkpoint(responses.decisive(responses.validate(spread(log)), is_wanted))
-        answers, reported = decisive.filter("n_received IS NOT NULL"), tables.snapshot(report)
-        earlier = reported.read().filter(~backlog.runs)
+        decisive = checkpoint(responses.decisive(responses.validate(spread(log)), wanted))
+        answers = decisive.filter("n_received IS NOT NULL")
         added, _, _ = concurrently(
             tables.spark,
             lambda: _store_candles(tables, answers),
             lambda: quarantine_malformed(tables, decisive),
-            lambda: reported.publish(earlier.union(findings(log, answers).select(*earlier.columns))),
+            lambda: report(log, answers),
         )
     backlog.clear()
     return added.selectExpr(*CANDLE_KEY, *MEASURES, "source_id AS response_id")

@@ -169,6 +169,11 @@ class SnapshotTable(_Table):
         self.publish(rows)
         return self.read()
 
+    def replace_where(self, outdated: Column, rows: DataFrame) -> None:
+        """Publish ``rows`` together with the present rows that are not ``outdated``."""
+        kept = self.read().filter(~outdated)
+        self.publish(kept.union(rows.select(*kept.columns)))
+
     def superseded(self) -> list[str]:
         """The complete versions that no new reader will use, and that retention may therefore remove."""
         in_use = self._newest_version_by_part().values() if self.layout.parts else ()

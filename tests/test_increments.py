@@ -68,6 +68,7 @@ def test_late_log_rows_and_new_listings_reopen_just_their_runs(spark, tmp_path):
     missing = Warehouse(spark, where).snapshot(layouts.MISSING_MARKETS)
     assert rows(ingestion.ingest_candles(spark, where)) == []
     assert rows(ingestion.ingest_candles(spark, where, first_run=3)) == []
+    assert rows(ingestion.ingest_candles(spark, where, exchanges=("aurora",))) == []
     assert column(missing.read(), "run_id") == [1, 2, 3]
 
     land(where, "fetch_responses", [response(payload(0), response_id=9, attempt=1)])
