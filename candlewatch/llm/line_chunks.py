@@ -8,10 +8,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from candlewatch.llm import frames
 from candlewatch.llm.batches import text_slices
 from candlewatch.llm.frames import KEY, keyed_rows, keyed_texts
-from candlewatch.operators.joins import measured
 from candlewatch.session import staged
 
 _MODULUS = (1 << 61) - 1
@@ -85,10 +87,18 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     Every row is returned, with its other columns; one named ``n_removed_lines`` is replaced. Null and empty
     texts stay as they are, and a text that loses all its lines becomes empty. Rows with the same id and text
     are one document: they get the same result and are no repeats of each other.
+
+    All chunks are compared by hash, and only those that share one by their bytes. Neither step joins on a
+    chunk's content, so a passage that is in every document is as cheap as any other. The documents are
+    shuffled once, and that shuffle is read twice: to fetch those bytes and to make the cuts.
     """
-    repeats = repeated_chunks(docs, chunker).selectExpr("key", "explode(sequence(first, first + n_lines - 1)) AS line")
-    cuts = measured(repeats.groupBy("key").agg(F.collect_set("line").alias("cut")))
-    rows = keyed_rows(docs).join(cuts.join_side(), "key", "left")
+    rows = keyed_rows(docs)
+    suspects = _suspects(staged(_hashed_chunks(keyed_texts(docs), chunker)))
+    earliest = _contents(rows.join(suspects, "key")).groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    repeats = suspects.select("key", F.inline("places")).join(earliest.select("place.*"), _PLACE, "left_anti")
+    lines = repeats.selectExpr("key", "explode(sequence(first, first + n_lines - 1)) AS line")
+
+    rows = rows.join(lines.groupBy("key").agg(F.collect_set("line").alias("cut")), "key", "left")
     rows = rows.withColumn("lines", F.when(F.isnotnull("cut"), F.split(F.col("row.text").cast("string"), "\n")))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), cut), line -> lines[line])")
     row = F.col("row").withField("text", F.when(F.isnull("cut"), F.col("row.text")).otherwise(F.array_join(kept, "\n")))
@@ -96,29 +106,33 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     return rows.select(row.alias("row")).select("row.*")
 
 
-def repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """The document ``key``, ``first`` line and ``n_lines`` of each chunk whose very bytes occur earlier.
-
-    All chunks are compared by hash, and only those that share one by their bytes. Neither step joins on
-    a chunk's content, so a passage that is in every document is as cheap as any other.
-    """
-    texts = keyed_texts(docs)
-    chunks = staged(_hashed_chunks(texts, chunker))
+def _suspects(chunks: DataFrame) -> DataFrame:
+    """For each document ``key``, the ``places`` of the chunks whose hash occurs more than once."""
     tallies = chunks.groupBy("hash").agg(
         F.count("*").alias("n"),
         F.struct(*(F.min(f"key.{part}").alias(part) for part in ("doc_id", "text_hash"))).alias("key"),
         *(F.min(name).alias(name) for name in ("first", "n_lines")),
     )
-    suspects = chunks.join(tallies.filter("n = 1"), _PLACE, "left_anti")
-    places = suspects.groupBy("key").agg(F.collect_set(F.struct("first", "n_lines")).alias("places"))
-    places = measured(places.select("key", "places.first", "places.n_lines"))
-
-    split = texts.join(places.join_side(), "key").withColumn("lines", F.split("text", "\n"))
-    content = "array_join(slice(lines, place.first + 1, place.n_lines), '\\n')"
-    cut_out = f"transform(arrays_zip(first, n_lines), place -> (place.first, place.n_lines, {content} AS content))"
-    contents = split.selectExpr("key", f"inline_outer({cut_out})")
-    earliest = contents.groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("place")).select("place.*")
-    return places.rows.selectExpr("key", "inline(arrays_zip(first, n_lines))").join(earliest, _PLACE, "left_anti")
+    shared = chunks.join(tallies.filter("n = 1"), _PLACE, "left_anti")
+    return staged(shared.groupBy("key").agg(F.collect_set(F.struct("first", "n_lines")).alias("places")))
+
+
+def _contents(rows: DataFrame) -> DataFrame:
+    """The bytes at each row's ``places``. Taking whole rows here lets Spark share their shuffle with the cutting."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 4 << 20):
+            found = []
+            for row in batch.drop_columns("row").to_pylist():
+                lines = row["text"].split("\n")
+                for place in row["places"]:
+                    content = "\n".join(lines[place["first"] : place["first"] + place["n_lines"]])
+                    found.append({"key": row["key"], **place, "content": content.encode()})
+            yield pa.RecordBatch.from_pylist(found, layout)
+
+    schema = StructType.fromDDL(f"{KEY}, first int, n_lines int, content binary")
+    layout = to_arrow_schema(schema)
+    return rows.withColumn("text", frames.text("row.text")).mapInArrow(fetch, schema)
 
 
 def _hashed_chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:

@@ -2,7 +2,8 @@ import pytest
 
 from candlewatch.llm import jobs
 from candlewatch.llm.line_chunks import Chunker, remove_repeated_chunks
-from tests.llm.corpus import bag, documents, lines
+from tests.llm.corpus import bag, documents, lines, plan_of
+from tests.support import strained
 
 
 def cleaned(spark, texts, chunker=Chunker()):
@@ -61,6 +62,13 @@ def test_it_equals_a_pass_over_the_documents_in_order(spark, sample_tables, samp
     assert 0 < sum(bool(removed) for _, removed in expected) < len(expected) / 3
 
 
+def test_the_documents_are_shuffled_once_even_without_broadcasts(spark, sample_tables):
+    result = remove_repeated_chunks(jobs.read_table(strained(spark), sample_tables, "documents"))
+    result.collect()
+    above_the_scan, _ = plan_of(result).partition("== Initial Plan ==")[0].split("documents.parquet")
+    assert above_the_scan.count("Exchange") == 1
+
+
 def test_odd_rows_stay_as_they_are(odd_docs, no_docs):
     assert bag(remove_repeated_chunks(odd_docs)) == bag(odd_docs.selectExpr("*", "0"))
     assert remove_repeated_chunks(no_docs).collect() == []
