@@ -14,6 +14,8 @@ from candlewatch.session import checkpoint
 _DEVIATIONS = 10
 # From this mean on, exp(-mean) is too close to underflow to start the distribution at zero.
 _LARGE_MEAN = 500
+# Above this rate, the few tasks that read a small source would be left with too much of the copying.
+_HIGH_RATE = 32
 
 
 def mix_sources(
@@ -53,11 +55,14 @@ def mix_sources(
 
     rows = docs.select(F.struct("*").alias("row"), source, F.xxhash64(F.lit(seed), document_key()).alias("draw"))
     rows = rows.join(rates.join_side(), F.col("source").eqNullSafe(F.col("name")))
-    counted = rows.select("row", "draw", poisson_quantile(_uniform(F.col("draw")), F.col("rate")).alias("n"))
-    copies = counted.select("row", "draw", F.explode(F.expr("if(n > 0, sequence(0, n - 1), NULL)")).alias("copy"))
+    counted = rows.select("row", "draw", "rate", poisson_quantile(_uniform(F.col("draw")), F.col("rate")).alias("n"))
+    n_ranges = partition_count(docs.sparkSession, wanted)
+    runs = counted.withColumn("first", F.lit(0))
+    if not rates.rows.filter(F.col("rate") > _HIGH_RATE).isEmpty():
+        runs = _shared_out(runs, n_ranges)
+    copies = runs.selectExpr("row", "draw", "explode(if(n > 0, sequence(first, first + n - 1), NULL)) AS copy")
 
     # Places are uniform, so equal ranges of them fill evenly and nothing has to be sampled first.
-    n_ranges = partition_count(docs.sparkSession, wanted)
     placed = copies.withColumn("place", _uniform(F.xxhash64("draw", "copy")))
     mixed = placed.repartitionById(n_ranges, (F.col("place") * n_ranges).cast("int")).sortWithinPartitions("place")
     if copy_column:
@@ -83,6 +88,14 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return F.aggregate(F.sequence(first + 1, F.ceil(mean + reach)), state(first, mass, probability), advance)["count"]
 
 
+def _shared_out(runs: DataFrame, n_tasks: int) -> DataFrame:
+    """Cut the ``n`` copies of each much repeated document into runs of about its square root, spread over all tasks."""
+    is_high, length = F.col("rate") > _HIGH_RATE, F.ceil(F.sqrt(F.col("n") + 1))
+    cut = runs.filter(is_high).withColumn("first", F.explode(F.sequence(F.lit(0), F.col("n"), length)))
+    cut = cut.withColumn("n", F.least(length, F.col("n") - F.col("first")))
+    return runs.filter(~is_high).union(cut.repartition(n_tasks, "draw", "first"))
+
+
 def _weight(weights: Mapping[str | None, float] | None, temperature: float) -> Column:
     if weights is None:
         return F.pow("size", 1 / temperature)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from candlewatch.llm import mixing
 from candlewatch.llm.mixing import mix_sources, poisson_quantile
 from tests.llm.corpus import bag, plan_of, with_partitions
 
@@ -56,6 +57,16 @@ def test_the_order_is_random_and_depends_only_on_the_seed(spark):
     assert first == order(lopsided(with_partitions(spark, 3)).repartition(5), 1) != order(lopsided(spark), 2)
 
 
+def test_sharing_out_the_copies_of_a_tiny_source_changes_nothing(spark, monkeypatch):
+    def mixed():
+        return mix_sources(lopsided(spark).filter("doc_id < 9003"), {"web": 1, "books": 1}, copy_column="copy")
+
+    shared_out = mixed()
+    monkeypatch.setattr(mixing, "_HIGH_RATE", 10**9)
+    assert shared_out.collect() == mixed().collect()
+    assert "hashpartitioning(draw" in plan_of(shared_out)
+
+
 def test_it_takes_one_shuffle_and_no_python(sample_docs):
     plan = plan_of(mix_sources(sample_docs))
     assert len(re.findall(r"\bExchange", plan)) == 1
