@@ -53,7 +53,7 @@ def hourly_features(writes: DataFrame, profile: Profile, hours: list[int]) -> Da
         return _features(_states(_facts(rows, profile, hours), profile))
 
     judged = known.filter(f"arrived <= {hours[-1]}").withColumn("arrived", arrived)
-    return per_symbol(judged, replay, ("exchange", profile.order))
+    return per_symbol(judged, replay, ("exchange", profile.order), costly=True)
 
 
 def _calendar(hours: list[int]) -> Column:

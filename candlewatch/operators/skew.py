@@ -79,11 +79,15 @@ def apply_to_both(ordinary: DataFrame, hot: DataFrame | None, transform: Transfo
 
 
 def per_symbol(
-    rows: DataFrame, transform: Transform, order: Sequence[str], hot: Sequence[str] | None = None
+    rows: DataFrame, transform: Transform, order: Sequence[str], hot: Sequence[str] | None = None, costly: bool = False
 ) -> DataFrame:
-    """Apply a ``transform`` that treats each symbol on its own and whose windows follow ``order``."""
+    """Apply a ``transform`` that treats each symbol on its own and whose windows follow ``order``.
+
+    Spark merges tasks by the size of their input. Set ``costly`` to prevent that if the work is far larger.
+    """
     ordinary, apart = split_hot(rows, hot)
-    return apply_to_both(ordinary.repartition("symbol"), apart, transform, order)
+    ordinary = ordinary.repartition(shuffle_partitions(rows), "symbol") if costly else ordinary.repartition("symbol")
+    return apply_to_both(ordinary, apart, transform, order)
 
 
 def aggregate_per_symbol(rows: DataFrame, aggregate: Transform) -> DataFrame:
