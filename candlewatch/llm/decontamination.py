@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from candlewatch.llm.batches import HashIndex, offsets_of, text_slices
-from candlewatch.llm.frames import document_key, text
+from candlewatch.llm.frames import document_key, limit_batches, text
 from candlewatch.llm.words import WordSplitter
 from candlewatch.session import checkpoint, staged
 
@@ -55,6 +55,7 @@ def find_leaks(
     of the first passage that reaches it. Null and empty texts match nothing, null ids are passed on, and
     repeated benchmark rows count once.
     """
+    limit_batches(docs.sparkSession)
     first, *others = (_search(docs.sparkSession, part, matching) for part in _parts(benchmark, part_bytes))
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"), first.alias("leaks"))
     if others:

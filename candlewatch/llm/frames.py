@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 KEY = "key struct<doc_id: long, text_hash: long>"
 
+# The most text that a Python worker is sent at once.
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_PARTITION = 128 << 20
 _HOT_GROUPS_PER_PARTITION = 4
 
@@ -31,6 +35,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it was given a limit.
+
+    Whole texts fill batches up to Spark's far larger default, and a task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def partition_count(spark: SparkSession, n_bytes: float = 0) -> int:
     """The session's number of shuffle partitions, or more if ``n_bytes`` would overfill them."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_bytes / _BYTES_PER_PARTITION))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from candlewatch.llm import frames
 from candlewatch.llm.batches import text_slices
-from candlewatch.llm.frames import KEY, keyed_rows, keyed_texts
+from candlewatch.llm.frames import KEY, keyed_rows, keyed_texts, limit_batches
 from candlewatch.session import staged
 
 _MODULUS = (1 << 61) - 1
@@ -92,6 +92,7 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     chunk's content, so a passage that is in every document is as cheap as any other. The documents are
     shuffled once, and that shuffle is read twice: to fetch those bytes and to make the cuts.
     """
+    limit_batches(docs.sparkSession)
     rows = keyed_rows(docs)
     suspects = _suspects(staged(_hashed_chunks(keyed_texts(docs), chunker)))
     earliest = _contents(rows.join(suspects, "key")).groupBy("content").agg(F.min(F.struct(*_PLACE)).alias("place"))

@@ -63,6 +63,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     has no partner and is judged by its markup. Equal URLs are ordered by id, and repeated rows are each
     returned. Other columns are ignored.
     """
+    frames.limit_batches(pages.sparkSession)
     placed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), frames.text("html").alias("text"))
     placed = placed.withColumn("url", F.make_valid_utf8("url")).withColumn("place", _place())
     seams = _seams(placed)

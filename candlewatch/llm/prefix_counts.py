@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.llm.batches import text_slices
-from candlewatch.llm.frames import text
+from candlewatch.llm.frames import BATCH_BYTES, limit_batches, text
 from candlewatch.llm.prefix_bpe import PrefixCounter, parse_tokenizer
 from candlewatch.llm.vocabulary import read_vocabulary
 
@@ -24,13 +24,14 @@ def count_prefixes(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ``tokenizer_path`` names a byte-level BPE ``.json`` file. A null text counts as empty, null ids are passed
     on, repeated rows are each returned and other columns are ignored. Nothing is shuffled.
     """
+    limit_batches(docs.sparkSession)
     content = read_vocabulary(docs.sparkSession, tokenizer_path)
     parse_tokenizer(content)
     shipped = docs.sparkSession.sparkContext.broadcast(content)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PrefixCounter(shipped.value)
-        for batch in text_slices(batches, 8 << 20):
+        for batch in text_slices(batches, BATCH_BYTES):
             steps = counter.steps(batch["text"].cast(pa.large_binary()).to_pylist())
             totals = np.array([np.frombuffer(some, np.int8).sum() for some in steps], np.int64)
             columns = [batch["doc_id"], batch["n_bytes"], totals, pa.array(steps, pa.binary())]

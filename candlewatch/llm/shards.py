@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlewatch.llm.batches import offsets_of, scramble, text_slices
-from candlewatch.llm.frames import partition_count, text
+from candlewatch.llm.frames import BATCH_BYTES, limit_batches, partition_count, text
 from candlewatch.llm.vocabulary import Encoder, read_vocabulary
 from candlewatch.session import staged
 from candlewatch.sources.files import qualified
@@ -100,6 +100,7 @@ def write_shards(
     if min(sequence_length, shard_sequences) < 1:
         raise ValueError("sequence_length and shard_sequences must be at least 1")
     spark = docs.sparkSession
+    limit_batches(spark)
     folder, rank_file = qualified(spark, folder), read_vocabulary(spark, vocabulary_path)
     rows, encode = docs.select(F.col("doc_id").cast("long"), text().alias("text")), _encoding(spark, rank_file)
     encoded = rows.mapInArrow(encode, _ENCODED)
@@ -177,7 +178,7 @@ def _encoding(spark: SparkSession, rank_file: bytes) -> Callable[[Iterator[pa.Re
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, position = Encoder(shipped.value), 0
-        for batch in text_slices(batches, 8 << 20):
+        for batch in text_slices(batches, BATCH_BYTES):
             tokens = encoder.encode(batch["text"])
             starts = position + offsets_of([len(ids) for ids in tokens])
             position = starts[-1]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.llm.batches import text_slices
-from candlewatch.llm.frames import KEY, join_groups, keyed_rows, keyed_texts
+from candlewatch.llm.frames import KEY, join_groups, keyed_rows, keyed_texts, limit_batches
 from candlewatch.operators.components import connected_components
 from candlewatch.operators.joins import measured
 from candlewatch.session import staged
@@ -120,6 +120,7 @@ def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
             signed = [fingerprint(text, shingle_words) for text in batch["text"].cast(pa.large_binary()).to_pylist()]
             yield pa.record_batch({"key": batch["key"], "fingerprint": np.array(signed, np.uint64).view(np.int64)})
 
+    limit_batches(texts.sparkSession)
     return texts.mapInArrow(sign, f"{KEY}, fingerprint long")
 
 

@@ -7,11 +7,11 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewatch.llm.batches import HashIndex, text_slices
-from candlewatch.llm.frames import keyed_texts, text
+from candlewatch.llm.frames import keyed_texts, limit_batches, text
 from candlewatch.llm.linear import Sparse, fit_logistic, sigmoid
 from candlewatch.llm.words import WordSplitter
 from candlewatch.operators.windows import first_by, top_by
@@ -111,6 +111,7 @@ def train_chain(
     A null label leaves the document out of that category alone. Labels without a document or id are ignored,
     and of several for one document the highest counts. A category without a positive example is never predicted.
     """
+    limit_batches(docs.sparkSession)
     sample = _sample(docs, labels, categories, training)
     fits = [*product(range(len(categories) - 1), range(_NO_FOLD, training.n_folds)), (len(categories) - 1, _NO_FOLD)]
     unfitted = _telling_terms(sample, fits, training.n_terms)
@@ -136,12 +137,12 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
     Null ids are passed on, repeated rows are each returned and other columns are ignored.
     """
     each = (F.col("all")[at].alias(f"p_{category}") for at, category in enumerate(chain.categories))
-    return docs.select("doc_id", _probabilities(chain).alias("all")).select("doc_id", *each)
+    return docs.select("doc_id", _probabilities(docs.sparkSession, chain).alias("all")).select("doc_id", *each)
 
 
 def remove_toxic(docs: DataFrame, chain: Chain, category: str, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``score`` for ``category`` is at most ``threshold``."""
-    return docs.filter(_probabilities(chain)[chain.categories.index(category)] <= threshold)
+    return docs.filter(_probabilities(docs.sparkSession, chain)[chain.categories.index(category)] <= threshold)
 
 
 def find_terms(texts: list[str], splitter: WordSplitter, only: HashIndex | None = None) -> tuple[Terms, np.ndarray]:
@@ -165,7 +166,9 @@ def find_terms(texts: list[str], splitter: WordSplitter, only: HashIndex | None
     return Terms(len(texts), rows, entries.astype(np.uint32), strengths), n_words
 
 
-def _probabilities(chain: Chain) -> Column:
+def _probabilities(spark: SparkSession, chain: Chain) -> Column:
+    limit_batches(spark)
+
     @F.arrow_udf("array<double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         splitter, known = WordSplitter(), HashIndex(_all_terms(chain.links))
