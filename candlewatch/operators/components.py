@@ -1,4 +1,8 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomized contraction.
+
+Nodes are renamed by a bijective hash (Bögeholz, Brand and Todor, ICDE 2020) and look two edges far for their new
+name (Łącki, Mirrokni and Włodarczyk, 2018).
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +13,18 @@ from candlewatch.session import staged
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` of the undirected bigint edges ``(a, b)`` to a number that stands for its ``component``.
 
-    In each step every node takes the least hash in its neighborhood as its new name, and nodes of one
+    In each step every node takes the least hash within two edges as its new name, and nodes of one
     name merge, until no edge is left. xxhash64 is a bijection on bigints, so unconnected nodes never merge.
-    A step removes a fixed share of the nodes whatever the graph's shape, so even a long chain takes
-    logarithmically many. A node that is linked only to itself is left out.
+    A star of any size takes one step. Any other graph loses a fixed share of its nodes in each, so even a long
+    chain takes logarithmically many. A node that is linked only to itself is left out.
+
+    A hub's edges are combined on the map side, and joined only to written tables, so that adaptive execution
+    can split them over tasks.
     """
     renamings = []
     edges = _distinct(edges)
     while not edges.isEmpty():
-        around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbor)").groupBy("node")
-        renamings.append(staged(around.agg(F.expr("min(xxhash64(neighbor)) AS name"))))
+        renamings.append(_new_names(edges))
         for end in ("a", "b"):
             renamed = edges.withColumnRenamed(end, "node").join(renamings[-1], "node")
             edges = renamed.drop("node").withColumnRenamed("name", end)
@@ -34,5 +40,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _new_names(edges: DataFrame) -> DataFrame:
+    """For each ``node``, the least hash of the nodes that are at most two edges away, as its ``name``."""
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
+    adjacent = staged(arcs.groupBy("neighbor").agg(F.expr("min(least(xxhash64(node), xxhash64(neighbor))) AS name")))
+    return staged(arcs.join(adjacent, "neighbor").groupBy("node").agg(F.min("name").alias("name")))
+
+
 def _distinct(edges: DataFrame) -> DataFrame:
     return staged(edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

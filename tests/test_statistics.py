@@ -2,6 +2,7 @@
 
 import random
 import statistics as exact
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,8 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from candlewatch.config import RETURNS
-from candlewatch.operators import statistics
-from candlewatch.operators.components import connected_components
+from candlewatch.operators import components, statistics
 from candlewatch.plans import screening, series, series_sql
 from tests.support import at, column, database, make_tables, rows, spike, strained
 
@@ -81,11 +81,20 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     names = random.Random(0).sample(range(10_000), 403)
     chain, star, cycle = names[:200], names[200:400], names[400:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle)]
-    components = connected_components(spark.createDataFrame(edges * 2, "a long, b long"))
-    groups = column(components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
+    found = components.connected_components(spark.createDataFrame(edges * 2, "a long, b long"))
+    groups = column(found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
     assert groups == sorted(map(sorted, (chain, star, cycle)))
 
 
+def test_stars_of_any_size_contract_in_one_step(spark):
+    stars = spark.range(30_000).selectExpr("id % 3 AS a", "id AS b")
+    with mock.patch.object(components, "_new_names", wraps=components._new_names) as step:
+        found = components.connected_components(stars)
+    assert step.call_count == 1
+    sizes = found.groupBy("component").agg(F.count("*").alias("n"), F.expr("count(DISTINCT node % 3) AS hubs"))
+    assert rows(sizes, "n", "hubs") == [(10_000, 1)] * 3
+
+
 @pytest.mark.parametrize("is_hot", [False, True])
 def test_later_spikes_never_lengthen_an_episode(spark, tmp_path, is_hot):
     spikes = [spike(hour) for hour in range(0, 400, 12)] + [spike(0, exchange="kucoin"), spike(900, exchange="kucoin")]
