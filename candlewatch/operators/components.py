@@ -18,8 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A star of any size takes one step. Any other graph loses a fixed share of its nodes in each, so even a long
     chain takes logarithmically many. A node that is linked only to itself is left out.
 
-    A hub's edges are combined on the map side, and joined only to written tables, so that adaptive execution
-    can split them over tasks.
+    A hub's edges are combined on the map side. Where they are joined, each side has a shuffle of its own, so that
+    adaptive execution can split them over tasks.
     """
     renamings = []
     edges = _distinct(edges)
@@ -42,9 +42,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _new_names(edges: DataFrame) -> DataFrame:
     """For each ``node``, the least hash of the nodes that are at most two edges away, as its ``name``."""
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbor)")
-    adjacent = staged(arcs.groupBy("neighbor").agg(F.expr("min(least(xxhash64(node), xxhash64(neighbor))) AS name")))
-    return staged(arcs.join(adjacent, "neighbor").groupBy("node").agg(F.min("name").alias("name")))
+    arcs = edges.selectExpr("stack(2, a, xxhash64(b), b, xxhash64(a)) AS (node, neighbor_hash)")
+    adjacent = arcs.groupBy("node").agg(F.min("neighbor_hash").alias("lowest"))
+    offers = adjacent.selectExpr("xxhash64(node) AS neighbor_hash", "least(xxhash64(node), lowest) AS name")
+    return staged(arcs.join(offers, "neighbor_hash").groupBy("node").agg(F.min("name").alias("name")))
 
 
 def _distinct(edges: DataFrame) -> DataFrame:
