@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from candlewatch.llm.frames import partition_count
 from candlewatch.session import staged
 
-# A task holds one block of queries and one of candidates, each with about this many components.
-BLOCK_VALUES = 1 << 20
+# A task holds one block of queries and one of candidates, each with at most about this many components.
+BLOCK_VALUES = 1 << 23
 
+# Candidates are cut into blocks as small as this only to occupy partitions that would otherwise stay idle.
+_SMALL_BLOCK_VALUES = 1 << 20
 _TILE_QUERIES = 256
 _TILE_CANDIDATES = 4_096
 _VALUES_AT_ONCE = 1 << 20
@@ -55,7 +58,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int, block_valu
     points = staged(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("asks").alias("asks")))
 
     sizes = points.selectExpr("sum(if(asks, size(embedding), 0))", "sum(size(embedding))").first()
-    n_asking, n_offered = (math.ceil((size or 1) / block_values) for size in sizes)
+    n_asking, n_offered = block_grid(*(size or 1 for size in sizes), partition_count(points.sparkSession), block_values)
     own, every = "pmod(xxhash64(vec_id), {})", "explode(sequence(0L, {} - 1))"
 
     def cells(side: DataFrame, asking: str, offered: str) -> GroupedData:
@@ -80,8 +83,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int, block_valu
     return offers.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, schema)
 
 
+def block_grid(
+    query_values: int, candidate_values: int, n_partitions: int, block_values: int = BLOCK_VALUES
+) -> tuple[int, int]:
+    """Into how many blocks the queries and the candidates are cut, given their numbers of components.
+
+    Each side is shuffled once for every block of the other, so blocks are as large as a task can hold.
+    """
+    n_asking = math.ceil(query_values / block_values)
+    n_to_occupy = min(math.ceil(n_partitions / n_asking), math.ceil(candidate_values / _SMALL_BLOCK_VALUES))
+    return n_asking, max(math.ceil(candidate_values / block_values), n_to_occupy)
+
+
 @dataclass(frozen=True)
-class _Block:
+class _Tile:
     """Vectors whose directions are ``steps * codes``, give or take a remainder of length ``errors``."""
 
     ids: np.ndarray
@@ -92,7 +107,7 @@ class _Block:
     errors: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> "_Block":
+    def of(cls, table: pa.Table) -> "_Tile":
         vectors = table["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(table), -1)
         # Scaling by a power of two changes no cosine, and keeps the squares from overflowing or vanishing.
         vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
@@ -103,23 +118,25 @@ class _Block:
         errors = np.linalg.norm(directions - steps[:, None] * codes, axis=1).astype(np.float32)
         return cls(table["id"].to_numpy(), vectors, norms, codes, steps, errors)
 
-    def __getitem__(self, rows: slice | np.ndarray) -> "_Block":
-        return _Block(*(part[rows] for part in vars(self).values()))
+    def __getitem__(self, rows: slice | np.ndarray) -> "_Tile":
+        return _Tile(*(part[rows] for part in vars(self).values()))
 
-    def tiles(self, size: int) -> Iterator["_Block"]:
-        return (self[start : start + size] for start in range(0, len(self.ids), size))
-
-    def first_copies(self, count: int) -> "_Block":
+    def first_copies(self, count: int) -> "_Tile":
         """Of bitwise equal vectors, the ``count`` with the least ids. The others would lose every tie."""
         whole_rows = self.vectors.view(f"V{self.vectors.strides[0]}").ravel()
         return self[_first_in_group(np.unique(whole_rows, return_inverse=True)[1], (self.ids,), count)]
 
 
+def _tiles(block: pa.Table, size: int) -> Iterator[_Tile]:
+    """Quantize ``size`` rows at a time, so that the working memory does not grow with the block."""
+    return (_Tile.of(block.slice(start, size)) for start in range(0, len(block), size))
+
+
 def _search_block(queries: pa.Table, candidates: pa.Table, count: int) -> Iterator[tuple[int, _Heap]]:
-    offered = _Block.of(candidates).first_copies(count + 1)
-    for asking in _Block.of(queries).tiles(_TILE_QUERIES):
+    offered = [tile.first_copies(count + 1) for tile in _tiles(candidates, _TILE_CANDIDATES)]
+    for asking in _tiles(queries, _TILE_QUERIES):
         heaps: list[_Heap] = [[] for _ in asking.ids]
-        for tile in offered.tiles(_TILE_CANDIDATES):
+        for tile in offered:
             floors = np.array([heap[0][0] if len(heap) == count else -np.inf for heap in heaps], np.float32)
             rows, columns = _survivors(asking, tile, floors, count)
             scores, ids = _cosines(asking, rows, tile, columns), tile.ids[columns]
@@ -129,7 +146,7 @@ def _search_block(queries: pa.Table, candidates: pa.Table, count: int) -> Iterat
         yield from zip(asking.ids.tolist(), heaps)
 
 
-def _survivors(asking: _Block, tile: _Block, floors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _survivors(asking: _Tile, tile: _Tile, floors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs whose cosine may reach what ``count`` other candidates are already sure to reach."""
     # BLAS has no integer product, but floating point gives the same as long as the sums fit its mantissa.
     exact = np.float32 if tile.codes.shape[1] * _LARGEST_CODE**2 < 1 << 24 else np.float64
@@ -142,7 +159,7 @@ def _survivors(asking: _Block, tile: _Block, floors: np.ndarray, count: int) ->
     return np.nonzero(estimates + bounds > floors[:, None])
 
 
-def _cosines(left: _Block, rows: np.ndarray, right: _Block, columns: np.ndarray) -> np.ndarray:
+def _cosines(left: _Tile, rows: np.ndarray, right: _Tile, columns: np.ndarray) -> np.ndarray:
     """Each pair is summed by itself, so that equal vectors tie exactly whichever tile they are in."""
     products, at_once = np.empty(len(rows)), max(_VALUES_AT_ONCE // left.vectors.shape[1], 1)
     for start in range(0, len(rows), at_once):

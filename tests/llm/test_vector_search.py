@@ -1,12 +1,13 @@
 import math
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candlewatch.llm import jobs, vector_search
-from candlewatch.llm.vector_search import nearest_vectors
+from candlewatch.llm import jobs, jobs_sql, vector_search
+from candlewatch.llm.vector_search import BLOCK_VALUES, block_grid, nearest_vectors
 
 VECTOR = "vec_id long, embedding array<double>"
 
@@ -19,7 +20,7 @@ def brute_force(vectors, every, count):
         yield from ((query, rank, other, scores[other]) for rank, other in enumerate(others[:count], 1))
 
 
-@pytest.mark.parametrize("block_values", [4_000, 1 << 20])
+@pytest.mark.parametrize("block_values", [4_000, BLOCK_VALUES])
 def test_it_equals_brute_force_among_copies_and_near_copies(spark, block_values):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(9_000, 16)) * random.lognormal(size=(9_000, 1))
@@ -37,11 +38,25 @@ def test_the_sample_embeddings_have_full_recall(spark, sample_tables):
     assert sorted(found.collect()) == list(brute_force(vectors, 50, 5))
 
 
+def test_the_sample_embeddings_agree_with_the_sql(spark, sample_tables):
+    database = duckdb.connect()
+    database.read_parquet(f"{sample_tables}/embeddings.parquet").create_view("embeddings")
+    stated = sorted(database.sql(jobs_sql.NEAREST_EMBEDDINGS).fetchall())
+    expected = [(*ids, pytest.approx(score, abs=1e-12)) for *ids, score in stated]
+    assert sorted(jobs.nearest_embeddings(spark, sample_tables).collect()) == expected != []
+
+
+def test_blocks_are_as_large_as_fits_unless_partitions_would_idle():
+    assert block_grid(3 * BLOCK_VALUES, 150 * BLOCK_VALUES + 1, n_partitions=200) == (3, 151)
+    assert block_grid(3 * BLOCK_VALUES, 150 * BLOCK_VALUES, n_partitions=900) == (3, 300)
+    assert block_grid(64, 3_200, n_partitions=200) == (1, 1)
+
+
 @pytest.mark.parametrize("width", [64, 1_500])
 def test_the_bounds_keep_the_nearest_and_screen_out_most_others(width):
     vectors = np.random.default_rng(0).normal(size=(2_000, width))
-    block = vector_search._Block.of(pa.table({"id": np.arange(2_000), "vector": list(vectors)}))
-    rows, columns = vector_search._survivors(block[::100], block, np.full(20, -np.inf), 5)
+    tile = vector_search._Tile.of(pa.table({"id": np.arange(2_000), "vector": list(vectors)}))
+    rows, columns = vector_search._survivors(tile[::100], tile, np.full(20, -np.inf), 5)
     assert {(query, other) for query, _, other, _ in brute_force(vectors, 100, 5)} <= set(zip(100 * rows, columns))
     assert len(rows) < 0.06 * 20 * 2_000
 
