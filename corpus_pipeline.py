@@ -15,8 +15,11 @@ SHARD_FOLDER = "spark.candlewatch.shardFolder"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train a classifier chain on the labelled documents and drop those it finds toxic. Without labels, all stay."""
-    chain = jobs.train_moderation(docs, jobs.read_table(spark, sf_dir, "labels"))
+    """Drop the rows that a classifier chain finds toxic. Without labels, all stay.
+
+    The chain learns from the table ``documents``, whose ids the labels name, so ``docs`` need hold none of those.
+    """
+    chain = jobs.train_moderation(*(jobs.read_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return toxicity.remove_toxic(docs, chain, "toxic")
 
 
