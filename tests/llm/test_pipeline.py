@@ -18,6 +18,7 @@ def test_each_stage_removes_just_its_own_planted_documents(spark, tmp_path):
     texts += [f"{prose(number, 100)} you worthless idiot" for number in range(40, 60)]
     texts += [texts[0], f"{texts[1]} more", f"{prose(62, 100)} {item}"]
     docs = spark.createDataFrame([(n, text, "en", f"src{n % 3}", len(text)) for n, text in enumerate(texts)], DOCUMENT)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(number, 1, int(number >= 40)) for number in range(0, 60, 2)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -31,6 +32,13 @@ def test_each_stage_removes_just_its_own_planted_documents(spark, tmp_path):
     assert sum(row.n_tokens for row in index.collect()) == sum(len(encoding) + 1 for encoding in encodings)
 
 
+def test_a_text_is_judged_alike_under_an_id_that_no_label_names(spark, sample_tables, sample_docs):
+    renumbered = sample_docs.withColumn("doc_id", -1 - sample_docs.doc_id)
+    kept = {-1 - row.doc_id for row in corpus_pipeline.drop_toxic(spark, renumbered, sample_tables).collect()}
+    assert kept == {row.doc_id for row in jobs.toxicity_scores(spark, sample_tables).collect() if not row.toxic}
+    assert len(kept) < sample_docs.count()
+
+
 def test_the_sample_run_writes_nothing_that_a_filter_rejects(spark, sample_tables):
     written = {doc_id for row in corpus_pipeline.run(spark, sample_tables).collect() for doc_id in row.doc_ids}
     toxic = {row.doc_id for row in jobs.toxicity_scores(spark, sample_tables).collect() if row.toxic}
