@@ -32,7 +32,8 @@ class Chunker:
 
     Attributes:
         min_bytes: a shorter chunk runs on to a later boundary, so closing braces and the like never match alone.
-        paragraph_words: a line with more words is a passage that was never wrapped, and also a chunk by itself.
+        paragraph_words: a passage with more words may lie on so few lines that it holds no two boundaries.
+            Its lines are then a chunk as well, even if there is just one.
     """
 
     window: int = 2
@@ -44,26 +45,42 @@ class Chunker:
         if min(self.window, self.span, self.paragraph_words) < 1:
             raise ValueError("window, span and paragraph_words must be at least 1")
 
+    @property
+    def margin(self) -> int:
+        """How many lines at either end of a passage may share their chunks with the text around it."""
+        return self.window + self.span - 2
+
     def chunks(self, text: bytes) -> Iterator[tuple[int, int, bytes]]:
         """Each chunk's first line, counted from 0, with its number of lines and its bytes."""
         lines = text.split(b"\n")
         starts = [0, *accumulate(len(line) + 1 for line in lines)]
         filled = [number for number, line in enumerate(lines) if line.strip()]
         boundaries = [filled[at] for at in self._boundaries([xxhash.xxh3_64_intdigest(lines[n]) for n in filled])]
+        ranges = {(filled[first], filled[last]) for first, last in self._paragraphs([lines[n] for n in filled])}
         for at, first in enumerate(boundaries):
             for later in range(at + 1, len(boundaries)):
-                content = text[starts[first] : starts[boundaries[later] + 1] - 1]
-                if len(content) >= self.min_bytes:
-                    yield first, boundaries[later] + 1 - first, content
+                if starts[boundaries[later] + 1] - starts[first] > self.min_bytes:
+                    ranges.add((first, boundaries[later]))
                     break
-        for number in filled:
-            if len(lines[number].split(None, self.paragraph_words)) > self.paragraph_words:
-                yield number, 1, lines[number]
+        for first, last in sorted(ranges):
+            yield first, last + 1 - first, text[starts[first] : starts[last + 1] - 1]
 
     def digest(self, content: bytes) -> int:
         """The hash that stands for a chunk until its bytes are compared."""
         return xxhash.xxh3_64_intdigest(content) >> 1
 
+    def _paragraphs(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The first and last line of each run that fits into two margins and just exceeds ``paragraph_words``."""
+        sizes = [len(line.split(None, self.paragraph_words)) for line in lines]
+        first = n_words = 0
+        for last, size in enumerate(sizes):
+            n_words += size
+            while n_words > self.paragraph_words:
+                n_words -= sizes[first]
+                if n_words <= self.paragraph_words and last - first < max(2 * self.margin, 1):
+                    yield first, last
+                first += 1
+
     def _boundaries(self, hashes: list[int]) -> list[int]:
         rolling, value, oldest = [], 0, pow(_BASE, self.window, _MODULUS)
         for entering, leaving in zip(hashes, [0] * self.window + hashes):
@@ -81,8 +98,8 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     """Cut every chunk out of ``text`` that occurs earlier in the corpus, and count the cut in ``n_removed_lines``.
 
     Earlier means a lower ``doc_id``, with null first, or an earlier line of the same text. The earliest copy
-    of any line therefore always stays. Of a repeated passage, at most ``window + span - 2`` lines at
-    either end are missed.
+    of any line therefore always stays. Of a repeated passage, at most ``chunker.margin`` lines at
+    either end are missed, and at neither more than ``paragraph_words`` words.
 
     Every row is returned, with its other columns; one named ``n_removed_lines`` is replaced. Null and empty
     texts stay as they are, and a text that loses all its lines becomes empty. Rows with the same id and text

@@ -46,6 +46,15 @@ def test_later_copies_go_and_the_first_stays(spark):
     assert found[2:] == [[], clean, lines(7, 2) + ["}", "}"], notice]
 
 
+@pytest.mark.parametrize("widths", [(51,), (4, 47), (46, 10), (20, 11, 20), (13, 13, 13, 13), (30, 30, 30, 30, 30)])
+def test_a_long_passage_on_few_lines_goes_whole(spark, widths):
+    passage = [lines(number, 1, width)[0] for number, width in enumerate(widths)]
+    own = [(lines(f"a{seed}", seed % 4), lines(f"b{seed}", 1 + seed % 3)) for seed in range(40)]
+    first, *later = cleaned(spark, [before + passage + after for before, after in own])
+    assert first == passage + own[0][1]
+    assert later == [before + after for before, after in own[1:]]
+
+
 def test_equal_hashes_are_not_enough(spark):
     class Colliding(Chunker):
         def digest(self, content):
