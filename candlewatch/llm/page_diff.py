@@ -2,11 +2,9 @@
 
 import json
 from bisect import bisect_right
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, repeat
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import batched, chain
 from os.path import commonprefix
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,34 +15,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlewatch.llm import frames
 from candlewatch.llm.batches import text_slices
-from candlewatch.llm.html_lines import PROSE, UNDECIDED, Line, main_part, page_lines
+from candlewatch.llm.html_lines import FURNITURE, PROSE, Line, main_part, page_lines
+from candlewatch.llm.page_partners import SKETCHED, pair_pages, sketch, url_ranges
 
-# A page's partner is the nearest of this many pages on either side of it in URL order that is no copy of it.
-_REACH = 2
-# Two pages are copies, such as one article under two URLs, if this much of the shorter one's text is shared.
-_COPY_SHARE = 0.9
 _PAGES_AT_ONCE = 256
 
 _URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#@]*+@)?([^/?#:]*+)[^/?#]*+([^?#]*+)([^#]*+)"
-_PACKED = pa.schema(
-    {"range": pa.int32(), "own": pa.bool_(), "place": pa.string(), "page_id": pa.int64(), "url": pa.string()}
-    | {"lines": pa.binary()}
-)
+_PACKED = pa.schema([*SKETCHED, ("url", pa.string()), ("lines", pa.binary())])
 _EXTRACTED = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_chars": pa.int64()}
     | {"partner_id": pa.int64(), "n_shared_lines": pa.int32()}
 )
 
 
-class _Page(NamedTuple):
-    own: bool
-    place: str
-    page_id: int | None
-    url: str | None
-    lines: list[Line]
-    texts: list[str]
-
-
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For every row of ``pages`` (``page_id``, ``url``, ``html``), the article's ``text`` and its ``n_chars``.
 
@@ -55,43 +38,41 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     quotes them. If no article is marked, the container that holds most of what is left is taken for it.
     Its lines are joined by single spaces.
 
-    Pages are read once and shuffled once, as compressed lines, into ranges of URLs. A large host thus spreads
-    over many tasks, each of which holds five pages at a time. The pages at a range's edge are also sent to the
-    next range, so the result does not depend on where the ranges end.
+    Pages are read once and shuffled once, as compressed lines. The hashes of their lines go on into ranges of
+    URLs, so that a large host spreads over many tasks. There each page finds the nearest that is no copy of it,
+    however many copies lie between.
 
-    Null or empty html gives an empty text. A page without a URL, alone on its host or among copies of itself
-    has no partner and is judged by its markup. Equal URLs are ordered by id, and repeated rows are each
-    returned. Other columns are ignored.
+    Null or empty html gives an empty text, and such a page is no partner. A page without a URL, or whose host
+    has nothing but copies of it, has no partner and is judged by its markup. Equal URLs are ordered by id, and
+    repeated rows are each returned. Other columns are ignored.
     """
     frames.limit_batches(pages.sparkSession)
     placed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), frames.text("html").alias("text"))
     placed = placed.withColumn("url", F.make_valid_utf8("url")).withColumn("place", _place())
-    seams = _seams(placed)
-    cuts = [seam[_REACH] for seam in seams]
-    across = {place: number + (at < _REACH) for number, seam in enumerate(seams) for at, place in enumerate(seam)}
+    placed = placed.withColumn("digest", F.xxhash64("text"))
+    hosted = ~F.col("place").startswith("\t")
+    ranges = url_ranges(placed.filter(hosted))
+    cuts = [urls.first for urls in ranges[1:]]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1).compress
         for batch in text_slices(batches, 2 << 20):
             rows = []
             for page in batch.to_pylist():
-                page["lines"] = compress(json.dumps(page_lines(page.pop("text")), ensure_ascii=False).encode())
-                rows.append(page | {"range": bisect_right(cuts, page["place"]), "own": True})
-                if page["place"] in across:
-                    rows.append(page | {"range": across[page["place"]], "own": False})
+                lines = page_lines(page.pop("text"))
+                content = [(at, *line) for at, line in enumerate(lines) if line.verdict != FURNITURE]
+                page["lines"] = compress(json.dumps(content, ensure_ascii=False).encode())
+                rows.append(page | {"range": bisect_right(cuts, page["place"]), "sketch": sketch(lines)})
             yield pa.RecordBatch.from_pylist(rows, _PACKED)
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (_difference(page, around) for page, around in _with_neighbors(_unpack(batches)) if page.own)
-        for some in batched(rows, _PAGES_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(some), _EXTRACTED)
-
     packed = placed.mapInArrow(pack, from_arrow_schema(_PACKED))
-    ordered = packed.repartitionById(len(cuts) + 1, "range").sortWithinPartitions("place", "url", "lines")
-    return ordered.mapInArrow(extract, from_arrow_schema(_EXTRACTED))
+    packed = packed.repartition(max(len(ranges), frames.partition_count(pages.sparkSession)), "place", "digest")
+    sketches = packed.mapInArrow(_sketches, from_arrow_schema(SKETCHED)).filter(hosted)
+    paired = packed.join(pair_pages(sketches, ranges, common_lines), ["place", "digest"], "left")
+    return paired.mapInArrow(_extract, from_arrow_schema(_EXTRACTED))
 
 
-def common_lines(lines: Sequence[str], others: Sequence[str]) -> list[int]:
+def common_lines(lines: Sequence[Hashable], others: Sequence[Hashable]) -> list[int]:
     """The positions in ``lines`` of a longest common subsequence with ``others``."""
     numbers = {line: number for number, line in enumerate(set(lines) & set(others))}
     positions = [at for at, line in enumerate(lines) if line in numbers]
@@ -128,52 +109,19 @@ def _place() -> Column:
     return F.concat_ws("\t", F.lower(host), path, query, F.lpad(F.hex("page_id"), 16, "0"))
 
 
-def _seams(placed: DataFrame) -> list[list[str]]:
-    """Evenly spread runs of consecutive places, at most one for each partition. A range ends amid each."""
-
-    def first_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run: list[str] = []
-        for batch in batches:
-            run += batch["place"][: 2 * _REACH - len(run)].to_pylist()
-        if len(run) == 2 * _REACH:
-            yield pa.record_batch({"run": [run]})
-
-    places = placed.select("place").distinct().repartitionByRange(frames.partition_count(placed.sparkSession), "place")
-    runs = places.sortWithinPartitions("place").mapInArrow(first_run, "run array<string>")
-    return sorted(run for (run,) in runs.collect())
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark would move a plain ``select`` before the shuffle, and so parse the pages a second time."""
+    return (batch.select(SKETCHED.names) for batch in batches)
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[_Page]:
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor().decompress
-    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-        lines = [Line(*line) for line in json.loads(decompress(row["lines"]))]
-        yield _Page(row["own"], row["place"], row["page_id"], row["url"], lines, [line.text for line in lines])
-
-
-def _with_neighbors(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each page with those around it on its host: the longest common URL prefix first, then the closest in order."""
-    window: deque[_Page | None] = deque(repeat(None, 2 * _REACH), 2 * _REACH + 1)
-    closest_first = sorted(range(2 * _REACH + 1), key=lambda at: abs(at - _REACH))[1:]
-    for arriving in chain(pages, repeat(None, _REACH)):
-        window.append(arriving)
-        if page := window[_REACH]:
-            host, address = page.place.partition("\t")[0], page.place.rpartition("\t")[0]
-            around = [window[at] for at in closest_first if window[at] and window[at].place.startswith(f"{host}\t")]
-            yield page, sorted(around if host else [], key=lambda other: -len(commonprefix([address, other.place])))
-
-
-def _difference(page: _Page, neighbors: list[_Page]) -> dict[str, object]:
-    partner_id, shared = None, set()
-    for neighbor in neighbors:
-        common = common_lines(page.texts, neighbor.texts)
-        shorter = min(sum(map(len, page.texts)), sum(map(len, neighbor.texts)))
-        if sum(len(page.texts[at]) for at in common) < _COPY_SHARE * shorter:
-            partner_id, shared = neighbor.page_id, set(common)
-            break
-    left = [
-        line
-        for at, line in enumerate(page.lines)
-        if line.verdict == PROSE or line.verdict == UNDECIDED and at not in shared
-    ]
-    text = " ".join(line.text for line in main_part(left))
-    return dict(zip(_EXTRACTED.names, (page.page_id, page.url, text, len(text), partner_id, len(shared))))
+    for pages in batched(chain.from_iterable(batch.to_pylist() for batch in batches), _PAGES_AT_ONCE):
+        rows = []
+        for page in pages:
+            lines = {at: Line(*line) for at, *line in json.loads(decompress(page["lines"]))}
+            shared = set(page["shared"] or ())
+            left = [line for at, line in lines.items() if line.verdict == PROSE or at not in shared]
+            text = " ".join(line.text for line in main_part(left))
+            rows.append(page | {"text": text, "n_chars": len(text), "n_shared_lines": len(shared)})
+        yield pa.RecordBatch.from_pylist(rows, _EXTRACTED)

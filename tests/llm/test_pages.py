@@ -91,6 +91,20 @@ def test_a_copy_or_another_host_is_no_partner_and_quoted_paragraphs_stay(spark):
     ]
 
 
+@pytest.mark.parametrize("n_partitions", [1, 19])
+def test_every_page_in_a_long_run_of_copies_gets_the_nearest_other_page(spark, n_partitions):
+    story = lines(0, 5)
+    cases = [(n, f"a.example/story?from={n:02}", story, 50 if n < 25 else 51) for n in range(50)]
+    cases += [(50, "a.example/essay", lines(1, 3), 0), (51, "a.example/tale", lines(2, 3), 49)]
+    cases += [(n, f"b.example/story?from={n}", [*story, f"{n} views"], 150) for n in range(100, 150)]
+    cases += [(150, "b.example/tale", lines(2, 3), 149)]
+    cases += [(n, f"c.example/story?from={n}", story, None) for n in range(200, 220)]
+    rows = [(n, url, unmarked_page("news", article)) for n, url, article, _ in cases]
+    found = sorted(extract_main_text(with_partitions(spark, n_partitions).createDataFrame(rows, PAGE)).collect())
+    assert [row.partner_id for row in found] == [partner for *_, partner in cases]
+    assert [row.text for row in found[:-20]] == [" ".join(article) for _, _, article, _ in cases[:-20]]
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_tables):
     def article(page):
         inside = page.partition("<article>")[2].partition("</article>")[0]
