@@ -1,8 +1,9 @@
 """Find each page's partner: the nearest page on its host, in URL order, that is no copy of it."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, islice
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -11,17 +12,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from candlewatch.llm import frames
-from candlewatch.llm.html_lines import Line
+from candlewatch.llm.html_lines import FURNITURE, Line
 
-# A page has a copy, such as its article under another URL, in any page that holds this much of its text.
+# Furniture aside, a copy of a page holds this much of its text in equal lines, and the other lines in an edited form.
 _COPY_SHARE = 0.9
+# A copy may lack lines with this many letters in all, such as a label or a time that only one of two URLs shows.
+_STRAY_LETTERS = 20
+# A line is an edited form of another if this many words at its start or at its end are the same but for numbers.
+_END_WORDS = 5
 # About the memory that a page takes while it is paired. It only sets the number of ranges.
 _BYTES_PER_PAGE = 4 << 10
 
-_LINE = np.dtype([("hash", "<u8"), ("size", "<u4")])
+_NUMBER = re.compile(r"\d+")
+_LINE = np.dtype([("hash", "<u8"), ("size", "<u4"), ("letters", "u1"), ("start", "<u4"), ("end", "<u4")])
 
 SKETCHED = pa.schema(
     {"range": pa.int32(), "place": pa.string(), "digest": pa.int64(), "page_id": pa.int64(), "sketch": pa.binary()}
@@ -53,7 +59,7 @@ def url_ranges(placed: DataFrame) -> list[UrlRange]:
 
 def sketch(lines: Sequence[Line]) -> bytes:
     """What pairing needs to know of a page's lines."""
-    return np.array([(xxh3_64_intdigest(line.text.encode()), len(line.text)) for line in lines], _LINE).tobytes()
+    return np.array([_sketch_line(line) for line in lines], _LINE).tobytes()
 
 
 def pair_pages(
@@ -148,7 +154,8 @@ class _Neighborhood:
     def _held_by_all(self, level: int, block: int) -> np.ndarray:
         """The hashes common to a block of ``2 ** level`` pages."""
         if not level:
-            return _lines(self._pages[block])["hash"]
+            lines = _lines(self._pages[block])
+            return np.concatenate((lines["hash"], lines["start"], lines["end"]))
         if (level, block) not in self._blocks:
             last = (len(self._pages) - 1) >> (level - 1)
             halves = (self._held_by_all(level - 1, half) for half in (2 * block, min(2 * block + 1, last)))
@@ -156,9 +163,22 @@ class _Neighborhood:
         return self._blocks[level, block]
 
 
+def _sketch_line(line: Line) -> tuple[int, ...]:
+    """The fields of ``_LINE``. Letters are counted only until they are too many for a stray line."""
+    whole = xxh3_64_intdigest(line.text.encode())
+    if line.verdict == FURNITURE:
+        return whole, 0, 0, 0, 0
+    letters = len(list(islice(filter(str.isalpha, line.text), _STRAY_LETTERS + 1)))
+    ends = line.text.split(" ", _END_WORDS)[:_END_WORDS], line.text.rsplit(" ", _END_WORDS)[-_END_WORDS:]
+    start, end = (xxh32_intdigest(_NUMBER.sub("0", " ".join(words)).encode()) for words in ends)
+    return whole, len(line.text), letters, start, end
+
+
 def _is_copy(content: list[tuple[int, ...]], held: set[int]) -> bool:
     """Whether a page with the hashes ``held`` is a copy of ``content``. More hashes must never turn that to false."""
-    return sum(size for line, size in content if line in held) >= _COPY_SHARE * sum(size for _, size in content)
+    equal = sum(size for line, size, *_ in content if line in held)
+    new = sum(letters for line, _, letters, start, end in content if held.isdisjoint((line, start, end)))
+    return new <= _STRAY_LETTERS and equal >= _COPY_SHARE * sum(size for _, size, *_ in content)
 
 
 def _host(page: dict) -> str:
@@ -170,6 +190,6 @@ def _lines(page: dict) -> np.ndarray:
 
 
 def _content(page: dict) -> np.ndarray:
-    """The lines that count in the test for a copy."""
+    """The lines that count in the test for a copy: all but furniture."""
     lines = _lines(page)
     return lines[lines["size"] > 0]

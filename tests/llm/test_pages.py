@@ -105,6 +105,27 @@ def test_every_page_in_a_long_run_of_copies_gets_the_nearest_other_page(spark, n
     assert [row.text for row in found[:-20]] == [" ".join(article) for _, _, article, _ in cases[:-20]]
 
 
+@pytest.mark.parametrize("n_template_lines", [20, 500])
+def test_short_articles_in_a_large_template_are_no_copies(spark, n_template_lines):
+    template, articles = lines(99, n_template_lines), [lines(n, 1, width)[0] for n, width in enumerate((10, 10, 6))]
+    rows = [(n, f"a.example/{n}", unmarked_page("news", [article, *template])) for n, article in enumerate(articles)]
+    found = sorted(extract_main_text(spark.createDataFrame(rows, PAGE)).collect())
+    assert [(row.text, row.partner_id) for row in found] == list(zip(articles, (1, 0, 1)))
+
+
+def test_a_copy_with_other_furniture_or_small_edits_is_no_partner(spark):
+    story = lines(0, 30)
+    articles = [story, story, [*story, "Print version"], [f"{story[0]} indeed", *story[1:]]]
+    articles += [[*story, f"Last updated 2024-08-0{day} 12:34:5{day} UTC"] for day in (1, 2)] + [lines(1, 3)]
+    rows = [
+        (n, f"a.example/{n}", f"<nav>{lines(100 + n, 1, 100)[0]}</nav>{unmarked_page('news', article)}")
+        for n, article in enumerate(articles)
+    ]
+    found = sorted(extract_main_text(spark.createDataFrame(rows, PAGE)).collect())
+    assert [row.partner_id for row in found] == [6] * 6 + [5]
+    assert [row.text for row in found] == [" ".join(article) for article in articles]
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_tables):
     def article(page):
         inside = page.partition("<article>")[2].partition("</article>")[0]
