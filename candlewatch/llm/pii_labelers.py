@@ -108,7 +108,7 @@ KINDS = (
     Kind(
         "mailbox",
         r"(?i)(?<![\w.])[\w.]++(?: ?[\[(]at[\])] ?| at )[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[a-z][\w-]++)++",
-        needs="contains(text, '[at]') OR contains(text, '(at)') OR contains(text, ' dot ')",
+        needs=r"text RLIKE r'(?i)[\[( ]at[\]) ]'",
         shape=r"(?i).*[\[(]at[\])].*|.* dot (?:com|de|edu|es|fr|net|org)",
         listed=rf"(?i)\b(?:{_MAIL_PROVIDERS})\b",
         excluded=r"(?i) at [\w-]+\.",

@@ -3,12 +3,14 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from candlewatch.llm import jobs, pii
 from candlewatch.llm.pii import find_personal_data, summarize
+from candlewatch.llm.pii_labelers import KINDS
 from candlewatch.llm.pii_model import Patterns, estimate_reliabilities
 from tests.llm.corpus import bag, documents, plan_of, words
 
@@ -74,6 +76,27 @@ def test_the_classifier_adds_personal_spans_and_leaves_look_alikes(spark, n_copi
     assert found == [[(kind, span)] for kind, _, span in personal] * n_copies + [[]] * (len(harmless) * n_copies + 1)
 
 
+def test_every_kind_has_the_same_candidates_without_its_cheap_test(spark, monkeypatch):
+    # Made-up addresses, numbers and a made-up password, each in a text of its own.
+    ats, dots = (" at ", " [at] ", "(at)", "[at)", "(at]"), (" dot ", " [dot] ", "(dot)", ".")
+    texts = [case(f"kim{at}gmail{dot}com") for at in ats for dot in dots for case in (str.lower, str.upper, str.title)]
+    texts += ["a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+1 (212) 555-0147", "219-09-9999", "12 Orchard Lane"]
+    docs = documents(spark, [*texts, "Maria Keller", "hunter2hunter2"])
+    found = sorted(pii._candidates(docs).drop("row").collect())
+    monkeypatch.setattr(pii, "KINDS", [replace(kind, needs="true") for kind in KINDS])
+    assert found == sorted(pii._candidates(docs).drop("row").collect())
+    assert {row.kind for row in found} == set(range(len(KINDS)))
+
+
+def test_spelled_out_emails_are_found_in_any_case_and_with_mixed_separators(spark):
+    # Made-up addresses.
+    addresses = ["kim [AT] gmail [DOT] com", "kim AT gmail DOT com", "kim at gmail [dot] com"]
+    texts = [f"write to {address}, thanks" for address in addresses]
+    rows = sorted(find_personal_data(documents(spark, texts)).collect())
+    found = [[(span.kind, texts[doc_id][span.start : span.end]) for span in spans] for doc_id, spans in rows]
+    assert found == [[("mailbox", address)] for address in addresses]
+
+
 def test_reliabilities_are_recovered_without_labels():
     choose = np.random.default_rng(0)
     truth, accuracies = choose.choice([-1, 1], 50_000, p=[0.7, 0.3]), np.array([0.95, 0.8, 0.6, 0.55, 0.55])
