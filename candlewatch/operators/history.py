@@ -8,11 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.config import CANDLE_KEY, MEASURES, SERIES
-from candlewatch.functions.market import finite_or_null
+from candlewatch.functions.market import finite_or_null, holds
 from candlewatch.functions.times import HOUR, elapsed, from_micros, instant, period_number, utc_date
-from candlewatch.operators.skew import Transform, aggregate_per_symbol, apply_to_both, split_hot
+from candlewatch.operators.skew import (
+    Transform,
+    aggregate_per_symbol,
+    apply_to_both,
+    hot_symbols,
+    split_hot,
+    tasks_to_sort,
+)
 from candlewatch.operators.windows import with_running_sums
-from candlewatch.session import HOT_ROWS, checkpoint, setting
+from candlewatch.session import HOT_ROWS, checkpoint, concurrently, setting
+
+_DAY_AND_CANDLE = ("day", "symbol", "exchange", "ts")
 
 
 class TimeSpan(NamedTuple):
@@ -90,15 +99,18 @@ def as_settlement(writes: DataFrame) -> DataFrame:
 def settle(versions: DataFrame) -> DataFrame:
     """Each candle's first closed write or, while it has none, its last open one.
 
-    The result has the input's form, so writes can be merged in any order and any number of steps.
+    The result has the input's columns, so writes can be merged in any order and any number of steps. It also
+    has each candle's UTC ``day`` and lies in ranges of that, so a table of days takes it without another shuffle.
+    Most candles are written once, so only those of hot symbols are worth combining on the map side.
     """
-    winner = (
-        f"if(bool_or(is_closed), min_by({name}, candle_id) FILTER (WHERE is_closed), max_by({name}, candle_id))"
-        f" AS {name}"
-        for name in (*MEASURES, "candle_id")
-    )
-    columns = (*winner, "bool_or(is_closed) AS is_closed", "min(first_id) AS first_id")
-    return versions.groupBy(*CANDLE_KEY).agg(*map(F.expr, columns))
+    n_versions, hot = concurrently(versions.sparkSession, versions.count, lambda: hot_symbols(versions))
+    versions = versions.withColumn("day", utc_date("ts"))
+    if hot:
+        is_hot = holds(F.col("symbol").isin(*hot))
+        versions = versions.filter(~is_hot).unionByName(_winners(versions.filter(is_hot)))
+    if tasks := tasks_to_sort(versions, n_versions):
+        return _winners(versions.repartitionByRange(tasks, *_DAY_AND_CANDLE))
+    return _winners(versions.repartitionByRange(*_DAY_AND_CANDLE))
 
 
 def to_float32(candles: DataFrame) -> DataFrame:
@@ -125,6 +137,18 @@ def resize(candles: DataFrame, hours: int) -> DataFrame:
     return periods.withColumnRenamed("start", "ts").withColumn("volume", finite_or_null(F.col("volume")))
 
 
+def _winners(versions: DataFrame) -> DataFrame:
+    """Picking whole structs makes this a sort aggregation, which needs no table of all the task's candles."""
+    write = f"struct({', '.join(MEASURES)}, candle_id)"
+    first_closed, last = f"min_by({write}, candle_id) FILTER (WHERE is_closed)", f"max_by({write}, candle_id)"
+    candles = versions.groupBy(*_DAY_AND_CANDLE).agg(
+        F.expr(f"if(bool_or(is_closed), {first_closed}, {last}) AS winner"),
+        F.expr("bool_or(is_closed) AS is_closed"),
+        F.expr("min(first_id) AS first_id"),
+    )
+    return candles.select(*CANDLE_KEY, "winner.*", "is_closed", "first_id", "day")
+
+
 def _combined_measures() -> list[Column]:
     return [
         F.expr("min_by(open, ts) FILTER (WHERE open IS NOT NULL) AS open"),

@@ -6,6 +6,7 @@ that are larger are set aside and cut into *parts*, which the functions in ``win
 Which way a symbol takes decides only where its rows are processed, never the result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # The size estimate sees about this many rows of a symbol that is just large enough to be hot.
 _SIGHTINGS = 100
+# Sorting this many candles takes about 160 MB.
+_SORTABLE_ROWS = 1_000_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -26,6 +29,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_to_sort(rows: DataFrame, n_rows: int) -> int | None:
+    """The number of tasks that can sort ``n_rows`` rows in memory, or ``None`` if the session's number will do."""
+    count = math.ceil(n_rows / _SORTABLE_ROWS)
+    return count if count > shuffle_partitions(rows) else None
+
+
 def most_rows_per_symbol(rows: DataFrame, n_rows: int) -> int:
     """The size above which a symbol among ``n_rows`` counted rows is hot, by the rule of ``hot_symbols``."""
     return max(setting(rows.sparkSession, HOT_ROWS), n_rows // (2 * shuffle_partitions(rows)))

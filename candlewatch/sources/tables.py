@@ -70,11 +70,15 @@ class _Folder:
         return rows.drop(self.layout.parts.name) if self.layout.parts else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Rows are shuffled into their parts, unless they bring the part's column to say that they lie in its order."""
         fields, parts = StructType.fromDDL(self.layout.schema), self.layout.parts
-        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+        columns = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
         if parts is None:
-            return rows.write.format(self.layout.file_format)
-        sorted_out = rows.withColumn(parts.name, parts.value()).hint("rebalance", parts.name)
+            return rows.selectExpr(*columns).write.format(self.layout.file_format)
+        if parts.name in rows.columns:
+            sorted_out = rows.selectExpr(*columns, parts.name)
+        else:
+            sorted_out = rows.selectExpr(*columns).withColumn(parts.name, parts.value()).hint("rebalance", parts.name)
         return sorted_out.write.format(self.layout.file_format).partitionBy(parts.name)
 
 
