@@ -59,11 +59,13 @@ def over_history(
     order: Sequence[str] = ("exchange", "ts"),
     hot: Sequence[str] | None = None,
     keep_apart: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply a per-symbol ``transform`` to ``first_writes(writes)``, with one shuffle and one sort for both.
 
     Hot symbols are deduplicated apart. If that shrinks them, as it does over-polled ones, they rejoin
     the others unless ``keep_apart`` is set. Otherwise ``transform`` gets them cut into ranges of ``order``.
+    The ordinary symbols go to a given number of ``tasks``, or else to as many as Spark chooses.
     """
     ordinary, apart = split_hot(writes, hot)
     if apart is not None:
@@ -71,7 +73,8 @@ def over_history(
         if not keep_apart and apart.count() <= setting(writes.sparkSession, HOT_ROWS):
             ordinary, apart = ordinary.unionByName(apart), None
     is_repeat = F.expr("ts <=> lag(ts) OVER (PARTITION BY symbol, exchange ORDER BY ts, candle_id)")
-    candles = ordinary.repartition("symbol").withColumn("is_repeat", is_repeat).filter("NOT is_repeat")
+    ordinary = ordinary.repartition(tasks, "symbol") if tasks else ordinary.repartition("symbol")
+    candles = ordinary.withColumn("is_repeat", is_repeat).filter("NOT is_repeat")
     return apply_to_both(candles.drop("is_repeat"), apart, transform, order)
 
 

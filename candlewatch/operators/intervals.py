@@ -1,15 +1,17 @@
 """Pairing candles with stretches of their series, such as the week before a label or the day after an alert."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewatch.config import SERIES
+from candlewatch.functions.market import holds
 from candlewatch.functions.times import HOUR, elapsed, period_number, plus_hours
 from candlewatch.operators.history import over_history
 from candlewatch.operators.joins import Measured, measured
-from candlewatch.operators.skew import PART, Transform, hot_symbols, shuffle_partitions
+from candlewatch.operators.skew import PART, Transform, hot_symbols, shuffle_partitions, tasks_to_sort
 from candlewatch.session import concurrently
 
 _BUCKET = "_bucket"
@@ -41,17 +43,21 @@ class Stretch:
         """Each candle with its bucket."""
         return candles.withColumn(_BUCKET, period_number("ts", self.hours * HOUR))
 
-    def pairs(self, candles: DataFrame, bucketed_anchors: Measured) -> DataFrame:
-        """One row for each anchor and candle in its stretch."""
-        keys, candles, anchors = [*SERIES, _BUCKET], self.bucketed_candles(candles), bucketed_anchors.join_side()
+    def pairs(self, candles: DataFrame, bucketed_anchors: Measured, crowded: Sequence[str] = ()) -> DataFrame:
+        """One row for each anchor and candle in its stretch. The candles of ``crowded`` symbols must come in parts."""
+        keys, candles, anchors = [*SERIES, _BUCKET], self.bucketed_candles(candles), bucketed_anchors.rows
         if PART in candles.columns:
             # Each part gets a copy of its buckets' anchors, and a task of its own. Spark would size
             # the tasks by their input, but few candles can still make many pairs.
-            anchors = bucketed_anchors.rows.join(measured(candles.select(*keys, PART).distinct()).join_side(), keys)
-            keys.append(PART)
+            anchors = anchors.join(measured(candles.select(*keys, PART).distinct()).join_side(), keys)
             candles, anchors = (side.repartitionById(shuffle_partitions(side), PART) for side in (candles, anchors))
+            joined = candles.join(anchors, [*keys, PART])
+        elif bucketed_anchors.is_small:
+            joined = candles.join(bucketed_anchors.join_side(), keys)
+        else:
+            joined = _join_in_place(candles, anchors.filter(~holds(F.col("symbol").isin(*crowded))))
         inside = elapsed(self.anchor, "ts").between(1 - self.hours_before * HOUR, self.hours_after * HOUR)
-        return candles.join(anchors, keys).filter(inside).drop(_BUCKET)
+        return joined.filter(inside).drop(_BUCKET)
 
 
 def over_stretches(
@@ -61,16 +67,35 @@ def over_stretches(
 
     ``prepare`` may add columns to the candles first. It sees at least those that lie in some stretch.
     """
-    wanted, hot, crowded = concurrently(
+    wanted, hot, crowded, n_writes = concurrently(
         writes.sparkSession,
         lambda: measured(stretch.bucketed_anchors(anchors)),
         lambda: hot_symbols(writes),
         # A symbol with ordinary candles can still have so many anchors that its pairs need spreading.
         lambda: hot_symbols(anchors, weight=stretch.hours),
+        writes.count,
     )
 
     def paired(candles: DataFrame) -> DataFrame:
-        return transform(stretch.pairs(prepare(candles) if prepare else candles, wanted))
+        return transform(stretch.pairs(prepare(candles) if prepare else candles, wanted, crowded))
 
     nearby = wanted.narrow(stretch.bucketed_candles(writes), *SERIES, _BUCKET).drop(_BUCKET)
-    return over_history(nearby, paired, hot=hot + crowded, keep_apart=bool(crowded))
+    # Half of a task's room is left for grouping the pairs.
+    tasks = tasks_to_sort(writes, 2 * n_writes)
+    return over_history(nearby, paired, hot=hot + crowded, keep_apart=bool(crowded), tasks=tasks)
+
+
+def _join_in_place(candles: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Join on series and bucket without moving or sorting candles that are laid out by symbol.
+
+    Spark would shuffle both sides by all three keys, and each later step per anchor would shuffle again.
+    So the join is on the symbol alone, to one row in which a candle looks up its exchange and bucket.
+    """
+    keys = [*SERIES, _BUCKET]
+    anchor = F.struct(*anchors.drop(*keys).columns)
+    by_bucket = anchors.dropna(subset=keys).repartition("symbol").groupBy(*keys)
+    index = by_bucket.agg(F.collect_list(anchor).alias("_anchors"))
+    for group, key in ((SERIES, _BUCKET), (["symbol"], "exchange")):
+        index = index.groupBy(*group).agg(F.expr(f"map_from_entries(collect_list(({key}, _anchors))) AS _anchors"))
+    joined = candles.join(index.hint("merge"), "symbol")
+    return joined.selectExpr(*keys, *candles.drop(*keys).columns, f"inline(_anchors[exchange][{_BUCKET}])")

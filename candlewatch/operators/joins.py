@@ -19,10 +19,15 @@ class Measured:
     n_rows: int
     n_bytes: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self._fits(self.n_bytes)
+
     def join_side(self, rows: DataFrame | None = None) -> DataFrame:
         """The table, or ``rows`` of about its size, marked for a broadcast if small and for a shuffle if not."""
         rows = self.rows if rows is None else rows
-        return F.broadcast(rows) if self._fits(self.n_bytes) else rows.hint("merge")
+        return F.broadcast(rows) if self.is_small else rows.hint("merge")
 
     def narrow(self, large: DataFrame, *keys: str) -> DataFrame:
         """Drop rows of ``large`` that match no row here, if that takes no shuffle.
