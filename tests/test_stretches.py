@@ -6,6 +6,7 @@ import pytest
 
 from candlewatch.operators import skew
 from candlewatch.operators.intervals import Stretch, over_stretches
+from candlewatch.operators.weeks import window_features
 from candlewatch.plans import alerting, alerting_sql, learning, learning_sql
 from candlewatch.session import BROADCAST_BYTES
 from tests.support import LEAP_MODEL, alert, assert_matches_sql, at, candle, make_tables, rows
@@ -70,3 +71,22 @@ def test_repeated_anchors_are_all_paired_and_incomplete_ones_never(session):
     anchors = anchors.selectExpr("*", "timestamp_seconds(second) AS as_of")
     pairs = over_stretches(writes, anchors, Stretch("as_of", hours_before=1), lambda paired: paired)
     assert rows(pairs, "candle_id", "second") == [(7, 5), (7, 5)]
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "n_rows"),
+    [
+        (learning.calibrate_scores, {}, 12),
+    ],
+)
+def test_a_job_gets_its_labelled_weeks_from_one_shuffle(session, folder, monkeypatch, capsys, job, options, n_rows):
+    shuffles = []
+
+    def watched(writes, windows):
+        weeks = window_features(writes, windows)
+        shuffles.extend(shuffle_keys(weeks, capsys))
+        return weeks
+
+    monkeypatch.setattr(learning, "window_features", watched)
+    assert len(rows(job(session, folder, **options))) == n_rows
+    assert shuffles == ONE_SHUFFLE_OF_EACH_SIDE
