@@ -78,6 +78,7 @@ def test_repeated_anchors_are_all_paired_and_incomplete_ones_never(session):
     [
         (learning.calibrate_scores, {}, 12),
         (learning.cutoff_curve, {}, 2),
+        (learning.evaluate_models, {}, 1),
     ],
 )
 def test_a_job_gets_its_labelled_weeks_from_one_shuffle(session, folder, monkeypatch, capsys, job, options, n_rows):
