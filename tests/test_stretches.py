@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from candlewatch.models.training import Boosting
 from candlewatch.operators import skew
 from candlewatch.operators.intervals import Stretch, over_stretches
 from candlewatch.operators.weeks import window_features
@@ -79,6 +80,7 @@ def test_repeated_anchors_are_all_paired_and_incomplete_ones_never(session):
         (learning.calibrate_scores, {}, 12),
         (learning.cutoff_curve, {}, 2),
         (learning.evaluate_models, {}, 1),
+        (learning.train_classifier, {"boosting": Boosting(n_trees=1)}, 12),
     ],
 )
 def test_a_job_gets_its_labelled_weeks_from_one_shuffle(session, folder, monkeypatch, capsys, job, options, n_rows):
