@@ -83,6 +83,7 @@ def test_repeated_anchors_are_all_paired_and_incomplete_ones_never(session):
         (learning.train_classifier, {"boosting": Boosting(n_trees=1)}, 12),
         (learning.unusual_weeks, {}, 12),
         (learning.tune_classifier, {"depths": (2,), "boosting": Boosting(n_trees=1)}, 12),
+        (learning.retrain_and_detect, {"boosting": Boosting(n_trees=1)}, 3),
     ],
 )
 def test_a_job_gets_its_labelled_weeks_from_one_shuffle(session, folder, monkeypatch, capsys, job, options, n_rows):
