@@ -15,6 +15,7 @@ from candlewatch.operators.skew import (
     aggregate_per_symbol,
     apply_to_both,
     hot_symbols,
+    size_and_hot_symbols,
     split_hot,
     tasks_to_sort,
 )
@@ -65,8 +66,12 @@ def over_history(
 
     Hot symbols are deduplicated apart. If that shrinks them, as it does over-polled ones, they rejoin
     the others unless ``keep_apart`` is set. Otherwise ``transform`` gets them cut into ranges of ``order``.
-    The ordinary symbols go to a given number of ``tasks``, or else to as many as Spark chooses.
+    The ordinary symbols go to a given number of ``tasks``. Without one, the search for hot symbols also tells how
+    many can sort them in memory; if ``hot`` is already known, Spark chooses.
     """
+    if hot is None:
+        n_writes, hot = size_and_hot_symbols(writes)
+        tasks = tasks or tasks_to_sort(writes, n_writes)
     ordinary, apart = split_hot(writes, hot)
     if apart is not None:
         apart = checkpoint(first_writes(apart))

@@ -45,13 +45,20 @@ def hot_symbols(rows: DataFrame, weight: int = 1) -> list[str]:
 
     There can be at most two for each shuffle partition.
     """
+    return size_and_hot_symbols(rows, weight)[1]
+
+
+def size_and_hot_symbols(rows: DataFrame, weight: int = 1) -> tuple[int, list[str]]:
+    """The estimated number of rows and their ``hot_symbols``, from one scan."""
     fewest = setting(rows.sparkSession, HOT_ROWS) / weight
     fraction = min(1.0, _SIGHTINGS / fewest)
     half_shares = 2 * shuffle_partitions(rows)
     sizes = rows.select("symbol").sample(fraction, seed=0).rollup("symbol").agg(F.expr("count(*) AS n"))
-    largest = sizes.filter(f"n > {fewest * fraction}").orderBy(F.desc("n"), "symbol").take(half_shares + 1)
+    largest = sizes.orderBy(F.desc("n"), "symbol").take(half_shares + 1)
     # The rollup's grand total sorts first.
-    return [symbol for symbol, size in largest[1:] if size * half_shares > largest[0].n]
+    total = largest[0].n if largest else 0
+    hot = [symbol for symbol, size in largest[1:] if size > fewest * fraction and size * half_shares > total]
+    return round(total / fraction), hot
 
 
 def split_hot(rows: DataFrame, hot: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame | None]:

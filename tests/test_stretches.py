@@ -6,10 +6,11 @@ import pytest
 
 from candlewatch.models.training import Boosting
 from candlewatch.operators import skew
+from candlewatch.operators.features import series_features
 from candlewatch.operators.intervals import Stretch, over_stretches
 from candlewatch.operators.weeks import window_features
 from candlewatch.plans import alerting, alerting_sql, learning, learning_sql
-from candlewatch.session import BROADCAST_BYTES
+from candlewatch.session import BROADCAST_BYTES, HOT_ROWS
 from tests.support import LEAP_MODEL, alert, assert_matches_sql, at, candle, make_tables, rows
 
 ONE_SHUFFLE_OF_EACH_SIDE = ["symbol", "symbol"]
@@ -97,3 +98,22 @@ def test_a_job_gets_its_labelled_weeks_from_one_shuffle(session, folder, monkeyp
     monkeypatch.setattr(learning, "window_features", watched)
     assert len(rows(job(session, folder, **options))) == n_rows
     assert shuffles == ONE_SHUFFLE_OF_EACH_SIDE
+
+
+@pytest.mark.parametrize("n_symbols", [20, 40])
+def test_a_larger_past_week_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch, n_symbols):
+    session, tasks = spark.newSession(), []
+    # With so low a threshold the size estimate sees every row.
+    session.conf.set(HOT_ROWS, 100)
+    candles = [candle(hour, f"C{number}/USDT") for number in range(n_symbols) for hour in range(168)]
+    folder = make_tables(tmp_path, stored_candles=candles).data
+
+    def watched(writes, profile):
+        features = series_features(writes, profile)
+        tasks.append(features.rdd.getNumPartitions())
+        return features
+
+    monkeypatch.setattr(skew, "_SORTABLE_ROWS", 168)
+    monkeypatch.setattr(learning, "series_features", watched)
+    assert len(rows(learning.retrain_and_detect(session, folder))) == n_symbols
+    assert tasks == [n_symbols]
