stream_detect: sum up each batch in one pass

Symptom: Every batch of candles was read five times, with all its columns, before the history was scored.
Evidence: Three separate actions found the batch's hours, its spiking symbols and its hot symbols. Each read all 4,787,727 writes of a 0.11 GB store, and together they took 33 CPU seconds.
Fix: One aggregation, grouped by symbol and by hour, answers all three, and the history write is given the hot symbols instead of searching for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1620 -> 1436 s, shuffle 4.68 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 4.50 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 6178 -> 5866 s, shuffle 28.00 -> 28.03 GB, spill 0.00 -> 0.00 GB, read 40.04 -> 26.48 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1408 -> 1300 s, shuffle 3.93 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 4.31 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -83,7 +83,7 @@ def over_history(
     return apply_to_both(candles.drop("is_repeat"), apart, transform, order)
 
 
-def leading_writes(writes: DataFrame) -> DataFrame:
+def leading_writes(writes: DataFrame, hot: Sequence[str] | None = None) -> DataFrame:
     """The writes that held their candle's lowest id at the end of the hour in which they were stored.
 
     Where ids rise with ``stored_at`` these are just the first writes. Any later one is marked ``takes_over``.
@@ -95,7 +95,7 @@ def leading_writes(writes: DataFrame) -> DataFrame:
         ranked = hourly.selectExpr("*", f"min(candle_id) {so_far} AS lowest", f"count(*) {so_far} > 1 AS takes_over")
         return ranked.filter("candle_id = lowest").drop("hour", "lowest")
 
-    return aggregate_per_symbol(writes, leading)
+    return aggregate_per_symbol(writes, leading, hot)
 
 
 def as_settlement(writes: DataFrame) -> DataFrame:

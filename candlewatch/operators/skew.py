@@ -106,11 +106,11 @@ def per_symbol(
     return apply_to_both(ordinary, apart, transform, order)
 
 
-def aggregate_per_symbol(rows: DataFrame, aggregate: Transform) -> DataFrame:
+def aggregate_per_symbol(rows: DataFrame, aggregate: Transform, hot: Sequence[str] | None = None) -> DataFrame:
     """Apply a chain of aggregations within symbols at the price of one shuffle.
 
-    Hot symbols take a shuffle for each step instead, after being combined on the map side.
+    Hot symbols take a shuffle for each step instead, after being combined on the map side. Pass ``hot`` if known.
     """
-    ordinary, hot = split_hot(rows)
+    ordinary, apart = split_hot(rows, hot)
     result = aggregate(ordinary.repartition("symbol"))
-    return result if hot is None else result.unionByName(aggregate(hot))
+    return result if apart is None else result.unionByName(aggregate(apart))

@@ -27,6 +27,7 @@ from tests.support import (
     rows,
     series,
     spike,
+    strained,
 )
 
 
@@ -96,6 +97,19 @@ def test_an_hour_of_candles_scans_the_history_once_and_replays_only_suspects(spa
     assert read["history"] == len(earlier) + len(hour) + 8
 
 
+@pytest.mark.parametrize(("n_repeats", "n_scans"), [(0, 2), (400, 3)])
+def test_a_batch_is_scanned_twice_and_once_more_for_a_hot_symbol(spark, tmp_path, monkeypatch, n_repeats, n_scans):
+    writes = [candle(0, f"{number}/USDT") for number in range(30)] + [candle(0, "HOT/USDT")] * n_repeats
+    where = make_tables(tmp_path, stored_candles=writes, model_trees=LEAP_MODEL)
+    seen = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda: seen.add(1) is None, "boolean").asNondeterministic()
+    arriving = detection_stream.arriving_writes
+    monkeypatch.setattr(detection_stream, "arriving_writes", lambda *given: arriving(*given).filter(count()))
+    assert rows(detection_stream.stream_detect(strained(spark), where)) == []
+    assert seen.value == n_scans * len(writes)
+    assert Warehouse(spark, where).history.read().count() == 30 + bool(n_repeats)
+
+
 def days_of_coins(days: range) -> dict[str, list[dict]]:
     """Each day has coins of its own, with an alert, a candle, an answer and a failed attempt each."""
     coins = [(10 * day + n, 24 * day, f"{day}-{n}/USDT") for day in days for n in (0, 1)]

@@ -9,7 +9,9 @@ import pytest
 
 from candlewatch import Locations
 from candlewatch.catalog import JOBS
+from candlewatch.plans.store import candle_history
 from candlewatch.sources import layouts
+from candlewatch.sources.warehouse import Warehouse
 from candlewatch.streaming import results_sql
 from candlewatch.streaming.alerts import stream_first_alerts
 from candlewatch.streaming.detection import stream_detect
@@ -22,6 +24,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     candle,
+    column,
     land,
     make_tables,
     numbered,
@@ -124,6 +127,15 @@ def test_replacing_a_peak_elsewhere_can_raise_an_alert(spark, tmp_path):
     assert rows(stream_detect(spark, where, close_last_hour=True)) == [("A/USDT", "mexc", at(300))]
 
 
+def test_a_first_batch_takes_spikes_but_no_hours_from_an_earlier_history(spark, tmp_path):
+    earlier = make_tables(tmp_path / "earlier", stored_candles=series(spike_at=9))
+    candle_history(spark, earlier)
+    odd = [candle(170, None, candle_id=900), *[candle(170, "B/USDT", candle_id=901, volume=None)] * 2]
+    where = Locations(make_tables(tmp_path, stored_candles=odd, model_trees=LEAP_MODEL).data, earlier.output)
+    assert rows(stream_detect(spark, where, close_last_hour=True)) == [("A/USDT", "mexc", at(171))]
+    assert column(Warehouse(spark, where).history.read().filter("source_id >= 900"), "symbol") == [None, "B/USDT"]
+
+
 def test_a_write_that_is_millennia_late_is_judged_when_it_arrives(spark, tmp_path):
     candles = series()
     candles[9] = spike(9, stored_at=at(60_000_000))
