@@ -14,13 +14,14 @@ from candlewatch.operators.skew import (
     Transform,
     aggregate_per_symbol,
     apply_to_both,
-    hot_symbols,
+    day_sizes_and_hot_symbols,
+    in_day_shares,
     size_and_hot_symbols,
     split_hot,
     tasks_to_sort,
 )
 from candlewatch.operators.windows import with_running_sums
-from candlewatch.session import HOT_ROWS, checkpoint, concurrently, setting
+from candlewatch.session import HOT_ROWS, checkpoint, setting
 
 _DAY_AND_CANDLE = ("day", "symbol", "exchange", "ts")
 
@@ -108,17 +109,15 @@ def settle(versions: DataFrame) -> DataFrame:
     """Each candle's first closed write or, while it has none, its last open one.
 
     The result has the input's columns, so writes can be merged in any order and any number of steps. It also
-    has each candle's UTC ``day`` and lies in ranges of that, so a table of days takes it without another shuffle.
+    has each candle's UTC ``day`` and is shared out by that, so a table of days takes it without another shuffle.
     Most candles are written once, so only those of hot symbols are worth combining on the map side.
     """
-    n_versions, hot = concurrently(versions.sparkSession, versions.count, lambda: hot_symbols(versions))
     versions = versions.withColumn("day", utc_date("ts"))
+    sizes, hot = day_sizes_and_hot_symbols(versions)
     if hot:
         is_hot = holds(F.col("symbol").isin(*hot))
         versions = versions.filter(~is_hot).unionByName(_winners(versions.filter(is_hot)))
-    if tasks := tasks_to_sort(versions, n_versions):
-        return _winners(versions.repartitionByRange(tasks, *_DAY_AND_CANDLE))
-    return _winners(versions.repartitionByRange(*_DAY_AND_CANDLE))
+    return _winners(in_day_shares(versions, sizes, *CANDLE_KEY), "task")
 
 
 def to_float32(candles: DataFrame) -> DataFrame:
@@ -145,11 +144,11 @@ def resize(candles: DataFrame, hours: int) -> DataFrame:
     return periods.withColumnRenamed("start", "ts").withColumn("volume", finite_or_null(F.col("volume")))
 
 
-def _winners(versions: DataFrame) -> DataFrame:
+def _winners(versions: DataFrame, *dealt_by: str) -> DataFrame:
     """Picking whole structs makes this a sort aggregation, which needs no table of all the task's candles."""
     write = f"struct({', '.join(MEASURES)}, candle_id)"
     first_closed, last = f"min_by({write}, candle_id) FILTER (WHERE is_closed)", f"max_by({write}, candle_id)"
-    candles = versions.groupBy(*_DAY_AND_CANDLE).agg(
+    candles = versions.groupBy(*_DAY_AND_CANDLE, *dealt_by).agg(
         F.expr(f"if(bool_or(is_closed), {first_closed}, {last}) AS winner"),
         F.expr("bool_or(is_closed) AS is_closed"),
         F.expr("min(first_id) AS first_id"),

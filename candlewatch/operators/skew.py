@@ -7,8 +7,10 @@ Which way a symbol takes decides only where its rows are processed, never the re
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ Transform = Callable[[DataFrame], DataFrame]
 _SIGHTINGS = 100
 # Sorting this many candles takes about 160 MB.
 _SORTABLE_ROWS = 1_000_000
+# This many candles shuffle about 1 MB, the least that Spark itself gives a task of its own.
+_FEWEST_ROWS = 20_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -61,6 +65,17 @@ def size_and_hot_symbols(rows: DataFrame, weight: int = 1) -> tuple[int, list[st
     return round(total / fraction), hot
 
 
+def day_sizes_and_hot_symbols(rows: DataFrame) -> tuple[dict[int, int], list[str]]:
+    """The exact number of rows of each ``day``, counted from the epoch, and their ``hot_symbols``, from one scan."""
+    weight = max(1, setting(rows.sparkSession, HOT_ROWS) // _SIGHTINGS)
+    # One row in ``weight`` stays a group of its own, and these are the sample in which hot symbols are sought.
+    drawn = F.when(F.rand(0) * weight < 1, F.struct("symbol", F.monotonically_increasing_id()))
+    marked = rows.select(F.unix_date("day").alias("day"), drawn.alias("drawn"))
+    groups = checkpoint(marked.groupBy("day", "drawn").count())
+    sample = groups.filter("drawn IS NOT NULL").select("drawn.symbol")
+    return dict(groups.groupBy("day").sum("count").collect()), hot_symbols(sample, weight)
+
+
 def split_hot(rows: DataFrame, hot: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary symbols, and those of hot symbols if there are any. Pass ``hot`` if already known."""
     hot = hot_symbols(rows) if hot is None else hot
@@ -85,6 +100,22 @@ def in_ordered_parts(rows: DataFrame, *order: Column | str, count: int | None =
     return checkpoint(ranges.withColumn(PART, F.spark_partition_id()))
 
 
+def in_day_shares(rows: DataFrame, sizes: Mapping[int, int], *keys: str) -> DataFrame:
+    """Lay days of known ``sizes`` end to end and cut them into even shares, one for each ``task``.
+
+    A hash of ``keys`` gives a row its place in its day. Unlike a shuffle into ranges, this reads the rows only once.
+    """
+    n_rows = max(1, sum(sizes.values()))
+    tasks = tasks_to_sort(rows, n_rows) or min(shuffle_partitions(rows), math.ceil(n_rows / _FEWEST_ROWS))
+    spans = {"_day": list(sizes), "_size": list(sizes.values()), "_end": list(accumulate(sizes.values()))}
+    # One row for each day, so always small.
+    days = rows.sparkSession.createDataFrame(pa.table(spans, pa.schema(dict.fromkeys(spans, pa.int64()))))
+    placed = rows.join(F.broadcast(days), F.expr("unix_date(day) = _day"), "left")
+    place = f"_end - _size + pmod(xxhash64({', '.join(keys)}), _size)"
+    shares = placed.selectExpr(*rows.columns, f"int(({place}) * {tasks} DIV {n_rows}) AS task")
+    return shares.repartitionById(tasks, "task")
+
+
 def apply_to_both(ordinary: DataFrame, hot: DataFrame | None, transform: Transform, order: Sequence[str]) -> DataFrame:
     """Run ``transform`` on co-located ordinary symbols, and on hot ones cut into ranges of ``order``."""
     result = transform(ordinary)

@@ -52,3 +52,29 @@ def test_an_over_polled_symbol_is_combined_without_losing_the_others(spark):
     assert skew.hot_symbols(writes) == ["HOT"]
     expected = [(None, 0, 0), ("A", 1, 1), ("HOT", 2, 2), ("HOT", 3, 3)]
     assert rows(history.settle(writes), "symbol", "candle_id", "volume") == expected
+
+
+def test_a_merge_scans_the_writes_twice_and_once_more_for_a_hot_symbol(spark):
+    for symbol, n_scans in (("string(id)", 2), ("if(id % 2 = 0, 'HOT', string(id))", 3)):
+        seen = spark.sparkContext.accumulator(0)
+        count = F.udf(lambda seen=seen: seen.add(1) is None, "boolean").asNondeterministic()
+        history.settle(closed_writes(strained(spark), symbol, "id % 100").filter(count())).collect()
+        assert seen.value == n_scans * 4_000
+
+
+def test_uneven_days_fill_even_tasks_with_few_files(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_SORTABLE_ROWS", 400)
+    settled = history.settle(closed_writes(spark, "string(id)", "if(id < 3000, 0, 24 * (id % 5 + 1))"))
+    placed = settled.withColumn("task", F.spark_partition_id())
+    sizes = column(placed.groupBy("task").count(), "count")
+    assert (len(sizes), sum(sizes)) == (10, 4_000)
+    assert max(sizes) < 500
+    assert len(rows(placed.groupBy("task", "day").count())) < 10 + 6
+
+
+def test_null_keys_repeated_writes_and_no_writes_are_settled(spark):
+    writes = closed_writes(spark, "if(id % 2 = 0, 'A', NULL)", "if(id < 2, NULL, -30)")
+    expected = [(None, 1, False), (None, 3, True), ("A", 0, False), ("A", 2, True)]
+    settled = history.settle(writes.union(writes)).withColumn("has_time", F.isnotnull("ts"))
+    assert rows(settled, "symbol", "candle_id", "has_time") == expected
+    assert rows(history.settle(writes.filter("candle_id < 0"))) == []
